@@ -1,11 +1,11 @@
-"""Splitting a labelled collection into train and dev files."""
+"""Splitting a labelled collection into train and dev files, and drawing samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED
 from postsieve.functions.labels import parse_label
-from postsieve.operators.sampling import TRAIN_SHARE, train_dev_split
+from postsieve.operators.sampling import SAMPLE_FRACTION, TRAIN_SHARE, mark_sample, train_dev_split
 from postsieve.sources.csv_files import write_labeled
 from postsieve.sources.store import Store
 from postsieve.sources.tables import SCHEMAS
@@ -29,3 +29,14 @@ def split_collection(
         write_labeled(assigned.where(F.col("split") == split), store.reserve(split))
     store.commit(share=share, seed=seed)
     return assigned.select("mail_id", "split", "label", "text")
+
+
+def sample_collection(
+    mails: DataFrame, output: str, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Publish the sampled mails, unchanged, as `sample`. Returns mail_id and `kept` for all mails."""
+    marked = mark_sample(mails, fraction, seed)
+    store = Store(mails.sparkSession, output)
+    store.put("sample", marked.where("kept").drop("kept"))
+    store.commit(fraction=fraction, seed=seed)
+    return marked.select("mail_id", "kept")

@@ -1,16 +1,16 @@
-"""Joins against keyed tables: broadcast when the table is measured to be small, salted otherwise."""
+"""Joins against keyed tables that hold up under any skew, and broadcast only what has been measured."""
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from postsieve.sources.scratch import checkpoint, checkpoint_with_totals
+from postsieve.sources.scratch import checkpoint, checkpoint_with_totals, spill
 
 BROADCAST_LIMIT_SETTING = "spark.postsieve.maxBroadcastBytes"
-ROWS_PER_SALT_SETTING = "spark.postsieve.rowsPerSalt"
-MAX_HOT_KEYS = 100_000
+# A key is hot if it has at least one in this many rows, so no more than this many keys are.
+MAX_HOT_KEYS = 1_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -18,16 +18,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(128 << 20)))
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return sum((_bytes(value[part.name], part.dataType) for part in kind), F.lit(16))
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
-    if isinstance(kind, ArrayType | MapType):
-        raise TypeError("a lookup table holds scalars and structs only")
-    return F.lit(8)
-
-
 @dataclass(frozen=True, eq=False)
 class Lookup:
     """A computed table with one row per key, of known size."""
@@ -41,8 +31,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **totals: Column) -> "Lookup":
         """Compute `table` once, measuring its size and any further `totals` on the way."""
-        row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in table.schema), F.lit(8))
-        table, found = checkpoint_with_totals(table, _rows=F.count("*"), _bytes=F.sum(row_bytes), **totals)
+        size = F.expr(f"sum({_row_bytes(table.schema)})")
+        table, found = checkpoint_with_totals(table, _rows=F.count("*"), _bytes=size, **totals)
         return cls(table, keys, found["_rows"], found["_bytes"] or 0, {name: found[name] for name in totals})
 
     @property
@@ -52,44 +42,50 @@ class Lookup:
     @property
     def join_side(self) -> DataFrame:
         """The table, for a plain join with rows whose keys are not skewed."""
-        return F.broadcast(self.table) if self.is_small else self.table
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
     def select(self, *values: Column | str) -> "Lookup":
         """The keys with the given columns, or with numbers derived from the columns."""
-        size_bytes = self.size_bytes + 8 * len(values) * self.rows
+        size_bytes = self.size_bytes + 8 * self.rows * sum(isinstance(value, Column) for value in values)
         return replace(self, table=self.table.select(*self.keys, *values), size_bytes=size_bytes)
 
-    def where(self, condition: Column) -> "Lookup":
-        """Some of the rows. `rows` and `size_bytes` become upper bounds."""
-        return replace(self, table=self.table.where(condition))
-
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table onto `rows`, however many of them share one key or have none."""
+        """Join the table onto `rows`, 'left' or 'inner', however many of them share a key or have none.
+
+        Of a large table only the entries for the most frequent keys are broadcast. Rows with those
+        keys, which for words are most rows, stay where they are; the thin rest is shuffled.
+        """
+        keys = list(self.keys)
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
-        return _salted_join(rows, self.table, list(self.keys), how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over several tasks, and copy its table row to each of them.
-
-    Only the hashes of the hottest keys are broadcast. Every other key joins unsalted.
-    """
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, "1000000"))
-    rows = checkpoint(rows)
-    hot = checkpoint(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+            return rows.join(self.join_side, keys, how)
+        rows = spill(rows)
+        hot = F.broadcast(self._hot_keys(rows))
+        is_hot = F.xxhash64(*keys) == F.col("_hash")
+        in_place = rows.join(hot, is_hot, "semi").join(F.broadcast(self.table.join(hot, is_hot, "semi")), keys, how)
+        return in_place.unionByName(rows.join(hot, is_hot, "anti").join(self.join_side, keys, how))
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """Hashes of the most frequent keys of `rows`, as many as have entries that fit into a broadcast."""
+        if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
+            raise TypeError(f"the keys {self.keys} must have the same types on both sides to hash alike")
+        key_hash, hottest_first = F.xxhash64(*self.keys).alias("_hash"), (F.desc("count"), "_hash")
+        frequent = checkpoint(rows.groupBy(key_hash).count().where(F.col("count") >= rows.count() / MAX_HOT_KEYS))
+        entries = self.table.select(key_hash, F.expr(_row_bytes(self.table.schema)).alias("bytes"))
+        sizes = entries.join(F.broadcast(frequent), "_hash").groupBy("_hash").agg(F.sum("bytes").alias("bytes"))
+        spent = F.sum(F.zeroifnull("bytes")).over(Window.orderBy(*hottest_first))
+        ranked = frequent.join(sizes, "_hash", "left").withColumn("spent", spent)
+        return checkpoint(ranked.where(F.col("spent") <= broadcast_limit(rows.sparkSession)).select("_hash"))
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for an upper bound on the bytes that a row takes in memory."""
+    parts = [f"{16 + 8 * len(schema)}L"]
+    for column in schema:
+        name = f"{prefix}`{column.name}`"
+        if isinstance(column.dataType, StructType):
+            parts.append(_row_bytes(column.dataType, f"{name}."))
+        elif isinstance(column.dataType, StringType | BinaryType):
+            parts.append(f"coalesce(octet_length({name}) + 8, 0)")
+        elif isinstance(column.dataType, ArrayType | MapType):
+            raise TypeError(f"a lookup table holds scalars and structs only, not {column}")
+    return " + ".join(parts)

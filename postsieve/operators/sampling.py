@@ -16,9 +16,9 @@ _HISTOGRAM_BITS = 16
 _MAX_CANDIDATES = 10_000
 
 
-def sample_mails(mails: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each mail, with all its columns, independently with probability `fraction`."""
-    return mails.where(is_sampled(F.col("mail_id"), fraction, seed))
+def mark_sample(mails: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add `kept`, true for each mail independently with probability `fraction`."""
+    return mails.withColumn("kept", is_sampled(F.col("mail_id"), fraction, seed))
 
 
 def train_dev_split(mails: DataFrame, share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -44,23 +44,19 @@ def stream_relay_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ip_reputation(spark: SparkSession, folder: str) -> DataFrame:
     """Keep relay reputation current from readers' reports on live mail."""
     output = scratch_folder(spark, "live-reputation")
-    feedback.start_reputation(*_feed_and_reports(Corpus(spark, folder)), output).awaitTermination()
+    feedback.start_reputation(*Corpus(spark, folder).feed_and_reports(), output).awaitTermination()
     return feedback.current_reputation(Store(spark, output))
 
 
 def stream_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Train the log-odds model online from readers' reports, unlearning reversed verdicts."""
     corpus, output = Corpus(spark, folder), scratch_folder(spark, "online-model")
-    feedback.start_online_training(*_feed_and_reports(corpus), term_segmenter(corpus), output).awaitTermination()
+    feedback.start_online_training(*corpus.feed_and_reports(), term_segmenter(corpus), output).awaitTermination()
     return feedback.current_term_counts(Store(spark, output))
 
 
 def stream_report_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Track the live filter's daily accuracy against the reports filed within a day of delivery."""
     corpus, output = Corpus(spark, folder), scratch_folder(spark, "live-accuracy")
-    accuracy.start_daily_accuracy(*_feed_and_reports(corpus), trained_filter(corpus), output).awaitTermination()
+    accuracy.start_daily_accuracy(*corpus.feed_and_reports(), trained_filter(corpus), output).awaitTermination()
     return accuracy.daily_accuracy(Store(spark, output))
-
-
-def _feed_and_reports(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
-    return corpus.stream("mail_feed"), corpus.stream("user_reports")

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions import text
-from postsieve.functions.chance import is_sampled
-from postsieve.jobs.split import split_collection
+from postsieve.jobs.split import sample_collection, split_collection
 from postsieve.operators.lexicon import discover_words, reestimate
-from postsieve.operators.sampling import SAMPLE_FRACTION
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.term_stats import term_rows
 from postsieve.plans.shared import term_segmenter, texts, word_segmenter
@@ -17,8 +15,8 @@ from postsieve.sources.tables import Corpus
 
 
 def sample_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark the train mails that a repeatable 1% sample keeps; `sample_mails` delivers the same mails whole."""
-    return Corpus(spark, folder).mail("train").select("mail_id", is_sampled(F.col("mail_id"), SAMPLE_FRACTION).alias("kept"))
+    """Write a repeatable 1% sample of train mail, and mark for every mail whether it was kept."""
+    return sample_collection(Corpus(spark, folder).table("train_mail"), scratch_folder(spark, "sample"))
 
 
 def split_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ RECORD_SCHEMA = "struct<text: string, label: string, extra_fields: string>"
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 _FIELD = r'(?:[^",]++|"[^"]*+"?)*+'
 _FIELDS = rf"(?s)\A({_FIELD})(,{_FIELD})?+(.*)"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD_NO_BITS = 32
 
 
@@ -37,7 +38,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     file, is_small = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") <= whole_file_limit
 
     content = F.regexp_replace(F.col("content").cast("string"), r"\r\n?", "\n")
-    found = F.posexplode(F.regexp_extract_all(F.ltrim(content, F.lit("﻿")), F.lit(_RECORD), 0))
+    found = F.posexplode(F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0))
     records = files.where(is_small).select(file, found.alias("place", "record"))
     records = records.select("file", (F.col("place").cast("bigint") + 1).alias("position"), "record")
 

@@ -37,9 +37,15 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by someone else in the meantime")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in `parent` that is removed when the application ends."""
-    storage, path = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")
-    storage.mkdirs(path)
-    storage.deleteOnExit(path)
-    return storage.makeQualified(path).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._storage, self._path = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._storage.mkdirs(self._path)
+        self._storage.deleteOnExit(self._path)
+        self.location: str = self._storage.makeQualified(self._path).toString()
+
+    def remove(self) -> None:
+        self._storage.delete(self._path, True)
+        self._storage.cancelDeleteOnExit(self._path)

@@ -7,6 +7,7 @@ One job at a time may write to a store.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from postsieve.sources import folders
 from postsieve.sources.scratch import checkpoint_with_totals
 
+log = logging.getLogger(__name__)
+
 MAX_FOLDERS_PER_PARTITION = 16
 _UNPARTITIONED = ""
 
@@ -66,7 +69,9 @@ class Store:
     def reserve(self, name: str) -> str:
         """Replace a result by a new location, to which the caller writes in a format of its own."""
         self._folders[name] = {_UNPARTITIONED: [self._new_folder(name)]}
-        return self.locations(name)[0]
+        (location,) = self.locations(name)
+        log.info("writing %s to %s", name, location)
+        return location
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Add rows to a table. `partition`, such as a day, names pieces that can be read alone."""

@@ -25,18 +25,30 @@ SCHEMAS = {
 }
 
 
+def read_labeled_mail(spark: SparkSession, path: str) -> DataFrame:
+    """mail_id, mailbox_id, text and label (0 or 1) of a mail table's rows with a valid label."""
+    mails = spark.read.schema(_LABELED_MAIL).parquet(path).where(F.col("label").isin("0", "1"))
+    return mails.withColumn("label", parse_label(F.col("label")))
+
+
 def read_stop_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 text file with one stop word per line as a `stop_list` table."""
     return spark.read.text(path).toDF("entry")
 
 
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """Read a UTF-8 text file with a word, a space and its frequency on each line. Further fields are ignored."""
+    return spark.read.csv(path, SCHEMAS["lexicon"], sep=" ", quote="")
+
+
 @dataclass(frozen=True)
 class Corpus:
-    """A folder of mail tables. `stop_list_file` stands in for its `stop_list` table when given."""
+    """A folder of mail tables. The text files, when given, stand in for its `stop_list` and `lexicon`."""
 
     spark: SparkSession
     folder: str
     stop_list_file: str | None = None
+    lexicon_file: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -47,6 +59,10 @@ class Corpus:
         # The braces make the path a pattern, which the file source accepts for a single file too.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def feed_and_reports(self) -> tuple[DataFrame, DataFrame]:
+        """Live mail and readers' reports, both as streams."""
+        return self.stream("mail_feed"), self.stream("user_reports")
+
     def mail(self, collection: str) -> DataFrame:
         """mail_id, mailbox_id, text and label (0, 1 or null) of 'train', 'dev', 'test' or 'raw'."""
         mails = self.table(f"{collection}_mail")
@@ -55,8 +71,7 @@ class Corpus:
 
     def labeled(self, collection: str) -> DataFrame:
         """As `mail`, but only the rows with a valid label."""
-        mails = self.table(f"{collection}_mail").where(F.col("label").isin("0", "1"))
-        return mails.withColumn("label", parse_label(F.col("label")))
+        return read_labeled_mail(self.spark, f"{self.folder}/{collection}_mail.parquet")
 
     def splits(self, *names: str) -> DataFrame:
         """split, mail_id, label and text of the named splits, by default of all three."""
@@ -65,7 +80,7 @@ class Corpus:
 
     @property
     def lexicon(self) -> DataFrame:
-        return self.table("lexicon")
+        return read_lexicon(self.spark, self.lexicon_file) if self.lexicon_file else self.table("lexicon")
 
     @property
     def stop_list(self) -> DataFrame:

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.jobs.ingest import stage_files
-from postsieve.sources.csv_files import FILE_SCHEMA
+from postsieve.jobs.ingest import ingest_folder, stage_files
+from postsieve.sources.csv_files import FILE_SCHEMA, few_listing_tasks
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
 
+FILES_PER_BATCH = 100_000
+
 
 def start_file_ingest(
-    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int = 100_000
+    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Append each arriving export exactly once to the tables that `postsieve.jobs.ingest` describes.
 
     The stream carries the files' names, not their content, so that a large file can still be read
-    by many tasks. Spark announces no file of zero bytes; `ingest_folder` registers those.
+    by many tasks.
     """
 
     def load(store: Store, arrived: DataFrame) -> None:
@@ -24,3 +26,10 @@ def start_file_ingest(
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     files = reader.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return runner.start(files.select("path"), output, load, every)
+
+
+def catch_up(spark: SparkSession, landing: str, output: str, files_per_batch: int = FILES_PER_BATCH) -> Store:
+    """Stream in what has landed so far, then register the files of zero bytes, which Spark never announces."""
+    with few_listing_tasks(spark):
+        start_file_ingest(spark, landing, output, files_per_batch=files_per_batch).awaitTermination()
+    return ingest_folder(spark, landing, output)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postsieve.sources.scratch import scratch_scope
 from postsieve.sources.store import Store
 
 
@@ -21,7 +22,8 @@ def start(stream: DataFrame, output: str, apply: Callable[[Store, DataFrame], No
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
-        apply(store, batch)
+        with scratch_scope():
+            apply(store, batch)
         store.commit(batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
