@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The basic Han ideographs, as the inside of a character class.
-HAN = "一-龥"
+# The basic Han ideographs, U+4E00 to U+9FA5, and the inside of their character class.
+FIRST_HAN, LAST_HAN = "一", "龥"
+HAN = f"{FIRST_HAN}-{LAST_HAN}"
 # Unicode white space plus the four information separators. Needs the (?U) flag.
 WHITE_SPACE = r"[\s\x1c-\x1f]"
 

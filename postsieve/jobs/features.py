@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.bags import bag_of
 from postsieve.operators.ensemble import Training
 from postsieve.operators.features import Vocabulary
-from postsieve.operators.segmentation import bag_of, han_segmenter
+from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.term_stats import count_terms
 from postsieve.sources.scratch import spill
 from postsieve.sources.store import Store

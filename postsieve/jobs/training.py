@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postsieve.operators.ensemble import VERDICT_INPUTS, BaseModels, Training
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import Lookup
+from postsieve.operators.log_odds import TextFilter, fit_log_odds
 from postsieve.operators.logistic import Descent, Schedule, descend
 from postsieve.operators.reputation import fit_reputation, with_relay
 from postsieve.operators.segmentation import han_segmenter
@@ -24,6 +25,13 @@ from postsieve.sources.tables import Corpus
 log = logging.getLogger(__name__)
 
 
+def trained_filter(corpus: Corpus, weighted: bool = False) -> TextFilter:
+    """The log-odds classifier, trained on train_mail in one pass."""
+    segmenter = han_segmenter(corpus.lexicon, corpus.stop_list)
+    stats = count_terms(segmenter.bags(corpus.labeled("train").select("label", "text")))
+    return TextFilter(segmenter, fit_log_odds(stats, weighted))
+
+
 def train_stacked_model(corpus: Corpus, output: str, training: Training = Training()) -> None:
     """Train naive Bayes, logistic regression and their stack on train_mail and save them."""
     bags = spill(han_segmenter(corpus.lexicon).bags(training.sample(corpus.splits("train"))))

@@ -1,49 +1,53 @@
-"""Per-mail word counts, taken where the words are so that they need no shuffle."""
+"""Per-mail word counts, taken and annotated where the words are so that they need no shuffle."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def count_words(word_lists, stop_words=()):
-    """Turn lists of words into lists of (term, n) in code point order, without the stop words."""
+def as_lists(values, sizes):
+    """Divide `values` into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
+
+
+def count_ids(ids, sizes, terms, is_kept=None):
+    """Turn consecutive runs of places in `terms`, one run per mail, into sorted lists of (term, n)."""
+    id_bits = len(terms).bit_length()
+    cells = np.repeat(np.arange(len(sizes)) << id_bits, sizes) + ids
+    cells, counts = np.unique(cells if is_kept is None else cells.compress(is_kept[ids]), return_counts=True)
+    entries = pa.StructArray.from_arrays([terms.take(cells & ((1 << id_bits) - 1)), counts], ["term", "n"])
+    return as_lists(entries, np.bincount(cells >> id_bits, minlength=len(sizes)))
+
+
+def count_words(word_lists):
+    """Turn lists of words into lists of (term, n) in code point order."""
     encoded = word_lists.flatten().dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    terms = encoded.dictionary.take(order)
-    width = max(len(terms), 1)
-    rows = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().to_numpy())
-    cells = rows * width + np.argsort(order)[encoded.indices.to_numpy()]
-    if len(stop_words):
-        is_stop = pc.is_in(encoded.dictionary, stop_words).to_numpy(zero_copy_only=False)
-        cells = cells[~is_stop[encoded.indices.to_numpy()]]
-    cells, counts = np.unique(cells, return_counts=True)
-    entries = pa.StructArray.from_arrays([terms.take(cells % width), counts], ["term", "n"])
-    offsets = np.searchsorted(cells, np.arange(len(word_lists) + 1) * width)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
-
-
-def index_bags(bags, terms, idf):
-    """Turn lists of (term, n) into lists of (term_id, n, idf), dropping what `terms` lacks."""
+    ids = np.argsort(order)[encoded.indices.to_numpy()]
+    return count_ids(ids, word_lists.value_lengths().to_numpy(), encoded.dictionary.take(order))
+
+
+def look_up(bags, table, fields, keep_unknown):
+    """Rebuild each bag's entries from `fields`: their own, or columns of their term's row in `table`."""
     words, counts = bags.flatten().flatten()
-    term_ids = pc.index_in(words, terms)
-    known = term_ids.is_valid().to_numpy(zero_copy_only=False)
-    term_ids = term_ids.drop_null().to_numpy()
-    entries = pa.StructArray.from_arrays([term_ids, counts.to_numpy()[known], idf[term_ids]], ["term_id", "n", "idf"])
-    bounds = bags.offsets.to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(known)])[bounds - bounds[0]]
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+    places = pc.index_in(words, table["term"])
+    own = {"term": words, "n": counts}
+    entries = pa.StructArray.from_arrays([own[f] if f in own else table[f].take(places) for f in fields], fields)
+    if keep_unknown:
+        return as_lists(entries, bags.value_lengths().to_numpy())
+    known = places.is_valid()
+    sizes = np.bincount(bags.value_parent_indices().filter(known).to_numpy(), minlength=len(bags))
+    return as_lists(entries.filter(known), sizes)
 
 
 def sparse_vectors(indexed_bags, size, weighted):
     """Lay out lists of (term_id, n, idf) as the rows of Spark's sparse vector type."""
     term_ids, counts, idf = indexed_bags.flatten().flatten()
-    values = counts.to_numpy() * (idf.to_numpy() if weighted else 1.0)
-    bounds = indexed_bags.offsets.to_numpy()
-    offsets = (bounds - bounds[0]).astype(np.int32)
+    sizes = indexed_bags.value_lengths().to_numpy()
     fields = {
-        "type": np.zeros(len(indexed_bags), np.int8),
-        "size": np.full(len(indexed_bags), size, np.int32),
-        "indices": pa.ListArray.from_arrays(offsets, term_ids),
-        "values": pa.ListArray.from_arrays(offsets, values),
+        "type": np.zeros(len(sizes), np.int8),
+        "size": np.full(len(sizes), size, np.int32),
+        "indices": as_lists(term_ids, sizes),
+        "values": as_lists(counts.to_numpy() * (idf.to_numpy() if weighted else 1.0), sizes),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -3,23 +3,34 @@
 import numpy as np
 import pyarrow as pa
 
-# A block holds one array per field: the first three per mail, the others per matrix entry.
-BLOCK_FIELDS = {"lengths": np.int32, "labels": np.int8, "folds": np.int8, "term_ids": np.int32, "counts": np.int32}
+from postsieve.kernels.bags import look_up
 
+# A block has three arrays with a value per mail, then two with a value per matrix entry.
+BLOCK_FIELDS = ("lengths", "labels", "folds", "term_ids", "counts")
+MAILS_PER_BLOCK = 2048
 
-def pack(batches):
-    """Turn each batch of (bag, label, fold) rows with indexed bags into one block."""
+
+def pack(batches, vocabulary):
+    """Turn (bag, label, fold) rows into blocks. Without a broadcast `vocabulary`, bags must hold term ids."""
     for batch in batches:
-        term_ids, counts, _ = batch["bag"].flatten().flatten()
-        columns = batch["bag"].value_lengths(), batch["label"], batch["fold"], term_ids, counts
-        packed = [[column.to_numpy().astype(kind).tobytes()] for column, kind in zip(columns, BLOCK_FIELDS.values())]
-        yield pa.record_batch(packed, names=list(BLOCK_FIELDS))
+        for first in range(0, batch.num_rows, MAILS_PER_BLOCK):
+            bags, labels, folds = batch.slice(first, MAILS_PER_BLOCK).columns
+            if vocabulary is not None:
+                bags = look_up(bags, vocabulary.value, ["term_id", "n"], keep_unknown=False)
+            per_mail = [column.to_numpy().astype(np.int32) for column in (bags.value_lengths(), labels, folds)]
+            per_entry = [bags.flatten().field(name).to_numpy() for name in ("term_id", "n")]
+            narrowed = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in per_entry]
+            yield pa.record_batch([[values.tobytes()] for values in per_mail + narrowed], names=BLOCK_FIELDS)
 
 
 def unpack(batches):
     for batch in batches:
         for row in range(batch.num_rows):
-            yield [np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in BLOCK_FIELDS.items()]
+            buffers = [column[row].as_buffer() for column in batch.columns]
+            lengths, labels, folds = (np.frombuffer(buffer, np.int32) for buffer in buffers[:3])
+            widths = (max(len(buffer), 1) // max(lengths.sum(), 1) for buffer in buffers[3:])
+            term_ids, counts = (np.frombuffer(buffer, f"u{width}") for buffer, width in zip(buffers[3:], widths))
+            yield lengths, labels, folds, term_ids.astype(np.intp), counts.astype(float)
 
 
 def residual_sums(batches, weights, biases, held_out):
@@ -27,24 +38,21 @@ def residual_sums(batches, weights, biases, held_out):
 
     r is a mail's sigmoid(margin) - label, or 0 in the fold that the model holds out.
     """
-    width = weights.shape[1]
-    sums = np.zeros((len(weights), width + 1))
+    sums = np.zeros((len(weights), weights.shape[1] + 1))
     for lengths, labels, folds, term_ids, counts in unpack(batches):
-        term_ids, counts = term_ids.astype(np.intp), counts.astype(float)
         filled = lengths > 0
         starts = (np.cumsum(lengths) - lengths)[filled]
         for total, weight, bias, fold in zip(sums, weights, biases, held_out):
             margins = np.full(len(lengths), float(bias))
             margins[filled] += np.add.reduceat(weight[term_ids] * counts, starts)
             residuals = (np.exp(-np.logaddexp(0, -margins)) - labels) * (folds != fold)
-            total[:width] += np.bincount(term_ids, counts * np.repeat(residuals, lengths), width)
-            total[width] += residuals.sum()
+            np.add.at(total, term_ids, counts * np.repeat(residuals, lengths))
+            total[-1] += residuals.sum()
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
 def add_sums(batches):
     """Add up partial results of `residual_sums`, holding only one batch of them at a time."""
-    parts = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
-    total = sum(parts)
+    total = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
     if isinstance(total, np.ndarray):
         yield pa.record_batch({"sums": [total.tobytes()]})

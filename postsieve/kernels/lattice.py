@@ -1,7 +1,8 @@
 """The most probable cut of cleaned Han texts into words, for a batch of texts at once.
 
-The texts of a batch are laid end to end and addressed by character position. A *match* is a
-lexicon word found in them, given as three parallel arrays: start, length and log probability.
+The texts of a batch are laid end to end and addressed by character position. A *match* is a word
+that may stand at some position. Matches come as parallel arrays; at any one position they must be
+listed from short to long.
 """
 
 import numpy as np
@@ -13,106 +14,142 @@ TIE_TOLERANCE = 1e-9
 # Every character from U+4E00 to U+9FA5 takes three bytes in UTF-8 and one unit in UTF-16.
 UTF8_BYTES = 3
 CODE_UNITS = 1 << 16
+# Working on this much text at a time keeps the arrays within the processor's cache.
+PIECE_BYTES = 96 << 10
+
+
+def pieces(texts):
+    """Yield slices that cover a batch of texts, each about `PIECE_BYTES` long. No text is divided."""
+    lengths = pc.binary_length(texts).to_numpy()
+    piece_no = (np.cumsum(lengths) - lengths) // PIECE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(piece_no)) + 1).tolist(), len(texts)]
+    for start, stop in zip(edges, edges[1:]):
+        yield slice(start, stop)
 
 
 def lay_out(texts):
-    """Return the texts' joined UTF-8 bytes, their code units and each text's start position."""
+    """Return the texts' joined UTF-8 bytes, their code units, and the positions at which texts meet."""
     bounds = np.zeros(len(texts) + 1, np.int64)
     np.cumsum(pc.binary_length(texts).to_numpy() // UTF8_BYTES, out=bounds[1:])
     whole = pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string()))
     joined = pc.binary_join(whole, "")[0]
-    codes = np.frombuffer(joined.as_py().encode("utf-16-le"), "<u2")
+    codes = np.frombuffer(joined.as_py().encode("utf-16-le"), "<u2").astype(np.intp)
     return joined.as_buffer(), codes, bounds
 
 
-def build_trie(words, log_probabilities):
-    """Index words by prefix: per length, the prefixes and their weight (NaN if not a word)."""
+def build_trie(words, word_ids):
+    """Index words by prefix. Per length: the prefixes, the id of each (or -1) and whether it continues.
+
+    A prefix is keyed by its last character and the place of the rest in the level before. The
+    first level lists every character, so that there a character's place is its code.
+    """
     _, codes, bounds = lay_out(words)
     lengths = np.diff(bounds)
-    nodes = np.zeros(len(words), np.int64)
+    places = np.zeros(len(words), np.intp)
     levels = []
-    for length in range(1, lengths.max(initial=0) + 1):
+    for length in range(1, lengths.max(initial=1) + 1):
         alive = lengths >= length
-        steps = nodes[alive] * CODE_UNITS + codes[bounds[:-1][alive] + length - 1]
-        prefixes, nodes[alive] = np.unique(steps, return_inverse=True)
-        weights = np.full(len(prefixes), np.nan)
-        weights[nodes[lengths == length]] = log_probabilities[lengths == length]
-        levels.append((pd.Index(prefixes), weights))
+        keys = places[alive] * CODE_UNITS + codes[bounds[:-1][alive] + length - 1]
+        prefixes = pd.Index(np.unique(keys)) if levels else pd.RangeIndex(CODE_UNITS)
+        places[alive] = prefixes.get_indexer(keys)
+        # The extra last entry answers for the place -1, which means that there is no such prefix.
+        ids, continues = np.full(len(prefixes) + 1, -1), np.zeros(len(prefixes) + 1, bool)
+        ids[places[lengths == length]] = word_ids[lengths == length]
+        continues[places[lengths > length]] = True
+        levels.append((prefixes.copy(), ids, continues))
     return levels
 
 
 def find_matches(trie, codes, bounds):
-    """Walk the trie from every position at once, never past the end of a text."""
-    starts = np.arange(len(codes))
-    text_ends = np.zeros(len(codes) + 1, bool)
-    text_ends[bounds] = True
-    nodes = np.zeros(len(codes), np.int64)
-    found = [(starts[:0], starts[:0], np.zeros(0))]
-    for length, (prefixes, weights) in enumerate(trie, 1):
-        nodes = prefixes.get_indexer(nodes * CODE_UNITS + codes[starts + (length - 1)])
-        alive = np.flatnonzero(nodes >= 0)
-        starts, nodes = starts[alive], nodes[alive]
-        words = np.flatnonzero(~np.isnan(weights[nodes]))
-        found.append((starts[words], np.full(len(words), length), weights[nodes[words]]))
-        alive = np.flatnonzero(~text_ends[starts + length])
-        starts, nodes = starts[alive], nodes[alive]
+    """Return the starts, ends and ids of all words, by walking the trie from every position at once."""
+    within_text = np.ones(len(codes) + 1, bool)
+    within_text[bounds] = False
+    ends, places, found = np.arange(1, len(codes) + 1), codes, []
+    for length, (prefixes, ids, continues) in enumerate(trie, 1):
+        if length > 1:
+            places, ends = prefixes.get_indexer(places * CODE_UNITS + codes[ends]), ends + 1
+        word_ids = ids[places]
+        words = np.flatnonzero(word_ids >= 0)
+        found.append((ends[words] - length, ends[words], word_ids[words]))
+        alive = np.flatnonzero(continues[places] & within_text[ends])
+        if not len(alive):
+            break
+        ends, places = ends[alive], places[alive]
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def best_word_starts(size, matches, unknown_weight):
-    """Return the positions at which the words of the best cut begin.
+def add_unknown_characters(size, starts, ends):
+    """Append a one-character match for each position that has none."""
+    unknown = np.ones(size, bool)
+    unknown[starts] = False
+    unknown = np.flatnonzero(unknown)
+    return np.concatenate([starts, unknown]), np.concatenate([ends, unknown + 1])
 
-    A position without a match yields its single character. Among sums within the tie tolerance
-    the longer first word wins. Positions that no match crosses divide the text into independent
-    stretches, mostly a few characters long, which are all solved side by side from the back.
+
+def best_matches(size, starts, ends, weights):
+    """Return, in text order, the indices of the matches that cover the text with the most weight.
+
+    Among sums within the tie tolerance the longer first word wins. Positions that no match crosses
+    divide the text into independent stretches, mostly a few characters long, which are all solved
+    side by side from the back.
     """
-    starts, lengths, weights = matches
-    unknown = np.flatnonzero(np.bincount(starts, minlength=size) == 0)
-    ends = np.concatenate([starts + lengths, unknown + 1])
-    starts = np.concatenate([starts, unknown])
-    weights = np.concatenate([weights, np.full(len(unknown), unknown_weight)])
-
-    reach = np.zeros(size + 1, np.int64)
-    np.maximum.at(reach, starts + 1, ends)
+    reach = np.zeros(size + 1, np.intp)
+    np.maximum.at(reach[1:], starts, ends)
     is_seam = np.maximum.accumulate(reach) == np.arange(size + 1)
     seams = np.flatnonzero(is_seam)
     to_seam = np.repeat(seams[1:], np.diff(seams))[starts] - starts
     order = np.argsort(to_seam.astype(np.min_scalar_type(to_seam.max(initial=0))), kind="stable")
 
-    best = np.full(size + 1, -np.inf)
-    following = np.zeros(size, np.int64)
+    best, choice = np.full(size, -np.inf), np.zeros(size, np.intp)
+    onward = np.zeros(size + 1)
     for step in np.split(order, np.cumsum(np.bincount(to_seam))):
-        start, end = starts[step], ends[step]
-        total = weights[step] + np.where(is_seam[end], 0.0, best[end])
+        start = starts[step]
+        total = weights[step] + onward[ends[step]]
         np.maximum.at(best, start, total)
-        np.maximum.at(following, start, end * (total >= best[start] - TIE_TOLERANCE))
+        top = best[start]
+        np.maximum.at(choice, start, step * (total >= top - TIE_TOLERANCE))
+        onward[start] = top * ~is_seam[start]
 
-    begins_word = is_seam.copy()
+    begins_word = is_seam[:-1].copy()
     cursor = seams[:-1]
     while len(cursor):
-        cursor = following[cursor]
+        cursor = ends[choice[cursor]]
         cursor = cursor[~is_seam[cursor]]
         begins_word[cursor] = True
-    return np.flatnonzero(begins_word)
+    return choice[np.flatnonzero(begins_word)]
 
 
-def slice_words(utf8, bounds, word_starts):
-    """Return one list of words per text. `word_starts` ends with the position after the last text."""
-    offsets = pa.py_buffer((word_starts * UTF8_BYTES).astype(np.int32))
-    words = pa.StringArray.from_buffers(len(word_starts) - 1, offsets, utf8)
-    return pa.ListArray.from_arrays(np.searchsorted(word_starts, bounds).astype(np.int32), words)
-
-
-def cut_with_trie(texts, trie, unknown_weight):
-    """Cut texts by a lexicon that the task holds in memory."""
-    utf8, codes, bounds = lay_out(texts)
-    matches = find_matches(trie, codes, bounds)
-    return slice_words(utf8, bounds, best_word_starts(len(codes), matches, unknown_weight))
+def cut_with_trie(texts, trie, character_ids, weights):
+    """Cut texts by a lexicon that the task holds. Returns the words' ids and each text's number of words."""
+    _, codes, bounds = lay_out(texts)
+    starts, ends, ids = find_matches(trie, codes, bounds)
+    starts, ends = add_unknown_characters(len(codes), starts, ends)
+    ids = np.concatenate([ids, character_ids[codes[starts[len(ids) :]]]])
+    chosen = best_matches(len(codes), starts, ends, weights[ids])
+    return ids[chosen], np.diff(np.searchsorted(starts[chosen], bounds))
 
 
 def cut_with_matches(texts, match_lists, unknown_weight):
-    """Cut texts whose matches are given, per text, as a list of (start, length, weight)."""
+    """Cut texts into lists of words, given each text's sorted list of (start, length, weight)."""
     utf8, codes, bounds = lay_out(texts)
     starts, lengths, weights = (part.to_numpy() for part in match_lists.flatten().flatten())
     starts = starts + np.repeat(bounds[:-1], match_lists.value_lengths().fill_null(0).to_numpy())
-    return slice_words(utf8, bounds, best_word_starts(len(codes), (starts, lengths, weights), unknown_weight))
+    starts, ends = add_unknown_characters(len(codes), starts, starts + lengths)
+    weights = np.concatenate([weights, np.full(len(starts) - len(weights), unknown_weight)])
+    cuts = np.append(starts[best_matches(len(codes), starts, ends, weights)], len(codes))
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer((cuts * UTF8_BYTES).astype(np.int32)), utf8)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+
+
+def index_lexicon(words, freqs, total, alphabet):
+    """Number the words and the `alphabet`'s characters together, in code point order.
+
+    Returns them, and the further arguments of `cut_with_trie`. A character that is no word has frequency 1.
+    """
+    terms = pa.concat_arrays([words, alphabet]).unique().sort()
+    word_ids = pc.index_in(words, terms).to_numpy()
+    counts = np.ones(len(terms))
+    counts[word_ids] = freqs
+    character_ids = np.zeros(CODE_UNITS, np.int32)
+    character_ids[lay_out(alphabet)[1]] = pc.index_in(alphabet, terms).to_numpy()
+    return terms, (build_trie(words, word_ids), character_ids, np.log(counts / total))

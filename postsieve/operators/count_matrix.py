@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.kernels.blocks import BLOCK_FIELDS, add_sums, pack, residual_sums
+from postsieve.operators.features import Vocabulary
 from postsieve.session import session_setting
 
 NO_FOLD = -1
@@ -18,19 +19,23 @@ FAN_IN = 32
 
 
 class CountMatrix:
-    """Indexed bags with a `label` and optionally a `fold`, packed once. Use it in a `with` block.
+    """Bags with a `label` and optionally a `fold`, packed once. Use it in a `with` block.
 
     A pass shuffles no mail: each task returns one dense vector per model, and these are added up
     in a tree. Lost partitions are rebuilt from the bags.
     """
 
-    def __init__(self, indexed: DataFrame):
-        fold = F.col("fold") if "fold" in indexed.columns else F.lit(0)
+    def __init__(self, bags: DataFrame, vocabulary: Vocabulary):
+        rows = bags.select("bag", "label", F.col("fold") if "fold" in bags.columns else F.lit(0).alias("fold"))
+        if vocabulary.terms.is_small:
+            term_ids = vocabulary.terms.select("term_id").broadcast_columns()
+        else:
+            term_ids, rows = None, vocabulary.index(rows).select(*rows.columns)
         schema = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
-        self._blocks = indexed.select("bag", "label", fold.alias("fold")).mapInArrow(pack, schema)
+        self._blocks = rows.mapInArrow(partial(pack, vocabulary=term_ids), schema)
 
     def __enter__(self) -> "CountMatrix":
-        # A block is megabytes long already, so the cache must not group thousands of them.
+        # A block holds thousands of mails already, so the cache must not group thousands of them.
         with session_setting(self._blocks.sparkSession, "spark.sql.inMemoryColumnarStorage.batchSize", 1):
             self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._partitions = self._blocks.rdd.getNumPartitions()

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
 from postsieve.functions.labels import verdict
+from postsieve.operators.bags import mail_columns
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.logistic import Descent, Schedule, descend, fit_logistic, linear_models
 from postsieve.operators.naive_bayes import fit_each, fit_naive_bayes
 from postsieve.operators.scoring import LinearModel, score
 from postsieve.operators.stacking import VERDICT_CUTS
-from postsieve.operators.term_stats import MIN_COUNT, TermStats, count_terms, count_terms_in_subsets, mail_columns
+from postsieve.operators.term_stats import MIN_COUNT, TermStats, count_terms, count_terms_in_subsets
 
 MARGINS = ("bayes_margin", "logistic_margin")
 VERDICT_INPUTS = {"bayes_prediction": VERDICT_CUTS, "logistic_prediction": VERDICT_CUTS}

@@ -9,17 +9,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.kernels.bags import index_bags, sparse_vectors
+from postsieve.kernels.bags import sparse_vectors
+from postsieve.operators.bags import join_within_bags, mail_columns, term_rows, total_count
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import number_rows
 from postsieve.operators.scoring import require_tf_mode
-from postsieve.operators.term_stats import MIN_COUNT, TermStats, mail_columns, term_rows
-from postsieve.sources.scratch import spill
+from postsieve.operators.term_stats import MIN_COUNT, TermStats
 
-INDEXED_BAG = "array<struct<term_id: int, n: bigint, idf: double>>"
 # Iterative fits send their weights to every task: at most this many doubles (256 MiB).
 MAX_DENSE_VALUES = 1 << 25
 
@@ -47,27 +46,18 @@ class Vocabulary:
         tf is the term's 'count', its 'rate' among the mail's vocabulary terms, or 1 ('binary').
         """
         require_tf_mode(tf_mode)
-        mail = mail_columns(bags)
-        tf = {
-            "count": F.col("n").cast("double"),
-            "rate": F.col("n") / F.sum("n").over(Window.partitionBy(*mail)),
-            "binary": F.lit(1.0),
-        }[tf_mode]
-        rows = self.terms.select("term_id", "idf").attach(term_rows(bags), "inner").withColumn("tf", tf)
-        return rows.select(*mail, "term", "term_id", "n", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+        weights = self.terms.select("term_id", "idf")
+        if tf_mode == "rate":
+            known = join_within_bags(bags, weights, ["term", "n", "term_id", "idf"])
+            rows, tf = term_rows(known.withColumn("total", total_count(F.col("bag")))), F.col("n") / F.col("total")
+        else:
+            rows, tf = weights.attach(term_rows(bags), "inner"), F.col("n") if tf_mode == "count" else F.lit(1)
+        values = tf.cast("double").alias("tf"), (tf * F.col("idf")).alias("tfidf")
+        return rows.select(*mail_columns(bags), "term", "term_id", "n", *values)
 
     def index(self, bags: DataFrame) -> DataFrame:
         """Turn each `bag` into its vocabulary entries (term_id, n, idf), ascending. Every mail stays."""
-        if not self.terms.is_small:
-            return self._index_by_join(bags)
-        held = self.terms.table.select("term_id", "term", "idf").toArrow().sort_by("term_id")
-        shared = bags.sparkSession.sparkContext.broadcast((held["term"].combine_chunks(), held["idf"].to_numpy()))
-
-        @F.arrow_udf(INDEXED_BAG)
-        def indexed(batch: pa.Array) -> pa.Array:
-            return index_bags(batch, *shared.value)
-
-        return bags.withColumn("bag", indexed("bag"))
+        return join_within_bags(bags, self.terms.select("term_id", "idf"), ["term_id", "n", "idf"])
 
     def vector(self, indexed_bag: Column, weighted: bool) -> Column:
         """An indexed bag as a sparse `pyspark.ml` vector of counts or, if `weighted`, of TF-IDF values."""
@@ -100,10 +90,3 @@ class Vocabulary:
     def with_weights(self, **weights: np.ndarray) -> Lookup:
         """The arrays as a table to look terms up in."""
         return Lookup.of(self.table_with(**weights).select("term", *weights), "term")
-
-    def _index_by_join(self, bags: DataFrame) -> DataFrame:
-        bags = spill(bags.withColumn("_row", F.monotonically_increasing_id()))
-        rows = self.terms.select("term_id", "idf").attach(term_rows(bags.select("_row", "bag"), keep_empty=True))
-        entry = F.when(F.col("term_id").isNotNull(), F.struct(F.col("term_id").cast("int"), "n", "idf"))
-        indexed = rows.groupBy("_row").agg(F.sort_array(F.collect_list(entry)).cast(INDEXED_BAG).alias("bag"))
-        return bags.drop("bag").join(indexed, "_row").drop("_row")

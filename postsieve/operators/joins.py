@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field, replace
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -44,6 +45,14 @@ class Lookup:
         """The table, for a plain join with rows whose keys are not skewed."""
         return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
+    def broadcast_columns(self) -> Broadcast:
+        """The table as Arrow arrays by column name, for use inside tasks."""
+        if not self.is_small:
+            raise ValueError(f"a table of {self.size_bytes} bytes is too large to broadcast")
+        held = self.table.toArrow()
+        columns = {name: held[name].combine_chunks() for name in held.column_names}
+        return self.table.sparkSession.sparkContext.broadcast(columns)
+
     def select(self, *values: Column | str) -> "Lookup":
         """The keys with the given columns, or with numbers derived from the columns."""
         size_bytes = self.size_bytes + 8 * self.rows * sum(isinstance(value, Column) for value in values)

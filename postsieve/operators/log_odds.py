@@ -10,16 +10,18 @@ decisive, and a term never seen adds ln(Nh / Ns).
 """
 
 import math
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM, error_kind, snap_to_zero, verdict
+from postsieve.operators.bags import join_within_bags, mail_columns, term_rows
 from postsieve.operators.joins import Lookup
 from postsieve.operators.scoring import LinearModel, classify, weigh_terms
-from postsieve.operators.segmentation import stop_words
-from postsieve.operators.term_stats import ClassSizes, TermStats, count_terms, mail_columns, term_rows
+from postsieve.operators.segmentation import Segmenter, stop_words
+from postsieve.operators.term_stats import ClassSizes, TermStats, count_terms
 
 # The stand-in for a count of zero, and the number of terms that explain or decide a mail.
 COUNT_FLOOR = 1e-30
@@ -29,6 +31,18 @@ SCORE_TOLERANCE = 1e-9
 LLR_TOLERANCE = 1e-12
 
 
+@dataclass(frozen=True)
+class TextFilter:
+    """A log-odds model with the segmenter that it was trained with."""
+
+    segmenter: Segmenter
+    model: LinearModel
+
+    def classify(self, mails: DataFrame) -> DataFrame:
+        """Replace `text` by `score` and `prediction`."""
+        return classify(self.segmenter.bags(mails), self.model)
+
+
 def llr(spam_count: Column, ham_count: Column, spam_mails, ham_mails, floor: float = COUNT_FLOOR) -> Column:
     """A term's evidence for spam. Null counts are zero; class sizes are numbers or columns."""
 
@@ -90,15 +104,16 @@ def count_growth(before: DataFrame, after: DataFrame, sizes: ClassSizes) -> Data
 
 def top_terms(bags: DataFrame, model: LinearModel, k: int = TOP_TERMS) -> DataFrame:
     """Each mail's `k` most spam-leaning terms, with term_rank, term and llr."""
-    ranked = _first_terms(bags, model, F.col("llr"), k).where(F.col("term").isNotNull())
-    return ranked.select(*mail_columns(bags), "term_rank", "term", "llr")
+    first = _first_terms(bags, model, lambda evidence: evidence, k)
+    ranked = first.select(*mail_columns(bags), F.posexplode_outer("bag").alias("place", "entry")).dropna(subset="place")
+    return ranked.select(*mail_columns(bags), (F.col("place") + 1).alias("term_rank"), "entry.term", "entry.llr")
 
 
 def classify_by_strongest_terms(bags: DataFrame, model: LinearModel, k: int = TOP_TERMS) -> DataFrame:
     """Score each mail by only its `k` most decisive terms, so that harmless padding has little effect."""
-    strongest = _first_terms(bags, model, F.abs("llr"), k).groupBy(*mail_columns(bags))
-    total = F.coalesce(F.sum("llr"), F.lit(0.0)) + model.bias
-    return _with_verdict(strongest.agg(F.count("term").cast("int").alias("terms_used"), total.alias("score")))
+    total = F.aggregate("bag.llr", F.lit(model.bias), lambda a, b: a + b, lambda a: snap_to_zero(a, SCORE_TOLERANCE))
+    scored = _first_terms(bags, model, F.abs, k).withColumns({"terms_used": F.size("bag"), "score": total})
+    return scored.drop("bag").withColumn("prediction", verdict(F.col("score")))
 
 
 def leave_one_out(bags: DataFrame) -> DataFrame:
@@ -170,10 +185,16 @@ def blame_terms(bags: DataFrame, model: LinearModel, k: int = 100) -> DataFrame:
     return ranked.select("kind", "term_rank", "term", "mails", "blame")
 
 
-def _first_terms(bags: DataFrame, model: LinearModel, strength: Column, k: int) -> DataFrame:
-    """Rounding lets terms whose evidence differs only by noise tie; the term then decides."""
-    order = Window.partitionBy(*mail_columns(bags)).orderBy(F.rint(strength * 1e9).cast("bigint").desc(), "term")
-    return weigh_terms(bags, llr=model).withColumn("term_rank", F.row_number().over(order)).where(F.col("term_rank") <= k)
+def _first_terms(bags: DataFrame, model: LinearModel, strength: Callable[[Column], Column], k: int) -> DataFrame:
+    """Cut each bag down to its `k` strongest entries, as (order, term, llr)."""
+
+    def sortable(entry: Column) -> Column:
+        evidence = F.coalesce(entry["llr"], F.lit(model.unseen_weight))
+        # Rounding to nine decimals lets terms whose evidence differs only by noise tie; the term then decides.
+        return F.struct(F.rint(strength(evidence) * -1e9).cast("bigint"), entry["term"].alias("term"), evidence.alias("llr"))
+
+    weighed = join_within_bags(bags, model.terms.select(model.weight.alias("llr")), ["term", "llr"], "left")
+    return weighed.withColumn("bag", F.slice(F.sort_array(F.transform("bag", sortable)), 1, k))
 
 
 def _score_rows(

@@ -74,7 +74,7 @@ def descend(
     fits = list(fits)
     if all(fit.done for fit in fits):
         return fits
-    with CountMatrix(vocabulary.index(bags.where(F.col("label").isNotNull()))) as matrix:
+    with CountMatrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
         while running := {place: fit for place, fit in enumerate(fits) if not fit.done}:
             weights = np.array([fit.weights * fit.idf for fit in running.values()])
             sums, _ = matrix.residual_sums(weights, [0.0] * len(running), [fit.held_out for fit in running.values()])

@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
+from postsieve.operators.bags import bag_of, join_within_bags, term_rows, total_count
 from postsieve.operators.count_matrix import NO_FOLD, CountMatrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import Lookup
 from postsieve.operators.scoring import LinearModel
-from postsieve.operators.segmentation import bag_of
-from postsieve.operators.term_stats import ClassSizes, TermStats, mail_columns, term_rows
+from postsieve.operators.term_stats import ClassSizes, TermStats
 
 HASH_BUCKETS = 1 << 18
 
@@ -90,11 +90,14 @@ def fit_hashed(stats: TermStats, buckets: int = HASH_BUCKETS) -> NaiveBayes:
 def fit_grid(bags: DataFrame, stats: TermStats, min_counts: Sequence[int]) -> dict[tuple[int, str], NaiveBayes]:
     """One model per vocabulary cut-off and term weighting, from one more pass over the labelled `bags`."""
     stats.sizes.require_both()
-    rows = stats.terms.select(stats.cf.alias("cf")).attach(term_rows(bags))
+    counted = join_within_bags(bags.select("label", "bag"), stats.terms.select(stats.cf.alias("cf")), ["term", "n", "cf"])
+
+    def vocabulary_words(cut: int) -> Column:
+        return total_count(F.filter("bag", lambda entry: entry["cf"] >= cut))
+
+    rows = term_rows(counted.withColumns({f"total_{cut}": vocabulary_words(cut) for cut in min_counts}))
     frequencies = {"count": F.col("n"), "binary": F.lit(1)}
-    for cut in min_counts:
-        known = F.when(F.col("cf") >= cut, F.col("n"))
-        frequencies[f"rate_{cut}"] = known / F.sum(known).over(Window.partitionBy(*mail_columns(bags)))
+    frequencies |= {f"rate_{cut}": F.try_divide("n", f"total_{cut}") for cut in min_counts}
     sums = (
         F.sum(F.when(F.col("label") == label, F.col(name)).otherwise(0)).alias(f"{side}_{name}")
         for name in frequencies
@@ -129,7 +132,7 @@ def adapt_to_unlabeled(stats: TermStats, unlabeled: DataFrame, iterations: int =
         return idf * ratios, math.log((sizes.spam + 1) / (sizes.ham + 1))
 
     weights, bias = refit(0, 0, stats.sizes)
-    with CountMatrix(vocabulary.index(unlabeled).withColumn("label", F.lit(0))) as matrix:
+    with CountMatrix(unlabeled.withColumn("label", F.lit(0)), vocabulary) as matrix:
         for _ in range(iterations):
             # With label 0 the residual is p, and under the negated model it is 1 - p.
             counts, mails = matrix.residual_sums(np.array([weights, -weights]), [bias, -bias], [NO_FOLD] * 2)

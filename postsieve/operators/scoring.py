@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import snap_to_zero, verdict
+from postsieve.operators.bags import mail_columns, term_rows
 from postsieve.operators.joins import Lookup
-from postsieve.operators.term_stats import mail_columns, term_rows
 
 TF_MODES = ("count", "rate", "binary")
 

@@ -1,29 +1,30 @@
 """From raw text to words and to bags of words.
 
-A *bag* is an array of (term, n) in code point order. Every function here replaces the column
-`text` and carries the other columns along, so select only what is needed first.
+Every function here replaces the column `text` and carries the other columns along, so select only
+what is needed first.
 """
 
 import math
+from collections.abc import Callable
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.functions.text import clean_text, is_han, letter_runs, strip_white_space
-from postsieve.kernels.bags import count_words
-from postsieve.kernels.batches import pieces
-from postsieve.kernels.lattice import UTF8_BYTES, build_trie, cut_with_matches, cut_with_trie
+from postsieve.functions.text import FIRST_HAN, LAST_HAN, clean_text, is_han, letter_runs, strip_white_space
+from postsieve.kernels.bags import as_lists, count_ids, count_words
+from postsieve.kernels.lattice import UTF8_BYTES, cut_with_matches, cut_with_trie, index_lexicon, pieces
+from postsieve.operators.bags import bag_of, bag_type
 from postsieve.operators.joins import Lookup, broadcast_limit
-from postsieve.sources.scratch import checkpoint
+from postsieve.sources.scratch import spill
 
 WORDS = "array<string>"
-BAG = "array<struct<term: string, n: bigint>>"
 _BYTES_PER_ENTRY = 64
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+# The range of sizes into which Spark divides files by default.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 
 
 def usable_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -39,10 +40,9 @@ def stop_words(stop_list: DataFrame) -> DataFrame:
 def spaced_bags(documents: DataFrame) -> DataFrame:
     """Replace `text` by the `bag` of its lower-cased words, for languages that use spaces."""
 
-    @F.arrow_udf(BAG)
+    @F.arrow_udf(bag_type())
     def count(words: pa.Array) -> pa.Array:
-        lowered = type(words).from_arrays(words.offsets, pc.utf8_lower(words.values))
-        return count_words(lowered)
+        return count_words(as_lists(pc.utf8_lower(words.flatten()), words.value_lengths().to_numpy()))
 
     return _spread(documents).select(*_carried(documents), count(letter_runs(F.col("text"))).alias("bag"))
 
@@ -68,30 +68,31 @@ def han_segmenter(lexicon: DataFrame, stop_list: DataFrame | None = None) -> "Se
 class BroadcastSegmenter:
     """Cuts texts where they lie, with a copy of the lexicon in every task. Needs no shuffle."""
 
-    def __init__(self, spark, entries: pa.Table):
+    def __init__(self, spark: SparkSession, entries: pa.Table):
         """`entries` has word and freq. Stop words lack freq; words that can never match lack word."""
         total = pc.sum(entries["freq"]).as_py() or 1.0
         words = entries.drop_null().group_by("word").aggregate([("freq", "sum")])
-        trie = build_trie(words["word"].combine_chunks(), np.log(words["freq_sum"].to_numpy() / total))
-        skipped = entries["word"].filter(entries["freq"].is_null()).drop_null().combine_chunks()
-        self._shared = spark.sparkContext.broadcast((trie, -math.log(total), skipped))
+        alphabet = pa.array([chr(code) for code in range(ord(FIRST_HAN), ord(LAST_HAN) + 1)])
+        terms, model = index_lexicon(words["word"].combine_chunks(), words["freq_sum"].to_numpy(), total, alphabet)
+        is_stop = pc.is_in(terms, entries["word"].filter(entries["freq"].is_null()))
+        self._shared = spark.sparkContext.broadcast((terms, model, ~is_stop.to_numpy(zero_copy_only=False)))
 
     def words(self, mails: DataFrame) -> DataFrame:
         """Replace `text` by `words`, in order and with the stop words."""
-        return self._cut(mails, "words", WORDS, lambda words, skipped: words)
+        return self._cut(mails, "words", WORDS, lambda ids, sizes, terms, is_kept: as_lists(terms.take(ids), sizes))
 
     def bags(self, mails: DataFrame) -> DataFrame:
         """Replace `text` by `bag`, without the stop words."""
-        return self._cut(mails, "bag", BAG, count_words)
+        return self._cut(mails, "bag", bag_type(), count_ids)
 
-    def _cut(self, mails: DataFrame, name: str, result_type: str, finish) -> DataFrame:
+    def _cut(self, mails: DataFrame, name: str, result_type: str, finish: Callable[..., pa.Array]) -> DataFrame:
         shared = self._shared
 
         @F.arrow_udf(result_type)
         def cut(texts: pa.Array) -> pa.Array:
-            trie, unknown_weight, skipped = shared.value
-            cuts = (cut_with_trie(texts[piece], trie, unknown_weight) for piece in pieces(texts))
-            return pa.concat_arrays([finish(words, skipped) for words in cuts])
+            terms, model, is_kept = shared.value
+            cuts = (cut_with_trie(texts[piece], *model) for piece in pieces(texts))
+            return pa.concat_arrays([finish(ids, sizes, terms, is_kept) for ids, sizes in cuts])
 
         return _spread(mails).select(*_carried(mails), cut(clean_text(F.col("text"))).alias(name))
 
@@ -125,7 +126,7 @@ class JoinSegmenter:
     def _numbered_words(self, mails: DataFrame) -> DataFrame:
         total = self._lexicon.totals["total"] or 1.0
         texts = _spread(mails).withColumns({"text": clean_text(F.col("text")), "_row": F.monotonically_increasing_id()})
-        texts = checkpoint(texts)
+        texts = spill(texts)
 
         # Cutting bytes takes constant time, whereas cutting a string scans it from its start.
         start, length = F.col("start"), F.col("length")
@@ -138,7 +139,8 @@ class JoinSegmenter:
             .select("_row", "start", "length", "word")
         )
         match = F.struct("start", "length", F.log(F.col("freq") / total).alias("weight"))
-        matches = self._lexicon.attach(substrings, "inner").groupBy("_row").agg(F.collect_list(match).alias("matches"))
+        matches = self._lexicon.attach(substrings, "inner").groupBy("_row")
+        matches = matches.agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
         @F.arrow_udf(WORDS)
         def cut(cleaned: pa.Array, found: pa.Array) -> pa.Array:
@@ -151,16 +153,6 @@ class JoinSegmenter:
 Segmenter = BroadcastSegmenter | JoinSegmenter
 
 
-def bag_of(words: Column, word_type: str = "string") -> Column:
-    """The bag of an array of words."""
-
-    @F.arrow_udf(f"array<struct<term: {word_type}, n: bigint>>")
-    def count(word_lists: pa.Array) -> pa.Array:
-        return count_words(word_lists)
-
-    return count(words)
-
-
 def _usable_rows(lexicon: DataFrame) -> DataFrame:
     return lexicon.where((F.col("word") != "") & (F.col("freq") > 0))
 
@@ -172,9 +164,9 @@ def _carried(mails: DataFrame) -> list[str]:
 def _spread(mails: DataFrame) -> DataFrame:
     """Give every core a share of a small input, whose few row groups would occupy only some."""
     cores = mails.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = mails._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimated_bytes)) > cores * _SMALL_INPUT_BYTES_PER_CORE:
+    bytes_per_core = int(str(mails._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // cores
+    if bytes_per_core >= _LARGEST_SPLIT_BYTES:
+        return mails
+    if bytes_per_core >= _SMALLEST_SPLIT_BYTES and mails.select(F.spark_partition_id()).distinct().count() > cores / 2:
         return mails
-    # Partitioning by the mail's id also spares the later per-mail sums their shuffle.
-    ids = [name for name in ("mail_id", "message_id", "doc_id") if name in mails.columns]
-    return mails.repartition(cores, *ids[:1])
+    return mails.repartition(cores)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
+from postsieve.operators.bags import mail_columns
 from postsieve.operators.joins import Lookup
 
 # A term enters the vocabulary once it has occurred this often in total.
@@ -79,18 +80,6 @@ class TermStats:
         return F.when(self.cf >= max(min_count, 1), F.log(F.try_divide(F.lit(self.sizes.total), self.df)))
 
 
-def mail_columns(bags: DataFrame) -> list[str]:
-    """The columns that travel with each bag. Together they must identify the mail."""
-    return [name for name in bags.columns if name != "bag"]
-
-
-def term_rows(bags: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row with `term` and `n` per entry of each bag; with `keep_empty`, a null term for an empty bag."""
-    # For an inner explode Spark adds a test for emptiness, which would cut every text a second time.
-    rows = bags.select(*mail_columns(bags), F.inline_outer("bag"))
-    return rows if keep_empty else rows.where(F.col("term").isNotNull())
-
-
 def count_terms(bags: DataFrame) -> TermStats:
     """Count terms and class sizes over the bags whose `label` is not null, in one pass."""
     return _count(bags, {"": F.lit(True)})[0]

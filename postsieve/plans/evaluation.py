@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import verdict
+from postsieve.jobs.training import trained_filter
 from postsieve.operators import evaluation, tuning
 from postsieve.operators.ensemble import BaseModels
 from postsieve.operators.log_odds import blame_terms, fit_log_odds, ignoring_stop_words, mark_stop_words
 from postsieve.operators.scoring import LinearModel, score
-from postsieve.plans.shared import labeled_texts, trained_filter, word_segmenter
+from postsieve.plans.shared import labeled_texts, word_segmenter
 from postsieve.sources.scratch import checkpoint, spill
 from postsieve.sources.tables import Corpus
 

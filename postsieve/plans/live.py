@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.jobs.report_labels import apply_reports, labeled_messages
-from postsieve.jobs.training import train_live_filter
+from postsieve.jobs.training import train_live_filter, trained_filter
 from postsieve.plans.rules import known_relays
-from postsieve.plans.shared import term_segmenter, trained_filter
+from postsieve.plans.shared import term_segmenter
 from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus

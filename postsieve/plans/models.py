@@ -36,9 +36,9 @@ def naive_bayes_fit(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every split with naive Bayes."""
     corpus = Corpus(spark, folder)
-    bags = spill(word_segmenter(corpus).bags(corpus.splits()))
-    model = naive_bayes.fit_naive_bayes(count_terms(bags.where(F.col("split") == "train")))
-    return classify(bags, model.linear, "margin")
+    segmenter = word_segmenter(corpus)
+    model = naive_bayes.fit_naive_bayes(count_terms(segmenter.bags(labeled_texts(corpus, "train"))))
+    return classify(segmenter.bags(corpus.splits()), model.linear, "margin")
 
 
 def hashed_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import rules
 from postsieve.functions.labels import HAM, SPAM, UNKNOWN
+from postsieve.jobs.training import trained_filter
 from postsieve.jobs.updates import upsert_reputation
 from postsieve.operators import reputation
 from postsieve.operators.evaluation import tabulate
 from postsieve.operators.joins import Lookup
 from postsieve.operators.rings import find_rings
-from postsieve.plans.shared import labeled_texts, texts, trained_filter
+from postsieve.plans.shared import labeled_texts, texts
 from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus

@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from postsieve.operators.log_odds import fit_log_odds
 from postsieve.operators.segmentation import Segmenter, han_segmenter
-from postsieve.operators.term_stats import count_terms
-from postsieve.sources.models import TextFilter
 from postsieve.sources.tables import Corpus
 
 
@@ -27,9 +24,3 @@ def texts(corpus: Corpus, collection: str) -> DataFrame:
 def labeled_texts(corpus: Corpus, collection: str) -> DataFrame:
     """mail_id, label and text of the mails with a valid label."""
     return corpus.labeled(collection).select("mail_id", "label", "text")
-
-
-def trained_filter(corpus: Corpus, weighted: bool = False) -> TextFilter:
-    """The log-odds classifier, trained on train_mail."""
-    segmenter = term_segmenter(corpus)
-    return TextFilter(segmenter, fit_log_odds(count_terms(segmenter.bags(labeled_texts(corpus, "train"))), weighted))

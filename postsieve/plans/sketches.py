@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import SPAM
+from postsieve.jobs.training import trained_filter
 from postsieve.jobs.updates import add_reach_sketches
 from postsieve.operators import sketches
 from postsieve.operators.reputation import with_relay
-from postsieve.plans.log_odds import score_splits
 from postsieve.plans.rules import ip_reputation_fit
 from postsieve.plans.shared import labeled_texts, texts
 from postsieve.sources.models import load_blocklist, save_blocklist
@@ -30,7 +30,8 @@ def approx_heavy_relays(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each split's log-odds scores, to see whether new mail has drifted from train."""
-    return sketches.score_quantiles(score_splits(Corpus(spark, folder)), "split")
+    corpus = Corpus(spark, folder)
+    return sketches.score_quantiles(trained_filter(corpus).classify(corpus.splits()), "split")
 
 
 def approx_relay_blocklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import text
 from postsieve.jobs.split import sample_collection, split_collection
+from postsieve.operators.bags import term_rows
 from postsieve.operators.lexicon import discover_words, reestimate
 from postsieve.operators.segmentation import han_segmenter
-from postsieve.operators.term_stats import term_rows
 from postsieve.plans.shared import term_segmenter, texts, word_segmenter
 from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.store import Store

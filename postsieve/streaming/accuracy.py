@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.functions.time import DAY, shifted, utc_date
 from postsieve.operators.joins import Lookup
+from postsieve.operators.log_odds import TextFilter
 from postsieve.operators.reports import valid_reports
 from postsieve.sources.arrivals import MESSAGES, REPORTS
-from postsieve.sources.models import TextFilter
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
 

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.jobs.updates import stage_count_changes
+from postsieve.operators.bags import term_rows
 from postsieve.operators.joins import Lookup
 from postsieve.operators.reports import as_summaries, merge_summaries, valid_reports
 from postsieve.operators.reputation import with_relay
 from postsieve.operators.segmentation import Segmenter
-from postsieve.operators.term_stats import ClassSizes, term_rows
+from postsieve.operators.term_stats import ClassSizes
 from postsieve.sources.arrivals import MESSAGES, REPORTS
 from postsieve.sources.models import stored_class_sizes
 from postsieve.sources.store import Store

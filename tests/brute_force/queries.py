@@ -23,7 +23,6 @@ from tests.brute_force.basics import (
     last_labels,
     ratio,
     sigmoid,
-    snap,
 )
 
 EXPECTED = {}

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
 from postsieve.operators import count_matrix
+from postsieve.operators.bags import bag_of
 from postsieve.operators.ensemble import BaseModels, Training, held_out_margins
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.log_odds import fit_log_odds
 from postsieve.operators.logistic import Descent, descend
 from postsieve.operators.naive_bayes import fit_naive_bayes
 from postsieve.operators.scoring import score
-from postsieve.operators.segmentation import bag_of, han_segmenter
+from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.stacking import VERDICT_CUTS, VOTE_CUTS, Boosting, fit_stack
 from postsieve.operators.term_stats import count_terms
 from postsieve.plans import evaluation, models

@@ -1,15 +1,13 @@
-import math
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postsieve.kernels.bags import count_words
-from postsieve.kernels.lattice import build_trie, cut_with_trie
+from postsieve.kernels.bags import as_lists, count_words
+from postsieve.kernels.lattice import cut_with_trie, index_lexicon
 from postsieve.operators.lexicon import discover_words
 from postsieve.operators.segmentation import BroadcastSegmenter, JoinSegmenter, han_segmenter
 from postsieve.plans.text import segment_with_new_words
@@ -22,9 +20,10 @@ ALPHABET = "一丁七龥"
 
 
 def cut_batch(texts, freqs):
-    total = sum(freqs.values()) or 1
-    trie = build_trie(pa.array(list(freqs), pa.string()), np.log(np.array(list(freqs.values())) / total))
-    return cut_with_trie(pa.array(texts, pa.string()), trie, -math.log(total)).to_pylist()
+    words, total = pa.array(list(freqs), pa.string()), sum(freqs.values()) or 1
+    terms, model = index_lexicon(words, list(freqs.values()), total, pa.array(sorted(set(ALPHABET).union(*texts))))
+    ids, sizes = cut_with_trie(pa.array(texts, pa.string()), *model)
+    return as_lists(terms.take(ids), sizes).to_pylist()
 
 
 @pytest.mark.parametrize(
@@ -59,9 +58,9 @@ def test_a_long_text_without_seams_is_cut_whole():
 
 @settings(deadline=None)
 @given(st.lists(st.lists(st.text("ab𐐨ｚ", min_size=1, max_size=2))))
-def test_bags_are_sorted_counts_without_stop_words(word_lists):
-    bags = count_words(pa.array(word_lists, pa.list_(pa.string())), pa.array(["a"])).to_pylist()
-    expected = [sorted(Counter(word for word in words if word != "a").items()) for words in word_lists]
+def test_bags_are_counts_in_code_point_order(word_lists):
+    bags = count_words(pa.array(word_lists, pa.list_(pa.string()))).to_pylist()
+    expected = [sorted(Counter(words).items()) for words in word_lists]
     assert [[(entry["term"], entry["n"]) for entry in bag] for bag in bags] == expected
 
 
