@@ -8,11 +8,12 @@ from postsieve.operators.ensemble import Training
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.term_stats import count_terms
-from postsieve.sources.scratch import spill
+from postsieve.sources.scratch import scratch_scope, spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
 
 
+@scratch_scope()
 def featurize(corpus: Corpus, output: str, training: Training = Training()) -> DataFrame:
     """Publish `vocabulary`, fitted on labelled train mail only, and return the table `features`.
 
@@ -22,7 +23,8 @@ def featurize(corpus: Corpus, output: str, training: Training = Training()) -> D
     words = spill(han_segmenter(corpus.lexicon).words(corpus.splits()))
     bags = words.withColumn("bag", bag_of(F.col("words")))
     vocabulary = Vocabulary.fit(count_terms(training.sample(bags)), training.min_count)
-    vectors = {name: vocabulary.vector(F.col("bag"), weighted) for name, weighted in (("counts", False), ("tfidf", True))}
+    bag = F.col("bag")
+    vectors = {"counts": vocabulary.vector(bag, weighted=False), "tfidf": vocabulary.vector(bag, weighted=True)}
 
     store = Store(corpus.spark, output)
     store.put("vocabulary", vocabulary.terms.table)
@@ -34,6 +36,7 @@ def featurize(corpus: Corpus, output: str, training: Training = Training()) -> D
 def feature_rows(features: DataFrame) -> DataFrame:
     """A feature table as one row per mail and term: split, mail_id, term_id, label, n, tfidf."""
     counts, tfidf = F.unwrap_udt("counts"), F.unwrap_udt("tfidf")
-    entries = F.inline(F.arrays_zip(counts["indices"], counts["values"], tfidf["values"])).alias("term_id", "n", "value")
+    zipped = F.arrays_zip(counts["indices"], counts["values"], tfidf["values"])
+    entries = F.inline(zipped).alias("term_id", "n", "value")
     rows = features.select("split", "mail_id", "label", entries)
     return rows.select("split", "mail_id", "term_id", "label", F.col("n").cast("bigint"), F.col("value").alias("tfidf"))

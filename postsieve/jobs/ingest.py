@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.operators.joins import Lookup
+from postsieve.session import session_setting
 from postsieve.sources import csv_files
 from postsieve.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 _LAYOUT = r"/(labeled|unlabeled)/(header|no_header)/(-?[0-9]+)\.csv$"
+_TABLES = {
+    "labeled_mail": ("mail_id", "file_id", "record_no", "text", "label"),
+    "unlabeled_mail": ("mail_id", "file_id", "record_no", "text"),
+    "quarantine": ("file_id", "record_no", "text", "status", "rejected_record"),
+    "files": ("file_id", "file_no"),
+}
 
 
 def landing_name(file_id: int, has_labels: bool, has_header: bool) -> str:
@@ -34,7 +41,8 @@ def landing_name(file_id: int, has_labels: bool, has_header: bool) -> str:
 
 def landed_files(spark: SparkSession, landing: str) -> list[str]:
     """Spark's own listing of the landing folder, empty files included."""
-    return [unquote(uri) for uri in spark.read.format("binaryFile").load(landing, recursiveFileLookup=True).inputFiles()]
+    listing = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    return [unquote(uri) for uri in listing.inputFiles()]
 
 
 def ingest_folder(spark: SparkSession, landing: str, output: str) -> Store:
@@ -63,16 +71,13 @@ def stage_files(store: Store, paths: Sequence[str]) -> bool:
     raw = csv_files.read_records(store.spark, list(new.values()))
     parsed = csv_files.parse_records(raw, has_header=from_path(2) == "header", has_labels=from_path(1) == "labeled")
     records = files.attach(parsed.withColumn("file_id", from_path(3).cast("bigint")).drop("file"), "inner")
-    records = records.withColumn("mail_id", csv_files.mail_id(F.col("file_no"), F.col("record_no"))).persist()
-    try:
-        accepted = records.where(F.col("status") == "ok").select("mail_id", "file_id", "record_no", "text", "label")
-        rejected = records.where(F.col("status") != "ok")
-        store.append("labeled_mail", accepted.where(F.col("label").isNotNull()))
-        store.append("unlabeled_mail", accepted.where(F.col("label").isNull()).drop("label"))
-        store.append("quarantine", rejected.select("file_id", "record_no", "text", "status", "rejected_record"))
-        store.append("files", files.table)
-    finally:
-        records.unpersist()
+    table = F.when(F.col("status") != "ok", "quarantine").when(F.col("label").isNull(), "unlabeled_mail")
+    ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
+    routed = records.withColumns({"mail_id": ids, "table": table.otherwise("labeled_mail")}).drop("file_no")
+    routed = routed.unionByName(files.table.withColumn("table", F.lit("files")), allowMissingColumns=True)
+    # Exports are mostly tiny. At Spark's usual cost per file a task would take only 32 of them.
+    with session_setting(store.spark, "spark.sql.files.openCostInBytes", 64 << 10):
+        store.append_to_each("records", routed, _TABLES)
     store.facts["files"] = loaded + len(new)
     log.info("loaded %s new files into %s", len(new), store.path)
     return True
@@ -87,11 +92,11 @@ def labeled_records(store: Store) -> DataFrame:
 
 def file_report(store: Store) -> DataFrame:
     """Per loaded file: its spam, ham, unlabeled and rejected records, and the accepted text_chars."""
-    kind = F.col("kind")
+    kind, chars = F.col("kind"), F.length("text").alias("chars")
     rows = store.read("files").select("file_id")
     for part in (
-        store.read("labeled_mail").select("file_id", "label", F.length("text").alias("chars")),
-        store.read("unlabeled_mail").select("file_id", F.lit("unlabeled").alias("kind"), F.length("text").alias("chars")),
+        store.read("labeled_mail").select("file_id", "label", chars),
+        store.read("unlabeled_mail").select("file_id", F.lit("unlabeled").alias("kind"), chars),
         store.read("quarantine").select("file_id", F.lit("rejected").alias("kind")),
     ):
         rows = rows.unionByName(part, allowMissingColumns=True)
@@ -127,4 +132,5 @@ def _paths_by_file_id(paths: Sequence[str]) -> dict[int, str]:
 
 def _file_table(spark: SparkSession, file_ids: list[int], first_no: int = 0) -> DataFrame:
     numbers = range(first_no, first_no + len(file_ids))
-    return spark.createDataFrame(pa.table({"file_id": pa.array(file_ids, pa.int64()), "file_no": pa.array(numbers, pa.int64())}))
+    columns = {"file_id": pa.array(file_ids, pa.int64()), "file_no": pa.array(numbers, pa.int64())}
+    return spark.createDataFrame(pa.table(columns))

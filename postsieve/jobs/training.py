@@ -18,7 +18,7 @@ from postsieve.operators.stacking import fit_stack
 from postsieve.operators.term_stats import count_terms
 from postsieve.sources.answers import write_answers
 from postsieve.sources.models import load_stacked, save_stacked, save_term_stats
-from postsieve.sources.scratch import spill
+from postsieve.sources.scratch import scratch_scope, spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
 
@@ -32,6 +32,7 @@ def trained_filter(corpus: Corpus, weighted: bool = False) -> TextFilter:
     return TextFilter(segmenter, fit_log_odds(stats, weighted))
 
 
+@scratch_scope()
 def train_stacked_model(corpus: Corpus, output: str, training: Training = Training()) -> None:
     """Train naive Bayes, logistic regression and their stack on train_mail and save them."""
     bags = spill(han_segmenter(corpus.lexicon).bags(training.sample(corpus.splits("train"))))

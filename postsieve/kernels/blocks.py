@@ -1,5 +1,7 @@
 """Sparse count matrices packed into binary blocks, and the products that iterative fits need."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,20 +36,24 @@ def unpack(batches):
 
 
 def residual_sums(batches, weights, biases, held_out):
-    """Per row of `weights`: the sums of r * counts, term by term, followed by the sum of r.
+    """Per row of `weights`: the sums of r * counts, term by term, then the sums of r and of the log loss.
 
-    r is a mail's sigmoid(margin) - label, or 0 in the fold that the model holds out.
+    r is a mail's sigmoid(margin) - label. Mails in the fold that the model holds out add nothing.
     """
-    sums = np.zeros((len(weights), weights.shape[1] + 1))
+    # A worker collects garbage after every task. Exempting its libraries saves a third of a short pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    sums = np.zeros((len(weights), weights.shape[1] + 2))
     for lengths, labels, folds, term_ids, counts in unpack(batches):
         filled = lengths > 0
         starts = (np.cumsum(lengths) - lengths)[filled]
         for total, weight, bias, fold in zip(sums, weights, biases, held_out):
             margins = np.full(len(lengths), float(bias))
             margins[filled] += np.add.reduceat(weight[term_ids] * counts, starts)
-            residuals = (np.exp(-np.logaddexp(0, -margins)) - labels) * (folds != fold)
+            softplus, trains = np.logaddexp(0, margins), folds != fold
+            residuals = (np.exp(margins - softplus) - labels) * trains
             np.add.at(total, term_ids, counts * np.repeat(residuals, lengths))
-            total[-1] += residuals.sum()
+            total[-2:] += residuals.sum(), (softplus - labels * margins)[trains].sum()
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import StorageLevel
@@ -18,6 +19,14 @@ NO_FOLD = -1
 FAN_IN = 32
 
 
+class ResidualSums(NamedTuple):
+    """Sums over mails, one entry per model. A mail's residual is sigmoid(bias + weights . counts) - label."""
+
+    times_counts: np.ndarray
+    residuals: np.ndarray
+    log_losses: np.ndarray
+
+
 class CountMatrix:
     """Bags with a `label` and optionally a `fold`, packed once. Use it in a `with` block.
 
@@ -44,20 +53,15 @@ class CountMatrix:
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def residual_sums(
-        self, weights: np.ndarray, biases: Sequence[float], held_out: Sequence[int]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each model (a row of `weights`), sum r * counts and r over the mails outside its held-out fold.
-
-        r is sigmoid(bias + weights . counts) - label.
-        """
+    def residual_sums(self, weights: np.ndarray, biases: Sequence[float], held_out: Sequence[int]) -> ResidualSums:
+        """One pass for all models, each a row of `weights`, over the mails outside its held-out fold."""
         one_pass = partial(residual_sums, weights=weights, biases=biases, held_out=held_out)
         sums = self._blocks.mapInArrow(one_pass, "sums binary")
         partitions = self._partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             sums = sums.repartition(partitions).mapInArrow(add_sums, "sums binary")
-        total = np.zeros((len(weights), weights.shape[1] + 1))
+        total = np.zeros((len(weights), weights.shape[1] + 2))
         for (part,) in sums.collect():
             total += np.frombuffer(part).reshape(total.shape)
-        return total[:, :-1], total[:, -1]
+        return ResidualSums(total[:, :-2], total[:, -2], total[:, -1])

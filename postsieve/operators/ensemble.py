@@ -71,7 +71,9 @@ def base_verdicts(bags: DataFrame, bayes: LinearModel, logistic: LinearModel) ->
     return margins.withColumns({name: verdict(F.col(margin)) for name, margin in zip(VERDICT_INPUTS, MARGINS)})
 
 
-def held_out_margins(train: DataFrame, others: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+def held_out_margins(
+    train: DataFrame, others: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
     """Base model margins for mail that the models never saw, vocabulary included.
 
     Each labelled `train` mail is scored by models fitted on the other folds, and each of `others`

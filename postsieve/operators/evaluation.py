@@ -30,7 +30,9 @@ def require_one_each(mails: DataFrame, predictions: DataFrame, keys: Sequence[st
         raise CoverageError(f"{faults} mails do not have exactly one value each for {', '.join(values)}")
 
 
-def measures(prediction: Column, names: Sequence[str] = ERROR_MEASURES, among: Column | None = None) -> dict[str, Column]:
+def measures(
+    prediction: Column, names: Sequence[str] = ERROR_MEASURES, among: Column | None = None
+) -> dict[str, Column]:
     """Aggregates that compare a prediction with `label`, over all labelled mails or those `among` some.
 
     The rates divide by all those mails, not by class size, so they and the accuracy sum to 1.
@@ -56,20 +58,22 @@ def error_rates(predicted: DataFrame, by: str) -> DataFrame:
     return predicted.groupBy(by).agg(*(value.alias(name) for name, value in measures(F.col("prediction")).items()))
 
 
-def accuracy_by_split(predicted: DataFrame, **predictions: Column) -> DataFrame:
-    """The error measures of each named model on train and on dev, even where a split is empty."""
-    lines = [
+def accuracy_lines(**predictions: Column) -> list[dict]:
+    """Lines for `tabulate`: the error measures of each named model on train and on dev, empty or not."""
+    return [
         {"model": model, "split": split, **measures(prediction, among=F.col("split") == split)}
         for model, prediction in predictions.items()
         for split in ("train", "dev")
     ]
-    return tabulate(predicted, lines)
 
 
 def tabulate(scored: DataFrame, lines: Sequence[dict]) -> DataFrame:
     """One row per line, whose entries are constants or aggregates over all of `scored`, in one pass."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in line.items())) for line in lines)
-    return scored.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
+    return scored.agg(as_array(lines).alias("lines")).select(F.inline("lines"))
+
+
+def as_array(lines: Sequence[dict]) -> Column:
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in line.items())) for line in lines))
 
 
 def audit_cases(scored: DataFrame, margin: float = CLOSE_CALL_MARGIN) -> DataFrame:
@@ -86,7 +90,7 @@ def area_under_curve(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     formed: the spam at each distinct score beats all the ham at lower scores.
     """
     long = scored.unpivot("label", list(models), "model", "score")
-    levels = checkpoint(_class_counts(long, "model", F.round("score", 9).alias("score")))
+    levels = checkpoint(class_counts(long, "model", F.round("score", 9).alias("score")))
     levels = aggregate_earlier(levels, ["model"], ["score"], ham_below=(F.sum, F.col("ham")))
     wins = F.col("spam") * (F.coalesce("ham_below", F.lit(0)) + F.col("ham") / 2)
 
@@ -100,7 +104,7 @@ def area_under_curve(scored: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def threshold_curve(scored: DataFrame, max_ham_percent: float = 1) -> DataFrame:
     """What is blocked at or above each `milli_score`; `chosen` marks the lowest that loses little enough ham."""
-    levels = _class_counts(scored, F.floor(F.col("score") * 1000).alias("milli_score"))
+    levels = class_counts(scored, F.floor(F.col("score") * 1000).alias("milli_score"))
     levels, totals = checkpoint_with_totals(levels, spam=F.sum("spam"), ham=F.sum("ham"))
     all_spam, all_ham = totals["spam"] or 0, totals["ham"] or 0
     levels = aggregate_earlier(
@@ -128,16 +132,17 @@ def threshold_curve(scored: DataFrame, max_ham_percent: float = 1) -> DataFrame:
 
 def calibrate(scored: DataFrame) -> DataFrame:
     """score_bin, mails, spam_mails, probability: the closest non-decreasing fit to each bin's spam share."""
-    bins = _class_counts(scored, F.floor("score").alias("score_bin"))
+    bins = class_counts(scored, F.floor("score").alias("score_bin"))
     bins = bins.select("score_bin", (F.col("spam") + F.col("ham")).alias("mails"), F.col("spam").alias("spam_mails"))
     bins, found = checkpoint_with_totals(bins, bins=F.count("*"))
     if not found["bins"]:
         return bins.withColumn("probability", F.lit(None).cast("double"))
-    points = bins.withColumns({"position": F.col("score_bin").cast("double"), "share": F.col("spam_mails") / F.col("mails")})
-    isotonic = IsotonicRegression(featuresCol="position", labelCol="share", weightCol="mails", predictionCol="probability")
+    points = bins.withColumns({"x": F.col("score_bin").cast("double"), "share": F.col("spam_mails") / F.col("mails")})
+    isotonic = IsotonicRegression(featuresCol="x", labelCol="share", weightCol="mails", predictionCol="probability")
     return isotonic.fit(points).transform(points).select(*bins.columns, "probability")
 
 
-def _class_counts(scored: DataFrame, *levels: Column | str) -> DataFrame:
+def class_counts(scored: DataFrame, *levels: Column | str) -> DataFrame:
+    """The number of `spam` and `ham` mails at each combination of `levels`."""
     counts = (F.count_if(F.col("label") == label).alias(name) for name, label in (("spam", SPAM), ("ham", HAM)))
     return scored.where(F.col("label").isNotNull()).groupBy(*levels).agg(*counts)

@@ -16,7 +16,7 @@ MAX_HOT_KEYS = 1_000_000
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which a table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(128 << 20)))
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(64 << 20)))
 
 
 @dataclass(frozen=True, eq=False)

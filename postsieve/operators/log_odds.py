@@ -191,7 +191,8 @@ def _first_terms(bags: DataFrame, model: LinearModel, strength: Callable[[Column
     def sortable(entry: Column) -> Column:
         evidence = F.coalesce(entry["llr"], F.lit(model.unseen_weight))
         # Rounding to nine decimals lets terms whose evidence differs only by noise tie; the term then decides.
-        return F.struct(F.rint(strength(evidence) * -1e9).cast("bigint"), entry["term"].alias("term"), evidence.alias("llr"))
+        order = F.rint(strength(evidence) * -1e9).cast("bigint")
+        return F.struct(order.alias("order"), entry["term"].alias("term"), evidence.alias("llr"))
 
     weighed = join_within_bags(bags, model.terms.select(model.weight.alias("llr")), ["term", "llr"], "left")
     return weighed.withColumn("bag", F.slice(F.sort_array(F.transform("bag", sortable)), 1, k))

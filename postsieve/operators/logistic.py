@@ -2,11 +2,11 @@
 
 import logging
 import math
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,6 @@ from postsieve.operators.count_matrix import NO_FOLD, CountMatrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.scoring import LinearModel
 from postsieve.operators.term_stats import TermStats
-from postsieve.sources.scratch import spill
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +76,8 @@ def descend(
     with CountMatrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
         while running := {place: fit for place, fit in enumerate(fits) if not fit.done}:
             weights = np.array([fit.weights * fit.idf for fit in running.values()])
-            sums, _ = matrix.residual_sums(weights, [0.0] * len(running), [fit.held_out for fit in running.values()])
-            for (place, fit), residual_sums in zip(running.items(), sums):
+            sums = matrix.residual_sums(weights, [0.0] * len(running), [fit.held_out for fit in running.values()])
+            for (place, fit), residual_sums in zip(running.items(), sums.times_counts):
                 fits[place] = fit.advance(residual_sums)
             if after_step:
                 after_step(fits)
@@ -93,23 +92,62 @@ def linear_models(vocabulary: Vocabulary, fits: Sequence[Descent]) -> list[Linea
     return [LinearModel(table, F.col(name)) for name in weights]
 
 
-def fit_logistic(bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, schedule: Schedule = Schedule()) -> LinearModel:
+def fit_logistic(
+    bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, schedule: Schedule = Schedule()
+) -> LinearModel:
     """Fit by gradient descent with early stopping. `stats` must describe the labelled `bags`."""
     return linear_models(vocabulary, descend(bags, vocabulary, [start_descent(stats, vocabulary, schedule)]))[0]
 
 
-def fit_to_optimum(bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, l2: float = 0.01) -> tuple[np.ndarray, float]:
-    """Minimise mean log loss + l2 / 2 * |w|^2 with L-BFGS. Returns the weights and that objective."""
-    stats.sizes.require_both()
-    if not vocabulary.size:
-        return np.zeros(0), math.log(2)
-    indexed = vocabulary.index(bags.where(F.col("label").isNotNull()))
-    examples = spill(indexed.select("label", vocabulary.vector(F.col("bag"), weighted=True).alias("features")))
-    solver = LogisticRegression(regParam=l2, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-7)
-    model = solver.fit(examples)
-    log.info("L-BFGS stopped after %s iterations", model.summary.totalIterations)
-    return model.coefficients.toArray(), model.summary.objectiveHistory[-1]
+def fit_to_optimum(
+    bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, l2: float = Schedule.l2, tolerance: float = 1e-4
+) -> tuple[np.ndarray, float]:
+    """Minimise mean log loss + l2 / 2 * |w|^2 by L-BFGS. Returns the weights and their objective.
+
+    The objective exceeds its minimum by at most |gradient|^2 / (2 * l2), so the fit stops with proof
+    that it is within the share `tolerance`. `pyspark.ml` rescales the features first, which makes
+    the penalty on rare terms so steep that it needs about ten times as many passes.
+    """
+    start = start_descent(stats, vocabulary)
+    with CountMatrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
+
+        def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            sums = matrix.residual_sums(np.array([weights * start.idf]), [0.0], [NO_FOLD])
+            loss, slope = sums.log_losses[0] / start.mails, start.idf * sums.times_counts[0] / start.mails
+            return float(loss + l2 / 2 * _dot(weights, weights)), slope + l2 * weights
+
+        weights, history = start.weights, deque(maxlen=10)
+        objective, gradient = evaluate(weights)
+        while _dot(gradient, gradient) / (2 * l2) > tolerance * objective:
+            if history:
+                step = _quasi_newton_step(gradient, history)
+            else:
+                step = -gradient * objective / _dot(gradient, gradient)
+            while (trial := evaluate(weights + step))[0] > objective + 1e-4 * _dot(gradient, step):
+                step /= 2
+                if not _length(step) > 1e-15:
+                    raise ArithmeticError(f"a tolerance of {tolerance} is finer than the objective can be computed")
+            history.append((step, trial[1] - gradient))
+            weights, (objective, gradient) = weights + step, trial
+    return weights, objective
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Nocedal's two-loop recursion over the latest steps and the changes in the gradient that they caused."""
+    step, shares = -gradient, []
+    for moved, changed in reversed(history):
+        shares.append(_dot(moved, step) / _dot(moved, changed))
+        step -= shares[-1] * changed
+    moved, changed = history[-1]
+    step *= _dot(moved, changed) / _dot(changed, changed)
+    for moved, changed in history:
+        step += moved * (shares.pop() - _dot(changed, step) / _dot(moved, changed))
+    return step
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    return (one * other).sum()
 
 
 def _length(vector: np.ndarray) -> float:
-    return math.sqrt(np.square(vector).sum())
+    return math.sqrt(_dot(vector, vector))

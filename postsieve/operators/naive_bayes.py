@@ -90,7 +90,8 @@ def fit_hashed(stats: TermStats, buckets: int = HASH_BUCKETS) -> NaiveBayes:
 def fit_grid(bags: DataFrame, stats: TermStats, min_counts: Sequence[int]) -> dict[tuple[int, str], NaiveBayes]:
     """One model per vocabulary cut-off and term weighting, from one more pass over the labelled `bags`."""
     stats.sizes.require_both()
-    counted = join_within_bags(bags.select("label", "bag"), stats.terms.select(stats.cf.alias("cf")), ["term", "n", "cf"])
+    frequency = stats.terms.select(stats.cf.alias("cf"))
+    counted = join_within_bags(bags.select("label", "bag"), frequency, ["term", "n", "cf"])
 
     def vocabulary_words(cut: int) -> Column:
         return total_count(F.filter("bag", lambda entry: entry["cf"] >= cut))
@@ -135,7 +136,7 @@ def adapt_to_unlabeled(stats: TermStats, unlabeled: DataFrame, iterations: int =
     with CountMatrix(unlabeled.withColumn("label", F.lit(0)), vocabulary) as matrix:
         for _ in range(iterations):
             # With label 0 the residual is p, and under the negated model it is 1 - p.
-            counts, mails = matrix.residual_sums(np.array([weights, -weights]), [bias, -bias], [NO_FOLD] * 2)
+            counts, mails, _ = matrix.residual_sums(np.array([weights, -weights]), [bias, -bias], [NO_FOLD] * 2)
             weights, bias = refit(*counts, stats.sizes + ClassSizes(*mails))
     return LinearModel(vocabulary.with_weights(weight=weights), F.col("weight"), bias)
 

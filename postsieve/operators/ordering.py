@@ -55,5 +55,5 @@ def aggregate_earlier(
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({name: merge(value).over(earlier_rows) for name, (merge, value) in aggregates.items()})
     combine = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
-    results = (combine[merge](F.col(name), F.col("_carry")[name]).alias(name) for name, (merge, _) in aggregates.items())
+    results = (combine[how](F.col(name), F.col("_carry")[name]).alias(name) for name, (how, _) in aggregates.items())
     return local.join(F.broadcast(carries), piece, "left").select(*rows.columns, *results)

@@ -97,7 +97,7 @@ def backtest(mails: DataFrame) -> DataFrame:
 def merge_reputation(stored: DataFrame, newer: DataFrame) -> DataFrame:
     """relay, old_label, label, outcome after letting the `newer` labels override the `stored` ones."""
     old, new = F.col("old_label"), F.col("label")
-    both = stored.select("relay", F.col("label").alias("old_label")).join(newer.select("relay", "label"), "relay", "full")
+    both = stored.select("relay", new.alias("old_label")).join(newer.select("relay", "label"), "relay", "full")
     outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(old == new, "confirmed")
     return both.select("relay", old, F.coalesce(new, old).alias("label"), outcome.otherwise("flipped").alias("outcome"))
 

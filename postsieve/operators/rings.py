@@ -59,7 +59,7 @@ def connected_components(links: DataFrame, max_local_links: int = MAX_LOCAL_LINK
 def _luckiest_neighbours(links: DataFrame, step_no: int) -> Lookup:
     luck = [F.xxhash64(F.lit(step_no), end) for end in ("node", "neighbour")]
     luckier = F.when(luck[0] <= luck[1], F.col("node")).otherwise(F.col("neighbour"))
-    offers = links.select(F.array("node", "neighbour").alias("ends"), luckier.alias("leader"), F.least(*luck).alias("luck"))
+    offers = links.withColumns({"ends": F.array("node", "neighbour"), "leader": luckier, "luck": F.least(*luck)})
     offers = offers.select(F.explode("ends").alias("node"), "leader", "luck")
     return Lookup.of(offers.groupBy("node").agg(F.min_by("leader", "luck").alias("leader")), "node")
 

@@ -12,7 +12,7 @@ from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
 SAMPLE_FRACTION = 0.01
 TRAIN_SHARE = 0.8
 
-_HISTOGRAM_BITS = 16
+_HISTOGRAM_BITS = 8
 _MAX_CANDIDATES = 10_000
 
 

@@ -22,7 +22,7 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     models = _text_models(corpus, bags.where(F.col("split") == "train"))
     scores = checkpoint(score(bags, **models))
     evaluation.require_one_each(mails, scores, ["split", "mail_id"], list(models))
-    return evaluation.accuracy_by_split(scores, **{name: verdict(F.col(name)) for name in models})
+    return evaluation.tabulate(scores, evaluation.accuracy_lines(**{name: verdict(F.col(name)) for name in models}))
 
 
 def model_auc(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ def stream_score_feed(spark: SparkSession, folder: str) -> DataFrame:
     corpus, model, output = Corpus(spark, folder), scratch_folder(spark, "model"), scratch_folder(spark, "verdicts")
     train_live_filter(corpus, model)
     live_filter.start_scoring(corpus.stream("mail_feed"), model, output).awaitTermination()
-    return Store(spark, output).read("messages").select("message_id", "mailbox_id", "score", "prediction", "flag", "trust")
+    verdicts = Store(spark, output).read("messages")
+    return verdicts.select("message_id", "mailbox_id", "score", "prediction", "flag", "trust")
 
 
 def stream_hourly_rule_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from postsieve.jobs.classifiers import run_logistic, run_stacked
 from postsieve.jobs.training import fit_logistic_resumably, train_stacked_model
 from postsieve.operators import naive_bayes, reputation
 from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels, held_out_margins
-from postsieve.operators.evaluation import measures, require_one_each, tabulate
+from postsieve.operators.evaluation import class_counts, measures, require_one_each, tabulate
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.logistic import fit_to_optimum
 from postsieve.operators.scoring import classify, score
@@ -76,7 +76,8 @@ def logistic_converged(spark: SparkSession, folder: str) -> DataFrame:
     stats = count_terms(bags)
     vocabulary = Vocabulary.fit(stats)
     weights, objective = fit_to_optimum(bags, stats, vocabulary)
-    return vocabulary.table_with(weight=weights).select("term_id", "term", "weight", F.lit(objective).alias("objective"))
+    table = vocabulary.table_with(weight=weights)
+    return table.select("term_id", "term", "weight", F.lit(objective).alias("objective"))
 
 
 def stacked_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +85,16 @@ def stacked_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_stacked(Corpus(spark, folder), scratch_folder(spark, "stacked"))
 
 
+def boosted_stack_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stack as a table: for each pair of base verdicts, its train mails and the trees' margin and verdict."""
+    corpus = Corpus(spark, folder)
+    bags = spill(word_segmenter(corpus).bags(labeled_texts(corpus, "train")))
+    verdicts = checkpoint(BaseModels.fit(bags).apply(bags).drop(*MARGINS))
+    stack = fit_stack(verdicts, VERDICT_INPUTS)
+    pairs = class_counts(verdicts, *VERDICT_INPUTS).withColumnsRenamed({"spam": "spam_mails", "ham": "ham_mails"})
+    return pairs.withColumns({"margin": stack.margin, "prediction": stack.prediction})
+
+
 def save_and_reload_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save the trained stack, then classify test mail from the saved files alone."""
     corpus, saved = Corpus(spark, folder), scratch_folder(spark, "model")

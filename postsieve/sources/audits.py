@@ -28,4 +28,5 @@ def read_audit(store: Store, splits: Sequence[str] = AUDITED_SPLITS) -> DataFram
     """split, mail_id, kind, text, label, prediction, score"""
     reader = store.spark.read.schema(_SCHEMA)
     parts = (reader.parquet(*store.locations(f"audit/{split}")).withColumn("split", F.lit(split)) for split in splits)
-    return reduce(DataFrame.unionByName, parts).select("split", "mail_id", "kind", "text", "label", "prediction", "score")
+    audit = reduce(DataFrame.unionByName, parts)
+    return audit.select("split", "mail_id", "kind", "text", "label", "prediction", "score")

@@ -8,7 +8,7 @@ One job at a time may write to a store.
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +20,8 @@ from postsieve.sources.scratch import checkpoint_with_totals
 
 log = logging.getLogger(__name__)
 
-MAX_FOLDERS_PER_PARTITION = 16
+# This many appended folders are merged into one, this many of those into one again, and so on.
+FOLDERS_PER_MERGE = 16
 _UNPARTITIONED = ""
 
 
@@ -37,7 +38,8 @@ class Store:
         state = json.loads(folders.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self.facts: dict = state.get("facts", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
-        self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})
+        # By result and partition: each folder, and how often its rows have been merged.
+        self._folders: dict[str, dict[str, dict[str, int]]] = state.get("folders", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._folders
@@ -68,29 +70,30 @@ class Store:
 
     def reserve(self, name: str) -> str:
         """Replace a result by a new location, to which the caller writes in a format of its own."""
-        self._folders[name] = {_UNPARTITIONED: [self._new_folder(name)]}
+        self._folders[name] = {_UNPARTITIONED: {self._new_folder(name): 0}}
         (location,) = self.locations(name)
         log.info("writing %s to %s", name, location)
         return location
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Add rows to a table. `partition`, such as a day, names pieces that can be read alone."""
-        folder = self._new_folder(name)
         if partition is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            written = {_UNPARTITIONED: folder}
+            written = {_UNPARTITIONED: self._new_folder(name)}
+            rows.write.parquet(f"{self.path}/{written[_UNPARTITIONED]}")
         else:
-            seen = Observation()
             keyed = rows.withColumn("part", partition.cast("string")).hint("rebalance", "part")
-            keyed = keyed.observe(seen, F.collect_set("part").alias("parts"))
-            keyed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-            written = {part: f"{folder}/part={part}" for part in seen.get["parts"]}
-        self._schemas[name] = rows.schema.jsonValue()
-        stored = self._folders.setdefault(name, {})
-        for part, location in written.items():
-            stored.setdefault(part, []).append(location)
-            if partition is not None and len(stored[part]) > MAX_FOLDERS_PER_PARTITION:
-                self._compact(name, part)
+            written = self._write_divided(name, keyed, "part")
+        self._add_folders(name, rows.schema, written)
+
+    def append_to_each(self, group: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
+        """Add each row to the one of `tables` that its column `table` names, in one pass and without a shuffle.
+
+        `tables` lists the columns of each. Their files lie side by side under the folder `group`.
+        """
+        written = self._write_divided(group, rows, "table")
+        for name, columns in tables.items():
+            own = {_UNPARTITIONED: written[name]} if name in written else {}
+            self._add_folders(name, rows.select(*columns).schema, own)
 
     def replace_partitions(self, name: str, partitions: Iterable[str], rows: DataFrame, partition: Column) -> None:
         """Put `rows` in the place of some partitions and leave the others untouched."""
@@ -98,7 +101,9 @@ class Store:
             self._folders.get(name, {}).pop(part, None)
         self.append(name, rows, partition)
 
-    def merge(self, name: str, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, name: str, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Upsert `changes`, one row per key, rewriting only the partitions that they touch.
 
         `combine` receives the stored and the changed rows together and returns one row per key.
@@ -117,10 +122,29 @@ class Store:
         folders.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self.version += 1
 
-    def _compact(self, name: str, part: str) -> None:
-        folder = self._new_folder(name)
-        self.read(name, [part]).hint("rebalance").write.parquet(f"{self.path}/{folder}")
-        self._folders[name][part] = [folder]
+    def _write_divided(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
+        """Write a subfolder per value of `column`, and return them by value."""
+        folder, seen = self._new_folder(name), Observation()
+        observed = rows.observe(seen, F.collect_set(column).alias("values"))
+        observed.write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        return {value: f"{folder}/{column}={value}" for value in seen.get["values"]}
+
+    def _add_folders(self, name: str, schema: StructType, by_partition: Mapping[str, str]) -> None:
+        self._schemas[name] = schema.jsonValue()
+        partitions = self._folders.setdefault(name, {})
+        for part, folder in by_partition.items():
+            partitions.setdefault(part, {})[folder] = 0
+            self._compact(name, schema, partitions[part])
+
+    def _compact(self, name: str, schema: StructType, merges: dict[str, int]) -> None:
+        level = 0
+        while len(peers := [folder for folder in merges if merges[folder] == level]) >= FOLDERS_PER_MERGE:
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in peers))
+            merged, level = self._new_folder(name), level + 1
+            rows.hint("rebalance").write.parquet(f"{self.path}/{merged}")
+            merges[merged] = level
+            for folder in peers:
+                del merges[folder]
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version + 1:06d}-{uuid4().hex[:8]}"

@@ -73,7 +73,8 @@ def _changes(messages: Lookup, reports: DataFrame) -> DataFrame:
     was_counted = (~F.col("new_message")).cast("int")
     pairs = zip(_COUNTS, tallies(F.col("truth")), tallies(F.col("old_truth")))
     differences = ((now - was_counted * before).alias(name) for name, now, before in pairs)
-    return messages.table.join(truths, "message_id", "left").select(utc_date(received).alias("received_date"), *differences)
+    judged = messages.table.join(truths, "message_id", "left")
+    return judged.select(utc_date(received).alias("received_date"), *differences)
 
 
 def _add_up(days: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from postsieve.sources.scratch import scratch_scope
 from postsieve.sources.store import Store
 
 
-def start(stream: DataFrame, output: str, apply: Callable[[Store, DataFrame], None], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, output: str, apply: Callable[[Store, DataFrame], None], every: str | None
+) -> StreamingQuery:
     """Let `apply` stage each batch's changes, and commit them.
 
     `every` is a trigger interval such as '1 minute'. Without it the stream stops once it has caught up.

@@ -160,7 +160,8 @@ class Logistic:
 
     def gradient(self, weights):
         residuals = sigmoid(self.train_margins(weights)) - self.labels
-        return np.bincount(self.columns, self.values * residuals[self.rows], len(weights)) / len(residuals) + 0.01 * weights
+        sums = np.bincount(self.columns, self.values * residuals[self.rows], len(weights))
+        return sums / len(residuals) + 0.01 * weights
 
     def objective(self, weights):
         margins = self.train_margins(weights)
@@ -215,7 +216,7 @@ class Tables:
         """Valid reports as (message, label, reported_at, report_id), earliest first."""
         rows = {row["report_id"]: row for row in self.rows("user_reports")}.values()
         valid = (row for row in rows if row["label"] in ("0", "1") and row["message_id"] in self.feed)
-        found = [(self.feed[row["message_id"]], int(row["label"]), row["reported_at"], row["report_id"]) for row in valid]
+        found = [(self.feed[r["message_id"]], int(r["label"]), r["reported_at"], r["report_id"]) for r in valid]
         return sorted(found, key=lambda report: report[2:])
 
     @cached_property

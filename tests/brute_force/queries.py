@@ -178,7 +178,7 @@ def write_predictions(t):
 @returns("mail_id bigint, mailbox_id bigint, model string, score double, prediction int")
 def per_mailbox_log_odds(t):
     boxes = grouped(labeled(t.train), lambda m: m.mailbox_id)
-    own = {box: LogOdds((m.terms, m.label) for m in mails) for box, mails in boxes if len({m.label for m in mails}) == 2}
+    own = {box: model for box, mails in boxes if all((model := LogOdds((m.terms, m.label) for m in mails)).mails)}
     for m in t.dev:
         kind = "personal" if m.mailbox_id in own else "shared"
         yield m.mail_id, m.mailbox_id, kind, *own.get(m.mailbox_id, t.log_odds).judge(m.terms)
@@ -396,7 +396,9 @@ def model_auc(t):
         yield model, len(spam), len(ham), ratio(wins, len(spam) * len(ham))
 
 
-@returns("milli_score bigint, spam_blocked bigint, ham_blocked bigint, recall double, block_precision double, chosen boolean")
+@returns(
+    "milli_score bigint, spam_blocked bigint, ham_blocked bigint, recall double, block_precision double, chosen boolean"
+)
 def threshold_curve(t):
     scored = [(math.floor(1000 * t.log_odds.score(m.terms)), m.label) for m in labeled(t.dev)]
     all_spam, all_ham = class_counts(label for _, label in scored)
@@ -439,7 +441,8 @@ def bayes_results(model, held_out):
 @returns("fold int, vocabulary_size bigint, mails bigint, correct bigint, accuracy double")
 def cross_validate_naive_bayes(t):
     for fold, held_out in grouped(labeled(t.train), lambda m: m.mail_id % 5):
-        yield fold, *bayes_results(Bayes([(m.bag, m.label) for m in labeled(t.train) if m.mail_id % 5 != fold]), held_out)
+        others = [(m.bag, m.label) for m in labeled(t.train) if m.mail_id % 5 != fold]
+        yield fold, *bayes_results(Bayes(others), held_out)
 
 
 @returns("min_count int, tf_mode string, vocabulary_size bigint, mails bigint, correct bigint, accuracy double")
@@ -469,7 +472,10 @@ def logistic_step_search(t):
     return [(*row, row is best) for row in rows]
 
 
-@returns("message_id bigint, text string, label int, report_id bigint, reported_at timestamp, reports bigint, disputed boolean")
+@returns(
+    "message_id bigint, text string, label int, report_id bigint, reported_at timestamp, "
+    "reports bigint, disputed boolean"
+)
 def merge_report_labels(t):
     for m, reports in grouped(t.reports, lambda report: report[0]):
         _, label, reported_at, report_id = reports[-1]
@@ -515,7 +521,10 @@ def stream_term_counts(t):
     return count_rows(LogOdds((m.terms, label) for m, label in classes.items()))
 
 
-@returns("received_date date, messages bigint, judged bigint, false_positives bigint, false_negatives bigint, accuracy double")
+@returns(
+    "received_date date, messages bigint, judged bigint, "
+    "false_positives bigint, false_negatives bigint, accuracy double"
+)
 def stream_report_accuracy(t):
     timely = (r for r in reversed(t.reports) if timedelta(0) <= r[2] - r[0].received_at <= timedelta(hours=24))
     truth = {m: label for m, label, *_ in timely}

@@ -8,6 +8,19 @@ from postsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from postsieve.session import session_setting
 from tests import corpora
 
+# Thousands of jobs over a few rows each: spend less on compiling, buffers and checksum files.
+QUICK_ON_TINY_DATA = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn192m"
+    ),
+    "spark.default.parallelism": "2",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +28,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "2g")
-        .config("spark.buffer.pageSize", "2m")
+        .config(map=QUICK_ON_TINY_DATA)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with a half-hour offset whose clocks change within the test data.

@@ -27,7 +27,7 @@ HAM_WORDS = "会议 报告 实验室 论文 研究 研究生 生命 起源".spli
 COMMON_WORDS = "公司 服务 电话 联系方式 信息 时间 的 了 猫 哈哈".split()
 ODD_TEXTS = [None, "", " \n", "no Han here", "发-票 ab龥龦㐀。😀", "天", "哈" * 301, "的了的", '"a",\\\r\nb\r']
 RELAYS = ["10.0.0.1"] * 6 + ["10.0.0.2", "010.0.0.1", "999.2.2.2", "１０.0.0.1", "10.0.1.7", "10.0.1", "1234.0.0.1"]
-CONTACTS = ["QQ:0123", "qq : 123", "Qq:１２３", "QQ：77", "qq　:\x1c\n45", "ｑｑ:9", "xQQ:8 qq:123 QQ:8", "QQ:"]
+CONTACTS = ["QQ:0123", "qq : 123", "Qq:１２３", "QQ：77", "qq\u3000:\x1c\n45", "ｑｑ:9", "xQQ:8 qq:123 QQ:8", "QQ:"]
 
 
 def write_table(path, table, rows):
@@ -61,7 +61,7 @@ def odd():
     def mails(count):
         ids = [*rng.sample(range(-50, 500), count - 2), -(2**63), 2**63 - 1]
         kinds = [(mail_id, rng.randrange(2)) for mail_id in ids]
-        return [(i, rng.choice([None, 1, 1, 1, 2, 3, 4 + spam]), mail_text(rng, spam), label(spam)) for i, spam in kinds]
+        return [(i, rng.choice([None, 1, 1, 1, 2, 3, 4 + y]), mail_text(rng, y), label(y)) for i, y in kinds]
 
     def minutes(*choices):
         return timedelta(minutes=rng.choice(choices), microseconds=rng.choice([0, 0, 1]))
@@ -70,7 +70,8 @@ def odd():
     for message_id in rng.sample(range(1000), 90):
         sent = START + timedelta(days=rng.choice([0, 0, 1, 3]), minutes=30 * rng.randrange(12)) + minutes(0)
         received = sent + minutes(-5, 1, 1, 60, 3000)
-        feed.append((message_id, rng.choice([None, 1, 2]), rng.choice([sent] * 9 + [None]), received, mail_text(rng, 1)))
+        mailbox_id, sent_at = rng.choice([None, 1, 2]), rng.choice([sent] * 9 + [None])
+        feed.append((message_id, mailbox_id, sent_at, received, mail_text(rng, 1)))
     for report_id in range(120):
         message_id, _, _, received, _ = rng.choice([feed[0], rng.choice(feed), rng.choice(feed)])
         about = rng.choice([message_id] * 12 + [None, -1])
@@ -88,7 +89,7 @@ def odd():
         "mail_feed": feed + rng.choices(feed, k=15),
         "user_reports": reports + rng.choices(reports, k=15),
         "lexicon": lexicon,
-        "stop_list": [(entry,) for entry in ["的\r", "　了\t", "的", None, " ", "天", "联系", "the"]],
+        "stop_list": [(entry,) for entry in ["的\r", "\u3000了\t", "的", None, " ", "天", "联系", "the"]],
         "documents": list(enumerate(documents)),
         "labels": [(doc_id, rng.choice([0, 0, 1, 1, 2, None])) for doc_id in range(5, 40)],
     }

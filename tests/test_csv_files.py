@@ -20,7 +20,7 @@ from tests import corpora
 from tests.brute_force.basics import LogOdds, Mail, Tables, csv_records
 from tests.compare import assert_same_rows, rows_of
 
-AWKWARD = ["a", "发", " ", '"', ",", "\n", "\r", "\r\n", "\\", "\t", "#", "\0", "￿", " ", "😀"]
+AWKWARD = ["a", "发", " ", '"', ",", "\n", "\r", "\r\n", "\\", "\t", "#", "\0", "\uffff", "\u2028", "😀"]
 
 
 def awkward_text(rng):
@@ -30,7 +30,8 @@ def awkward_text(rng):
 def awkward_file(rng, records):
     lines = []
     for _ in range(records):
-        fields = [awkward_text(rng), rng.choice(["0", "1", "0", "1", "", " 1", "1\n"]), ""][: rng.choice([1, 2, 2, 2, 3])]
+        fields = [awkward_text(rng), rng.choice(["0", "1", "0", "1", "", " 1", "1\n"]), ""]
+        fields = fields[: rng.choice([1, 2, 2, 2, 3])]
         line = io.StringIO()
         csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         lines += [rng.choice(["\n", "\r\n", "\r", "\n\n"]), line.getvalue().removesuffix("\r\n")]
@@ -75,9 +76,10 @@ def test_records_equal_those_of_pythons_reader(spark, tmp_path, configure, expor
 
 def test_a_rerun_loads_only_new_files_and_broken_quoting_stays_in_its_file(spark, tmp_path):
     landing, output = tmp_path / "in", str(tmp_path / "out")
-    first = ingest_folder(spark, land(landing, {(5, True, False): "a,1\nb,0", (4, True, False): '"open,1\nx,0'}), output)
+    files = {(5, True, False): "a,1\nb,0", (4, True, False): '"open,1\nx,0'}
+    first = ingest_folder(spark, land(landing, files), output)
     assert ingest_folder(spark, str(landing), output).version == first.version
-    store = ingest_folder(spark, land(landing, {(10, True, False): "﻿a,1\nc,spam"}), output)
+    store = ingest_folder(spark, land(landing, {(10, True, False): "\ufeffa,1\nc,spam"}), output)
     mails = store.read("labeled_mail").orderBy("mail_id").drop("mail_id")
     assert rows_of(mails) == [(5, 1, "a", 1), (5, 2, "b", 0), (10, 1, "a", 1)]
     rejected = store.read("quarantine").select("file_id", "status", "rejected_record")

@@ -49,9 +49,9 @@ def test_from_csv_files_to_an_answer_file(spark, tmp_path, odd_tables):
     store = Store(spark, str(tmp_path / "out"))
     assert answer_files(store) == ["".join(f"{prediction}\n" for _, prediction in expected.write_predictions(tables))]
     assert store.facts["training"]["left_out"] == len(tables.train) - len(labeled(tables.train))
-    for split in ("train", "dev"):
+    for split, line in zip(("train", "dev"), store.facts["accuracy"], strict=True):
         wanted = errors((m.label, tables.log_odds.judge(m.terms)[1]) for m in labeled(getattr(tables, split)))
-        assert tuple(store.facts["accuracy"][f"log_odds/{split}"].values()) == pytest.approx(wanted)
+        assert tuple(line.values()) == pytest.approx(("log_odds", split, *wanted))
     assert read_audit(store).count() == len(list(expected.log_odds_audit(tables)))
 
 
@@ -74,7 +74,9 @@ def test_auditing_one_split_keeps_the_other(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "rows", [[(1, 0)], [(1, 0), (2, 1), (2, 1)], [(1, 0), (2, None)], [(1, 0), (3, 1)]], ids=["lost", "twice", "null", "stray"]
+    "rows",
+    [[(1, 0)], [(1, 0), (2, 1), (2, 1)], [(1, 0), (2, None)], [(1, 0), (3, 1)]],
+    ids=["lost", "twice", "null", "stray"],
 )
 def test_predictions_must_pair_up_with_the_mail(spark, rows):
     mails, predictions = spark.range(1, 3).toDF("mail_id"), spark.createDataFrame(rows, "mail_id long, prediction int")

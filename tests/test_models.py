@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -112,6 +113,17 @@ def test_the_stack_follows_each_cells_majority(spark):
     assert_same_rows(mails.select("a", "b", stack.prediction).distinct(), [(0, 0, 0), (0, 1, 1), (1, 0, 0), (1, 1, 1)])
 
 
+def test_the_stacks_margins_approach_half_the_log_odds_of_each_pair(spark, odd_tables):
+    tables = Tables(odd_tables)
+    tally = Counter((*tables.verdicts(mail), mail.label) for mail in labeled(tables.train))
+    rows = models.boosted_stack_fit(spark, odd_tables).collect()
+    assert {row[:2] for row in rows} == {key[:2] for key in tally}
+    for *pair, spam, ham, margin, prediction in rows:
+        assert (spam, ham) == (tally[(*pair, 1)], tally[(*pair, 0)])
+        assert math.tanh(margin) == pytest.approx((spam - ham) / (spam + ham), abs=0.03)
+        assert prediction == (margin > 0)
+
+
 def test_boosting_on_cell_counts_equals_sparks_estimator_on_the_rows(spark):
     rng = random.Random(3)
     inputs = [(rng.randrange(2), rng.randrange(2), rng.randrange(2), rng.randrange(-1, 2)) for _ in range(3000)]

@@ -37,9 +37,11 @@ def components(pairs):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_hot_and_missing_keys_do_not_pile_up_in_a_large_join(spark, as_if_large, how):
+def test_hot_and_missing_keys_do_not_pile_up_in_a_large_join(spark, as_if_large, configure, how):
+    configure("spark.sql.files.minPartitionNum", 8)
     key = "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
-    rows, table = spark.range(0, 8000, numPartitions=8).selectExpr(key, "id"), spark.range(4000).selectExpr("id AS key", "-id")
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(key, "id")
+    table = spark.range(4000).selectExpr("id AS key", "-id AS value")
     lookup = Lookup.of(table, "key")
     joined = lookup.attach(rows, how)
     assert not lookup.is_small and largest_share(joined) < 0.2

@@ -75,7 +75,7 @@ def test_a_large_lexicon_is_joined_and_cuts_alike(spark, odd_tables, request):
 
 
 def test_word_lists_can_be_text_files(spark, tmp_path):
-    (tmp_path / "stop.txt").write_bytes("生命\r\n\n　猫 \n起源".encode())
+    (tmp_path / "stop.txt").write_bytes("生命\r\n\n\u3000猫 \n起源".encode())
     (tmp_path / "words.txt").write_text("".join(f"{word} {freq} n\n" for word, freq in LEXICON.items()), "utf-8")
     corpus = Corpus(spark, str(tmp_path), str(tmp_path / "stop.txt"), str(tmp_path / "words.txt"))
     mails = spark.createDataFrame([(1, "研究生命起源猫研究")], "mail_id long, text string")

@@ -49,12 +49,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 
 def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     store = Store(spark, str(tmp_path))
-    for number in range(4):
+    for number in range(5):
         store.append("log", spark.range(number, number + 1), F.lit("day"))
-    assert len(store.locations("log")) <= 2
-    assert_same_rows(store.read("log"), [(number,) for number in range(4)])
+    assert len(store.locations("log")) == 2
+    assert_same_rows(store.read("log"), [(number,) for number in range(5)])
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
