@@ -8,7 +8,19 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from postsieve.functions.chance import DEFAULT_SEED
-from postsieve.jobs import classifiers, features, ingest, mail_files, report_labels, split, training, updates
+from postsieve.jobs import (
+    classifiers,
+    features,
+    ingest,
+    lexicon,
+    mail_files,
+    report_labels,
+    rules,
+    split,
+    stacks,
+    training,
+    updates,
+)
 from postsieve.operators.ensemble import Training
 from postsieve.operators.logistic import Schedule
 from postsieve.operators.reputation import reputation_lookup
@@ -32,7 +44,7 @@ _ARGUMENTS = {
     "collection": {"help": "name of this collection; a name that was applied before is skipped"},
     "name": {"help": "module and function in postsieve.plans, such as rules.spam_rings"},
     "--stop-list": {"help": "text file with one stop word per line, instead of the stop_list table"},
-    "--lexicon": {"help": "text file with a word and its frequency per line, instead of the lexicon table"},
+    "--lexicon": {"help": "text file of 'word freq' lines, or a published lexicon, instead of the lexicon table"},
     "--header": {"action": "store_true", "help": "skip the first record of each file"},
     "--unlabeled": {"action": "store_true", "help": "records have no label"},
     "--keep-stop-words": {"action": "store_true", "help": "count for a vocabulary, not for the log-odds model"},
@@ -106,6 +118,18 @@ def _sample(spark, args):
     split.sample_collection(spark.read.parquet(args.table), args.output, args.fraction, args.seed)
 
 
+@_command("adapt-lexicon", "tables", "output", "--lexicon")
+def _adapt_lexicon(spark, args):
+    """Re-estimate the lexicon's frequencies on the train mail."""
+    lexicon.adapt_lexicon(_corpus(spark, args), args.output)
+
+
+@_command("extend-lexicon", "tables", "output", "--lexicon")
+def _extend_lexicon(spark, args):
+    """Add the train mail's slang and names to the lexicon."""
+    lexicon.extend_lexicon(_corpus(spark, args), args.output)
+
+
 @_command("featurize", "tables", "output", *_FEATURES)
 def _featurize(spark, args):
     """Write the vocabulary and every mail's count and TF-IDF vectors."""
@@ -130,6 +154,30 @@ def _stacked(spark, args):
     classifiers.run_stacked(_corpus(spark, args), args.output, _training(args), args.single_file)
 
 
+@_command("stack-with-rules", "tables", "output", "--lexicon")
+def _stack_with_rules(spark, args):
+    """Train a stack over the text models and both rules, and report its dev accuracy."""
+    stacks.run_stack_with_rules(_corpus(spark, args), args.output)
+
+
+@_command("stack-out-of-fold", "tables", "output", "--lexicon")
+def _stack_out_of_fold(spark, args):
+    """Train a stack over the text models' held-out margins, and report its dev accuracy."""
+    stacks.run_out_of_fold_stack(_corpus(spark, args), args.output)
+
+
+@_command("contact-rule", "table", "output")
+def _contact_rule(spark, args):
+    """Show the strict contact rule's precision on a labelled table and write its false alarms."""
+    rules.evaluate_contact_rule(read_labeled_mail(spark, args.table), args.output).show()
+
+
+@_command("blocklist", "table", "output")
+def _blocklist(spark, args):
+    """Pack a labelled table's spam relays into a compact blocklist."""
+    rules.publish_blocklist(read_labeled_mail(spark, args.table), args.output)
+
+
 @_command("classify-files", "landing", "tables", "output", *_WORD_LISTS)
 def _classify_files(spark, args):
     """Ingest landed exports, train on the labelled ones and answer the others; resumes after a stop."""

@@ -8,7 +8,7 @@ from postsieve.operators.ensemble import Training
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.term_stats import count_terms
-from postsieve.sources.scratch import scratch_scope, spill
+from postsieve.sources.scratch import scratch_scope
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
 
@@ -20,15 +20,14 @@ def featurize(corpus: Corpus, output: str, training: Training = Training()) -> D
     That has split, mail_id, label, words and the sparse vectors counts and tfidf for every mail.
     A mail without vocabulary terms has zero vectors.
     """
-    words = spill(han_segmenter(corpus.lexicon).words(corpus.splits()))
-    bags = words.withColumn("bag", bag_of(F.col("words")))
-    vocabulary = Vocabulary.fit(count_terms(training.sample(bags)), training.min_count)
-    bag = F.col("bag")
-    vectors = {"counts": vocabulary.vector(bag, weighted=False), "tfidf": vocabulary.vector(bag, weighted=True)}
+    segmenter = han_segmenter(corpus.lexicon)
+    stats = count_terms(segmenter.bags(training.sample(corpus.splits("train"))))
+    vocabulary = Vocabulary.fit(stats, training.min_count)
+    bags = segmenter.words(corpus.splits()).withColumn("bag", bag_of(F.col("words")))
 
     store = Store(corpus.spark, output)
     store.put("vocabulary", vocabulary.terms.table)
-    features = store.put("features", vocabulary.index(bags).withColumns(vectors).drop("bag"))
+    features = store.put("features", vocabulary.vectorize(bags))
     store.commit(vocabulary_size=vocabulary.size)
     return features
 

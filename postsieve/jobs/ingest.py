@@ -48,13 +48,16 @@ def landed_files(spark: SparkSession, landing: str) -> list[str]:
 def ingest_folder(spark: SparkSession, landing: str, output: str) -> Store:
     """Load every landed file that `output` does not hold yet."""
     store = Store(spark, output)
-    if stage_files(store, landed_files(spark, landing)):
+    if stage_files(store, landed_files(spark, landing), landing):
         store.commit()
     return store
 
 
-def stage_files(store: Store, paths: Sequence[str]) -> bool:
-    """Stage those of `paths` that are new, with ids after all earlier ones. Returns whether anything changed."""
+def stage_files(store: Store, paths: Sequence[str], folder: str | None = None) -> bool:
+    """Stage those of `paths` that are new, with ids after all earlier ones. Returns whether anything changed.
+
+    If `paths` are all the files of a `folder`, naming it spares Spark from looking them up one by one.
+    """
     new = _paths_by_file_id(paths)
     if "files" in store:
         listed = Lookup.of(_file_table(store.spark, sorted(new)), "file_id")
@@ -68,9 +71,9 @@ def stage_files(store: Store, paths: Sequence[str]) -> bool:
     def from_path(group: int) -> Column:
         return F.regexp_extract("file", _LAYOUT, group)
 
-    raw = csv_files.read_records(store.spark, list(new.values()))
+    raw = csv_files.read_records(store.spark, [folder] if folder and len(new) == len(paths) else list(new.values()))
     parsed = csv_files.parse_records(raw, has_header=from_path(2) == "header", has_labels=from_path(1) == "labeled")
-    records = files.attach(parsed.withColumn("file_id", from_path(3).cast("bigint")).drop("file"), "inner")
+    records = files.attach(parsed.withColumn("file_id", from_path(3).try_cast("bigint")).drop("file"), "inner")
     table = F.when(F.col("status") != "ok", "quarantine").when(F.col("label").isNull(), "unlabeled_mail")
     ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
     routed = records.withColumns({"mail_id": ids, "table": table.otherwise("labeled_mail")}).drop("file_no")

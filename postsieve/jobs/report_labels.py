@@ -25,8 +25,7 @@ def apply_reports(store: Store, reports: DataFrame, feed: DataFrame) -> None:
         pending = pending.unionByName(store.read("unmatched"))
 
     summaries = Lookup.of(merge_summaries(as_summaries(valid_reports(pending)), "message_id"), "message_id")
-    reported = feed.select("message_id", "received_at", "text").join(summaries.join_side, "message_id")
-    reported = Lookup.of(reported.dropDuplicates(["message_id"]), "message_id")
+    reported = Lookup.of(summaries.pick_from(feed.select("message_id", "received_at", "text")), "message_id")
     found = reported.select(F.lit(True).alias("found")).attach(pending)
     store.put("unmatched", found.where(F.col("found").isNull()).drop("found"))
     store.merge("labeled_mail", reported.table, MESSAGES.day, _merge_messages)

@@ -1,5 +1,7 @@
 """Per-mail word counts, taken and annotated where the words are so that they need no shuffle."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,14 @@ def count_words(word_lists):
     return count_ids(ids, word_lists.value_lengths().to_numpy(), encoded.dictionary.take(order))
 
 
+def count_buckets(word_lists, buckets):
+    """As `count_words`, with each word replaced by the bucket that its checksum picks."""
+    encoded = word_lists.flatten().dictionary_encode()
+    numbers = np.array([zlib.crc32(word.encode()) % buckets for word in encoded.dictionary.to_pylist()], int)
+    sizes = word_lists.value_lengths().to_numpy()
+    return count_ids(numbers[encoded.indices.to_numpy()], sizes, pa.array(np.arange(buckets, dtype=np.int32)))
+
+
 def look_up(bags, table, fields, keep_unknown):
     """Rebuild each bag's entries from `fields`: their own, or columns of their term's row in `table`."""
     words, counts = bags.flatten().flatten()
@@ -40,14 +50,13 @@ def look_up(bags, table, fields, keep_unknown):
     return as_lists(entries.filter(known), sizes)
 
 
-def sparse_vectors(indexed_bags, size, weighted):
-    """Lay out lists of (term_id, n, idf) as the rows of Spark's sparse vector type."""
-    term_ids, counts, idf = indexed_bags.flatten().flatten()
+def sparse_vectors(indexed_bags, size):
+    """Lay out lists of (term_id, n, idf) as pairs of Spark's sparse vectors: counts and TF-IDF values."""
+    term_ids, counts, idf = (part.to_numpy() for part in indexed_bags.flatten().flatten())
     sizes = indexed_bags.value_lengths().to_numpy()
-    fields = {
-        "type": np.zeros(len(sizes), np.int8),
-        "size": np.full(len(sizes), size, np.int32),
-        "indices": as_lists(term_ids, sizes),
-        "values": as_lists(counts.to_numpy() * (idf.to_numpy() if weighted else 1.0), sizes),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    shape = [np.zeros(len(sizes), np.int8), np.full(len(sizes), size, np.int32), as_lists(term_ids, sizes)]
+    vectors = [
+        pa.StructArray.from_arrays([*shape, as_lists(values, sizes)], ["type", "size", "indices", "values"])
+        for values in (counts.astype(float), counts * idf)
+    ]
+    return pa.StructArray.from_arrays(vectors, ["counts", "tfidf"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from postsieve.kernels.bags import count_words, look_up
+from postsieve.kernels.bags import count_buckets, count_words, look_up
 from postsieve.operators.joins import Lookup
 from postsieve.sources.scratch import spill
 
@@ -19,16 +19,26 @@ def bag_type(term_type: str = "string") -> str:
     return f"array<struct<term: {term_type}, n: bigint>>"
 
 
-def bag_of(words: Column, word_type: str = "string") -> Column:
+def bag_of(words: Column) -> Column:
     """The bag of an array of words."""
 
-    @F.arrow_udf(bag_type(word_type))
+    @F.arrow_udf(bag_type())
     def count(word_lists: pa.Array) -> pa.Array:
         return count_words(word_lists)
 
     return count(words)
 
 
+def hash_bags(mails: DataFrame, buckets: int) -> DataFrame:
+    """Replace `words` by a `bag` whose terms are the numbers of the words' hash buckets."""
+
+    @F.arrow_udf(bag_type("int"))
+    def count(word_lists: pa.Array) -> pa.Array:
+        return count_buckets(word_lists, buckets)
+
+    return mails.withColumn("bag", count("words")).drop("words")
+
+
 def total_count(bag: Column) -> Column:
     """The number of words in a bag."""
     return F.aggregate(bag["n"], F.lit(0).cast("bigint"), lambda total, n: total + n)

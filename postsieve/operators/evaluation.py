@@ -76,11 +76,10 @@ def as_array(lines: Sequence[dict]) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in line.items())) for line in lines))
 
 
-def audit_cases(scored: DataFrame, margin: float = CLOSE_CALL_MARGIN) -> DataFrame:
-    """One row per labelled mail and `kind` that applies: false_positive, false_negative, close_call."""
-    kinds = F.array(error_kind(F.col("label"), F.col("prediction")), F.when(F.abs("score") < margin, "close_call"))
-    cases = scored.where(F.col("label").isNotNull()).withColumn("kind", F.explode(kinds))
-    return cases.where(F.col("kind").isNotNull())
+def audit_kinds(margin: float = CLOSE_CALL_MARGIN) -> Column:
+    """Which of false_positive, false_negative and close_call apply to a scored mail. None do without a label."""
+    close_call = F.when(F.col("label").isNotNull() & (F.abs("score") < margin), "close_call")
+    return F.array_compact(F.array(error_kind(F.col("label"), F.col("prediction")), close_call))
 
 
 def area_under_curve(scored: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postsieve.kernels.bags import sparse_vectors
 from postsieve.operators.bags import join_within_bags, mail_columns, term_rows, total_count
@@ -59,15 +60,15 @@ class Vocabulary:
         """Turn each `bag` into its vocabulary entries (term_id, n, idf), ascending. Every mail stays."""
         return join_within_bags(bags, self.terms.select("term_id", "idf"), ["term_id", "n", "idf"])
 
-    def vector(self, indexed_bag: Column, weighted: bool) -> Column:
-        """An indexed bag as a sparse `pyspark.ml` vector of counts or, if `weighted`, of TF-IDF values."""
+    def vectorize(self, bags: DataFrame) -> DataFrame:
+        """Replace `bag` by the sparse `pyspark.ml` vectors `counts` and `tfidf`. Every mail stays."""
         size = self.size
 
-        @F.arrow_udf(VectorUDT())
-        def as_vector(batch: pa.Array) -> pa.Array:
-            return sparse_vectors(batch, size, weighted)
+        @F.arrow_udf(StructType().add("counts", VectorUDT()).add("tfidf", VectorUDT()))
+        def vectors(batch: pa.Array) -> pa.Array:
+            return sparse_vectors(batch, size)
 
-        return as_vector(indexed_bag)
+        return self.index(bags).withColumn("bag", vectors("bag")).select(*mail_columns(bags), "bag.*")
 
     def dense(self, table: Lookup, *values: Column) -> np.ndarray:
         """Per-term numbers of `table` as rows of an array in term_id order, with 0 for null."""

@@ -73,6 +73,13 @@ class Lookup:
         in_place = rows.join(hot, is_hot, "semi").join(F.broadcast(self.table.join(hot, is_hot, "semi")), keys, how)
         return in_place.unionByName(rows.join(hot, is_hot, "anti").join(self.join_side, keys, how))
 
+    def pick_from(self, copies: DataFrame) -> DataFrame:
+        """Join each entry with one of the `copies` that have its key, however many there are."""
+        keys = list(self.keys)
+        if self.is_small:
+            return copies.join(self.join_side, keys).dropDuplicates(keys)
+        return copies.dropDuplicates(keys).join(self.join_side, keys)
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """Hashes of the most frequent keys of `rows`, as many as have entries that fit into a broadcast."""
         if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:

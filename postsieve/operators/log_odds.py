@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.labels import HAM, SPAM, error_kind, snap_to_zero, verdict
 from postsieve.operators.bags import join_within_bags, mail_columns, term_rows
 from postsieve.operators.joins import Lookup
-from postsieve.operators.scoring import LinearModel, classify, weigh_terms
+from postsieve.operators.scoring import LinearModel, classify, classify_in_place, weigh_terms
 from postsieve.operators.segmentation import Segmenter, stop_words
 from postsieve.operators.term_stats import ClassSizes, TermStats, count_terms
 
@@ -39,8 +39,8 @@ class TextFilter:
     model: LinearModel
 
     def classify(self, mails: DataFrame) -> DataFrame:
-        """Replace `text` by `score` and `prediction`."""
-        return classify(self.segmenter.bags(mails), self.model)
+        """Replace `text` by `score` and `prediction`, without a shuffle."""
+        return classify_in_place(self.segmenter.bags(mails), self.model)
 
 
 def llr(spam_count: Column, ham_count: Column, spam_mails, ham_mails, floor: float = COUNT_FLOOR) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
-from postsieve.operators.bags import bag_of, join_within_bags, term_rows, total_count
+from postsieve.operators.bags import join_within_bags, term_rows, total_count
 from postsieve.operators.count_matrix import NO_FOLD, CountMatrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import Lookup
@@ -75,12 +75,6 @@ def fit_each(subsets: Sequence[TermStats]) -> list[NaiveBayes]:
     return _normalize([_unnormalized(stats, stats.idf()) for stats in subsets])
 
 
-def hash_bags(words: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Replace `words` by a `bag` whose terms are the numbers of the words' hash buckets."""
-    numbers = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int"))
-    return words.withColumn("bag", bag_of(numbers, "int")).drop("words")
-
-
 def fit_hashed(stats: TermStats, buckets: int = HASH_BUCKETS) -> NaiveBayes:
     """The model over hashed bags. It holds no words and never has more than `buckets` rows."""
     stats.sizes.require_both()

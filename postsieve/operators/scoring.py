@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import snap_to_zero, verdict
-from postsieve.operators.bags import mail_columns, term_rows
+from postsieve.operators.bags import join_within_bags, mail_columns, term_rows
 from postsieve.operators.joins import Lookup
 
 TF_MODES = ("count", "rate", "binary")
@@ -68,6 +68,22 @@ def classify(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFr
     return score(bags, **{name: model}).withColumn("prediction", verdict(F.col(name)))
 
 
+def classify_in_place(bags: DataFrame, model: LinearModel) -> DataFrame:
+    """As `classify`, but row by row: rows may repeat, and wide columns come along without a shuffle."""
+
+    def add(total: Column, entry: Column) -> Column:
+        weight = F.coalesce(entry["weight"], F.lit(model.unseen_weight or 0.0))
+        return total + (weight if model.tf_mode == "binary" else weight * entry["n"])
+
+    if model.tf_mode == "rate":
+        raise ValueError("use `classify` for a model that weights terms by their rate")
+    weighed = join_within_bags(bags, model.terms.select(model.weight.alias("weight")), ["n", "weight"], "left")
+    total = F.aggregate("bag", F.lit(model.bias), add, lambda value: snap_to_zero(value, model.zero_tolerance))
+    # A generator keeps Spark from copying the whole computation into every later filter on the score.
+    scored = weighed.select(*mail_columns(bags), F.explode(F.array(total)).alias("score"))
+    return scored.withColumn("prediction", verdict(F.col("score")))
+
+
 def _total(weight: Column, model: LinearModel) -> Column:
     evidence = F.sum(weight if model.tf_mode == "binary" else weight * F.col("n"))
     if model.tf_mode == "rate":

@@ -1,20 +1,20 @@
 """Naive Bayes, logistic regression and their stacks."""
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import verdict
 from postsieve.jobs.classifiers import run_logistic, run_stacked
+from postsieve.jobs.stacks import RULE_INPUTS, run_out_of_fold_stack, run_stack_with_rules
 from postsieve.jobs.training import fit_logistic_resumably, train_stacked_model
-from postsieve.operators import naive_bayes, reputation
-from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels, held_out_margins
-from postsieve.operators.evaluation import class_counts, measures, require_one_each, tabulate
+from postsieve.operators import naive_bayes
+from postsieve.operators.bags import hash_bags
+from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels
+from postsieve.operators.evaluation import class_counts
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.logistic import fit_to_optimum
 from postsieve.operators.scoring import classify, score
-from postsieve.operators.stacking import VERDICT_CUTS, VOTE_CUTS, fit_stack, quantile_cuts
+from postsieve.operators.stacking import fit_stack
 from postsieve.operators.term_stats import count_terms
 from postsieve.plans.shared import labeled_texts, texts, word_segmenter
 from postsieve.sources.models import load_stacked
@@ -22,8 +22,6 @@ from postsieve.sources.scratch import checkpoint, scratch_folder, spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
 
-log = logging.getLogger(__name__)
-
 
 def naive_bayes_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The parameters of multinomial naive Bayes on train mail's TF-IDF features."""
@@ -45,8 +43,11 @@ def hashed_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Classify dev mail with naive Bayes over a fixed number of word buckets, without a vocabulary."""
     corpus = Corpus(spark, folder)
     segmenter = word_segmenter(corpus)
-    model = naive_bayes.fit_hashed(count_terms(naive_bayes.hash_bags(segmenter.words(labeled_texts(corpus, "train")))))
-    return classify(naive_bayes.hash_bags(segmenter.words(texts(corpus, "dev"))), model.linear, "margin")
+    train, dev = (
+        hash_bags(segmenter.words(mails), naive_bayes.HASH_BUCKETS)
+        for mails in (labeled_texts(corpus, "train"), texts(corpus, "dev"))
+    )
+    return classify(dev, naive_bayes.fit_hashed(count_terms(train)).linear, "margin")
 
 
 def semi_supervised_bayes(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,34 +105,10 @@ def save_and_reload_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def stack_with_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Classify dev mail by a stack that sees the contact and relay rules next to both text models."""
-    corpus = Corpus(spark, folder)
-    bags = spill(word_segmenter(corpus).bags(reputation.with_rule_inputs(corpus.splits("train", "dev"))))
-    trains = (F.col("split") == "train") & F.col("label").isNotNull()
-    verdicts = checkpoint(BaseModels.fit(bags.where(trains)).apply(bags))
-    train = verdicts.where(trains)
-
-    inputs = {**VERDICT_INPUTS, "flag": VERDICT_CUTS, "trust": VOTE_CUTS}
-    stack = fit_stack(reputation.vote_without_self(train), inputs)
-    relays = reputation.reputation_lookup(reputation.fit_reputation(train))
-    dev = reputation.vote(verdicts.where(F.col("split") == "dev"), relays).withColumn("prediction", stack.prediction)
-    _log_dev_accuracy(dev)
-    return dev.select("mail_id", *inputs, "prediction")
+    predictions = run_stack_with_rules(Corpus(spark, folder), scratch_folder(spark, "rule-stack"))
+    return predictions.select("mail_id", *VERDICT_INPUTS, *RULE_INPUTS, "prediction")
 
 
 def out_of_fold_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Classify dev mail by a stack trained on margins for mails that the base models never saw."""
-    corpus = Corpus(spark, folder)
-    segmenter = word_segmenter(corpus)
-    train = spill(segmenter.bags(labeled_texts(corpus, "train")))
-    held_out, dev = map(checkpoint, held_out_margins(train, segmenter.bags(corpus.mail("dev").drop("mailbox_id"))))
-    require_one_each(train, held_out, ["mail_id"], MARGINS)
-    dev = dev.withColumn("prediction", fit_stack(held_out, quantile_cuts(held_out, MARGINS)).prediction)
-    _log_dev_accuracy(dev)
-    return dev.drop("label")
-
-
-def _log_dev_accuracy(dev: DataFrame) -> None:
-    bayes, logistic = (verdict(F.col(margin)) for margin in MARGINS)
-    predictions: dict[str, Column] = {"naive_bayes": bayes, "logistic": logistic, "stack": F.col("prediction")}
-    lines = [{"model": model, **measures(prediction, ["accuracy"])} for model, prediction in predictions.items()]
-    log.info("dev accuracy: %s", dict(tabulate(dev, lines).collect()))
+    return run_out_of_fold_stack(Corpus(spark, folder), scratch_folder(spark, "fold-stack")).drop("label")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions import rules
-from postsieve.functions.labels import HAM, SPAM, UNKNOWN
+from postsieve.functions.labels import SPAM, UNKNOWN
+from postsieve.jobs.rules import evaluate_contact_rule, false_alarms
 from postsieve.jobs.training import trained_filter
 from postsieve.jobs.updates import upsert_reputation
 from postsieve.operators import reputation
@@ -26,19 +27,12 @@ def contact_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_rule_false_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """List the legitimate dev mails that the strict contact rule would block, with what it matched."""
-    ham = Corpus(spark, folder).labeled("dev").where(F.col("label") == HAM)
-    hit = ham.where(rules.contact_flag(F.col("text"), strict=True) == 1)
-    return hit.select("mail_id", rules.first_strict_contact(F.col("text")).alias("first_match"), "text")
-
-
-def contact_rule_precision(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Measure how often the strict contact rule is right on dev, and write its `false_alarms` to `output`."""
-    store = Store(spark, output or scratch_folder(spark, "contact-rule"))
-    store.put("false_alarms", contact_rule_false_alarms(spark, folder))
-    store.commit()
-    hit = Corpus(spark, folder).labeled("dev").where(rules.contact_flag(F.col("text"), strict=True) == 1)
-    counts = hit.agg(F.count_if(F.col("label") == SPAM).alias("spam_hits"), F.count("*").alias("hits"))
-    return counts.withColumn("hit_precision", F.try_divide("spam_hits", "hits"))
+    return false_alarms(Corpus(spark, folder).labeled("dev"))
+
+
+def contact_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how often the strict contact rule is right on dev, and write out its false alarms."""
+    return evaluate_contact_rule(Corpus(spark, folder).labeled("dev"), scratch_folder(spark, "contact-rule"))
 
 
 def contact_reputation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,14 @@
 """Approximate reports that need only bounded memory."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postsieve.functions.labels import SPAM
+from postsieve.jobs.rules import publish_blocklist
 from postsieve.jobs.training import trained_filter
 from postsieve.jobs.updates import add_reach_sketches
 from postsieve.operators import sketches
 from postsieve.operators.reputation import with_relay
-from postsieve.plans.rules import ip_reputation_fit
 from postsieve.plans.shared import labeled_texts, texts
-from postsieve.sources.models import load_blocklist, save_blocklist
+from postsieve.sources.models import load_blocklist
 from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
@@ -36,8 +34,6 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_relay_blocklist(spark: SparkSession, folder: str) -> DataFrame:
     """Write train mail's spam relays as a compact blocklist, and check test mail against what was written."""
-    spam_relays = ip_reputation_fit(spark, folder).where(F.col("label") == SPAM)
-    store = Store(spark, scratch_folder(spark, "blocklist"))
-    save_blocklist(store, sketches.Blocklist.build(spam_relays))
-    store.commit()
-    return load_blocklist(store).check(with_relay(texts(Corpus(spark, folder), "test")))
+    corpus = Corpus(spark, folder)
+    store = publish_blocklist(corpus.labeled("train"), scratch_folder(spark, "blocklist"))
+    return load_blocklist(store).check(with_relay(texts(corpus, "test")))

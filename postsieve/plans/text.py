@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions import text
+from postsieve.jobs.lexicon import adapt_lexicon
 from postsieve.jobs.split import sample_collection, split_collection
 from postsieve.operators.bags import term_rows
-from postsieve.operators.lexicon import discover_words, reestimate
+from postsieve.operators.lexicon import discover_words
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.plans.shared import term_segmenter, texts, word_segmenter
 from postsieve.sources.scratch import scratch_folder
-from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
 
 
@@ -51,11 +51,7 @@ def segment_with_new_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_reestimate(spark: SparkSession, folder: str) -> DataFrame:
     """Adapt the lexicon's frequencies to train mail, and write it as a table that segmentation can read."""
-    corpus = Corpus(spark, folder)
-    store = Store(spark, scratch_folder(spark, "lexicon"))
-    adapted = store.put("lexicon", reestimate(corpus.lexicon, texts(corpus, "train")))
-    store.commit()
-    return adapted
+    return adapt_lexicon(Corpus(spark, folder), scratch_folder(spark, "lexicon"))
 
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,22 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.evaluation import audit_cases
-from postsieve.operators.joins import Lookup
+from postsieve.operators.evaluation import audit_kinds
+from postsieve.operators.log_odds import TextFilter
+from postsieve.sources.scratch import checkpoint
 from postsieve.sources.store import Store
 
 AUDITED_SPLITS = ("train", "dev")
 _SCHEMA = "mail_id bigint, text string, label int, prediction int, score double, kind string"
 
 
-def write_audit(store: Store, scored: DataFrame, mails: DataFrame, splits: Sequence[str] = AUDITED_SPLITS) -> None:
+def classify_for_audit(text_filter: TextFilter, mails: DataFrame) -> DataFrame:
+    """Classify mail once, keeping `text` only where the audit needs it, so that it is never joined back."""
+    scored = text_filter.classify(mails.withColumn("raw_text", F.col("text")))
+    return checkpoint(scored.withColumn("text", F.when(F.size(audit_kinds()) > 0, F.col("raw_text"))).drop("raw_text"))
+
+
+def write_audit(store: Store, scored: DataFrame, splits: Sequence[str] = AUDITED_SPLITS) -> None:
     """Replace the audit of `splits` in the store's next commit. Other splits keep theirs."""
-    kinds = audit_cases(scored.select("split", "mail_id", "label", "prediction", "score"))
-    cases = Lookup.of(kinds, "split", "mail_id", "kind")
-    with_text = mails.select("split", "mail_id", "text").join(cases.join_side, ["split", "mail_id"])
     for split in splits:
-        folder = store.reserve(f"audit/{split}")
-        with_text.where(F.col("split") == split).drop("split").write.partitionBy("kind").parquet(folder)
+        cases = scored.where(F.col("split") == split).withColumn("kind", F.explode(audit_kinds())).drop("split")
+        cases.hint("rebalance", "kind").write.partitionBy("kind").parquet(store.reserve(f"audit/{split}"))
 
 
 def read_audit(store: Store, splits: Sequence[str] = AUDITED_SPLITS) -> DataFrame:

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return storage.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    storage, path = _resolve(spark, location)
+    return storage.isDirectory(path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     storage, path = _resolve(spark, location)
     stream = storage.open(path)

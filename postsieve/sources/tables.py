@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import parse_label
+from postsieve.sources import folders
+from postsieve.sources.store import Store
 
 SPLITS = ("train", "dev", "test")
 
@@ -37,18 +39,20 @@ def read_stop_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 text file with a word, a space and its frequency on each line. Further fields are ignored."""
+    """Read a lexicon that a job published, or a UTF-8 text file of lines that begin with `word freq`."""
+    if folders.is_folder(spark, path) and "lexicon" in (store := Store(spark, path)):
+        return store.read("lexicon")
     return spark.read.csv(path, SCHEMAS["lexicon"], sep=" ", quote="")
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder of mail tables. The text files, when given, stand in for its `stop_list` and `lexicon`."""
+    """A folder of mail tables. The two paths, when given, stand in for its `stop_list` and `lexicon`."""
 
     spark: SparkSession
     folder: str
-    stop_list_file: str | None = None
-    lexicon_file: str | None = None
+    stop_list_path: str | None = None
+    lexicon_path: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -80,8 +84,8 @@ class Corpus:
 
     @property
     def lexicon(self) -> DataFrame:
-        return read_lexicon(self.spark, self.lexicon_file) if self.lexicon_file else self.table("lexicon")
+        return read_lexicon(self.spark, self.lexicon_path) if self.lexicon_path else self.table("lexicon")
 
     @property
     def stop_list(self) -> DataFrame:
-        return read_stop_list(self.spark, self.stop_list_file) if self.stop_list_file else self.table("stop_list")
+        return read_stop_list(self.spark, self.stop_list_path) if self.stop_list_path else self.table("stop_list")

@@ -11,7 +11,6 @@ from postsieve.functions.labels import HAM, SPAM
 from postsieve.functions.time import DAY, shifted, utc_date
 from postsieve.operators.joins import Lookup
 from postsieve.operators.log_odds import TextFilter
-from postsieve.operators.reports import valid_reports
 from postsieve.sources.arrivals import MESSAGES, REPORTS
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
@@ -35,7 +34,7 @@ def start_daily_accuracy(
         if REPORTS.name in store:
             earlier = store.read(REPORTS.name, _and_neighbours(message_days, +1))
             known_reports = known_reports.unionByName(earlier.withColumn("new_report", F.lit(False)))
-        MESSAGES.record(store, text_filter.classify(new_messages.table))
+        MESSAGES.record(store, new_messages.table)
         REPORTS.record(store, new_reports.table)
 
         delivered = new_messages.table.select("message_id", F.lit(True).alias("new_message"))
@@ -45,8 +44,7 @@ def start_daily_accuracy(
         changes = _changes(Lookup.of(affected, "message_id"), known_reports)
         store.merge("daily", _add_up(changes), F.year("received_date"), _add_up)
 
-    messages = feed.select("message_id", "received_at", "text")
-    return runner.start_paired(messages, valid_reports(reports), output, track, every)
+    return runner.start_paired(feed, reports, output, text_filter.classify, track, every)
 
 
 def daily_accuracy(store: Store) -> DataFrame:

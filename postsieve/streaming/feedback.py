@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.functions.labels import HAM, SPAM
+from postsieve.functions.text import clean_text
 from postsieve.jobs.updates import stage_count_changes
 from postsieve.operators.bags import term_rows
 from postsieve.operators.joins import Lookup
-from postsieve.operators.reports import as_summaries, merge_summaries, valid_reports
+from postsieve.operators.reports import as_summaries, merge_summaries
 from postsieve.operators.reputation import with_relay
 from postsieve.operators.segmentation import Segmenter
 from postsieve.operators.term_stats import ClassSizes
@@ -29,8 +30,7 @@ def start_reputation(feed: DataFrame, reports: DataFrame, output: str, every: st
         bucket = F.pmod(F.xxhash64("relay"), F.lit(RELAY_BUCKETS))
         store.merge("reputation", changes, bucket, lambda rows: merge_summaries(rows, "relay"))
 
-    messages = with_relay(feed.select("message_id", "received_at", "text"))
-    return runner.start_paired(messages, valid_reports(reports), output, upsert, every)
+    return runner.start_paired(feed, reports, output, with_relay, upsert, every)
 
 
 def current_reputation(store: Store) -> DataFrame:
@@ -47,16 +47,19 @@ def start_online_training(
     from one class to the other.
     """
 
+    def cleaned(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("text", clean_text(F.col("text")))
+
     def learn(store: Store, messages: DataFrame, new_reports: DataFrame) -> None:
-        moves = _class_changes(store, _match_reports(store, messages, new_reports))
-        texts = store.read(MESSAGES.name, moves.totals["days"]).select("message_id", "text")
-        moved = texts.join(moves.select("spam", "ham").join_side, "message_id")
+        store.append("texts", messages, MESSAGES.day)
+        moves = _class_changes(store, _match_reports(store, messages.drop("text"), new_reports))
+        texts = store.read("texts", moves.totals["days"]).select("message_id", "text")
+        moved = moves.select("spam", "ham").pick_from(texts)
         sums = (F.sum(F.col("n") * F.col(side)).alias(f"{side}_count") for side in ("spam", "ham"))
         changes = term_rows(segmenter.bags(moved)).groupBy("term").agg(*sums)
         stage_count_changes(store, changes, ClassSizes(moves.totals["spam"] or 0, moves.totals["ham"] or 0))
 
-    messages = feed.select("message_id", "received_at", "text")
-    return runner.start_paired(messages, valid_reports(reports), output, learn, every)
+    return runner.start_paired(feed, reports, output, cleaned, learn, every)
 
 
 def current_term_counts(store: Store) -> DataFrame:

@@ -24,8 +24,9 @@ def start_scoring(feed: DataFrame, model: str, output: str, every: str | None =
     text_filter, relays = load_text_filter(saved), reputation_lookup(saved.read("reputation"))
 
     def judge(store: Store, batch: DataFrame) -> None:
-        fresh = MESSAGES.unseen(store, batch).table
-        MESSAGES.record(store, vote(text_filter.classify(fresh), relays).drop("relay"))
+        # Scoring the few replays too is far cheaper than shuffling every text to find them first.
+        fresh = MESSAGES.unseen(store, text_filter.classify(batch)).table
+        MESSAGES.record(store, vote(fresh, relays).drop("relay"))
 
     return runner.start(with_rule_inputs(feed).drop("sent_at"), output, judge, every)
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.sources.scratch import scratch_scope
+from postsieve.operators.reports import valid_reports
+from postsieve.sources.scratch import scratch_scope, spill
 from postsieve.sources.store import Store
 
 
@@ -37,13 +38,20 @@ def start_paired(
     feed: DataFrame,
     reports: DataFrame,
     output: str,
+    digest: Callable[[DataFrame], DataFrame],
     apply: Callable[[Store, DataFrame, DataFrame], None],
     every: str | None,
 ) -> StreamingQuery:
-    """As `start` for the feed and the reports as one stream, so that both advance in the same commit."""
+    """As `start` for the feed and the valid reports as one stream, so that both advance in the same commit.
+
+    `digest` reduces each row's `text` to what the job needs, so that the batch is read only once.
+    `apply` then receives its messages and its reports.
+    """
 
     def apply_both(store: Store, batch: DataFrame) -> None:
-        is_report = F.col("report_id").isNotNull()
-        apply(store, batch.where(~is_report).select(feed.columns), batch.where(is_report).select(reports.columns))
+        digested, is_report = spill(digest(batch)), F.col("report_id").isNotNull()
+        messages = digested.where(~is_report).drop("report_id", "reported_at", "label")
+        apply(store, messages, digested.where(is_report).select(reports.columns))
 
-    return start(feed.unionByName(reports, allowMissingColumns=True), output, apply_both, every)
+    messages = feed.select("message_id", "received_at", "text")
+    return start(messages.unionByName(valid_reports(reports), allowMissingColumns=True), output, apply_both, every)

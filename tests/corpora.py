@@ -51,9 +51,9 @@ def mail_text(rng, is_spam):
     return "".join(f"Received: ([{relay}])\n" for relay in relays) + rng.choice(["", "，"]).join(body) + contact
 
 
-def odd():
+def odd(seed=7):
     """Null, junk, repeated and tied rows of every kind, with one hot relay, mailbox and message."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
 
     def label(is_spam):
         return rng.choice([None, "", " 1", "1.0", "１", "0", "1"]) if rng.random() < 0.15 else str(is_spam)

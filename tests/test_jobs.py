@@ -67,7 +67,7 @@ def test_auditing_one_split_keeps_the_other(spark, tmp_path):
     schema = "split string, mail_id long, text string, label int, prediction int, score double"
     for row in (("dev", 1, "a", 0, 1, 5.0), ("train", 1, None, 1, 0, -0.1)):
         scored, store = spark.createDataFrame([row], schema), Store(spark, str(tmp_path))
-        write_audit(store, scored, scored, [row[0]])
+        write_audit(store, scored, [row[0]])
         store.commit()
     cases = [("dev", "false_positive", "a"), ("train", "false_negative", None), ("train", "close_call", None)]
     assert_same_rows(read_audit(store).select("split", "kind", "text"), cases)

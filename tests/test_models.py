@@ -77,9 +77,8 @@ def test_unknown_term_weighting_is_rejected(spark):
 def test_naive_bayes_equals_sparks_estimator(spark):
     train = bags(spark, TRAIN)
     stats = count_terms(train)
-    vocabulary = Vocabulary.fit(stats)
-    vectors = vocabulary.index(train).select("label", vocabulary.vector(F.col("bag"), weighted=True).alias("features"))
-    theirs, ours = NaiveBayes(smoothing=1.0).fit(vectors), fit_naive_bayes(stats)
+    vectors = Vocabulary.fit(stats).vectorize(train)
+    theirs, ours = NaiveBayes(featuresCol="tfidf", smoothing=1.0).fit(vectors), fit_naive_bayes(stats)
     likelihoods = [row.log_likelihood for row in ours.parameters().orderBy("label", "term").collect()]
     assert likelihoods == pytest.approx(theirs.theta.toArray().ravel())
     assert [ours.log_prior(0), ours.log_prior(1)] == pytest.approx(theirs.pi.toArray())

@@ -15,7 +15,7 @@ from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import aggregate_earlier, number_rows
 from postsieve.operators.reputation import vote_without_self
 from postsieve.operators.rings import connected_components
-from postsieve.plans import features, log_odds, rules, text
+from postsieve.plans import features, log_odds, models, rules, text
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -99,7 +99,7 @@ def test_no_mail_votes_on_itself(spark):
     assert_same_rows(voted.select("mail_id", "trust"), [(1, 1), (2, 1), (3, -1), (4, 0), (5, 0)])
 
 
-@pytest.mark.parametrize("query", [text.term_counts, features.tf_rate, log_odds.top_terms])
+@pytest.mark.parametrize("query", [text.term_counts, features.tf_rate, log_odds.log_odds_weighted, log_odds.top_terms])
 def test_texts_are_cut_once_and_their_terms_are_not_shuffled(spark, sample_tables, capsys, query):
     plan = plan_of(query(spark, sample_tables), capsys)
     assert plan.count("ArrowEvalPython") == 1
@@ -108,7 +108,7 @@ def test_texts_are_cut_once_and_their_terms_are_not_shuffled(spark, sample_table
 
 
 def test_scoring_sums_a_mails_terms_before_its_only_shuffle(spark, sample_tables, capsys):
-    after_cutting, _ = plan_of(log_odds.log_odds_weighted(spark, sample_tables), capsys).split("ArrowEvalPython")
+    after_cutting, _ = plan_of(models.naive_bayes_predict(spark, sample_tables), capsys).split("ArrowEvalPython")
     _, before_shuffle = after_cutting.split("Exchange hashpartitioning")
     assert "partial_sum" in before_shuffle and "BroadcastHashJoin" in before_shuffle
 
