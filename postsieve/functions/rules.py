@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
-from postsieve.functions.text import WHITE_SPACE
 
 # A QQ contact number, with and without white space around the colon, and a relay address as a
-# Received line shows it. (?U) makes digits and white space of every script match.
-CONTACT = rf"(?U)[qQ][qQ]{WHITE_SPACE}*:{WHITE_SPACE}*(\d+)"
+# Received line shows it. (?U) makes digits and white space of every script match; the four
+# information separators count as white space too.
+CONTACT = r"(?U)[qQ][qQ][\s\x1c-\x1f]*:[\s\x1c-\x1f]*(\d+)"
 STRICT_CONTACT = r"(?U)[qQ][qQ]:(\d+)"
 RELAY = r"(?U)\(\[(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})\]\)"
 

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 # The basic Han ideographs, U+4E00 to U+9FA5, and the inside of their character class.
 FIRST_HAN, LAST_HAN = "一", "龥"
 HAN = f"{FIRST_HAN}-{LAST_HAN}"
-# Unicode white space plus the four information separators. Needs the (?U) flag.
-WHITE_SPACE = r"[\s\x1c-\x1f]"
 
 
 def clean_text(text: Column, kept: str = HAN) -> Column:
@@ -30,4 +28,4 @@ def letter_runs(text: Column) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """Remove white space of any script from both ends."""
-    return F.regexp_replace(text, rf"(?U)\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
+    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")

@@ -30,7 +30,7 @@ _TABLES = {
     "labeled_mail": ("mail_id", "file_id", "record_no", "text", "label"),
     "unlabeled_mail": ("mail_id", "file_id", "record_no", "text"),
     "quarantine": ("file_id", "record_no", "text", "status", "rejected_record"),
-    "files": ("file_id", "file_no"),
+    "files": ("file_id", "file_no", "has_labels"),
 }
 
 
@@ -60,13 +60,13 @@ def stage_files(store: Store, paths: Sequence[str], folder: str | None = None) -
     """
     new = _paths_by_file_id(paths)
     if "files" in store:
-        listed = Lookup.of(_file_table(store.spark, sorted(new)), "file_id")
+        listed = Lookup.of(_file_table(store.spark, new), "file_id")
         for row in store.read("files").join(listed.join_side, "file_id", "left_semi").select("file_id").collect():
             del new[row.file_id]
         if not new:
             return False
     loaded = store.facts.get("files", 0)
-    files = Lookup.of(_file_table(store.spark, sorted(new), loaded), "file_id")
+    files = Lookup.of(_file_table(store.spark, new, loaded), "file_id")
 
     def from_path(group: int) -> Column:
         return F.regexp_extract("file", _LAYOUT, group)
@@ -74,9 +74,9 @@ def stage_files(store: Store, paths: Sequence[str], folder: str | None = None) -
     raw = csv_files.read_records(store.spark, [folder] if folder and len(new) == len(paths) else list(new.values()))
     parsed = csv_files.parse_records(raw, has_header=from_path(2) == "header", has_labels=from_path(1) == "labeled")
     records = files.attach(parsed.withColumn("file_id", from_path(3).try_cast("bigint")).drop("file"), "inner")
-    table = F.when(F.col("status") != "ok", "quarantine").when(F.col("label").isNull(), "unlabeled_mail")
+    table = F.when(F.col("status") != "ok", "quarantine").when(F.col("has_labels"), "labeled_mail")
     ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
-    routed = records.withColumns({"mail_id": ids, "table": table.otherwise("labeled_mail")}).drop("file_no")
+    routed = records.withColumns({"mail_id": ids, "table": table.otherwise("unlabeled_mail")})
     routed = routed.unionByName(files.table.withColumn("table", F.lit("files")), allowMissingColumns=True)
     # Exports are mostly tiny. At Spark's usual cost per file a task would take only 32 of them.
     with session_setting(store.spark, "spark.sql.files.openCostInBytes", 64 << 10):
@@ -133,7 +133,11 @@ def _paths_by_file_id(paths: Sequence[str]) -> dict[int, str]:
     return found
 
 
-def _file_table(spark: SparkSession, file_ids: list[int], first_no: int = 0) -> DataFrame:
-    numbers = range(first_no, first_no + len(file_ids))
-    columns = {"file_id": pa.array(file_ids, pa.int64()), "file_no": pa.array(numbers, pa.int64())}
+def _file_table(spark: SparkSession, paths: dict[int, str], first_no: int = 0) -> DataFrame:
+    file_ids = sorted(paths)
+    columns = {
+        "file_id": pa.array(file_ids, pa.int64()),
+        "file_no": pa.array(range(first_no, first_no + len(paths)), pa.int64()),
+        "has_labels": pa.array([re.search(_LAYOUT, paths[n])[1] == "labeled" for n in file_ids], pa.bool_()),
+    }
     return spark.createDataFrame(pa.table(columns))

@@ -45,4 +45,5 @@ def _score(store: Store, segmenter: Segmenter) -> None:
 
 
 def _answer(store: Store, segmenter: Segmenter) -> None:
-    write_answers_per_file(store.read("predictions"), store.reserve("answers"))
+    unlabeled = store.read("files").where("NOT has_labels")
+    write_answers_per_file(store.read("predictions"), unlabeled, store.reserve("answers"))

@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from postsieve.sources.scratch import checkpoint, checkpoint_with_totals, spill
 
 BROADCAST_LIMIT_SETTING = "spark.postsieve.maxBroadcastBytes"
-# A key is hot if it has at least one in this many rows, so no more than this many keys are.
-MAX_HOT_KEYS = 1_000_000
+MAX_HOT_KEYS = 200_000
+_SAMPLED_KEYS = 5_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -85,7 +85,9 @@ class Lookup:
         if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
             raise TypeError(f"the keys {self.keys} must have the same types on both sides to hash alike")
         key_hash, hottest_first = F.xxhash64(*self.keys).alias("_hash"), (F.desc("count"), "_hash")
-        frequent = checkpoint(rows.groupBy(key_hash).count().where(F.col("count") >= rows.count() / MAX_HOT_KEYS))
+        # The sample only decides which of the two joins a key takes. Every row is joined either way.
+        sample = rows.select(key_hash).sample(min(_SAMPLED_KEYS / max(rows.count(), 1), 1.0), seed=0)
+        frequent = checkpoint(sample.groupBy("_hash").count().orderBy(*hottest_first).limit(MAX_HOT_KEYS))
         entries = self.table.select(key_hash, F.expr(_row_bytes(self.table.schema)).alias("bytes"))
         sizes = entries.join(F.broadcast(frequent), "_hash").groupBy("_hash").agg(F.sum("bytes").alias("bytes"))
         spent = F.sum(F.zeroifnull("bytes")).over(Window.orderBy(*hottest_first))

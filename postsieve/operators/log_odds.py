@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.labels import HAM, SPAM, error_kind, snap_to_zero, verdict
 from postsieve.operators.bags import join_within_bags, mail_columns, term_rows
 from postsieve.operators.joins import Lookup
-from postsieve.operators.scoring import LinearModel, classify, classify_in_place, weigh_terms
+from postsieve.operators.scoring import LinearModel, classify_in_place
 from postsieve.operators.segmentation import Segmenter, stop_words
 from postsieve.operators.term_stats import ClassSizes, TermStats, count_terms
 
@@ -164,21 +164,18 @@ def classify_per_mailbox(train: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def blame_terms(bags: DataFrame, model: LinearModel, k: int = 100) -> DataFrame:
-    """The `k` terms that pushed hardest towards each kind of error. `bags` is read twice.
+    """The `k` terms that pushed hardest towards each kind of error.
 
     A term's blame is its llr, in the wrong direction, times the number of wrong mails that hold it.
     """
-    mail = mail_columns(bags)
-    kind = error_kind(F.col("label"), F.col("prediction")).alias("kind")
-    errors = Lookup.of(classify(bags, model).select(*mail, kind).where(F.col("kind").isNotNull()), *mail)
-    rows = weigh_terms(bags.join(errors.join_side, mail), llr=model).where(F.col("term").isNotNull())
+    scored = classify_in_place(bags.select("label", "bag", F.col("bag.term").alias("terms")), model)
+    errors = scored.withColumn("kind", error_kind(F.col("label"), F.col("prediction"))).dropna(subset="kind")
+    held = errors.select("kind", F.explode_outer("terms").alias("term")).dropna(subset="term")
+    held = held.groupBy("kind", "term").agg(F.count("*").alias("mails"))
+    weighed = held.join(model.terms.select(model.weight.alias("llr")).join_side, "term", "left")
     direction = F.when(F.col("kind") == "false_positive", 1).otherwise(-1)
-    blamed = (
-        rows.groupBy("kind", "term", "llr")
-        .agg(F.count("*").alias("mails"))
-        .withColumn("blame", direction * F.col("mails") * F.col("llr"))
-        .where(F.col("blame") > 1e-6)
-    )
+    blame = direction * F.col("mails") * F.coalesce("llr", F.lit(model.unseen_weight))
+    blamed = weighed.withColumn("blame", blame).where(F.col("blame") > 1e-6)
     # Spark cuts each task's rows down to the first k per kind before it shuffles for this window.
     worst_first = Window.partitionBy("kind").orderBy(F.round("blame", 6).desc(), "term")
     ranked = blamed.withColumn("term_rank", F.row_number().over(worst_first)).where(F.col("term_rank") <= k)

@@ -100,7 +100,7 @@ def fit_logistic(
 
 
 def fit_to_optimum(
-    bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, l2: float = Schedule.l2, tolerance: float = 1e-4
+    bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, l2: float = Schedule.l2, tolerance: float = 4e-4
 ) -> tuple[np.ndarray, float]:
     """Minimise mean log loss + l2 / 2 * |w|^2 by L-BFGS. Returns the weights and their objective.
 
@@ -116,19 +116,24 @@ def fit_to_optimum(
             loss, slope = sums.log_losses[0] / start.mails, start.idf * sums.times_counts[0] / start.mails
             return float(loss + l2 / 2 * _dot(weights, weights)), slope + l2 * weights
 
-        weights, history = start.weights, deque(maxlen=10)
-        objective, gradient = evaluate(weights)
-        while _dot(gradient, gradient) / (2 * l2) > tolerance * objective:
-            if history:
-                step = _quasi_newton_step(gradient, history)
-            else:
-                step = -gradient * objective / _dot(gradient, gradient)
-            while (trial := evaluate(weights + step))[0] > objective + 1e-4 * _dot(gradient, step):
-                step /= 2
-                if not _length(step) > 1e-15:
-                    raise ArithmeticError(f"a tolerance of {tolerance} is finer than the objective can be computed")
-            history.append((step, trial[1] - gradient))
-            weights, (objective, gradient) = weights + step, trial
+        return _minimize(evaluate, start.weights, 2 * l2 * tolerance)
+
+
+def _minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray, flatness: float
+) -> tuple[np.ndarray, float]:
+    """Descend until |gradient|^2 is at most `flatness` times the objective, halving steps that gain too little."""
+    history = deque(maxlen=20)
+    objective, gradient = evaluate(weights)
+    while (steepness := _dot(gradient, gradient)) > flatness * objective:
+        step = _quasi_newton_step(gradient, history) if history else -gradient * objective / steepness
+        while (trial := evaluate(weights + step))[0] >= objective + 1e-4 * _dot(gradient, step):
+            step /= 2
+            if not objective + _dot(gradient, step) < objective:
+                log.warning("stopping without proof of the optimum: further gains are lost in rounding")
+                return weights, objective
+        history.append((step, trial[1] - gradient))
+        weights, (objective, gradient) = weights + step, trial
     return weights, objective
 
 

@@ -38,29 +38,13 @@ class LinearModel:
         require_tf_mode(self.tf_mode)
 
 
-def weigh_terms(bags: DataFrame, **models: LinearModel) -> DataFrame:
-    """One row per mail and term, with a column of weights per model. Empty bags give a null term."""
-    by_table = defaultdict(list)
-    for name, model in models.items():
-        by_table[model.terms].append(model.weight.alias(name))
-    rows = term_rows(bags, keep_empty=True)
-    for terms, weights in by_table.items():
-        rows = terms.select(*weights).attach(rows)
-    defaults = {
-        name: F.coalesce(name, F.when(F.col("term").isNotNull(), model.unseen_weight))
-        for name, model in models.items()
-        if model.unseen_weight is not None
-    }
-    return rows.withColumns(defaults) if defaults else rows
-
-
 def score(bags: DataFrame, **models: LinearModel) -> DataFrame:
     """Replace `bag` by one column of scores per model, in a single pass over the mail.
 
     A mail's terms are summed in the task that holds its bag, so only one row per mail is shuffled.
     """
     totals = (_total(F.col(name), model).alias(name) for name, model in models.items())
-    return weigh_terms(bags, **models).groupBy(*mail_columns(bags)).agg(*totals)
+    return _weigh_terms(bags, **models).groupBy(*mail_columns(bags)).agg(*totals)
 
 
 def classify(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFrame:
@@ -84,6 +68,22 @@ def classify_in_place(bags: DataFrame, model: LinearModel) -> DataFrame:
     return scored.withColumn("prediction", verdict(F.col("score")))
 
 
+def _weigh_terms(bags: DataFrame, **models: LinearModel) -> DataFrame:
+    """One row per mail and term, with a column of weights per model. Empty bags give a null term."""
+    by_table = defaultdict(list)
+    for name, model in models.items():
+        by_table[model.terms].append(model.weight.alias(name))
+    rows = term_rows(bags, keep_empty=True)
+    for terms, weights in by_table.items():
+        rows = terms.select(*weights).attach(rows)
+    defaults = {
+        name: F.coalesce(name, F.when(F.col("term").isNotNull(), model.unseen_weight))
+        for name, model in models.items()
+        if model.unseen_weight is not None
+    }
+    return rows.withColumns(defaults) if defaults else rows
+
+
 def _total(weight: Column, model: LinearModel) -> Column:
     evidence = F.sum(weight if model.tf_mode == "binary" else weight * F.col("n"))
     if model.tf_mode == "rate":

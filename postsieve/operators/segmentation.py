@@ -6,7 +6,6 @@ what is needed first.
 
 import math
 from collections.abc import Callable
-from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.text import FIRST_HAN, LAST_HAN, clean_text, is_han, letter_runs, strip_white_space
 from postsieve.kernels.bags import as_lists, count_ids, count_words
 from postsieve.kernels.lattice import UTF8_BYTES, cut_with_matches, cut_with_trie, index_lexicon, pieces
-from postsieve.operators.bags import bag_of, bag_type
+from postsieve.operators.bags import bag_of, bag_type, join_within_bags
 from postsieve.operators.joins import Lookup, broadcast_limit
 from postsieve.sources.scratch import spill
 
@@ -37,6 +36,14 @@ def stop_words(stop_list: DataFrame) -> DataFrame:
     return stop_list.select(strip_white_space(F.col("entry")).alias("term")).where(F.col("term") != "")
 
 
+def remove_stop_words(bags: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Take the stop words out of every bag."""
+    stops = Lookup.of(stop_words(stop_list).distinct().withColumn("is_stop", F.lit(True)), "term")
+    kept = F.filter("bag", lambda entry: entry["is_stop"].isNull())
+    marked = join_within_bags(bags, stops, ["term", "n", "is_stop"], "left")
+    return marked.withColumn("bag", F.transform(kept, lambda entry: entry.dropFields("is_stop")))
+
+
 def spaced_bags(documents: DataFrame) -> DataFrame:
     """Replace `text` by the `bag` of its lower-cased words, for languages that use spaces."""
 
@@ -105,25 +112,13 @@ class JoinSegmenter:
         self._lexicon = Lookup.of(usable_lexicon(lexicon), "word", **totals)
         self._stop_list = stop_list
 
-    def words(self, mails: DataFrame) -> DataFrame:
-        """Replace `text` by `words`, in order and with the stop words."""
-        return self._numbered_words(mails).drop("_row")
-
     def bags(self, mails: DataFrame) -> DataFrame:
         """Replace `text` by `bag`, without the stop words."""
-        keys = ["_row", *_carried(mails)]
-        bags = self._numbered_words(mails).select(*keys, bag_of(F.col("words")).alias("bag"))
-        if self._stop_list is not None:
-            terms = self._stop_words.attach(bags.select(*keys, F.inline_outer("bag")))
-            kept = F.when(F.col("term").isNotNull() & F.col("_stop").isNull(), F.struct("term", "n"))
-            bags = terms.groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("bag"))
-        return bags.drop("_row")
-
-    @cached_property
-    def _stop_words(self) -> Lookup:
-        return Lookup.of(stop_words(self._stop_list).distinct().withColumn("_stop", F.lit(True)), "term")
-
-    def _numbered_words(self, mails: DataFrame) -> DataFrame:
+        bags = self.words(mails).withColumn("bag", bag_of(F.col("words"))).drop("words")
+        return bags if self._stop_list is None else remove_stop_words(bags, self._stop_list)
+
+    def words(self, mails: DataFrame) -> DataFrame:
+        """Replace `text` by `words`, in order and with the stop words."""
         total = self._lexicon.totals["total"] or 1.0
         texts = _spread(mails).withColumns({"text": clean_text(F.col("text")), "_row": F.monotonically_increasing_id()})
         texts = spill(texts)
@@ -147,7 +142,7 @@ class JoinSegmenter:
             return pa.concat_arrays([cut_with_matches(cleaned[p], found[p], -math.log(total)) for p in pieces(cleaned)])
 
         words = cut("text", "matches").alias("words")
-        return texts.join(matches, "_row", "left").select("_row", *_carried(mails), words)
+        return texts.join(matches, "_row", "left").select(*_carried(mails), words)
 
 
 Segmenter = BroadcastSegmenter | JoinSegmenter

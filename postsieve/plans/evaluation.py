@@ -53,7 +53,7 @@ def error_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 terms most to blame for each kind of log-odds error on dev, as stop list candidates."""
     corpus = Corpus(spark, folder)
     trained = trained_filter(corpus)
-    return blame_terms(spill(trained.segmenter.bags(labeled_texts(corpus, "dev"))), trained.model)
+    return blame_terms(trained.segmenter.bags(labeled_texts(corpus, "dev")), trained.model)
 
 
 def cross_validate_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,7 @@ def test_classifying_files_resumes_after_its_last_finished_stage(spark, tmp_path
         (1, True, True): "text,label\n发票优惠的,1\n发票,1\n会议报告,0\n会议,x",
         (2, False, False): '会议\n""\n发票,ignored\n报告',
         (3, False, True): "text\n优惠",
+        (4, False, False): "",
     }
     job = spark, land(tmp_path / "in", files), str(tmp_path / "out"), term_segmenter(Corpus(spark, odd_tables))
 
@@ -137,7 +138,8 @@ def test_classifying_files_resumes_after_its_last_finished_stage(spark, tmp_path
     model = LogOdds((terms(text), label) for _, _, text, label, status in records_of(files, True) if status == "ok")
     assert_same_rows(predictions, [(*row[:2], *model.judge(terms(row[2]))) for row in records_of(files, False)])
     (answers,) = Store(spark, job[2]).locations("answers")
-    assert [lines_in(f"{answers}/file_id={file_id}") for file_id in (2, 3)] == [["0", "1", "1", "0"], ["1"]]
+    assert [lines_in(f"{answers}/file_id={file_id}") for file_id in (2, 3, 4)] == [["0", "1", "1", "0"], ["1"], []]
+    assert sorted(folder.name for folder in Path(answers).glob("file_id=*")) == ["file_id=2", "file_id=3", "file_id=4"]
 
 
 def test_split_files_keep_every_character(spark, tmp_path):

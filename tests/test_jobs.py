@@ -171,6 +171,14 @@ def test_report_batches_may_overlap_and_precede_their_messages(spark, tmp_path,
     assert_same_rows(unmatched, {report for report in reports if report[1] not in tables.feed} - bad)
 
 
+def test_a_published_lexicon_can_be_given_to_the_next_job(spark, tmp_path, odd_tables):
+    run("adapt-lexicon", odd_tables, tmp_path / "adapted")
+    run("extend-lexicon", odd_tables, tmp_path / "extended", "--lexicon", tmp_path / "adapted")
+    adapted = [(word, freq) for word, _, freq in expected.lexicon_reestimate(Tables(odd_tables))]
+    found = rows_of(Store(spark, str(tmp_path / "extended")).read("new_words").select("word", "freq"))
+    assert_same_rows(Corpus(spark, odd_tables, lexicon_path=str(tmp_path / "extended")).lexicon, adapted + found)
+
+
 def test_any_query_can_be_published_from_the_command_line(spark, tmp_path, odd_tables):
     run("query", "rules.contact_flag", odd_tables, tmp_path)
     assert_same_rows(Store(spark, str(tmp_path)).read("contact_flag"), expected.contact_flag(Tables(odd_tables)))

@@ -102,13 +102,13 @@ def test_new_words_replace_loose_characters_and_lose_no_text(spark, sample_table
     assert loose(words.values()) < 0.5 * loose(mail.words for mail in tables.train)
 
 
-def test_a_phrase_that_only_a_campaign_repeats_is_no_word(spark):
+def test_a_campaign_neither_makes_a_word_nor_hides_one(spark):
     fillers = [chr(0x5000 + n) + chr(0x6000 + n) for n in range(400)]
     texts = ["".join(fillers[n : n + 5]) + ("走酿" if n % 40 == 0 else "") + fillers[-n] for n in range(400)]
-    texts += [fillers[0] + "擐專" + fillers[1]] * 10 + [None, ""]
+    texts += [fillers[0] + "擐專" + fillers[1] + "走酿" + fillers[2]] * 200 + [None, ""]
     lexicon = spark.createDataFrame([(word, 10) for word in fillers], "word string, freq long")
     mails = spark.createDataFrame(list(enumerate(texts)), "mail_id long, text string")
-    assert rows_of(discover_words(lexicon, mails).select("word", "uses")) == [("走酿", 10)]
+    assert rows_of(discover_words(lexicon, mails).select("word", "uses")) == [("走酿", 210)]
 
 
 def test_new_words_in_wordless_mail(spark, bare_tables):
