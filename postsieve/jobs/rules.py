@@ -8,27 +8,30 @@ from postsieve.functions.rules import contact_flag, first_strict_contact
 from postsieve.operators.reputation import fit_reputation, with_relay
 from postsieve.operators.sketches import Blocklist
 from postsieve.sources.models import save_blocklist
+from postsieve.sources.scratch import checkpoint
 from postsieve.sources.store import Store
 
 
 def strict_contact_hits(mails: DataFrame) -> DataFrame:
-    """The mails that the strict contact rule would block."""
-    return mails.where(contact_flag(F.col("text"), strict=True) == 1)
+    """mail_id and label of the mails that the strict contact rule would block, with the text of the ham."""
+    hits = mails.where(contact_flag(F.col("text"), strict=True) == 1)
+    return hits.select("mail_id", "label", F.when(F.col("label") == HAM, F.col("text")).alias("text"))
 
 
-def false_alarms(mails: DataFrame) -> DataFrame:
-    """mail_id, first_match, text of the ham among those."""
-    ham = strict_contact_hits(mails.where(F.col("label") == HAM))
+def false_alarms(hits: DataFrame) -> DataFrame:
+    """mail_id, first_match, text of the ham among such hits."""
+    ham = hits.where(F.col("label") == HAM)
     return ham.select("mail_id", first_strict_contact(F.col("text")).alias("first_match"), "text")
 
 
 def evaluate_contact_rule(mails: DataFrame, output: str) -> DataFrame:
     """Publish the strict rule's `false_alarms` on labelled mail, and return spam_hits, hits, hit_precision."""
+    hits = checkpoint(strict_contact_hits(mails))
     store = Store(mails.sparkSession, output)
-    store.put("false_alarms", false_alarms(mails))
+    store.put("false_alarms", false_alarms(hits))
     store.commit()
-    counts = F.count_if(F.col("label") == SPAM).alias("spam_hits"), F.count("*").alias("hits")
-    return strict_contact_hits(mails).agg(*counts).withColumn("hit_precision", F.try_divide("spam_hits", "hits"))
+    counts = hits.agg(F.count_if(F.col("label") == SPAM).alias("spam_hits"), F.count("*").alias("hits"))
+    return counts.withColumn("hit_precision", F.try_divide("spam_hits", "hits"))
 
 
 def publish_blocklist(mails: DataFrame, output: str) -> Store:

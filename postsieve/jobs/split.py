@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.chance import DEFAULT_SEED
 from postsieve.functions.labels import parse_label
 from postsieve.operators.sampling import SAMPLE_FRACTION, TRAIN_SHARE, mark_sample, train_dev_split
-from postsieve.sources.csv_files import write_labeled
+from postsieve.sources.csv_files import write_splits
 from postsieve.sources.store import Store
 from postsieve.sources.tables import SCHEMAS
 
@@ -14,7 +14,7 @@ from postsieve.sources.tables import SCHEMAS
 def split_collection(
     spark: SparkSession, table: str, output: str, share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Publish `train` and `dev` as headerless text,label CSV, and mails without a valid label as `quarantine`.
+    """Publish train and dev as CSV folders under `splits`, and mails without a valid label as `quarantine`.
 
     Returns mail_id, split, label and text of the mails that were split.
     """
@@ -25,8 +25,7 @@ def split_collection(
 
     store = Store(spark, output)
     store.put("quarantine", mails.where(label.isNull()))
-    for split in ("train", "dev"):
-        write_labeled(assigned.where(F.col("split") == split), store.reserve(split))
+    write_splits(assigned, store.reserve("splits"))
     store.commit(share=share, seed=seed)
     return assigned.select("mail_id", "split", "label", "text")
 

@@ -10,10 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.bags import term_rows
 from postsieve.operators.count_matrix import NO_FOLD, CountMatrix
 from postsieve.operators.features import Vocabulary
-from postsieve.operators.scoring import LinearModel
+from postsieve.operators.joins import Lookup
+from postsieve.operators.scoring import LinearModel, classify_in_place
 from postsieve.operators.term_stats import TermStats
+from postsieve.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,14 @@ class Schedule:
     max_iterations: int = 100
     tolerance: float = 0.001
 
+    def change(self, iteration: int, weights, loss_gradient):
+        """What an iteration adds to the weights, which may be an array or a column."""
+        return (loss_gradient + weights * self.l2) * (-self.step / math.sqrt(iteration))
+
+    def settles(self, iteration: int, change_length: float, weights_length: float) -> bool:
+        """Whether an iteration after the first has barely moved the weights."""
+        return iteration > 1 and change_length < self.tolerance * max(weights_length, 1.0)
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -49,13 +60,11 @@ class Descent:
         return self.settled or self.iterations >= self.schedule.max_iterations
 
     def advance(self, residual_sums: np.ndarray) -> "Descent":
-        """Take one step. The fit settles once a step after the first barely moves the weights."""
+        """Take one step."""
         iteration = self.iterations + 1
-        rate = self.schedule.step / math.sqrt(iteration)
-        gradient = self.idf * residual_sums / max(self.mails, 1)
-        weights = self.weights * (1 - rate * self.schedule.l2) - rate * gradient
-        barely_moved = _length(weights - self.weights) < self.schedule.tolerance * max(_length(weights), 1.0)
-        return replace(self, weights=weights, iterations=iteration, settled=iteration > 1 and barely_moved)
+        change = self.schedule.change(iteration, self.weights, self.idf * residual_sums / max(self.mails, 1))
+        settled = self.schedule.settles(iteration, _length(change), _length(self.weights + change))
+        return replace(self, weights=self.weights + change, iterations=iteration, settled=settled)
 
 
 def start_descent(stats: TermStats, vocabulary: Vocabulary, schedule: Schedule = Schedule()) -> Descent:
@@ -96,6 +105,8 @@ def fit_logistic(
     bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, schedule: Schedule = Schedule()
 ) -> LinearModel:
     """Fit by gradient descent with early stopping. `stats` must describe the labelled `bags`."""
+    if not vocabulary.terms.is_small:
+        return _descend_by_joins(bags, stats, vocabulary, schedule)
     return linear_models(vocabulary, descend(bags, vocabulary, [start_descent(stats, vocabulary, schedule)]))[0]
 
 
@@ -119,6 +130,27 @@ def fit_to_optimum(
         return _minimize(evaluate, start.weights, 2 * l2 * tolerance)
 
 
+def _descend_by_joins(bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, schedule: Schedule) -> LinearModel:
+    """The same descent with the weights as a table, for a vocabulary too large to send to every task."""
+    stats.sizes.require_both()
+    examples = bags.where(F.col("label").isNotNull()).select("label", "bag", F.col("bag").alias("counts"))
+    weight, idf = F.col("weight"), F.col("idf")
+    weights = vocabulary.terms.select("idf", F.lit(0.0).alias("weight"))
+    for iteration in range(1, schedule.max_iterations + 1):
+        with scratch_scope():
+            scored = classify_in_place(examples, LinearModel(weights, weight * idf))
+            residual = (1 + F.tanh(F.col("score") / 2)) / 2 - F.col("label")
+            rows = term_rows(scored.select(residual.alias("residual"), F.col("counts").alias("bag")))
+            sums = rows.groupBy("term").agg(F.sum(F.col("residual") * F.col("n")).alias("sum"))
+            change = schedule.change(iteration, weight, idf * F.zeroifnull("sum") / stats.sizes.total)
+            moved = weights.table.join(sums, "term", "left").withColumns({"weight": weight + change, "change": change})
+            lengths = {name: F.sqrt(F.zeroifnull(F.sum(F.col(name) ** 2))) for name in ("change", "weight")}
+            weights = Lookup.of(moved.drop("sum"), "term", **lengths)
+        if schedule.settles(iteration, weights.totals["change"], weights.totals["weight"]):
+            break
+    return LinearModel(weights, weight * idf)
+
+
 def _minimize(
     evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray, flatness: float
 ) -> tuple[np.ndarray, float]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import rules
 from postsieve.functions.labels import SPAM, UNKNOWN
-from postsieve.jobs.rules import evaluate_contact_rule, false_alarms
+from postsieve.jobs.rules import evaluate_contact_rule, false_alarms, strict_contact_hits
 from postsieve.jobs.training import trained_filter
 from postsieve.jobs.updates import upsert_reputation
 from postsieve.operators import reputation
@@ -27,7 +27,7 @@ def contact_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_rule_false_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """List the legitimate dev mails that the strict contact rule would block, with what it matched."""
-    return false_alarms(Corpus(spark, folder).labeled("dev"))
+    return false_alarms(strict_contact_hits(Corpus(spark, folder).labeled("dev")))
 
 
 def contact_rule_precision(spark: SparkSession, folder: str) -> DataFrame:

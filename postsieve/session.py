@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop checkpoints that nothing uses any more, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording each column expression's Python line takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,3 +32,14 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def side_by_side_writers(spark: SparkSession, outputs: int):
+    """Within this block a task writes to that many subfolders at once, instead of sorting its rows by subfolder."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", outputs + 1)
+
+
+def few_listing_tasks(spark: SparkSession):
+    """Within this block Spark looks up a long list of files with a task per core, not per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_setting(spark, setting, spark.sparkContext.defaultParallelism)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.labels import parse_label
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import aggregate_earlier, number_rows
-from postsieve.session import session_setting
+from postsieve.session import few_listing_tasks, side_by_side_writers
 
 WHOLE_FILE_SETTING = "spark.postsieve.maxWholeFileBytes"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -84,17 +84,11 @@ def read_mail(spark: SparkSession, path: str, has_header: bool, has_labels: bool
     return numbered.select(ids, "text", "label", "status", "rejected_record")
 
 
-def write_labeled(mails: DataFrame, path: str) -> None:
-    """Write headerless text,label records that keep every character of the text."""
-    mails.select(F.coalesce("text", F.lit("")), "label").write.csv(
-        path, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
-    )
-
-
-def few_listing_tasks(spark: SparkSession):
-    """Within this block Spark looks up a long list of files with a task per core, not per file."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return session_setting(spark, setting, spark.sparkContext.defaultParallelism)
+def write_splits(mails: DataFrame, path: str) -> None:
+    """Write headerless text,label records to `path`/split=<split>, keeping every character of the text."""
+    writer = mails.select("split", F.coalesce("text", F.lit("")).alias("text"), "label").write.partitionBy("split")
+    with side_by_side_writers(mails.sparkSession, 2):
+        writer.csv(path, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:

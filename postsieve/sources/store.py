@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve.session import side_by_side_writers
 from postsieve.sources import folders
 from postsieve.sources.scratch import checkpoint_with_totals
 
@@ -90,7 +91,8 @@ class Store:
 
         `tables` lists the columns of each. Their files lie side by side under the folder `group`.
         """
-        written = self._write_divided(group, rows, "table")
+        with side_by_side_writers(self.spark, len(tables)):
+            written = self._write_divided(group, rows, "table")
         for name, columns in tables.items():
             own = {_UNPARTITIONED: written[name]} if name in written else {}
             self._add_folders(name, rows.select(*columns).schema, own)

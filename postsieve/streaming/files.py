@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.jobs.ingest import ingest_folder, stage_files
-from postsieve.sources.csv_files import FILE_SCHEMA, few_listing_tasks
+from postsieve.session import few_listing_tasks
+from postsieve.sources.csv_files import FILE_SCHEMA
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
 

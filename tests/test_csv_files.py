@@ -153,7 +153,8 @@ def test_split_files_keep_every_character(spark, tmp_path):
     store = Store(spark, str(tmp_path / "out"))
     assert_same_rows(store.read("quarantine"), [mail for mail in mails if mail[3] == "x"])
     for split in ("train", "dev"):
-        written = b"".join(part.read_bytes() for part in Path(*store.locations(split)).glob("part-*")).decode()
+        parts = Path(*store.locations("splits")).glob(f"split={split}/part-*")
+        written = b"".join(part.read_bytes() for part in parts).decode()
         expected = sorted([row.text, str(row.label)] for row in assigned if row.split == split)
         assert sorted(csv.reader(io.StringIO(written, newline=""))) == expected
 

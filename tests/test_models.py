@@ -13,8 +13,9 @@ from postsieve.operators import count_matrix
 from postsieve.operators.bags import bag_of
 from postsieve.operators.ensemble import BaseModels, Training, held_out_margins
 from postsieve.operators.features import Vocabulary
+from postsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from postsieve.operators.log_odds import fit_log_odds
-from postsieve.operators.logistic import Descent, descend
+from postsieve.operators.logistic import Descent, Schedule, descend, fit_logistic
 from postsieve.operators.naive_bayes import fit_naive_bayes
 from postsieve.operators.scoring import score
 from postsieve.operators.segmentation import han_segmenter
@@ -93,6 +94,16 @@ def test_gradient_descent_stops_at_known_weights(spark, monkeypatch, fan_in):
     assert fit.weights == pytest.approx([0.010596392, -0.010588634, -0.007911984], abs=1e-9)
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_logistic_model(spark, configure):
+    train = bags(spark, [*TRAIN, (1, ""), (None, "发票")])
+    stats = count_terms(train)
+    problem = train, stats, Vocabulary.fit(stats), Schedule(step=0.5, tolerance=0.15)
+    expected = rows_of(score(train, margin=fit_logistic(*problem)))
+    configure(BROADCAST_LIMIT_SETTING, 100)
+    assert not problem[2].terms.is_small
+    assert_same_rows(score(train, margin=fit_logistic(*problem)), expected)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "sample_tables"])
 def test_converged_weights_are_provably_near_the_optimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
