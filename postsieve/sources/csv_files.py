@@ -4,29 +4,32 @@ Double quotes enclose fields that hold commas, line breaks or doubled quotes; ba
 ordinary. CRLF and a lone CR read as LF, inside quotes too. Empty lines are not records.
 
 Spark's multi-line CSV reader settles on one kind of line end per file and gives each file to a
-single task. Mail exports mix line ends and can be huge, so records are found with string
-functions instead: in place for small files, and from their lines for large ones.
+single task. Mail exports mix line ends and can be huge, so a small file is cut into records by
+a pattern instead, and a large one is read in blocks of lines that are then joined.
 """
 
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import parse_label
+from postsieve.kernels.records import join_lines
 from postsieve.operators.joins import Lookup
-from postsieve.operators.ordering import aggregate_earlier, number_rows
-from postsieve.session import few_listing_tasks, side_by_side_writers
+from postsieve.operators.ordering import number_rows
+from postsieve.session import few_listing_tasks, session_setting, side_by_side_writers
+from postsieve.sources.scratch import spill
 
 WHOLE_FILE_SETTING = "spark.postsieve.maxWholeFileBytes"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-RECORD_SCHEMA = "struct<text: string, label: string, extra_fields: string>"
+RECORD_SCHEMA = "struct<text: string, label: string, has_more_fields: boolean>"
 
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r'(?:[^",]++|"[^"]*+"?)*+'
-_FIELDS = rf"(?s)\A({_FIELD})(,{_FIELD})?+(.*)"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
+_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
+_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_PART_SCHEMA = "file string, block bigint, batch bigint, number bigint, opens boolean, whole boolean, record string"
 _RECORD_NO_BITS = 32
 
 
@@ -37,13 +40,14 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(list(paths), recursiveFileLookup=True)
     file, is_small = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") <= whole_file_limit
 
-    content = F.regexp_replace(F.col("content").cast("string"), r"\r\n?", "\n")
-    found = F.posexplode(F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0))
+    # A byte order mark becomes an empty line, which is then skipped.
+    content = F.regexp_replace(F.col("content").cast("string"), r"\r\n?|\A\ufeff", "\n")
+    found = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
     records = files.where(is_small).select(file, found.alias("place", "record"))
     records = records.select("file", (F.col("place").cast("bigint") + 1).alias("position"), "record")
 
     large = [unquote(row.file) for row in files.where(~is_small).select(file).collect()]
-    return records.unionByName(_records_from_lines(spark.read.text(large))) if large else records
+    return records.unionByName(_records_from_lines(spark, large)) if large else records
 
 
 def parse_records(records: DataFrame, has_header: Column, has_labels: Column) -> DataFrame:
@@ -52,17 +56,18 @@ def parse_records(records: DataFrame, has_header: Column, has_labels: Column) ->
     A labelled record has the status 'bad_fields' unless it has two fields, 'bad_label' unless the
     second is exactly 0 or 1, and otherwise 'ok'. An unlabelled record is its first field, always 'ok'.
     """
-    first, second, rest = (F.regexp_extract("record", _FIELDS, group) for group in (1, 2, 3))
-    fields = F.struct(first, second, rest).cast(RECORD_SCHEMA)
-    rows = records.withColumns({"record_no": F.col("position") - has_header.cast("int"), "fields": fields})
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
+    rows = records.withColumns({"record_no": F.col("position") - has_header.cast("int"), "raw": raw})
+    fields = F.struct(_unquoted(F.get("raw", 0)), _unquoted(F.get("raw", 1)), F.size("raw") > 2)
+    rows = rows.withColumn("fields", fields.cast(RECORD_SCHEMA))
 
-    has_two_fields = (F.col("fields.label") != "") & (F.col("fields.extra_fields") == "")
-    label = F.when(has_labels & has_two_fields, parse_label(_unquoted(F.substr(F.col("fields.label"), F.lit(2)))))
+    has_two_fields = F.col("fields.label").isNotNull() & ~F.col("fields.has_more_fields")
+    label = F.when(has_labels & has_two_fields, parse_label(F.col("fields.label")))
     status = F.when(~has_labels | label.isNotNull(), "ok").when(has_two_fields, "bad_label").otherwise("bad_fields")
     return rows.where(F.col("record_no") > 0).select(
         *(name for name in records.columns if name not in ("position", "record")),
         "record_no",
-        _unquoted(F.col("fields.text")).alias("text"),
+        "fields.text",
         label.alias("label"),
         status.alias("status"),
         F.when(status != "ok", F.col("record")).alias("rejected_record"),
@@ -91,24 +96,34 @@ def write_splits(mails: DataFrame, path: str) -> None:
         writer.csv(path, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """A line opens a record if an even number of quotes precede it in its file."""
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    lines = aggregate_earlier(lines, ["file"], ["block", "place"], quotes=(F.sum, quotes))
-    opens = (F.zeroifnull("quotes") % 2 == 0).cast("int")
-    lines = lines.where((opens == 0) | (F.col("line") != ""))
-    lines = aggregate_earlier(lines, ["file"], ["block", "place"], opened=(F.sum, opens))
-    ordered = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
-    position = (F.zeroifnull("opened") + opens).alias("position")
-    return lines.groupBy("file", position).agg(F.array_join(ordered["line"], "\n").alias("record"))
+def _records_from_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Find the records of files that Spark reads in blocks of lines.
+
+    A first pass counts each block's quotes, which tells whether the next one begins inside a quoted
+    field. Each block can then join its own lines, and only records that straddle a border are shuffled.
+    """
+    block = ["file", "block"]
+    lines = spark.read.text(paths).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = lines.toDF(*block, "line").withColumn("line", F.make_valid_utf8("line"))
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def with_earlier_total(rows: DataFrame, value: Column) -> DataFrame:
+        totals = rows.groupBy(*block).agg(F.zeroifnull(F.sum(F.sum(value)).over(earlier_blocks)).alias("earlier"))
+        # One row per block is no more than Spark already holds to plan the scan.
+        return rows.join(F.broadcast(totals), block)
+
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    # Both passes must see the same blocks, even if the cluster grows or shrinks between them.
+    with session_setting(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism):
+        parts = spill(with_earlier_total(lines, quotes).mapInArrow(join_lines, _PART_SCHEMA))
+    parts = with_earlier_total(parts, F.col("opens").cast("int"))
+    parts = parts.withColumn("position", F.col("earlier") + F.col("number"))
+    divided = parts.where(~F.col("whole")).groupBy("file", "position")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "batch", "record")))["record"]
+    joined = divided.agg(F.array_join(in_order, "\n").alias("record"))
+    return parts.where("whole").select(joined.columns).unionByName(joined)
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

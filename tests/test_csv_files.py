@@ -59,7 +59,7 @@ def lines_in(folder):
 def exports():
     rng = random.Random(11)
     files = {(n, n % 2 == 0, n % 3 == 0): awkward_file(rng, rng.choice([1, 5, 150])) for n in range(-2, 14)}
-    return files | {(20, True, False): "", (21, False, True): "text\n", (22, False, False): '""\n \n\n'}
+    return files | {(20, True, False): "", (21, False, True): "text\n", (22, False, False): '""\n \n\n5" disk\nx'}
 
 
 @pytest.mark.parametrize("whole_file_bytes", [1 << 20, 100], ids=["whole files", "files divided among tasks"])
@@ -67,6 +67,7 @@ def test_records_equal_those_of_pythons_reader(spark, tmp_path, configure, expor
     configure(WHOLE_FILE_SETTING, whole_file_bytes)
     configure("spark.sql.files.maxPartitionBytes", 7 * whole_file_bytes)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     store = ingest_folder(spark, land(tmp_path / "landed mail", exports), str(tmp_path / "out"))
     configure("spark.sql.files.maxPartitionBytes", "128m")
     assert_same_rows(labeled_records(store), records_of(exports, True))
