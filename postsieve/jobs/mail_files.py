@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.jobs.ingest import ingest_folder
-from postsieve.operators.log_odds import fit_log_odds
-from postsieve.operators.scoring import classify
+from postsieve.operators.log_odds import TextFilter, fit_log_odds
 from postsieve.operators.segmentation import Segmenter
 from postsieve.operators.term_stats import count_terms
 from postsieve.sources.answers import write_answers_per_file
@@ -40,8 +39,8 @@ def _train(store: Store, segmenter: Segmenter) -> None:
 
 
 def _score(store: Store, segmenter: Segmenter) -> None:
-    bags = segmenter.bags(store.read("unlabeled_mail"))
-    store.put("predictions", classify(bags, fit_log_odds(load_term_stats(store))).drop("mail_id"))
+    text_filter = TextFilter(segmenter, fit_log_odds(load_term_stats(store)))
+    store.put("predictions", text_filter.classify(store.read("unlabeled_mail").drop("mail_id")))
 
 
 def _answer(store: Store, segmenter: Segmenter) -> None:

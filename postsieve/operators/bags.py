@@ -14,6 +14,8 @@ from postsieve.kernels.bags import count_buckets, count_words, look_up
 from postsieve.operators.joins import Lookup
 from postsieve.sources.scratch import spill
 
+HASH_BUCKETS = 1 << 18
+
 
 def bag_type(term_type: str = "string") -> str:
     return f"array<struct<term: {term_type}, n: bigint>>"
@@ -29,8 +31,11 @@ def bag_of(words: Column) -> Column:
     return count(words)
 
 
-def hash_bags(mails: DataFrame, buckets: int) -> DataFrame:
-    """Replace `words` by a `bag` whose terms are the numbers of the words' hash buckets."""
+def hash_bags(mails: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Replace `words` by a `bag` whose terms are the numbers of the words' hash buckets.
+
+    A model of such bags holds no words, and never has more rows than there are buckets.
+    """
 
     @F.arrow_udf(bag_type("int"))
     def count(word_lists: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A computed table with one row per key, of known size."""
+    """A computed table with one row per key, of known size. `size_bytes` errs on the high side."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -55,8 +55,9 @@ class Lookup:
 
     def select(self, *values: Column | str) -> "Lookup":
         """The keys with the given columns, or with numbers derived from the columns."""
-        size_bytes = self.size_bytes + 8 * self.rows * sum(isinstance(value, Column) for value in values)
-        return replace(self, table=self.table.select(*self.keys, *values), size_bytes=size_bytes)
+        table = self.table.select(*self.keys, *values)
+        added_columns = len(self.keys) + len(values) - len(self.table.columns)
+        return replace(self, table=table, size_bytes=self.size_bytes + 8 * self.rows * added_columns)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table onto `rows`, 'left' or 'inner', however many of them share a key or have none.

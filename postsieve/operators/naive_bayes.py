@@ -20,8 +20,6 @@ from postsieve.operators.joins import Lookup
 from postsieve.operators.scoring import LinearModel
 from postsieve.operators.term_stats import ClassSizes, TermStats
 
-HASH_BUCKETS = 1 << 18
-
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -75,12 +73,6 @@ def fit_each(subsets: Sequence[TermStats]) -> list[NaiveBayes]:
     return _normalize([_unnormalized(stats, stats.idf()) for stats in subsets])
 
 
-def fit_hashed(stats: TermStats, buckets: int = HASH_BUCKETS) -> NaiveBayes:
-    """The model over hashed bags. It holds no words and never has more than `buckets` rows."""
-    stats.sizes.require_both()
-    return _normalize([replace(_unnormalized(stats, stats.idf(min_count=1)), vocabulary_size=buckets)])[0]
-
-
 def fit_grid(bags: DataFrame, stats: TermStats, min_counts: Sequence[int]) -> dict[tuple[int, str], NaiveBayes]:
     """One model per vocabulary cut-off and term weighting, from one more pass over the labelled `bags`."""
     stats.sizes.require_both()
@@ -144,6 +136,5 @@ def _normalize(drafts: list[NaiveBayes]) -> list[NaiveBayes]:
     totals = (F.struct(F.count(m.idf), F.sum(m.tf[HAM] * m.idf), F.sum(m.tf[SPAM] * m.idf)) for m in drafts)
     models = []
     for draft, (size, *masses) in zip(drafts, drafts[0].terms.table.agg(*totals).first()):
-        size = draft.vocabulary_size or size
         models.append(replace(draft, vocabulary_size=size, denominators=tuple((m or 0.0) + size for m in masses)))
     return models

@@ -52,8 +52,11 @@ def classify(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFr
     return score(bags, **{name: model}).withColumn("prediction", verdict(F.col(name)))
 
 
-def classify_in_place(bags: DataFrame, model: LinearModel) -> DataFrame:
-    """As `classify`, but row by row: rows may repeat, and wide columns come along without a shuffle."""
+def classify_in_place(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFrame:
+    """As `classify`, but row by row: rows may repeat, and wide columns come along without a shuffle.
+
+    This is the faster of the two where a lexicon bounds the vocabulary, and the slower where nothing does.
+    """
 
     def add(total: Column, entry: Column) -> Column:
         weight = F.coalesce(entry["weight"], F.lit(model.unseen_weight or 0.0))
@@ -64,8 +67,8 @@ def classify_in_place(bags: DataFrame, model: LinearModel) -> DataFrame:
     weighed = join_within_bags(bags, model.terms.select(model.weight.alias("weight")), ["n", "weight"], "left")
     total = F.aggregate("bag", F.lit(model.bias), add, lambda value: snap_to_zero(value, model.zero_tolerance))
     # A generator keeps Spark from copying the whole computation into every later filter on the score.
-    scored = weighed.select(*mail_columns(bags), F.explode(F.array(total)).alias("score"))
-    return scored.withColumn("prediction", verdict(F.col("score")))
+    scored = weighed.select(*mail_columns(bags), F.explode(F.array(total)).alias(name))
+    return scored.withColumn("prediction", verdict(F.col(name)))
 
 
 def _weigh_terms(bags: DataFrame, **models: LinearModel) -> DataFrame:

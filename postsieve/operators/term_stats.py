@@ -1,7 +1,7 @@
 """Per-term statistics of labelled mail, from which the vocabulary and the Bayes models are derived."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,8 +109,8 @@ def _count(bags: DataFrame, subsets: dict[str, Column]) -> list[TermStats]:
     counted = rows.groupBy(F.col("entry.term").alias("term")).agg(*counts)
     counted = Lookup.of(counted, "term", terms=F.count("term"), **totals)
     found = counted.totals
-    table = counted.table.where(F.col("term").isNotNull()).drop(*totals)
-    terms = Lookup(table, ("term",), found["terms"], counted.size_bytes)
+    terms = counted.select(*(name for name in counted.table.columns if name != "term" and name not in totals))
+    terms = replace(terms, table=terms.table.where(F.col("term").isNotNull()), rows=found["terms"])
     return [TermStats(terms, ClassSizes(found[f"spam{s}"] or 0, found[f"ham{s}"] or 0), s) for s in subsets]
 
 

@@ -13,7 +13,7 @@ from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels
 from postsieve.operators.evaluation import class_counts
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.logistic import fit_to_optimum
-from postsieve.operators.scoring import classify, score
+from postsieve.operators.scoring import classify_in_place, score
 from postsieve.operators.stacking import fit_stack
 from postsieve.operators.term_stats import count_terms
 from postsieve.plans.shared import labeled_texts, texts, word_segmenter
@@ -36,18 +36,15 @@ def naive_bayes_predict(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     segmenter = word_segmenter(corpus)
     model = naive_bayes.fit_naive_bayes(count_terms(segmenter.bags(labeled_texts(corpus, "train"))))
-    return classify(segmenter.bags(corpus.splits()), model.linear, "margin")
+    return classify_in_place(segmenter.bags(corpus.splits()), model.linear, "margin")
 
 
 def hashed_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Classify dev mail with naive Bayes over a fixed number of word buckets, without a vocabulary."""
     corpus = Corpus(spark, folder)
     segmenter = word_segmenter(corpus)
-    train, dev = (
-        hash_bags(segmenter.words(mails), naive_bayes.HASH_BUCKETS)
-        for mails in (labeled_texts(corpus, "train"), texts(corpus, "dev"))
-    )
-    return classify(dev, naive_bayes.fit_hashed(count_terms(train)).linear, "margin")
+    model = naive_bayes.fit_naive_bayes(count_terms(hash_bags(segmenter.words(labeled_texts(corpus, "train")))))
+    return classify_in_place(hash_bags(segmenter.words(texts(corpus, "dev"))), model.linear, "margin")
 
 
 def semi_supervised_bayes(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ RECORD_SCHEMA = "struct<text: string, label: string, has_more_fields: boolean>"
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_BLOCK = ["file", "block"]
 _PART_SCHEMA = "file string, block bigint, batch bigint, number bigint, opens boolean, whole boolean, record string"
 _RECORD_NO_BITS = 32
 
@@ -102,26 +103,28 @@ def _records_from_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     A first pass counts each block's quotes, which tells whether the next one begins inside a quoted
     field. Each block can then join its own lines, and only records that straddle a border are shuffled.
     """
-    block = ["file", "block"]
     lines = spark.read.text(paths).select("_metadata.file_path", "_metadata.file_block_start", "value")
-    lines = lines.toDF(*block, "line").withColumn("line", F.make_valid_utf8("line"))
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-
-    def with_earlier_total(rows: DataFrame, value: Column) -> DataFrame:
-        totals = rows.groupBy(*block).agg(F.zeroifnull(F.sum(F.sum(value)).over(earlier_blocks)).alias("earlier"))
-        # One row per block is no more than Spark already holds to plan the scan.
-        return rows.join(F.broadcast(totals), block)
-
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    lines = lines.toDF(*_BLOCK, "line").withColumn("line", F.make_valid_utf8("line"))
     # Both passes must see the same blocks, even if the cluster grows or shrinks between them.
     with session_setting(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism):
-        parts = spill(with_earlier_total(lines, quotes).mapInArrow(join_lines, _PART_SCHEMA))
-    parts = with_earlier_total(parts, F.col("opens").cast("int"))
+        quotes = _earlier_totals(lines, F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'))))
+        # Only a broadcast keeps the lines in order, so too many blocks are taken in several goes.
+        if not quotes.is_small and len(paths) > 1:
+            return _records_from_lines(spark, paths[::2]).union(_records_from_lines(spark, paths[1::2]))
+        parts = spill(lines.join(F.broadcast(quotes.table), _BLOCK).mapInArrow(join_lines, _PART_SCHEMA))
+
+    parts = parts.join(_earlier_totals(parts, F.col("opens").cast("int")).join_side, _BLOCK)
     parts = parts.withColumn("position", F.col("earlier") + F.col("number"))
-    divided = parts.where(~F.col("whole")).groupBy("file", "position")
     in_order = F.sort_array(F.collect_list(F.struct("block", "batch", "record")))["record"]
-    joined = divided.agg(F.array_join(in_order, "\n").alias("record"))
-    return parts.where("whole").select(joined.columns).unionByName(joined)
+    joined = parts.where("NOT whole").groupBy("file", "position").agg(F.array_join(in_order, "\n").alias("record"))
+    return parts.where("whole").select(joined.columns).union(joined)
+
+
+def _earlier_totals(rows: DataFrame, value: Column) -> Lookup:
+    """For each block, `earlier`: the sum of `value` over the blocks before it in its file."""
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.zeroifnull(F.sum(F.sum(value)).over(before))
+    return Lookup.of(rows.groupBy(*_BLOCK).agg(earlier.alias("earlier")), *_BLOCK)
 
 
 def _unquoted(field: Column) -> Column:

@@ -87,6 +87,15 @@ def test_a_rerun_loads_only_new_files_and_broken_quoting_stays_in_its_file(spark
     assert_same_rows(rejected, [(4, "bad_fields", '"open,1\nx,0'), (10, "bad_label", "c,spam")])
 
 
+def test_large_files_are_taken_in_several_goes_when_their_blocks_cannot_be_broadcast(
+    spark, tmp_path, configure, as_if_large
+):
+    configure(WHOLE_FILE_SETTING, 0)
+    files = {(file_id, True, False): awkward_file(random.Random(file_id), 20) for file_id in range(3)}
+    store = ingest_folder(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
+    assert_same_rows(labeled_records(store), records_of(files, True))
+
+
 def test_a_misplaced_file_fails_the_load(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "export.csv").write_text("a,1")
@@ -128,7 +137,7 @@ def test_classifying_files_resumes_after_its_last_finished_stage(spark, tmp_path
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(mail_files, "classify", stop)
+        patch.setattr(mail_files, "load_term_stats", stop)
         mail_files.classify_landed_files(*job)
     monkeypatch.setattr(mail_files, "count_terms", stop)
     predictions = mail_files.classify_landed_files(*job)

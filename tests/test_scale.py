@@ -15,7 +15,7 @@ from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import aggregate_earlier, number_rows
 from postsieve.operators.reputation import vote_without_self
 from postsieve.operators.rings import connected_components
-from postsieve.plans import features, log_odds, models, rules, text
+from postsieve.plans import features, log_odds, rules, text
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -108,7 +108,7 @@ def test_texts_are_cut_once_and_their_terms_are_not_shuffled(spark, sample_table
 
 
 def test_scoring_sums_a_mails_terms_before_its_only_shuffle(spark, sample_tables, capsys):
-    after_cutting, _ = plan_of(models.naive_bayes_predict(spark, sample_tables), capsys).split("ArrowEvalPython")
+    after_cutting, _ = plan_of(log_odds.retrain_flips(spark, sample_tables), capsys).split("ArrowEvalPython")
     _, before_shuffle = after_cutting.split("Exchange hashpartitioning")
     assert "partial_sum" in before_shuffle and "BroadcastHashJoin" in before_shuffle
 
