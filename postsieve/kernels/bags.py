@@ -6,10 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-
-def as_lists(values, sizes):
-    """Divide `values` into consecutive lists of the given sizes."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
+from postsieve.kernels.batches import as_lists, pieces
 
 
 def count_ids(ids, sizes, terms, is_kept=None):
@@ -23,10 +20,13 @@ def count_ids(ids, sizes, terms, is_kept=None):
 
 def count_words(word_lists):
     """Turn lists of words into lists of (term, n) in code point order."""
-    encoded = word_lists.flatten().dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    ids = np.argsort(order)[encoded.indices.to_numpy()]
-    return count_ids(ids, word_lists.value_lengths().to_numpy(), encoded.dictionary.take(order))
+    bags = []
+    for piece in pieces(word_lists):
+        encoded = word_lists[piece].flatten().dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary).to_numpy()
+        ids = np.argsort(order)[encoded.indices.to_numpy()]
+        bags.append(count_ids(ids, word_lists[piece].value_lengths().to_numpy(), encoded.dictionary.take(order)))
+    return pa.concat_arrays(bags)
 
 
 def count_buckets(word_lists, buckets):

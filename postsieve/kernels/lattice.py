@@ -14,17 +14,6 @@ TIE_TOLERANCE = 1e-9
 # Every character from U+4E00 to U+9FA5 takes three bytes in UTF-8 and one unit in UTF-16.
 UTF8_BYTES = 3
 CODE_UNITS = 1 << 16
-# Working on this much text at a time keeps the arrays within the processor's cache.
-PIECE_BYTES = 96 << 10
-
-
-def pieces(texts):
-    """Yield slices that cover a batch of texts, each about `PIECE_BYTES` long. No text is divided."""
-    lengths = pc.binary_length(texts).to_numpy()
-    piece_no = (np.cumsum(lengths) - lengths) // PIECE_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(piece_no)) + 1).tolist(), len(texts)]
-    for start, stop in zip(edges, edges[1:]):
-        yield slice(start, stop)
 
 
 def lay_out(texts):

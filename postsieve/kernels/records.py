@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from postsieve.kernels.bags import as_lists
+from postsieve.kernels.batches import as_lists
 
 
 def join_lines(batches):

@@ -11,7 +11,7 @@ from postsieve.operators.bags import mail_columns
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.logistic import Descent, Schedule, descend, fit_logistic, linear_models
 from postsieve.operators.naive_bayes import fit_each, fit_naive_bayes
-from postsieve.operators.scoring import LinearModel, score
+from postsieve.operators.scoring import LinearModel, score, score_in_place
 from postsieve.operators.stacking import VERDICT_CUTS
 from postsieve.operators.term_stats import MIN_COUNT, TermStats, count_terms, count_terms_in_subsets
 
@@ -67,7 +67,7 @@ class BaseModels:
 
 def base_verdicts(bags: DataFrame, bayes: LinearModel, logistic: LinearModel) -> DataFrame:
     """Replace `bag` by both models' margins and 0/1 predictions."""
-    margins = score(bags, bayes_margin=bayes, logistic_margin=logistic)
+    margins = score_in_place(bags, bayes_margin=bayes, logistic_margin=logistic)
     return margins.withColumns({name: verdict(F.col(margin)) for name, margin in zip(VERDICT_INPUTS, MARGINS)})
 
 

@@ -43,8 +43,24 @@ def score(bags: DataFrame, **models: LinearModel) -> DataFrame:
 
     A mail's terms are summed in the task that holds its bag, so only one row per mail is shuffled.
     """
-    totals = (_total(F.col(name), model).alias(name) for name, model in models.items())
-    return _weigh_terms(bags, **models).groupBy(*mail_columns(bags)).agg(*totals)
+    rows = term_rows(bags, keep_empty=True)
+    for terms in _weight_tables(models):
+        rows = terms.attach(rows)
+    totals = (_total_of_rows(name, model).alias(name) for name, model in models.items())
+    return rows.groupBy(*mail_columns(bags)).agg(*totals)
+
+
+def score_in_place(bags: DataFrame, **models: LinearModel) -> DataFrame:
+    """As `score`, but row by row: rows may repeat, and wide columns come along without a shuffle.
+
+    It suits a few models whose vocabulary a lexicon bounds. For an open vocabulary, use `score`.
+    """
+    terms, *others = _weight_tables(models)
+    for other in others:
+        terms = Lookup.of(terms.table.join(other.table, "term", "full"), "term")
+    totals = F.struct(*(_total_of_bag(name, model).alias(name) for name, model in models.items()))
+    # A generator keeps Spark from copying the whole computation into every later filter on a score.
+    return join_within_bags(bags, terms, ["n", *models], "left").select(*mail_columns(bags), F.inline(F.array(totals)))
 
 
 def classify(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFrame:
@@ -53,42 +69,32 @@ def classify(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFr
 
 
 def classify_in_place(bags: DataFrame, model: LinearModel, name: str = "score") -> DataFrame:
-    """As `classify`, but row by row: rows may repeat, and wide columns come along without a shuffle.
-
-    This is the faster of the two where a lexicon bounds the vocabulary, and the slower where nothing does.
-    """
-
-    def add(total: Column, entry: Column) -> Column:
-        weight = F.coalesce(entry["weight"], F.lit(model.unseen_weight or 0.0))
-        return total + (weight if model.tf_mode == "binary" else weight * entry["n"])
-
-    if model.tf_mode == "rate":
-        raise ValueError("use `classify` for a model that weights terms by their rate")
-    weighed = join_within_bags(bags, model.terms.select(model.weight.alias("weight")), ["n", "weight"], "left")
-    total = F.aggregate("bag", F.lit(model.bias), add, lambda value: snap_to_zero(value, model.zero_tolerance))
-    # A generator keeps Spark from copying the whole computation into every later filter on the score.
-    scored = weighed.select(*mail_columns(bags), F.explode(F.array(total)).alias(name))
-    return scored.withColumn("prediction", verdict(F.col(name)))
+    """As `classify`, by way of `score_in_place`."""
+    return score_in_place(bags, **{name: model}).withColumn("prediction", verdict(F.col(name)))
 
 
-def _weigh_terms(bags: DataFrame, **models: LinearModel) -> DataFrame:
-    """One row per mail and term, with a column of weights per model. Empty bags give a null term."""
+def _weight_tables(models: dict[str, LinearModel]) -> list[Lookup]:
+    """The models' tables of terms, each once, with a column of weights named after each of its models."""
     by_table = defaultdict(list)
     for name, model in models.items():
         by_table[model.terms].append(model.weight.alias(name))
-    rows = term_rows(bags, keep_empty=True)
-    for terms, weights in by_table.items():
-        rows = terms.select(*weights).attach(rows)
-    defaults = {
-        name: F.coalesce(name, F.when(F.col("term").isNotNull(), model.unseen_weight))
-        for name, model in models.items()
-        if model.unseen_weight is not None
-    }
-    return rows.withColumns(defaults) if defaults else rows
+    return [terms.select(*weights) for terms, weights in by_table.items()]
 
 
-def _total(weight: Column, model: LinearModel) -> Column:
+def _total_of_rows(name: str, model: LinearModel) -> Column:
+    weight = F.coalesce(name, F.when(F.col("term").isNotNull(), model.unseen_weight))
     evidence = F.sum(weight if model.tf_mode == "binary" else weight * F.col("n"))
     if model.tf_mode == "rate":
         evidence = evidence / F.sum(F.when(weight.isNotNull(), F.col("n")))
     return snap_to_zero(F.coalesce(evidence, F.lit(0.0)) + model.bias, model.zero_tolerance)
+
+
+def _total_of_bag(name: str, model: LinearModel) -> Column:
+    if model.tf_mode == "rate":
+        raise ValueError("a model that weights terms by their rate cannot be scored in place")
+
+    def add(total: Column, entry: Column) -> Column:
+        weight = F.coalesce(entry[name], F.lit(model.unseen_weight or 0.0))
+        return total + (weight if model.tf_mode == "binary" else weight * entry["n"])
+
+    return F.aggregate("bag", F.lit(model.bias), add, lambda total: snap_to_zero(total, model.zero_tolerance))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import FIRST_HAN, LAST_HAN, clean_text, is_han, letter_runs, strip_white_space
-from postsieve.kernels.bags import as_lists, count_ids, count_words
-from postsieve.kernels.lattice import UTF8_BYTES, cut_with_matches, cut_with_trie, index_lexicon, pieces
+from postsieve.kernels.bags import count_ids, count_words
+from postsieve.kernels.batches import as_lists, pieces
+from postsieve.kernels.lattice import UTF8_BYTES, cut_with_matches, cut_with_trie, index_lexicon
 from postsieve.operators.bags import bag_of, bag_type, join_within_bags
 from postsieve.operators.joins import Lookup, broadcast_limit
 from postsieve.sources.scratch import spill

@@ -8,7 +8,7 @@ from postsieve.jobs.training import trained_filter
 from postsieve.operators import evaluation, tuning
 from postsieve.operators.ensemble import BaseModels
 from postsieve.operators.log_odds import blame_terms, fit_log_odds, ignoring_stop_words, mark_stop_words
-from postsieve.operators.scoring import LinearModel, score
+from postsieve.operators.scoring import LinearModel, score_in_place
 from postsieve.plans.shared import labeled_texts, word_segmenter
 from postsieve.sources.scratch import checkpoint, spill
 from postsieve.sources.tables import Corpus
@@ -20,7 +20,7 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     mails = corpus.splits("train", "dev").where(F.col("label").isNotNull())
     bags = spill(word_segmenter(corpus).bags(mails))
     models = _text_models(corpus, bags.where(F.col("split") == "train"))
-    scores = checkpoint(score(bags, **models))
+    scores = checkpoint(score_in_place(bags, **models))
     evaluation.require_one_each(mails, scores, ["split", "mail_id"], list(models))
     return evaluation.tabulate(scores, evaluation.accuracy_lines(**{name: verdict(F.col(name)) for name in models}))
 
@@ -30,7 +30,7 @@ def model_auc(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     train, dev = _word_bags(corpus)
     models = _text_models(corpus, spill(train))
-    return evaluation.area_under_curve(score(dev, **models), list(models))
+    return evaluation.area_under_curve(score_in_place(dev, **models), list(models))
 
 
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postsieve.kernels.bags import as_lists, count_words
+from postsieve.kernels.bags import count_words
+from postsieve.kernels.batches import as_lists
 from postsieve.kernels.lattice import cut_with_trie, index_lexicon
 from postsieve.operators.lexicon import discover_words
 from postsieve.operators.segmentation import BroadcastSegmenter, JoinSegmenter, han_segmenter
