@@ -29,8 +29,8 @@ ENCODINGS = {
 _CELLS = ("[0-9]", "[aeiou]", "[b-df-hj-np-tv-z]", "[AEIOU]", "[B-DF-HJ-NP-TV-Z]", "[+/_-]")
 # The runs test counts the unbroken stretches of these kinds.
 _KINDS = ("[0-9]", "[a-z]", "[A-Z]", "[+/_-]")
-# What the battery's statistic is for a random string on average, and what each character of a made-up one adds at least.
-_CHANCE, _DEPARTURE_PER_CHARACTER = 6.0, 0.7
+# The battery's mean statistic for a random string, and what each character adds in all but the oddest made-up ones.
+_CHANCE, _DEPARTURE_PER_CHARACTER = 6.0, 0.9
 
 
 def _encodings() -> Column:
