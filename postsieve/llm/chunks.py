@@ -20,14 +20,14 @@ _ROW_BYTES = 64
 _PARCELS = "destination int, sender int, records binary"
 
 
-def text_hash() -> Column:
-    """Tells apart the rows that share a doc_id."""
-    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+def row_hash() -> Column:
+    """Tells apart the rows that share a doc_id, and scatters the copies of a text."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).alias("row_hash")
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """chunk, doc_id, text_hash and text of all documents. Chunks and buckets grow in number, not in size."""
+    """chunk, doc_id, row_hash and text of all documents. Chunks are ranges of row_hash, and grow only in number."""
 
     rows: DataFrame
     count: int
@@ -35,11 +35,12 @@ class Chunks:
     @classmethod
     def of(cls, docs: DataFrame) -> "Chunks":
         spark = docs.sparkSession
-        docs = docs.select(F.col("doc_id").cast("bigint"), text_hash(), F.col("text").cast("string"))
+        docs = docs.select(F.col("doc_id").cast("bigint"), row_hash(), F.col("text").cast("string"))
         size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
         needed = size // int(spark.conf.get(CHUNK_BYTES_SETTING, str(3 << 20))) + 1
         count = max(needed, 3 * spark.sparkContext.defaultParallelism)
-        return cls(docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_hash"), count).cast("int")), count)
+        chunk = F.shiftright((F.shiftright("row_hash", 32) + (1 << 31)) * count, 32)
+        return cls(docs.withColumn("chunk", chunk.cast("int")), count)
 
     def round(self, question: Callable, layout: np.dtype, answer: Callable, replies: DataFrame | None = None):
         """Run one round and return its replies, for `finish` or for a further round.

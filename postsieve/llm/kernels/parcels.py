@@ -57,4 +57,4 @@ def reply(answer, layout):
 
 def in_order(chunk):
     """A chunk's rows in the one order that every pass over it sees, however the shuffle delivered them."""
-    return chunk.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    return chunk.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])

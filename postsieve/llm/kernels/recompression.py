@@ -106,7 +106,7 @@ def name_windows(chunk, replies, width):
         word = hashes[starts + step]
         key, check = mix(key + word), mix(check * GOLDEN ^ word)
     rows = np.searchsorted(words.bounds, starts, "right") - 1
-    doc_ids, ties = chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), chunk["text_hash"].to_numpy() >> 32
+    doc_ids, ties = chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), chunk["row_hash"].to_numpy() >> 32
     windows = records_of(WINDOW, key=key, check=check, doc_id=doc_ids[rows], tie=ties[rows], start=starts)
 
     order = np.lexsort((windows["check"], key))

@@ -107,7 +107,7 @@ def describe_sets(chunk, replies, tokens_of, threshold, max_matches):
         matches[row] = cheapest_matches(how_often, overlaps[row], max_matches)
     described = {"size": sizes, "node": pa.array(nodes, pa.string()), "home": homes, "matches": matches}
     return pa.table(
-        {"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], **described, "tokens": lists(tokens, bounds)}
+        {"doc_id": chunk["doc_id"], "row_hash": chunk["row_hash"], **described, "tokens": lists(tokens, bounds)}
     )
 
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.chunks import text_hash
+from postsieve.llm.chunks import row_hash
 from postsieve.llm.kernels.sets import shingles
 from postsieve.llm.set_join import join_sets
 
@@ -23,13 +23,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     bounds how far a prefix is lengthened and never changes the result.
 
     Returns a row per row of `docs`: doc_id, n_shingles, component_id (the smallest doc_id within reach), n_links (other
-    rows linked directly), and the text_hash and group_key that `drop_near_duplicates` goes by. Other columns are
+    rows linked directly), and the row_hash and group_key that `drop_near_duplicates` goes by. Other columns are
     ignored. A null or blank text links with nothing. Rows that share a doc_id, or have none, are separate documents.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
     found = join_sets(docs, partial(shingles, width=width), threshold, max_matches)
-    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links", "text_hash", "group_key")
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links", "row_hash", "group_key")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -38,11 +38,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     A null doc_id comes last, a hash of the text breaks ties, and of a repeated row one copy stays. Texts without words
     are in no group, so all of them stay.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), F.zeroifnull("doc_id").alias("id"), "text_hash")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), F.zeroifnull("doc_id").alias("id"), "row_hash")
     groups = near_duplicate_groups(docs, threshold, width).select("group_key", identity.alias("identity"))
     alone = groups.where(F.isnull("group_key")).distinct()
     firsts = groups.where(F.isnotnull("group_key")).groupBy("group_key").agg(F.min("identity").alias("identity"))
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_hash(), F.struct("*").alias("row"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), row_hash(), F.struct("*").alias("row"))
     rows = rows.select(identity.alias("identity"), "row")
     # The rows' shuffle serves both joins, and leaves the copies of a repeated row side by side.
     one_of_each = rows.join(firsts, "identity", "semi").dropDuplicates(["identity"])

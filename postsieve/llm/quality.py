@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw
-from postsieve.llm.chunks import text_hash
+from postsieve.llm.chunks import row_hash
 from postsieve.llm.kernels.network import Network, train_network
 from postsieve.llm.kernels.word_vectors import BANDS, DIMENSIONS, FEATURES, SLOTS, pool, read_band, sum_contexts
 
@@ -94,9 +94,9 @@ def fit_quality_model(
     agreed = votes.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
     chosen = agreed.join(texts.select("doc_id").distinct(), "doc_id").orderBy(luck).limit(max_training_rows)
     examples = texts.join(F.broadcast(chosen), "doc_id").select(
-        luck.alias("luck"), text_hash(), "quality", pooled("text").alias("features")
+        luck.alias("luck"), row_hash(), "quality", pooled("text").alias("features")
     )
-    sample = examples.orderBy("luck", "text_hash").limit(max_training_rows).toArrow()
+    sample = examples.orderBy("luck", "row_hash").limit(max_training_rows).toArrow()
 
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
     truth, calibrates = sample["quality"].to_numpy(), np.arange(len(sample)) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1

@@ -25,7 +25,7 @@ from postsieve.sources.scratch import checkpoint, scratch_scope
 SETS_PER_BLOCK_SETTING = "spark.postsieve.llm.setsPerBlock"
 # A set takes up one place in its block for each so many tokens, and at least one.
 _TOKENS_PER_PLACE = 512
-_DESCRIBED = "doc_id bigint, text_hash bigint, size bigint, node string, home bigint, matches int, tokens array<bigint>"
+_DESCRIBED = "doc_id bigint, row_hash bigint, size bigint, node string, home bigint, matches int, tokens array<bigint>"
 
 
 def join_sets(
@@ -35,7 +35,7 @@ def join_sets(
     max_matches: int = 1,
     partition_of: Callable[[Column], Column] = lambda size: F.lit(0),
 ) -> DataFrame:
-    """doc_id, text_hash, size, n_links, component_id and group_key for every row of `docs`.
+    """doc_id, row_hash, size, n_links, component_id and group_key for every row of `docs`.
 
     `tokens_of(texts)` returns text numbers and 64-bit tokens. A set may ask its partners for up to `max_matches` shared
     prefix tokens. `partition_of`, which must not fall as the size grows, keeps sets of distant sizes from meeting.
@@ -53,7 +53,7 @@ def join_sets(
         placed = _deal_into_blocks(nodes, sets_per_block)
         pairs = _block_pairs(placed, share, max_matches, partition_of, sets_per_block)
         findings = _compare(placed, pairs, share)
-        return checkpoint(label_rows(described.select("doc_id", "text_hash", "size", "node"), "doc_id", nodes, findings))
+        return checkpoint(label_rows(described.select("doc_id", "row_hash", "size", "node"), "doc_id", nodes, findings))
 
 
 def _least_overlap(size: str, share: Fraction) -> Column:
