@@ -24,6 +24,7 @@ ENCODINGS = {
     "base62": _BASE62,
     "base64": _BASE62 + "+/",
     "base64url": _BASE62 + "-_",
+    "mixed base64": _BASE62 + "+/-_",
 }
 # Single symbols are too rare in a short string to show a bias, so uniformity is also tested on these pooled cells.
 _CELLS = ("[0-9]", "[aeiou]", "[b-df-hj-np-tv-z]", "[AEIOU]", "[B-DF-HJ-NP-TV-Z]", "[+/_-]")

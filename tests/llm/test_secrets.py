@@ -78,7 +78,7 @@ def test_random_keys_are_found_and_names_are_not(spark):
     covered = Counter(
         len(key) for n, key in enumerate(keys) if any(key in lines[n][s["start"] : s["end"]] for s in found[n])
     )
-    assert covered[24] >= 0.75 * 420 and covered[32] >= 0.9 * 420 and covered[64] >= 0.99 * 420
+    assert all(covered[n] >= share * len(keys) / 3 for n, share in ((24, 0.75), (32, 0.9), (64, 0.99)))
     assert not any(span["start"] > line.index(",") for n, line in enumerate(lines) for span in found[n])
     assert not any(found[n] for n in range(len(lines), len(found)))
 
@@ -99,7 +99,7 @@ def test_the_statistics_have_their_theoretical_moments_on_random_strings(spark,
 
 def test_each_test_catches_a_pattern_that_uniformity_misses(spark):
     sorted_symbols, alternating = ENCODINGS["base62"], "".join(f"{n % 10}{'abcdef'[n % 6]}" for n in range(20))
-    tokens = documents(spark, enumerate([sorted_symbols, alternating, "q7Zk" * 10, "a+b_c"]))
+    tokens = documents(spark, enumerate([sorted_symbols, alternating, "q7Zk" * 10, "a+b.c"]))
     found = dict(tokens.select("doc_id", battery(F.col("text"))).collect())
     assert found[0].uniformity < 0 and found[0].serial_correlation > 5 and found[0].runs < -5
     assert found[1].uniformity < 0 and found[1].runs > 5
