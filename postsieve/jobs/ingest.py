@@ -1,36 +1,38 @@
 """Loading landed CSV exports into mail tables.
 
 Exports land as `<landing>/<labeled|unlabeled>/<header|no_header>/<file_id>.csv`, and do not change
-afterwards. The output store holds four tables that are committed together:
+afterwards. Names with other endings, such as uploads in progress, are passed over. The output store holds five tables
+that are committed together:
 
 - `labeled_mail` and `unlabeled_mail`: accepted records, with mail ids in file and record order
 - `quarantine`: rejected records as they were written, with their status
 - `files`: what has been loaded, so that no file is loaded twice
+- `misplaced`: CSV files that were left unread, with the status 'bad_name' or 'repeated_id'
 """
 
 import logging
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.operators.joins import Lookup
-from postsieve.session import session_setting
-from postsieve.sources import csv_files
+from postsieve.operators.ordering import number_rows
+from postsieve.session import many_files_per_task
+from postsieve.sources import csv_files, folders
+from postsieve.sources.scratch import checkpoint_with_totals, scratch_scope
 from postsieve.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+EXPORTS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _LAYOUT = r"/(labeled|unlabeled)/(header|no_header)/(-?[0-9]+)\.csv$"
 _TABLES = {
     "labeled_mail": ("mail_id", "file_id", "record_no", "text", "label"),
     "unlabeled_mail": ("mail_id", "file_id", "record_no", "text"),
-    "quarantine": ("file_id", "record_no", "text", "status", "rejected_record"),
-    "files": ("file_id", "file_no", "has_labels"),
+    "quarantine": ("file_id", "has_labels", "record_no", "broken_line", "text", "status", "rejected_record"),
+    "files": ("file_id", "file_no", "has_labels", "name"),
+    "misplaced": ("name", "status"),
 }
 
 
@@ -39,57 +41,54 @@ def landing_name(file_id: int, has_labels: bool, has_header: bool) -> str:
     return f"{'labeled' if has_labels else 'unlabeled'}/{'header' if has_header else 'no_header'}/{file_id}.csv"
 
 
-def landed_files(spark: SparkSession, landing: str) -> list[str]:
-    """Spark's own listing of the landing folder, empty files included."""
-    listing = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
-    return [unquote(uri) for uri in listing.inputFiles()]
+def from_landing_path(file: Column) -> dict[str, Column]:
+    """What a landed file's path says: file_id (null if it is misplaced), has_labels and has_header."""
+    kind, header, number = (F.regexp_extract(file, _LAYOUT, group) for group in (1, 2, 3))
+    return {"file_id": number.try_cast("bigint"), "has_labels": kind == "labeled", "has_header": header == "header"}
 
 
 def ingest_folder(spark: SparkSession, landing: str, output: str) -> Store:
     """Load every landed file that `output` does not hold yet."""
     store = Store(spark, output)
-    if stage_files(store, landed_files(spark, landing), landing):
+    if stage_files(store, landing):
         store.commit()
     return store
 
 
-def stage_files(store: Store, paths: Sequence[str], folder: str | None = None) -> bool:
-    """Stage those of `paths` that are new, with ids after all earlier ones. Returns whether anything changed.
+@scratch_scope()
+def stage_files(store: Store, landing: str, arrived: DataFrame | None = None) -> bool:
+    """Stage the landed files that are new, with ids after all earlier ones. Returns whether anything changed.
 
-    If `paths` are all the files of a `folder`, naming it spares Spark from looking them up one by one.
+    `arrived` restricts that to the paths in its column `file`, and to empty files, which no stream announces.
     """
-    new = _paths_by_file_id(paths)
-    if "files" in store:
-        listed = Lookup.of(_file_table(store.spark, new), "file_id")
-        for row in store.read("files").join(listed.join_side, "file_id", "left_semi").select("file_id").collect():
-            del new[row.file_id]
-        if not new:
-            return False
-    loaded = store.facts.get("files", 0)
-    files = Lookup.of(_file_table(store.spark, new, loaded), "file_id")
-
-    def from_path(group: int) -> Column:
-        return F.regexp_extract("file", _LAYOUT, group)
-
-    raw = csv_files.read_records(store.spark, [folder] if folder and len(new) == len(paths) else list(new.values()))
-    parsed = csv_files.parse_records(raw, has_header=from_path(2) == "header", has_labels=from_path(1) == "labeled")
-    records = files.attach(parsed.withColumn("file_id", from_path(3).try_cast("bigint")).drop("file"), "inner")
+    spark, loaded = store.spark, store.facts.get("files", 0)
+    new, found = _new_files(store, landing, arrived)
+    if "files" in store and not found["files"]:
+        return False
+    accepted, count = number_rows(new.where(F.col("status") == "ok"), ["file_id"], "file_no", loaded)
+    files = Lookup.of(accepted.select("file", "file_id", "file_no", "has_labels", "has_header"), "file")
+
+    # Spark skips the files outside these times unopened. The join leaves out any others that are not wanted.
+    written = F.col("_metadata.file_modification_time")
+    is_recent = written.between(*(F.timestamp_micros(F.lit(found[end] or 0)) for end in ("earliest", "latest")))
+    raw = files.attach(csv_files.read_records(spark.read.text(landing, **EXPORTS).where(is_recent)), "inner")
+    records = csv_files.parse_records(raw.drop("file"), F.col("has_header"), F.col("has_labels"))
     table = F.when(F.col("status") != "ok", "quarantine").when(F.col("has_labels"), "labeled_mail")
     ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
     routed = records.withColumns({"mail_id": ids, "table": table.otherwise("unlabeled_mail")})
-    routed = routed.unionByName(files.table.withColumn("table", F.lit("files")), allowMissingColumns=True)
-    # Exports are mostly tiny. At Spark's usual cost per file a task would take only 32 of them.
-    with session_setting(store.spark, "spark.sql.files.openCostInBytes", 64 << 10):
-        store.append_to_each("records", routed, _TABLES)
-    store.facts["files"] = loaded + len(new)
-    log.info("loaded %s new files into %s", len(new), store.path)
+    for name, rows in (("files", accepted), ("misplaced", new.where(F.col("status") != "ok"))):
+        routed = routed.unionByName(rows.select(*_TABLES[name], F.lit(name).alias("table")), allowMissingColumns=True)
+    store.append_to_each("records", routed, _TABLES)
+    store.facts["files"] = loaded + count
+    log.info("loaded %s new files into %s and set %s aside", count, store.path, found["files"] - count)
     return True
 
 
 def labeled_records(store: Store) -> DataFrame:
     """file_id, record_no, text, label, status of every labelled record, accepted or not."""
     accepted = store.read("labeled_mail").withColumn("status", F.lit("ok"))
-    both = accepted.unionByName(store.read("quarantine"), allowMissingColumns=True)
+    rejected = csv_files.one_row_per_record(store.read("quarantine")).where("has_labels")
+    both = accepted.unionByName(rejected, allowMissingColumns=True)
     return both.select("file_id", "record_no", "text", "label", "status")
 
 
@@ -100,7 +99,7 @@ def file_report(store: Store) -> DataFrame:
     for part in (
         store.read("labeled_mail").select("file_id", "label", chars),
         store.read("unlabeled_mail").select("file_id", F.lit("unlabeled").alias("kind"), chars),
-        store.read("quarantine").select("file_id", F.lit("rejected").alias("kind")),
+        csv_files.one_row_per_record(store.read("quarantine")).select("file_id", F.lit("rejected").alias("kind")),
     ):
         rows = rows.unionByName(part, allowMissingColumns=True)
     return rows.groupBy("file_id").agg(
@@ -112,32 +111,42 @@ def file_report(store: Store) -> DataFrame:
     )
 
 
-def import_csv(spark: SparkSession, source: str, table: str, has_header: bool, has_labels: bool) -> None:
+@scratch_scope()
+def import_csv(spark: SparkSession, source: str, table: str, has_header: bool, has_labels: bool) -> int:
     """Turn a CSV file, or a folder of them, into a new mail table such as `<folder>/train_mail.parquet`.
 
-    Rejected records stay in the table without a label, so jobs score them but never learn from them.
+    Rejected records are written whole, with their status, to `<folder>/train_mail_rejected.parquet`, and the number of
+    its rows is returned. A mail whose only fault is its label also stays in the table without one, so that jobs score
+    it but never learn from it.
     """
-    mails = csv_files.read_mail(spark, source, has_header, has_labels)
+    mails, status, seen = csv_files.read_mail(spark, source, has_header, has_labels), F.col("status"), Observation()
     label = [F.col("label").cast("string")] if has_labels else []
-    mails.select("mail_id", F.lit(None).cast("bigint").alias("mailbox_id"), "text", *label).write.parquet(table)
-
-
-def _paths_by_file_id(paths: Sequence[str]) -> dict[int, str]:
-    found = {}
-    for path in paths:
-        match = re.search(_LAYOUT, path)
-        if not match:
-            raise ValueError(f"{path} does not end like {landing_name(17, True, False)}")
-        if found.setdefault(int(match[3]), path) != path:
-            raise ValueError(f"{path} has the same file id as {found[int(match[3])]}")
-    return found
-
-
-def _file_table(spark: SparkSession, paths: dict[int, str], first_no: int = 0) -> DataFrame:
-    file_ids = sorted(paths)
-    columns = {
-        "file_id": pa.array(file_ids, pa.int64()),
-        "file_no": pa.array(range(first_no, first_no + len(paths)), pa.int64()),
-        "has_labels": pa.array([re.search(_LAYOUT, paths[n])[1] == "labeled" for n in file_ids], pa.bool_()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+    intact = mails.where(status.isin("ok", "bad_label"))
+    intact.select("mail_id", F.lit(None).cast("bigint").alias("mailbox_id"), "text", *label).write.parquet(table)
+    quarantine = f"{table.rstrip('/').removesuffix('.parquet')}_rejected.parquet"
+    mails.where(status != "ok").drop("text", "label").observe(seen, F.count("*").alias("n")).write.parquet(quarantine)
+    log.info("wrote %s rejected rows to %s", seen.get["n"], quarantine)
+    return seen.get["n"]
+
+
+def _new_files(store: Store, landing: str, arrived: DataFrame | None) -> tuple[DataFrame, dict]:
+    """The files that the store does not know, each with its status, and their number and first and last time."""
+    scan = store.spark.read.format("binaryFile").load(landing, **EXPORTS)
+    times = scan.select(F.col("_metadata.file_path").alias("file"), F.unix_micros("modificationTime").alias("written"))
+    files = folders.listed_files(scan).join(times, "file", "left")
+    if arrived is not None:
+        files = files.join(arrived.withColumn("has_arrived", F.lit(True)), "file", "left")
+        files = files.where(F.col("has_arrived") | F.col("written").isNull())
+    file_id, file = F.col("file_id"), F.col("file")
+    files = files.withColumns(from_landing_path(file) | {"name": F.coalesce(F.regexp_substr(file, F.lit(_LAYOUT)), file)})
+
+    # An id belongs to the file that was loaded with it, or else to the first name that has it.
+    claims = files.select(file_id, F.lit(True).alias("is_new"), "name")
+    if "files" in store:
+        claims = claims.union(store.read("files").select(file_id, F.lit(False), "name"))
+        files = files.join(store.read("files").select("name").union(store.read("misplaced").drop("status")), "name", "anti")
+    owners = claims.groupBy(file_id).agg(F.min(F.struct("is_new", "name"))["name"].alias("owner"))
+    status = F.when(file_id.isNull(), "bad_name").when(F.col("name") != F.col("owner"), "repeated_id").otherwise("ok")
+    judged = files.join(owners, "file_id", "left").withColumn("status", status)
+    with many_files_per_task(store.spark):
+        return checkpoint_with_totals(judged, files=F.count("*"), earliest=F.min("written"), latest=F.max("written"))

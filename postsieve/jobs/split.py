@@ -1,15 +1,20 @@
 """Splitting a labelled collection into train and dev files, and drawing samples."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.functions.chance import DEFAULT_SEED
+from postsieve.functions.chance import DEFAULT_SEED, draw
 from postsieve.functions.labels import parse_label
 from postsieve.operators.sampling import SAMPLE_FRACTION, TRAIN_SHARE, mark_sample, train_dev_split
-from postsieve.sources.csv_files import write_splits
+from postsieve.sources.csv_files import one_row_per_record, read_mail, write_splits
+from postsieve.sources.scratch import spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def split_collection(
     spark: SparkSession, table: str, output: str, share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
@@ -30,6 +35,30 @@ def split_collection(
     return assigned.select("mail_id", "split", "label", "text")
 
 
+def split_csv(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    has_header: bool | Column = False,
+    share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Go from a labelled CSV file, or a folder of them, to train and dev files in shuffled order under `splits`.
+
+    Rejected records are published whole as `quarantine`, and their number as the fact `rejected`. Returns every record
+    as `read_mail` gives it, with its `split`: 'train', 'dev' or 'rejected'.
+    """
+    records, is_ok = spill(read_mail(spark, source, has_header, has_labels=True)), F.col("status") == "ok"
+    assigned = train_dev_split(records.where(is_ok), share, seed)
+
+    store = Store(spark, output)
+    rejected = one_row_per_record(store.put("quarantine", records.where(~is_ok)))
+    write_splits(assigned.orderBy("split", draw(F.col("mail_id"), seed, "order")), store.reserve("splits"))
+    store.commit(share=share, seed=seed, rejected=rejected.count())
+    log.info("rejected %s records", store.facts["rejected"])
+    return assigned.unionByName(rejected.withColumn("split", F.lit("rejected")))
+
+
 def sample_collection(
     mails: DataFrame, output: str, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:

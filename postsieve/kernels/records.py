@@ -1,4 +1,4 @@
-"""Joining the lines of CSV files into records."""
+"""Joining the lines of CSV files into records, block by block, before it is known where a block's first line stands."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,34 +8,47 @@ from postsieve.kernels.batches import as_lists
 
 
 def join_lines(batches):
-    """Turn (file, block, line, quotes in earlier blocks) rows, in file order, into parts of records.
+    """Turn (file, block, line, opens_quote, stays_quoted) rows, in file order, into parts of records.
 
-    A line opens a record if an even number of quotes precede it. A part has its record's `number`
-    within the block, 0 for one begun in an earlier block. It is `whole` unless the record reaches
-    beyond this batch of lines.
+    A block begins either outside a quoted field or inside one, so it is read both ways. A part is a run of lines that
+    belong to one record in both. Each of its two `readings` says how many records the block has begun by then, whether
+    the part `opens` the last of them, and whether it `closes` it. The first block of a file can only begin outside.
     """
     progress = {}
-    for batch_no, (file, block, lines, earlier_quotes) in enumerate(_by_block(batches)):
-        quotes_so_far, records_so_far = progress.get((file, block), (earlier_quotes, 0))
-        quotes = pc.count_substring(lines, '"').to_numpy()
-        quotes_after = quotes_so_far + np.cumsum(quotes)
-        continues = (quotes_after - quotes) % 2 == 1
-        kept = continues | (pc.binary_length(lines).to_numpy() > 0)
-        numbers = records_so_far + np.cumsum(kept & ~continues)
-        progress[file, block] = quotes_after[-1], numbers[-1]
-
-        numbers, firsts, sizes = np.unique(numbers[kept], return_index=True, return_counts=True)
-        opens, closes = ~continues[kept][firsts], quotes_after[kept][firsts + sizes - 1] % 2 == 0
-        shared = {"file": file, "block": block, "batch": batch_no}
-        parts = {name: pa.repeat(value, len(numbers)) for name, value in shared.items()}
-        records = pc.binary_join(as_lists(lines.filter(kept).cast(pa.string()), sizes), "\n")
-        yield pa.record_batch(parts | {"number": numbers, "opens": opens, "whole": opens & closes, "record": records})
+    for file, block, lines, opens_quote, stays_quoted in _by_block(batches):
+        lines_so_far, states = progress.get((file, block), (0, [(False, 0), (block > 0, 0)]))
+        is_filled, is_first, readings = pc.binary_length(lines).to_numpy() > 0, np.arange(len(lines)) == 0, []
+        for inside, records_so_far in states:
+            ends_inside = _ends_inside(inside, opens_quote, stays_quoted)
+            begins_outside = ~np.append(inside, ends_inside[:-1])
+            opens = begins_outside & is_filled
+            readings.append((records_so_far + np.cumsum(opens), opens, ends_inside))
+            is_first |= begins_outside
+        progress[file, block] = lines_so_far + len(lines), [(ends[-1], begun[-1]) for begun, _, ends in readings]
+
+        firsts = np.flatnonzero(is_first)
+        sizes = np.diff(firsts, append=len(lines))
+        parts = {"file": pa.repeat(file, len(firsts)), "block": pa.repeat(block, len(firsts))}
+        parts |= {"first_line": lines_so_far + firsts, "lines": sizes}
+        parts["record"] = pc.binary_join(as_lists(lines.cast(pa.string()), sizes), "\n")
+        for name, (begun, opens, ends_inside) in zip(("from_outside", "from_inside"), readings):
+            fields = begun[firsts], opens[firsts], ~ends_inside[firsts + sizes - 1]
+            parts[name] = pa.StructArray.from_arrays(fields, ["begun", "opens", "closes"])
+        yield pa.record_batch(parts)
+
+
+def _ends_inside(inside, opens_quote, stays_quoted):
+    """A line either settles the state, whatever it was, or flips it exactly if it would open a quote."""
+    flips = np.cumsum(np.append(inside, opens_quote))
+    before_last_settling = np.maximum.accumulate(np.where(opens_quote == stays_quoted, flips[:-1], 0))
+    return (flips[1:] - before_last_settling) % 2 == 1
 
 
 def _by_block(batches):
     """Divide each batch where one block ends and the next begins."""
     for batch in batches:
-        files, blocks, lines, earlier_quotes = batch.columns
+        files, blocks, lines, *flags = batch.columns
+        opens_quote, stays_quoted = (column.to_numpy(zero_copy_only=False) for column in flags)
         ends = np.union1d(*(pc.run_end_encode(column).run_ends.to_numpy() for column in (files, blocks)))
-        for start, end in zip([0, *ends], ends):
-            yield files[start].as_py(), blocks[start].as_py(), lines[start:end], earlier_quotes[start].as_py()
+        for own in map(slice, [0, *ends], ends):
+            yield files[own.start].as_py(), blocks[own.start].as_py(), lines[own], opens_quote[own], stays_quoted[own]

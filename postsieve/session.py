@@ -43,3 +43,8 @@ def few_listing_tasks(spark: SparkSession):
     """Within this block Spark looks up a long list of files with a task per core, not per file."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return session_setting(spark, setting, spark.sparkContext.defaultParallelism)
+
+
+def many_files_per_task(spark: SparkSession):
+    """Within this block a task takes thousands of tiny files. At Spark's usual cost per file it would take only 32."""
+    return session_setting(spark, "spark.sql.files.openCostInBytes", 64 << 10)

@@ -1,16 +1,13 @@
 """UTF-8 CSV files of mail.
 
-Double quotes enclose fields that hold commas, line breaks or doubled quotes; backslashes are
-ordinary. CRLF and a lone CR read as LF, inside quotes too. Empty lines are not records.
+A double quote at the start of a field encloses commas, line breaks and doubled quotes. Any other quote is ordinary,
+and so are backslashes. CRLF and a lone CR read as LF, inside quotes too. Empty lines are not records.
 
-Spark's multi-line CSV reader settles on one kind of line end per file and gives each file to a
-single task. Mail exports mix line ends and can be huge, so a small file is cut into records by
-a pattern instead, and a large one is read in blocks of lines that are then joined.
+Spark's multi-line CSV reader settles on one kind of line end per file and gives each file to a single task. Mail
+exports mix line ends and can be huge, so files are read as blocks of lines instead. The same bytes give the same
+records whatever the size of the file and of its blocks.
 """
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,54 +15,71 @@ from postsieve.functions.labels import parse_label
 from postsieve.kernels.records import join_lines
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import number_rows
-from postsieve.session import few_listing_tasks, session_setting, side_by_side_writers
+from postsieve.session import many_files_per_task, side_by_side_writers
 from postsieve.sources.scratch import spill
 
-WHOLE_FILE_SETTING = "spark.postsieve.maxWholeFileBytes"
+LONGEST_RECORD_SETTING = "spark.postsieve.maxRecordBytes"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = "struct<text: string, label: string, has_more_fields: boolean>"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"((?:[^"]++|"")*+)"?'
-_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-_BLOCK = ["file", "block"]
-_PART_SCHEMA = "file string, block bigint, batch bigint, number bigint, opens boolean, whole boolean, record string"
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"?)?+[^,]*+'
+_LEAVES_QUOTE_OPEN = rf'\A(?:{_FIELD},)*+"{_INSIDE}\z'
+_BLOCK, _RECORD = ["file", "block"], ["file", "position"]
+_READING = "struct<begun: bigint, opens: boolean, closes: boolean>"
+_PART_SCHEMA = (
+    "file string, block bigint, first_line bigint, lines bigint, record string, "
+    f"from_outside {_READING}, from_inside {_READING}"
+)
 _RECORD_NO_BITS = 32
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """file, position (from 1, a header included) and raw `record` for the files at or below `paths`."""
-    whole_file_limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(16 << 20)))
-    with few_listing_tasks(spark):
-        files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(list(paths), recursiveFileLookup=True)
-    file, is_small = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") <= whole_file_limit
-
-    # A byte order mark becomes an empty line, which is then skipped.
-    content = F.regexp_replace(F.col("content").cast("string"), r"\r\n?|\A\ufeff", "\n")
-    found = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
-    records = files.where(is_small).select(file, found.alias("place", "record"))
-    records = records.select("file", (F.col("place").cast("bigint") + 1).alias("position"), "record")
+def read_records(lines: DataFrame) -> DataFrame:
+    """file, position (from 1, a header included), raw `record` and `broken_line` for a `spark.read.text` of files.
 
-    large = [unquote(row.file) for row in files.where(~is_small).select(file).collect()]
-    return records.unionByName(_records_from_lines(spark, large)) if large else records
+    A record is broken if its quote is still open at the end of the file, or if its lines add up to more than the
+    longest record allowed. It is never put together: each of its lines is a row, numbered from 1 in `broken_line`,
+    which is otherwise null. Only records that straddle the edge of a block are shuffled.
+    """
+    spark, line = lines.sparkSession, F.col("line")
+    longest = int(spark.conf.get(LONGEST_RECORD_SETTING, str(64 << 20)))
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
+    lines = lines.toDF(*_BLOCK, "line").withColumn("opens_quote", line.rlike(_LEAVES_QUOTE_OPEN))
+    lines = lines.withColumn("stays_quoted", F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN))
+    with many_files_per_task(spark):
+        parts = spill(lines.mapInArrow(join_lines, _PART_SCHEMA).withColumn("bytes", F.octet_length("record") + 1))
+
+    reading = F.when(F.col("begins_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    parts = parts.join(_block_starts(parts).join_side, _BLOCK).select(
+        "file",
+        (F.col("earlier_records") + reading["begun"]).alias("position"),
+        (F.col("earlier_lines") + F.col("first_line")).alias("first_line"),
+        *("record", "lines", "bytes", reading["opens"].alias("opens"), reading["closes"].alias("closes")),
+    )
+    is_whole = F.col("opens") & F.col("closes") & ((F.col("lines") == 1) | (F.col("bytes") <= longest))
+    is_empty_line = (F.col("bytes") == 1) & F.col("closes")
+    whole = parts.where(is_whole).select(*_RECORD, "record")
+    return whole.unionByName(_reassemble(parts.where(~is_whole & ~is_empty_line), longest), allowMissingColumns=True)
 
 
 def parse_records(records: DataFrame, has_header: Column, has_labels: Column) -> DataFrame:
-    """Drop headers and replace position and record by record_no, text, label and status.
+    """Drop headers and replace position and record by record_no, text, label, status and rejected_record.
 
-    A labelled record has the status 'bad_fields' unless it has two fields, 'bad_label' unless the
-    second is exactly 0 or 1, and otherwise 'ok'. An unlabelled record is its first field, always 'ok'.
+    A line of a broken record has the status 'bad_quoting'. A labelled record has 'bad_fields' unless it has two fields,
+    'bad_label' unless the second is exactly 0 or 1, and otherwise 'ok'. An unlabelled record is its first field.
     """
+    is_broken = F.col("broken_line").isNotNull()
     raw = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
     rows = records.withColumns({"record_no": F.col("position") - has_header.cast("int"), "raw": raw})
     fields = F.struct(_unquoted(F.get("raw", 0)), _unquoted(F.get("raw", 1)), F.size("raw") > 2)
     rows = rows.withColumn("fields", fields.cast(RECORD_SCHEMA))
 
     has_two_fields = F.col("fields.label").isNotNull() & ~F.col("fields.has_more_fields")
-    label = F.when(has_labels & has_two_fields, parse_label(F.col("fields.label")))
-    status = F.when(~has_labels | label.isNotNull(), "ok").when(has_two_fields, "bad_label").otherwise("bad_fields")
-    return rows.where(F.col("record_no") > 0).select(
+    label = F.when(has_labels & has_two_fields & ~is_broken, parse_label(F.col("fields.label")))
+    status = F.when(is_broken, "bad_quoting").when(~has_labels | label.isNotNull(), "ok")
+    status = status.when(has_two_fields, "bad_label").otherwise("bad_fields")
+    return rows.where((F.col("record_no") > 0) | is_broken).select(
         *(name for name in records.columns if name not in ("position", "record")),
         "record_no",
         "fields.text",
@@ -75,58 +89,68 @@ def parse_records(records: DataFrame, has_header: Column, has_labels: Column) ->
     )
 
 
+def one_row_per_record(records: DataFrame) -> DataFrame:
+    """Let its first line stand for a broken record."""
+    return records.where(F.col("broken_line").isNull() | (F.col("broken_line") == 1))
+
+
 def mail_id(file_no: Column, record_no: Column) -> Column:
     """An id that sorts by file, then by record, and needs no count of the files' records."""
     return F.shiftleft(file_no, _RECORD_NO_BITS) + record_no
 
 
-def read_mail(spark: SparkSession, path: str, has_header: bool, has_labels: bool) -> DataFrame:
-    """mail_id, text, label, status, rejected_record of a CSV file, or of a folder's files in name order."""
-    records = parse_records(read_records(spark, [path]), F.lit(has_header), F.lit(has_labels))
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    files, _ = number_rows(files.select(F.col("_metadata.file_path").alias("file")), ["file"], "file_no")
-    numbered = Lookup.of(files, "file").attach(records, "inner")
-    ids = mail_id(F.col("file_no"), F.col("record_no")).alias("mail_id")
-    return numbered.select(ids, "text", "label", "status", "rejected_record")
+def read_mail(spark: SparkSession, path: str, has_header: bool | Column, has_labels: bool) -> DataFrame:
+    """mail_id and the parsed records of a CSV file, or of a folder's files in name order.
+
+    Where only some files have a header, `has_header` is a condition on their path, the column `file`.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    records = parse_records(read_records(lines), F.lit(has_header), F.lit(has_labels))
+    files, _ = number_rows(records.select("file").distinct(), ["file"], "file_no")
+    numbered = records.join(Lookup.of(files, "file").join_side, "file")
+    return numbered.select(mail_id(F.col("file_no"), F.col("record_no")).alias("mail_id"), *records.columns)
 
 
 def write_splits(mails: DataFrame, path: str) -> None:
-    """Write headerless text,label records to `path`/split=<split>, keeping every character of the text."""
+    """Write headerless text,label records to `path`/split=<split>, keeping their order and every character."""
     writer = mails.select("split", F.coalesce("text", F.lit("")).alias("text"), "label").write.partitionBy("split")
     with side_by_side_writers(mails.sparkSession, 2):
         writer.csv(path, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _records_from_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Find the records of files that Spark reads in blocks of lines.
+def _block_starts(parts: DataFrame) -> Lookup:
+    """Per block, whether it `begins_inside` a quoted field, and the file's `earlier_records` and `earlier_lines`.
 
-    A first pass counts each block's quotes, which tells whether the next one begins inside a quoted
-    field. Each block can then join its own lines, and only records that straddle a border are shuffled.
+    A block whose readings end alike settles the state. Any other flips it exactly if it would leave a quote open.
     """
-    lines = spark.read.text(paths).select("_metadata.file_path", "_metadata.file_block_start", "value")
-    lines = lines.toDF(*_BLOCK, "line").withColumn("line", F.make_valid_utf8("line"))
-    # Both passes must see the same blocks, even if the cluster grows or shrinks between them.
-    with session_setting(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism):
-        quotes = _earlier_totals(lines, F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'))))
-        # Only a broadcast keeps the lines in order, so too many blocks are taken in several goes.
-        if not quotes.is_small and len(paths) > 1:
-            return _records_from_lines(spark, paths[::2]).union(_records_from_lines(spark, paths[1::2]))
-        parts = spill(lines.join(F.broadcast(quotes.table), _BLOCK).mapInArrow(join_lines, _PART_SCHEMA))
-
-    parts = parts.join(_earlier_totals(parts, F.col("opens").cast("int")).join_side, _BLOCK)
-    parts = parts.withColumn("position", F.col("earlier") + F.col("number"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "batch", "record")))["record"]
-    joined = parts.where("NOT whole").groupBy("file", "position").agg(F.array_join(in_order, "\n").alias("record"))
-    return parts.where("whole").select(joined.columns).union(joined)
-
-
-def _earlier_totals(rows: DataFrame, value: Column) -> Lookup:
-    """For each block, `earlier`: the sum of `value` over the blocks before it in its file."""
+    last = (F.max_by(name, "first_line").alias(name) for name in ("from_outside", "from_inside"))
+    blocks = parts.groupBy(*_BLOCK).agg(F.sum("lines").alias("lines"), *last)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.zeroifnull(F.sum(F.sum(value)).over(before))
-    return Lookup.of(rows.groupBy(*_BLOCK).agg(earlier.alias("earlier")), *_BLOCK)
+    blocks = blocks.withColumn("flips", F.count_if(~F.col("from_outside.closes")).over(before))
+    settled_at = F.max(F.when(F.col("from_outside.closes") == F.col("from_inside.closes"), F.col("flips"))).over(before)
+    blocks = blocks.withColumn("begins_inside", (F.col("flips") - F.zeroifnull(settled_at)) % 2 == 1)
+    begun = F.when(F.col("begins_inside"), F.col("from_inside.begun")).otherwise(F.col("from_outside.begun"))
+    totals = {"earlier_records": begun, "earlier_lines": F.col("lines")}
+    earlier = (F.zeroifnull(F.sum(value).over(before)).alias(name) for name, value in totals.items())
+    return Lookup.of(blocks.select(*_BLOCK, "begins_inside", *earlier), *_BLOCK)
+
+
+def _reassemble(parts: DataFrame, longest: int) -> DataFrame:
+    """Join the parts of each sound record, and take those of a broken one apart into lines."""
+    facts = F.bool_or("closes").alias("is_closed"), F.sum("bytes").alias("size"), F.min("first_line").alias("start")
+    measured = Lookup.of(parts.groupBy(*_RECORD).agg(*facts), *_RECORD)
+    parts = measured.attach(parts.where(F.lit(measured.rows > 0)))
+    is_broken = ~F.col("is_closed") | (F.col("size") > longest)
+
+    in_order = F.sort_array(F.collect_list(F.struct("first_line", "record")))["record"]
+    sound = parts.where(~is_broken).groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("record"))
+    lines = parts.where(is_broken).select("*", F.posexplode(F.split("record", "\n")).alias("place", "line"))
+    line_no = F.col("first_line") + F.col("place") - F.col("start") + 1
+    lines = lines.select(*_RECORD, F.col("line").alias("record"), line_no.alias("broken_line"))
+    return sound.unionByName(lines, allowMissingColumns=True)
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_INSIDE})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf'\A"{_INSIDE}"?', "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

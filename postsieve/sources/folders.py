@@ -1,8 +1,10 @@
 """Small file operations on whatever storage Spark can reach (HDFS, object stores, local disk)."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -20,6 +22,25 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return storage.isDirectory(path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """file: the paths in Spark's index of a file source. Unlike the scan's own rows, they include empty files."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()))
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    strings = spark._jsparkSession.createDataset(spark._jsc.parallelize(paths).rdd(), encoder)
+    # A scan's `_metadata.file_path` leaves out an empty authority.
+    return DataFrame(strings.toDF(), spark).select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file"))
+
+
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files that `rows` come from, or None if they come from none or from more than `max_files`."""
+    uris = rows._jdf.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return None
+    located = (_resolve(rows.sparkSession, unquote(uri)) for uri in uris)
+    return sum(storage.getFileStatus(path).getLen() for storage, path in located)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     storage, path = _resolve(spark, location)
     stream = storage.open(path)

@@ -1,10 +1,11 @@
 """Watching a landing folder for CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.jobs.ingest import ingest_folder, stage_files
-from postsieve.session import few_listing_tasks
+from postsieve.jobs.ingest import EXPORTS, stage_files
+from postsieve.session import few_listing_tasks, many_files_per_task
 from postsieve.sources.csv_files import FILE_SCHEMA
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
@@ -18,19 +19,14 @@ def start_file_ingest(
     """Append each arriving export exactly once to the tables that `postsieve.jobs.ingest` describes.
 
     The stream carries the files' names, not their content, so that a large file can still be read
-    by many tasks.
+    by many tasks. An empty file starts a batch but is no row of it, so every batch looks for those too.
     """
 
     def load(store: Store, arrived: DataFrame) -> None:
-        stage_files(store, [row.path for row in arrived.collect()])
+        stage_files(store, landing, arrived)
 
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    files = reader.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return runner.start(files.select("path"), output, load, every)
-
-
-def catch_up(spark: SparkSession, landing: str, output: str, files_per_batch: int = FILES_PER_BATCH) -> Store:
-    """Stream in what has landed so far, then register the files of zero bytes, which Spark never announces."""
-    with few_listing_tasks(spark):
-        start_file_ingest(spark, landing, output, files_per_batch=files_per_batch).awaitTermination()
-    return ingest_folder(spark, landing, output)
+    files = reader.load(landing, **EXPORTS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # A stream keeps the settings that it was started with.
+    with few_listing_tasks(spark), many_files_per_task(spark):
+        return runner.start(files.select(F.col("_metadata.file_path").alias("file")), output, load, every)

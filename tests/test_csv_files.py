@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 from pathlib import Path
 
@@ -9,13 +10,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from postsieve.jobs import mail_files
-from postsieve.jobs.ingest import file_report, ingest_folder, labeled_records, landing_name
-from postsieve.jobs.split import split_collection
+from postsieve.jobs.ingest import file_report, import_csv, ingest_folder, labeled_records, landing_name
+from postsieve.jobs.split import split_collection, split_csv
 from postsieve.plans.shared import term_segmenter
-from postsieve.sources.csv_files import WHOLE_FILE_SETTING, read_mail
+from postsieve.session import session_setting
+from postsieve.sources import csv_files
+from postsieve.sources.csv_files import LONGEST_RECORD_SETTING, read_mail
+from postsieve.sources.scratch import spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
-from postsieve.streaming.files import catch_up
+from postsieve.streaming.files import start_file_ingest
 from tests import corpora
 from tests.brute_force.basics import LogOdds, Mail, Tables, csv_records
 from tests.compare import assert_same_rows, rows_of
@@ -62,14 +66,21 @@ def exports():
     return files | {(20, True, False): "", (21, False, True): "text\n", (22, False, False): '""\n \n\n5" disk\nx'}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 100], ids=["whole files", "files divided among tasks"])
-def test_records_equal_those_of_pythons_reader(spark, tmp_path, configure, exports, whole_file_bytes):
-    configure(WHOLE_FILE_SETTING, whole_file_bytes)
-    configure("spark.sql.files.maxPartitionBytes", 7 * whole_file_bytes)
+@pytest.fixture(params=[1 << 27, 700], ids=["whole files", "many blocks"])
+def block_bytes(request, configure, monkeypatch):
+    """Read CSV, but not the Parquet made from it, in blocks of this size and in batches of a few lines."""
+
+    def read_in_blocks(lines):
+        with session_setting(lines.sparkSession, "spark.sql.files.maxPartitionBytes", request.param):
+            return spill(lines)
+
+    monkeypatch.setattr(csv_files, "spill", read_in_blocks)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+
+
+def test_records_equal_those_of_pythons_reader(spark, tmp_path, exports, block_bytes):
     store = ingest_folder(spark, land(tmp_path / "landed mail", exports), str(tmp_path / "out"))
-    configure("spark.sql.files.maxPartitionBytes", "128m")
     assert_same_rows(labeled_records(store), records_of(exports, True))
     unlabeled = rows_of(store.read("unlabeled_mail").orderBy("mail_id").drop("mail_id"))
     assert unlabeled == sorted(record[:3] for record in records_of(exports, False))
@@ -84,23 +95,58 @@ def test_a_rerun_loads_only_new_files_and_broken_quoting_stays_in_its_file(spark
     mails = store.read("labeled_mail").orderBy("mail_id").drop("mail_id")
     assert rows_of(mails) == [(5, 1, "a", 1), (5, 2, "b", 0), (10, 1, "a", 1)]
     rejected = store.read("quarantine").select("file_id", "status", "rejected_record")
-    assert_same_rows(rejected, [(4, "bad_fields", '"open,1\nx,0'), (10, "bad_label", "c,spam")])
+    assert_same_rows(rejected, [(4, "bad_quoting", '"open,1'), (4, "bad_quoting", "x,0"), (10, "bad_label", "c,spam")])
 
 
-def test_large_files_are_taken_in_several_goes_when_their_blocks_cannot_be_broadcast(
-    spark, tmp_path, configure, as_if_large
-):
-    configure(WHOLE_FILE_SETTING, 0)
+def test_stray_quotes_are_text_wherever_the_blocks_end(spark, tmp_path, block_bytes):
+    rng = random.Random(3)
+    soups = ["".join(rng.choices(['"', '"', '""', ",", "\n", "\n", "\r\n", "a", ",1\n"], k=1500)) for _ in range(6)]
+    texts = [f'{soup}\nclosed"\n' for soup in soups] + ['5" disk,0\n' + '"two\nlines",1\n' * 300]
+    texts.append('"' + "one long field\n\n" * 300 + '",1\n' + '"\n' * 700)
+    files = {(file_id, True, False): text for file_id, text in enumerate(texts)}
+    store = ingest_folder(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
+    assert_same_rows(labeled_records(store), records_of(files, True))
+
+
+def test_a_runaway_quote_is_quarantined_line_by_line_and_spares_the_rest(spark, tmp_path, configure, block_bytes):
+    configure(LONGEST_RECORD_SETTING, 2000)
+    swallowed = ['"open,1', *(f"mail {n},0" * (n % 9 > 0) for n in range(400))]
+    files = {
+        (1, True, False): "\n".join(["before,1", *swallowed]),
+        (2, False, False): "\n".join([*swallowed, 'closed at last"', "after"]),
+        (3, True, False): "clean,0\n" * 200,
+    }
+    store = ingest_folder(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
+    assert_same_rows(file_report(store), [(1, 1, 0, 0, 1, 6), (2, 0, 0, 1, 1, 5), (3, 0, 200, 0, 0, 1000)])
+    pieces = store.read("quarantine").where("status = 'bad_quoting'").orderBy("file_id", "broken_line")
+    assert [row.rejected_record for row in pieces.collect()] == [*swallowed, *swallowed, 'closed at last"']
+
+
+def test_nothing_about_files_or_blocks_needs_to_be_broadcast(spark, tmp_path, as_if_large):
     files = {(file_id, True, False): awkward_file(random.Random(file_id), 20) for file_id in range(3)}
     store = ingest_folder(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
     assert_same_rows(labeled_records(store), records_of(files, True))
 
 
-def test_a_misplaced_file_fails_the_load(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "export.csv").write_text("a,1")
-    with pytest.raises(ValueError, match="export.csv"):
-        ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+def test_misplaced_files_are_set_aside_once(spark, tmp_path):
+    landing, output = tmp_path / "in", str(tmp_path / "out")
+    ingest_folder(spark, land(landing, {(1, False, False): "first"}), output)
+    land(landing, {(1, True, False): "taken,1", (2, True, False): "second,0", (2, False, False): "taken"})
+    (landing / "export.csv").write_text("a,1")
+    store = ingest_folder(spark, str(landing), output)
+    assert_same_rows(file_report(store), [(1, 0, 0, 1, 0, 5), (2, 0, 1, 0, 0, 6)])
+    found = {(row.name.rpartition("/in/")[2], row.status) for row in store.read("misplaced").collect()}
+    repeated = {(name, "repeated_id") for name in ("/labeled/no_header/1.csv", "/unlabeled/no_header/2.csv")}
+    assert found == {("export.csv", "bad_name"), *repeated}
+    assert ingest_folder(spark, str(landing), output).version == store.version
+
+
+def test_an_import_writes_its_rejects_whole(spark, tmp_path):
+    (tmp_path / "mail.csv").write_text('a,1\nb,c,1\n"d\r\ne",spam\n')
+    assert import_csv(spark, str(tmp_path / "mail.csv"), str(tmp_path / "train_mail.parquet"), False, True) == 2
+    table, rejected = (spark.read.parquet(str(tmp_path / f"train_mail{end}.parquet")) for end in ("", "_rejected"))
+    assert_same_rows(table.select("text", "label"), [("a", "1"), ("d\ne", None)])
+    assert_same_rows(rejected["status", "rejected_record"], [("bad_fields", "b,c,1"), ("bad_label", '"d\ne",spam')])
 
 
 def test_a_folder_of_plain_files_is_read_in_name_order(spark, tmp_path):
@@ -111,9 +157,23 @@ def test_a_folder_of_plain_files_is_read_in_name_order(spark, tmp_path):
 
 
 def test_streamed_files_are_stored_once_across_restarts(spark, tmp_path, exports):
-    landing, output = tmp_path / "in", str(tmp_path / "out")
-    catch_up(spark, land(landing, {key: text for key, text in exports.items() if key[0] % 4 < 2}), output, 5)
-    store = catch_up(spark, land(landing, exports), output)
+    landing, output, empty = tmp_path / "in", str(tmp_path / "out"), (20, True, False)
+    land(landing, {key: text for key, text in exports.items() if key[0] % 4 == 1})
+    (landing / f"{landing_name(99, False, False)}.tmp").write_text("an upload in progress")
+    start_file_ingest(spark, str(landing), output, files_per_batch=3).awaitTermination()
+    assert Store(spark, output).version == 2
+
+    later = {key: text for key, text in exports.items() if key[0] % 4 != 1 and key != empty}
+    land(landing, later)
+    os.utime(landing / landing_name(*next(iter(later))), (1e9, 1e9))
+    running = start_file_ingest(spark, str(landing), output, every="1 second")
+    try:
+        running.processAllAvailable()
+        land(landing, {empty: ""})
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    store = Store(spark, output)
 
     def counts(key):
         records = list(csv_records(exports[key], has_header=key[2], has_labels=key[1]))
@@ -169,6 +229,28 @@ def test_split_files_keep_every_character(spark, tmp_path):
         assert sorted(csv.reader(io.StringIO(written, newline=""))) == expected
 
 
-def test_a_failed_read_fails_the_split(spark, tmp_path):
+def test_csv_exports_are_split_exactly_and_written_in_shuffled_order(spark, tmp_path):
+    rng, output = random.Random(8), str(tmp_path / "out")
+    files = {(n, True, True): "text,label\n" + awkward_file(rng, 150) for n in range(3)}
+    files[3, True, True] = "text,label\n" + "".join(f"{n:03},1\n" for n in range(200)) + '"a,\r\nb",1,extra'
+    landing, expected = land(tmp_path / "in", files), records_of(files, True)
+    split_csv(spark, landing, output, has_header=True, seed=1)
+    found = split_csv(spark, landing, output, has_header=True).orderBy("mail_id").collect()
+    assert [(row.record_no, row.text, row.label, row.status) for row in found] == [record[1:] for record in expected]
+    assert found[-1].rejected_record == '"a,\nb",1,extra'
+    assert all((row.split == "rejected") == (row.status != "ok") for row in found)
+
+    store, n_ok = Store(spark, output), sum(record[-1] == "ok" for record in expected)
+    assert store.facts == {"share": 0.8, "seed": 42, "rejected": len(expected) - n_ok}
+    for split, size in (("train", n_ok * 4 // 5), ("dev", n_ok - n_ok * 4 // 5)):
+        parts = sorted(Path(*store.locations("splits")).glob(f"split={split}/part-*"))
+        written = list(csv.reader(io.StringIO(b"".join(part.read_bytes() for part in parts).decode(), newline="")))
+        assert sorted(written) == sorted([row.text, str(row.label)] for row in found if row.split == split)
+        numbers = [text for text, _ in written if text.isdigit()]
+        assert len(written) == size and 0.3 < sum(map(str.__lt__, numbers, numbers[1:])) / len(numbers) < 0.7
+
+
+@pytest.mark.parametrize("split", [split_collection, split_csv])
+def test_a_failed_read_fails_the_split(spark, tmp_path, split):
     with pytest.raises(AnalysisException):
-        split_collection(spark, str(tmp_path / "missing.parquet"), str(tmp_path / "out"))
+        split(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
