@@ -84,8 +84,8 @@ def fit_logistic_resumably(
         raise ValueError(f"{output} holds a fit with other settings: {store.facts['schedule']}")
 
     saved = Lookup.of(store.read("weights"), "term")
-    idf, weights = Vocabulary(saved).dense(saved, F.col("idf"), F.col("weight"))
     vocabulary = Vocabulary(saved.select("term_id", "cf", "df", "idf"))
+    idf, weights = vocabulary.vectors(saved, F.col("idf"), F.col("weight"))
     start = Descent(idf, weights, store.facts["mails"], schedule)
     start = replace(start, iterations=store.facts["iterations"], settled=store.facts["settled"])
     log.info("starting after iteration %s", start.iterations)

@@ -1,7 +1,5 @@
 """Sparse count matrices packed into binary blocks, and the products that iterative fits need."""
 
-import gc
-
 import numpy as np
 import pyarrow as pa
 
@@ -13,12 +11,11 @@ MAILS_PER_BLOCK = 2048
 
 
 def pack(batches, vocabulary):
-    """Turn (bag, label, fold) rows into blocks. Without a broadcast `vocabulary`, bags must hold term ids."""
+    """Turn (bag, label, fold) rows into blocks. `vocabulary` is the broadcast table of term ids."""
     for batch in batches:
         for first in range(0, batch.num_rows, MAILS_PER_BLOCK):
             bags, labels, folds = batch.slice(first, MAILS_PER_BLOCK).columns
-            if vocabulary is not None:
-                bags = look_up(bags, vocabulary.value, ["term_id", "n"], keep_unknown=False)
+            bags = look_up(bags, vocabulary.value, ["term_id", "n"], keep_unknown=False)
             per_mail = [column.to_numpy().astype(np.int32) for column in (bags.value_lengths(), labels, folds)]
             per_entry = [bags.flatten().field(name).to_numpy() for name in ("term_id", "n")]
             narrowed = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in per_entry]
@@ -36,13 +33,11 @@ def unpack(batches):
 
 
 def residual_sums(batches, weights, biases, held_out):
-    """Per row of `weights`: the sums of r * counts, term by term, then the sums of r and of the log loss.
+    """Per row of the broadcast `weights`: the sums of r * counts, term by term, then the sums of r and of the log loss.
 
     r is a mail's sigmoid(margin) - label. Mails in the fold that the model holds out add nothing.
     """
-    # A worker collects garbage after every task. Exempting its libraries saves a third of a short pass.
-    if not gc.get_freeze_count():
-        gc.freeze()
+    weights = weights.value
     sums = np.zeros((len(weights), weights.shape[1] + 2))
     for lengths, labels, folds, term_ids, counts in unpack(batches):
         filled = lengths > 0

@@ -69,7 +69,7 @@ def join_within_bags(bags: DataFrame, terms: Lookup, fields: Sequence[str], how:
     types = {column.name: column.dataType for column in (*terms.table.schema, *bags.schema["bag"].dataType.elementType)}
     joined_type = ArrayType(StructType([StructField(name, types[name]) for name in fields]))
     if terms.is_small:
-        shared = terms.broadcast_columns()
+        shared = terms.broadcast_columns
 
         @F.arrow_udf(joined_type)
         def joined(batch: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
-"""The mails-by-terms count matrix, cached across the cluster for fits that pass over it many times."""
+"""The mails-by-terms count matrix, for fits that pass over it many times."""
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -10,58 +11,99 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.labels import log_loss
 from postsieve.kernels.blocks import BLOCK_FIELDS, add_sums, pack, residual_sums
+from postsieve.operators.bags import term_rows
 from postsieve.operators.features import Vocabulary
+from postsieve.operators.joins import broadcast_limit
+from postsieve.operators.scoring import LinearModel, score_in_place
+from postsieve.operators.term_vectors import TableVector, TermVector
 from postsieve.session import session_setting
+from postsieve.sources.scratch import scratch_scope, spill
 
 NO_FOLD = -1
-# How many partial sums one task, or the final step, adds up.
+# How many partial sums one task, or the final step, adds up at most.
 FAN_IN = 32
+# A pass over fewer packed bytes than this takes less time than starting a task for it.
+LEAST_TASK_BYTES = 8 << 20
 
 
 class ResidualSums(NamedTuple):
     """Sums over mails, one entry per model. A mail's residual is sigmoid(bias + weights . counts) - label."""
 
-    times_counts: np.ndarray
-    residuals: np.ndarray
-    log_losses: np.ndarray
+    times_counts: Sequence[TermVector]
+    residuals: Sequence[float]
+    log_losses: Sequence[float]
 
 
-class CountMatrix:
-    """Bags with a `label` and optionally a `fold`, packed once. Use it in a `with` block.
+def count_matrix(bags: DataFrame, vocabulary: Vocabulary) -> AbstractContextManager["PackedCounts | JoinedCounts"]:
+    """The matrix of bags with a `label` and optionally a `fold`, for use in a `with` block."""
+    rows = bags.select("bag", "label", F.col("fold") if "fold" in bags.columns else F.lit(0).alias("fold"))
+    return PackedCounts(rows, vocabulary) if vocabulary.terms.is_small else nullcontext(JoinedCounts(rows, vocabulary))
+
+
+class PackedCounts:
+    """Counts packed once and cached across the cluster, for weights that can be broadcast.
 
     A pass shuffles no mail: each task returns one dense vector per model, and these are added up
     in a tree. Lost partitions are rebuilt from the bags.
     """
 
-    def __init__(self, bags: DataFrame, vocabulary: Vocabulary):
-        rows = bags.select("bag", "label", F.col("fold") if "fold" in bags.columns else F.lit(0).alias("fold"))
-        if vocabulary.terms.is_small:
-            term_ids = vocabulary.terms.select("term_id").broadcast_columns()
-        else:
-            term_ids, rows = None, vocabulary.index(rows).select(*rows.columns)
+    def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
+        term_ids = vocabulary.terms.select("term_id").broadcast_columns
         schema = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
         self._blocks = rows.mapInArrow(partial(pack, vocabulary=term_ids), schema)
 
-    def __enter__(self) -> "CountMatrix":
+    def __enter__(self) -> "PackedCounts":
         # A block holds thousands of mails already, so the cache must not group thousands of them.
         with session_setting(self._blocks.sparkSession, "spark.sql.inMemoryColumnarStorage.batchSize", 1):
             self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._partitions = self._blocks.rdd.getNumPartitions()
+        size = self._blocks.agg(F.sum(sum(map(F.octet_length, BLOCK_FIELDS)))).first()[0] or 0
+        self._partitions = max(min(self._blocks.rdd.getNumPartitions(), math.ceil(size / LEAST_TASK_BYTES)), 1)
         return self
 
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def residual_sums(self, weights: np.ndarray, biases: Sequence[float], held_out: Sequence[int]) -> ResidualSums:
-        """One pass for all models, each a row of `weights`, over the mails outside its held-out fold."""
-        one_pass = partial(residual_sums, weights=weights, biases=biases, held_out=held_out)
-        sums = self._blocks.mapInArrow(one_pass, "sums binary")
-        partitions = self._partitions
-        while partitions > FAN_IN:
+    def residual_sums(
+        self, weights: Sequence[np.ndarray], biases: Sequence[float], held_out: Sequence[int]
+    ) -> ResidualSums:
+        """One pass for all models, each over the mails outside its held-out fold."""
+        spark, total = self._blocks.sparkSession, np.zeros((len(weights), len(weights[0]) + 2))
+        shared = spark.sparkContext.broadcast(np.array(weights))
+        one_pass = partial(residual_sums, weights=shared, biases=biases, held_out=held_out)
+        sums, partitions = self._blocks.coalesce(self._partitions).mapInArrow(one_pass, "sums binary"), self._partitions
+        while partitions > min(FAN_IN, max(broadcast_limit(spark) // total.nbytes, 1)):
             partitions = math.ceil(partitions / FAN_IN)
             sums = sums.repartition(partitions).mapInArrow(add_sums, "sums binary")
-        total = np.zeros((len(weights), weights.shape[1] + 2))
-        for (part,) in sums.collect():
-            total += np.frombuffer(part).reshape(total.shape)
+        # The plan has nothing to adapt, and adaptive execution would spend a job on looking at the cache.
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            for (part,) in sums.collect():
+                total += np.frombuffer(part).reshape(total.shape)
+        shared.destroy()
         return ResidualSums(total[:, :-2], total[:, -2], total[:, -1])
+
+
+class JoinedCounts:
+    """The same passes for weights that are a table: mails are scored by a join, and their residuals summed by term."""
+
+    def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
+        self._rows, self._vocabulary = rows.withColumn("counts", F.col("bag")), vocabulary
+
+    @scratch_scope()
+    def residual_sums(
+        self, weights: Sequence[TableVector], biases: Sequence[float], held_out: Sequence[int]
+    ) -> ResidualSums:
+        names, label = [f"model_{place}" for place in range(len(weights))], F.col("label")
+        terms = self._vocabulary.with_weights(**dict(zip(names, weights)))
+        scored = score_in_place(self._rows, **{n: LinearModel(terms, F.col(n), float(b)) for n, b in zip(names, biases)})
+
+        def outcome(name: str, fold: int):
+            residual, loss = (1 + F.tanh(F.col(name) / 2)) / 2 - label, log_loss(label, F.col(name))
+            return F.when(F.col("fold") != fold, F.struct(residual.alias("residual"), loss.alias("loss"))).alias(name)
+
+        outcomes = spill(scored.select(*map(outcome, names, held_out), F.col("counts").alias("bag")))
+        by_term = term_rows(outcomes).groupBy("term")
+        by_term = by_term.agg(*(F.sum(F.col("n") * F.col(name)["residual"]).alias(name) for name in names))
+        sums = (F.array(*(F.zeroifnull(F.sum(f"{name}.{part}")) for name in names)) for part in ("residual", "loss"))
+        return ResidualSums(weights[0].table.join(by_term), *outcomes.agg(*sums).first())

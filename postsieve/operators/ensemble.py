@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
@@ -35,10 +35,19 @@ class Training:
 
     def sample(self, mails: DataFrame) -> DataFrame:
         """The training rows of a frame with split, mail_id and label."""
-        train = mails.where((F.col("split") == "train") & F.col("label").isNotNull())
+        return mails.where(self.in_sample)
+
+    @property
+    def in_sample(self) -> Column:
+        is_train = (F.col("split") == "train") & F.col("label").isNotNull()
         if self.sample_fraction == 1:
-            return train
-        return train.where(is_sampled(F.col("mail_id"), self.sample_fraction, self.seed))
+            return is_train
+        return is_train & is_sampled(F.col("mail_id"), self.sample_fraction, self.seed)
+
+    @property
+    def in_base(self) -> Column:
+        """Whether a training row is among those that fit the base models."""
+        return is_sampled(F.col("mail_id"), self.base_fraction, self.seed, "base")
 
 
 @dataclass(frozen=True)
@@ -54,9 +63,8 @@ class BaseModels:
         if training.base_fraction == 1:
             stats = base = count_terms(bags)
         else:
-            chosen = is_sampled(F.col("mail_id"), training.base_fraction, training.seed, "base")
-            stats, base = count_terms_in_subsets(bags, [F.lit(True), chosen])
-            bags = bags.where(chosen)
+            stats, base = count_terms_in_subsets(bags, [F.lit(True), training.in_base])
+            bags = bags.where(training.in_base)
         vocabulary = Vocabulary.fit(stats, training.min_count)
         bayes = fit_naive_bayes(base, stats.idf(training.min_count)).linear
         return cls(stats, vocabulary, bayes, fit_logistic(bags, base, vocabulary, training.schedule))
@@ -86,7 +94,7 @@ def held_out_margins(
 
     # Every fold's vocabulary lies within that of the last subset, which holds nothing out.
     vocabulary = Vocabulary.fit(subsets[-1])
-    idfs = vocabulary.dense(subsets[-1].terms, *(stats.idf() for stats in subsets))
+    idfs = vocabulary.vectors(subsets[-1].terms, *(stats.idf() for stats in subsets))
     starts = [Descent.start(idfs[fold], stats.sizes.total, held_out=fold) for fold, stats in enumerate(subsets)]
     models = {
         "bayes_margin": [model.linear for model in fit_each(subsets)],

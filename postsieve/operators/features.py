@@ -19,9 +19,7 @@ from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import number_rows
 from postsieve.operators.scoring import require_tf_mode
 from postsieve.operators.term_stats import MIN_COUNT, TermStats
-
-# Iterative fits send their weights to every task: at most this many doubles (256 MiB).
-MAX_DENSE_VALUES = 1 << 25
+from postsieve.operators.term_vectors import TermVector, VectorTable
 
 
 @dataclass(frozen=True)
@@ -45,14 +43,15 @@ class Vocabulary:
         """One row per mail and vocabulary term in it, with term, term_id, n, tf and tfidf.
 
         tf is the term's 'count', its 'rate' among the mail's vocabulary terms, or 1 ('binary').
+        If the vocabulary is too large to broadcast, `bags` is read twice.
         """
         require_tf_mode(tf_mode)
-        weights = self.terms.select("term_id", "idf")
         if tf_mode == "rate":
-            known = join_within_bags(bags, weights, ["term", "n", "term_id", "idf"])
+            known = join_within_bags(bags, self.terms.select("term_id", "idf"), ["term", "n", "term_id", "idf"])
             rows, tf = term_rows(known.withColumn("total", total_count(F.col("bag")))), F.col("n") / F.col("total")
         else:
-            rows, tf = weights.attach(term_rows(bags), "inner"), F.col("n") if tf_mode == "count" else F.lit(1)
+            rows = self.terms.select("term_id", "idf", "df").attach(term_rows(bags), "inner", demand=F.col("df"))
+            tf = F.col("n") if tf_mode == "count" else F.lit(1)
         values = tf.cast("double").alias("tf"), (tf * F.col("idf")).alias("tfidf")
         return rows.select(*mail_columns(bags), "term", "term_id", "n", *values)
 
@@ -70,24 +69,30 @@ class Vocabulary:
 
         return self.index(bags).withColumn("bag", vectors("bag")).select(*mail_columns(bags), "bag.*")
 
-    def dense(self, table: Lookup, *values: Column) -> np.ndarray:
-        """Per-term numbers of `table` as rows of an array in term_id order, with 0 for null."""
-        if self.size * len(values) > MAX_DENSE_VALUES:
-            raise ValueError(f"{self.size} terms are too many for an iterative fit; raise min_count or hash the words")
+    def vectors(self, table: Lookup, *values: Column) -> list[TermVector]:
+        """Per-term numbers of `table`, with 0 for null. Only the vectors of one call can be combined."""
         names = [f"value_{position}" for position in range(len(values))]
-        numbers = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(names, values))
+        numbers = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(names, values)]
+        if not self.terms.is_small:
+            return VectorTable(self.terms.table.select("term")).join(table.select(*numbers).table)
         if table is self.terms:
             rows = table.table.select("term_id", *numbers)
         else:
-            rows = self.terms.table.join(table.select(*numbers).join_side, "term").select("term_id", *names)
+            rows = table.select(*numbers).table.join(self.terms.join_side, "term").select("term_id", *names)
         held = rows.toArrow().sort_by("term_id")
-        return np.array([held[name].to_numpy() for name in names])
+        return [held[name].to_numpy() for name in names]
 
-    def table_with(self, **weights: np.ndarray) -> DataFrame:
-        """The inverse of `dense`: the vocabulary with one more column per array."""
+    def table_with(self, **weights: TermVector) -> DataFrame:
+        """The inverse of `vectors`: the vocabulary with one more column per vector."""
+        if not self.terms.is_small:
+            return self.terms.table.join(self.with_weights(**weights).table, "term")
         numbered = pa.table({"term_id": np.arange(self.size, dtype=np.int32), **weights})
         return self.terms.table.sparkSession.createDataFrame(numbered).join(self.terms.join_side, "term_id")
 
-    def with_weights(self, **weights: np.ndarray) -> Lookup:
-        """The arrays as a table to look terms up in."""
-        return Lookup.of(self.table_with(**weights).select("term", *weights), "term")
+    def with_weights(self, **weights: TermVector) -> Lookup:
+        """The vectors as a table to look terms up in."""
+        if self.terms.is_small:
+            return Lookup.of(self.table_with(**weights).select("term", *weights), "term")
+        rows = next(iter(weights.values())).table.rows
+        table = rows.select("term", *(vector.column.alias(name) for name, vector in weights.items()))
+        return Lookup(table, ("term",), self.size, self.terms.size_bytes + 8 * self.size * len(weights))

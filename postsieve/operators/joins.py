@@ -1,6 +1,7 @@
 """Joins against keyed tables that hold up under any skew, and broadcast only what has been measured."""
 
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,6 +46,7 @@ class Lookup:
         """The table, for a plain join with rows whose keys are not skewed."""
         return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
+    @cached_property
     def broadcast_columns(self) -> Broadcast:
         """The table as Arrow arrays by column name, for use inside tasks."""
         if not self.is_small:
@@ -59,17 +61,27 @@ class Lookup:
         added_columns = len(self.keys) + len(values) - len(self.table.columns)
         return replace(self, table=table, size_bytes=self.size_bytes + 8 * self.rows * added_columns)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "left", demand: Column | None = None) -> DataFrame:
         """Join the table onto `rows`, 'left' or 'inner', however many of them share a key or have none.
 
         Of a large table only the entries for the most frequent keys are broadcast. Rows with those
         keys, which for words are most rows, stay where they are; the thin rest is shuffled.
+        If the table knows how often each key is asked for, say so in `demand`: `rows` is then read twice
+        where it lies. Otherwise it is stored and sampled.
         """
         keys = list(self.keys)
         if self.is_small:
             return rows.join(self.join_side, keys, how)
-        rows = spill(rows)
-        hot = F.broadcast(self._hot_keys(rows))
+        if rows.select(*keys).dtypes != self.table.select(*keys).dtypes:
+            raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
+        if demand is None:
+            rows = spill(rows)
+            # The sample only decides which of the two joins a key takes. Every row is joined either way.
+            sample = rows.select(self._key_hash).sample(min(_SAMPLED_KEYS / max(rows.count(), 1), 1.0), seed=0)
+            counts = sample.groupBy("_hash").count()
+        else:
+            counts = self.table.select(self._key_hash, demand.alias("count"))
+        hot = F.broadcast(self._hot_keys(counts))
         is_hot = F.xxhash64(*keys) == F.col("_hash")
         in_place = rows.join(hot, is_hot, "semi").join(F.broadcast(self.table.join(hot, is_hot, "semi")), keys, how)
         return in_place.unionByName(rows.join(hot, is_hot, "anti").join(self.join_side, keys, how))
@@ -81,19 +93,19 @@ class Lookup:
             return copies.join(self.join_side, keys).dropDuplicates(keys)
         return copies.dropDuplicates(keys).join(self.join_side, keys)
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Hashes of the most frequent keys of `rows`, as many as have entries that fit into a broadcast."""
-        if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
-            raise TypeError(f"the keys {self.keys} must have the same types on both sides to hash alike")
-        key_hash, hottest_first = F.xxhash64(*self.keys).alias("_hash"), (F.desc("count"), "_hash")
-        # The sample only decides which of the two joins a key takes. Every row is joined either way.
-        sample = rows.select(key_hash).sample(min(_SAMPLED_KEYS / max(rows.count(), 1), 1.0), seed=0)
-        frequent = checkpoint(sample.groupBy("_hash").count().orderBy(*hottest_first).limit(MAX_HOT_KEYS))
-        entries = self.table.select(key_hash, F.expr(_row_bytes(self.table.schema)).alias("bytes"))
+    @property
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.keys).alias("_hash")
+
+    def _hot_keys(self, counts: DataFrame) -> DataFrame:
+        """The key hashes with the highest counts, as many as have entries that fit into a broadcast."""
+        hottest_first = F.desc("count"), "_hash"
+        frequent = checkpoint(counts.orderBy(*hottest_first).limit(MAX_HOT_KEYS))
+        entries = self.table.select(self._key_hash, F.expr(_row_bytes(self.table.schema)).alias("bytes"))
         sizes = entries.join(F.broadcast(frequent), "_hash").groupBy("_hash").agg(F.sum("bytes").alias("bytes"))
         spent = F.sum(F.zeroifnull("bytes")).over(Window.orderBy(*hottest_first))
         ranked = frequent.join(sizes, "_hash", "left").withColumn("spent", spent)
-        return checkpoint(ranked.where(F.col("spent") <= broadcast_limit(rows.sparkSession)).select("_hash"))
+        return checkpoint(ranked.where(F.col("spent") <= broadcast_limit(counts.sparkSession)).select("_hash"))
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:

@@ -5,18 +5,17 @@ import math
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from operator import mul
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.bags import term_rows
-from postsieve.operators.count_matrix import NO_FOLD, CountMatrix
+from postsieve.operators.count_matrix import NO_FOLD, count_matrix
 from postsieve.operators.features import Vocabulary
-from postsieve.operators.joins import Lookup
-from postsieve.operators.scoring import LinearModel, classify_in_place
+from postsieve.operators.scoring import LinearModel
 from postsieve.operators.term_stats import TermStats
-from postsieve.sources.scratch import scratch_scope
+from postsieve.operators.term_vectors import TermVector, totals
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +29,8 @@ class Schedule:
     max_iterations: int = 100
     tolerance: float = 0.001
 
-    def change(self, iteration: int, weights, loss_gradient):
-        """What an iteration adds to the weights, which may be an array or a column."""
+    def change(self, iteration: int, weights: TermVector, loss_gradient: TermVector) -> TermVector:
+        """What an iteration adds to the weights."""
         return (loss_gradient + weights * self.l2) * (-self.step / math.sqrt(iteration))
 
     def settles(self, iteration: int, change_length: float, weights_length: float) -> bool:
@@ -41,10 +40,10 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Descent:
-    """One fit in progress. `idf` and `weights` are in term_id order; idf is 0 for terms it must not use."""
+    """One fit in progress. `idf` is 0 for the terms that it must not use."""
 
-    idf: np.ndarray
-    weights: np.ndarray
+    idf: TermVector
+    weights: TermVector
     mails: int
     schedule: Schedule = Schedule()
     held_out: int = NO_FOLD
@@ -52,24 +51,25 @@ class Descent:
     settled: bool = False
 
     @classmethod
-    def start(cls, idf: np.ndarray, mails: int, schedule: Schedule = Schedule(), held_out: int = NO_FOLD) -> "Descent":
-        return cls(idf, np.zeros(len(idf)), mails, schedule, held_out)
+    def start(cls, idf: TermVector, mails: int, schedule: Schedule = Schedule(), held_out: int = NO_FOLD) -> "Descent":
+        return cls(idf, idf * 0, mails, schedule, held_out)
 
     @property
     def done(self) -> bool:
         return self.settled or self.iterations >= self.schedule.max_iterations
 
-    def advance(self, residual_sums: np.ndarray) -> "Descent":
+    def advance(self, residual_sums: TermVector) -> "Descent":
         """Take one step."""
         iteration = self.iterations + 1
         change = self.schedule.change(iteration, self.weights, self.idf * residual_sums / max(self.mails, 1))
-        settled = self.schedule.settles(iteration, _length(change), _length(self.weights + change))
-        return replace(self, weights=self.weights + change, iterations=iteration, settled=settled)
+        weights = self.weights + change
+        settled = self.schedule.settles(iteration, *map(math.sqrt, totals([change * change, weights * weights])))
+        return replace(self, weights=weights, iterations=iteration, settled=settled)
 
 
 def start_descent(stats: TermStats, vocabulary: Vocabulary, schedule: Schedule = Schedule()) -> Descent:
     stats.sizes.require_both()
-    return Descent.start(vocabulary.dense(vocabulary.terms, F.col("idf"))[0], stats.sizes.total, schedule)
+    return Descent.start(vocabulary.vectors(vocabulary.terms, F.col("idf"))[0], stats.sizes.total, schedule)
 
 
 def descend(
@@ -82,9 +82,9 @@ def descend(
     fits = list(fits)
     if all(fit.done for fit in fits):
         return fits
-    with CountMatrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
+    with count_matrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
         while running := {place: fit for place, fit in enumerate(fits) if not fit.done}:
-            weights = np.array([fit.weights * fit.idf for fit in running.values()])
+            weights = [fit.weights * fit.idf for fit in running.values()]
             sums = matrix.residual_sums(weights, [0.0] * len(running), [fit.held_out for fit in running.values()])
             for (place, fit), residual_sums in zip(running.items(), sums.times_counts):
                 fits[place] = fit.advance(residual_sums)
@@ -105,14 +105,12 @@ def fit_logistic(
     bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, schedule: Schedule = Schedule()
 ) -> LinearModel:
     """Fit by gradient descent with early stopping. `stats` must describe the labelled `bags`."""
-    if not vocabulary.terms.is_small:
-        return _descend_by_joins(bags, stats, vocabulary, schedule)
     return linear_models(vocabulary, descend(bags, vocabulary, [start_descent(stats, vocabulary, schedule)]))[0]
 
 
 def fit_to_optimum(
     bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, l2: float = Schedule.l2, tolerance: float = 4e-4
-) -> tuple[np.ndarray, float]:
+) -> tuple[TermVector, float]:
     """Minimise mean log loss + l2 / 2 * |w|^2 by L-BFGS. Returns the weights and their objective.
 
     The objective exceeds its minimum by at most |gradient|^2 / (2 * l2), so the fit stops with proof
@@ -120,71 +118,51 @@ def fit_to_optimum(
     the penalty on rare terms so steep that it needs about ten times as many passes.
     """
     start = start_descent(stats, vocabulary)
-    with CountMatrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
+    with count_matrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
 
-        def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = matrix.residual_sums(np.array([weights * start.idf]), [0.0], [NO_FOLD])
+        def evaluate(weights: TermVector) -> tuple[float, TermVector]:
+            sums = matrix.residual_sums([weights * start.idf], [0.0], [NO_FOLD])
             loss, slope = sums.log_losses[0] / start.mails, start.idf * sums.times_counts[0] / start.mails
             return float(loss + l2 / 2 * _dot(weights, weights)), slope + l2 * weights
 
         return _minimize(evaluate, start.weights, 2 * l2 * tolerance)
 
 
-def _descend_by_joins(bags: DataFrame, stats: TermStats, vocabulary: Vocabulary, schedule: Schedule) -> LinearModel:
-    """The same descent with the weights as a table, for a vocabulary too large to send to every task."""
-    stats.sizes.require_both()
-    examples = bags.where(F.col("label").isNotNull()).select("label", "bag", F.col("bag").alias("counts"))
-    weight, idf = F.col("weight"), F.col("idf")
-    weights = vocabulary.terms.select("idf", F.lit(0.0).alias("weight"))
-    for iteration in range(1, schedule.max_iterations + 1):
-        with scratch_scope():
-            scored = classify_in_place(examples, LinearModel(weights, weight * idf))
-            residual = (1 + F.tanh(F.col("score") / 2)) / 2 - F.col("label")
-            rows = term_rows(scored.select(residual.alias("residual"), F.col("counts").alias("bag")))
-            sums = rows.groupBy("term").agg(F.sum(F.col("residual") * F.col("n")).alias("sum"))
-            change = schedule.change(iteration, weight, idf * F.zeroifnull("sum") / stats.sizes.total)
-            moved = weights.table.join(sums, "term", "left").withColumns({"weight": weight + change, "change": change})
-            lengths = {name: F.sqrt(F.zeroifnull(F.sum(F.col(name) ** 2))) for name in ("change", "weight")}
-            weights = Lookup.of(moved.drop("sum"), "term", **lengths)
-        if schedule.settles(iteration, weights.totals["change"], weights.totals["weight"]):
-            break
-    return LinearModel(weights, weight * idf)
-
-
 def _minimize(
-    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray, flatness: float
-) -> tuple[np.ndarray, float]:
+    evaluate: Callable[[TermVector], tuple[float, TermVector]], weights: TermVector, flatness: float
+) -> tuple[TermVector, float]:
     """Descend until |gradient|^2 is at most `flatness` times the objective, halving steps that gain too little."""
     history = deque(maxlen=20)
     objective, gradient = evaluate(weights)
     while (steepness := _dot(gradient, gradient)) > flatness * objective:
         step = _quasi_newton_step(gradient, history) if history else -gradient * objective / steepness
-        while (trial := evaluate(weights + step))[0] >= objective + 1e-4 * _dot(gradient, step):
-            step /= 2
-            if not objective + _dot(gradient, step) < objective:
+        slope = _dot(gradient, step)
+        while (trial := evaluate(weights + step))[0] >= objective + 1e-4 * slope:
+            step, slope = step / 2, slope / 2
+            if not objective + slope < objective:
                 log.warning("stopping without proof of the optimum: further gains are lost in rounding")
                 return weights, objective
-        history.append((step, trial[1] - gradient))
+        change = trial[1] - gradient
+        history.append((step, change, totals([moved * change for moved, *_ in history] + [step * change])))
         weights, (objective, gradient) = weights + step, trial
     return weights, objective
 
 
-def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Nocedal's two-loop recursion over the latest steps and the changes in the gradient that they caused."""
-    step, shares = -gradient, []
-    for moved, changed in reversed(history):
-        shares.append(_dot(moved, step) / _dot(moved, changed))
-        step -= shares[-1] * changed
-    moved, changed = history[-1]
-    step *= _dot(moved, changed) / _dot(changed, changed)
-    for moved, changed in history:
-        step += moved * (shares.pop() - _dot(changed, step) / _dot(moved, changed))
-    return step
-
+def _quasi_newton_step(gradient: TermVector, history: Sequence[tuple]) -> TermVector:
+    """The L-BFGS step in the compact form of Byrd, Nocedal and Schnabel (1994), which takes its sums in two passes.
 
-def _dot(one: np.ndarray, other: np.ndarray) -> float:
-    return (one * other).sum()
-
-
-def _length(vector: np.ndarray) -> float:
-    return math.sqrt(_dot(vector, vector))
+    `history` holds each step, the change in the gradient that it caused, and that change times all steps until then.
+    """
+    moves, changes, products = zip(*history)
+    upper = np.zeros((len(moves), len(moves)))
+    for place, column in enumerate(products):
+        upper[: place + 1, place] = column[-place - 1 :]
+    *slopes, last_change = totals([*(moved * gradient for moved in moves), changes[-1] * changes[-1]])
+    shares = -np.linalg.solve(upper, slopes)
+    step = (gradient + sum(map(mul, changes, shares))) * (-upper[-1, -1] / last_change)
+    rest = np.linalg.solve(upper.T, np.diag(upper) * shares - totals([change * step for change in changes]))
+    return step + sum(map(mul, moves, rest))
+
+
+def _dot(one: TermVector, other: TermVector) -> float:
+    return float(totals([one * other])[0])

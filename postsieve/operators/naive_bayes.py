@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
-from postsieve.operators.bags import join_within_bags, term_rows, total_count
-from postsieve.operators.count_matrix import NO_FOLD, CountMatrix
+from postsieve.operators.bags import HASH_BUCKETS, join_within_bags, term_rows, total_count
+from postsieve.operators.count_matrix import NO_FOLD, count_matrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import Lookup
 from postsieve.operators.scoring import LinearModel
 from postsieve.operators.term_stats import ClassSizes, TermStats
+from postsieve.operators.term_vectors import TermVector, totals
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,13 @@ def fit_naive_bayes(stats: TermStats, idf: Column | None = None) -> NaiveBayes:
     return _normalize([_unnormalized(stats, stats.idf() if idf is None else idf)])[0]
 
 
+def fit_hashed(stats: TermStats, buckets: int = HASH_BUCKETS) -> NaiveBayes:
+    """Fit on statistics whose terms are hash buckets. Every used bucket counts, and smoothing covers the unused too."""
+    model = fit_naive_bayes(stats, stats.idf(min_count=1))
+    unused = buckets - model.vocabulary_size
+    return replace(model, vocabulary_size=buckets, denominators=tuple(total + unused for total in model.denominators))
+
+
 def fit_each(subsets: Sequence[TermStats]) -> list[NaiveBayes]:
     """One model per set of statistics, which must share their table. A set may lack a class."""
     return _normalize([_unnormalized(stats, stats.idf()) for stats in subsets])
@@ -108,21 +116,18 @@ def adapt_to_unlabeled(stats: TermStats, unlabeled: DataFrame, iterations: int =
     """
     stats.sizes.require_both()
     vocabulary = Vocabulary.fit(stats)
-    idf, spam_counts, ham_counts = vocabulary.dense(stats.terms, stats.idf(), stats.spam_count, stats.ham_count)
-
-    def log_likelihoods(counts: np.ndarray) -> np.ndarray:
-        smoothed = counts * idf + 1
-        return np.log(smoothed / smoothed.sum())
+    idf, spam_counts, ham_counts = vocabulary.vectors(stats.terms, stats.idf(), stats.spam_count, stats.ham_count)
 
-    def refit(spam_share, ham_share, sizes: ClassSizes) -> tuple[np.ndarray, float]:
-        ratios = log_likelihoods(spam_counts + spam_share) - log_likelihoods(ham_counts + ham_share)
-        return idf * ratios, math.log((sizes.spam + 1) / (sizes.ham + 1))
+    def refit(spam_share, ham_share, sizes: ClassSizes) -> tuple[TermVector, float]:
+        spam, ham = (spam_counts + spam_share) * idf + 1, (ham_counts + ham_share) * idf + 1
+        all_spam, all_ham = totals([spam, ham])
+        return idf * (np.log(spam / all_spam) - np.log(ham / all_ham)), math.log((sizes.spam + 1) / (sizes.ham + 1))
 
     weights, bias = refit(0, 0, stats.sizes)
-    with CountMatrix(unlabeled.withColumn("label", F.lit(0)), vocabulary) as matrix:
+    with count_matrix(unlabeled.withColumn("label", F.lit(0)), vocabulary) as matrix:
         for _ in range(iterations):
             # With label 0 the residual is p, and under the negated model it is 1 - p.
-            counts, mails, _ = matrix.residual_sums(np.array([weights, -weights]), [bias, -bias], [NO_FOLD] * 2)
+            counts, mails, _ = matrix.residual_sums([weights, -weights], [bias, -bias], [NO_FOLD] * 2)
             weights, bias = refit(*counts, stats.sizes + ClassSizes(*mails))
     return LinearModel(vocabulary.with_weights(weight=weights), F.col("weight"), bias)
 
@@ -133,8 +138,8 @@ def _unnormalized(stats: TermStats, idf: Column) -> NaiveBayes:
 
 def _normalize(drafts: list[NaiveBayes]) -> list[NaiveBayes]:
     """Fill in vocabulary sizes and denominators, with one aggregation for all models of a table."""
-    totals = (F.struct(F.count(m.idf), F.sum(m.tf[HAM] * m.idf), F.sum(m.tf[SPAM] * m.idf)) for m in drafts)
+    sums = (F.struct(F.count(m.idf), F.sum(m.tf[HAM] * m.idf), F.sum(m.tf[SPAM] * m.idf)) for m in drafts)
     models = []
-    for draft, (size, *masses) in zip(drafts, drafts[0].terms.table.agg(*totals).first()):
+    for draft, (size, *masses) in zip(drafts, drafts[0].terms.table.agg(*sums).first()):
         models.append(replace(draft, vocabulary_size=size, denominators=tuple((m or 0.0) + size for m in masses)))
     return models

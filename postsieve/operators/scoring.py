@@ -1,7 +1,7 @@
 """Scoring mail with linear models. Log-odds, naive Bayes and logistic regression all take this form."""
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,17 @@ class LinearModel:
     tf_mode: str = "count"
     unseen_weight: float | None = None
     zero_tolerance: float = 0.0
+    _tables: dict[str, Lookup] = field(default_factory=dict, init=False, compare=False)
 
     def __post_init__(self):
         require_tf_mode(self.tf_mode)
 
+    def weights_as(self, name: str) -> Lookup:
+        """term and its weight. The table is kept, so a stream that scores many batches broadcasts it once."""
+        if name not in self._tables:
+            self._tables[name] = self.terms.select(self.weight.alias(name))
+        return self._tables[name]
+
 
 def score(bags: DataFrame, **models: LinearModel) -> DataFrame:
     """Replace `bag` by one column of scores per model, in a single pass over the mail.
@@ -75,6 +82,8 @@ def classify_in_place(bags: DataFrame, model: LinearModel, name: str = "score")
 
 def _weight_tables(models: dict[str, LinearModel]) -> list[Lookup]:
     """The models' tables of terms, each once, with a column of weights named after each of its models."""
+    if len(models) == 1:
+        return [model.weights_as(name) for name, model in models.items()]
     by_table = defaultdict(list)
     for name, model in models.items():
         by_table[model.terms].append(model.weight.alias(name))

@@ -9,7 +9,7 @@ from postsieve.jobs.stacks import RULE_INPUTS, run_out_of_fold_stack, run_stack_
 from postsieve.jobs.training import fit_logistic_resumably, train_stacked_model
 from postsieve.operators import naive_bayes
 from postsieve.operators.bags import hash_bags
-from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels
+from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels, Training
 from postsieve.operators.evaluation import class_counts
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.logistic import fit_to_optimum
@@ -43,7 +43,7 @@ def hashed_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Classify dev mail with naive Bayes over a fixed number of word buckets, without a vocabulary."""
     corpus = Corpus(spark, folder)
     segmenter = word_segmenter(corpus)
-    model = naive_bayes.fit_naive_bayes(count_terms(hash_bags(segmenter.words(labeled_texts(corpus, "train")))))
+    model = naive_bayes.fit_hashed(count_terms(hash_bags(segmenter.words(labeled_texts(corpus, "train")))))
     return classify_in_place(hash_bags(segmenter.words(texts(corpus, "dev"))), model.linear, "margin")
 
 
@@ -80,7 +80,14 @@ def logistic_converged(spark: SparkSession, folder: str) -> DataFrame:
 
 def stacked_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stack both models' verdicts with boosted trees, report accuracy and write the test answers."""
-    return run_stacked(Corpus(spark, folder), scratch_folder(spark, "stacked"))
+    predictions = run_stacked(Corpus(spark, folder), scratch_folder(spark, "stacked"))
+    return predictions.select("split", "mail_id", "label", *VERDICT_INPUTS, "prediction")
+
+
+def sampled_stacked_job(spark: SparkSession, folder: str) -> DataFrame:
+    """As `stacked_job` with the base models fitted on a random half, so that the stack also sees mail new to them."""
+    predictions = run_stacked(Corpus(spark, folder), scratch_folder(spark, "stacked"), Training(base_fraction=0.5))
+    return predictions.select("split", "mail_id", "label", "in_base", *MARGINS, "prediction")
 
 
 def boosted_stack_fit(spark: SparkSession, folder: str) -> DataFrame:

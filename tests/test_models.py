@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,18 +10,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
+from postsieve.jobs.training import fit_logistic_resumably
 from postsieve.operators import count_matrix
 from postsieve.operators.bags import bag_of
 from postsieve.operators.ensemble import BaseModels, Training, held_out_margins
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from postsieve.operators.log_odds import fit_log_odds
-from postsieve.operators.logistic import Descent, Schedule, descend, fit_logistic
+from postsieve.operators.logistic import Descent, Schedule, descend, fit_logistic, fit_to_optimum
 from postsieve.operators.naive_bayes import fit_naive_bayes
 from postsieve.operators.scoring import score
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.stacking import VERDICT_CUTS, VOTE_CUTS, Boosting, fit_stack
 from postsieve.operators.term_stats import count_terms
+from postsieve.operators.tuning import search_step_size
 from postsieve.plans import evaluation, models
 from postsieve.sources.scratch import spill
 from postsieve.sources.tables import Corpus
@@ -88,6 +91,7 @@ def test_naive_bayes_equals_sparks_estimator(spark):
 @pytest.mark.parametrize("fan_in", [32, 3])
 def test_gradient_descent_stops_at_known_weights(spark, monkeypatch, fan_in):
     monkeypatch.setattr(count_matrix, "FAN_IN", fan_in)
+    monkeypatch.setattr(count_matrix, "LEAST_TASK_BYTES", 1)
     train = bags(spark, [(1, "a a c"), (1, "a a a b"), (0, "b b c"), (0, "b c c c"), (0, "a b b")]).repartition(7)
     (fit,) = descend(train, Vocabulary.fit(count_terms(train)), [Descent.start(np.ones(3), mails=5)])
     assert fit.iterations == 11
@@ -104,6 +108,32 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_logistic_model(spark
     assert_same_rows(score(train, margin=fit_logistic(*problem)), expected)
 
 
+def optimum(train):
+    stats = count_terms(train)
+    vocabulary = Vocabulary.fit(stats)
+    weights, objective = fit_to_optimum(train, stats, vocabulary)
+    return vocabulary.table_with(weight=weights).select("term", "weight", F.lit(objective))
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [optimum, lambda train: search_step_size(train, train, (0.002, 0.005)), lambda train: held_out_margins(train, train, 2)[0]],
+    ids=["optimum", "step search", "out of fold"],
+)
+def test_every_fit_gives_the_same_with_its_weights_as_a_table(spark, configure, fit):
+    train = bags(spark, [*TRAIN, *TRAIN, (1, "")])
+    expected = rows_of(fit(train))
+    configure(BROADCAST_LIMIT_SETTING, 100)
+    assert_same_rows(fit(train), expected)
+
+
+def test_a_resumable_fit_gives_the_same_with_its_weights_as_a_table(spark, tmp_path, configure, odd_tables):
+    corpus, schedule = Corpus(spark, odd_tables), Schedule(0.5, max_iterations=3)
+    expected = rows_of(fit_logistic_resumably(corpus, str(tmp_path / "arrays"), schedule))
+    configure(BROADCAST_LIMIT_SETTING, 100)
+    assert_same_rows(fit_logistic_resumably(corpus, str(tmp_path / "table"), schedule), expected)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "sample_tables"])
 def test_converged_weights_are_provably_near_the_optimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -161,6 +191,23 @@ def test_base_models_can_learn_from_a_sample_of_a_sample(spark, odd_tables):
     assert_same_rows(margins.select("mail_id", "bayes_margin", "logistic_margin"), expected)
 
 
+def test_the_sampled_stack_learns_from_all_mail_and_its_base_models_from_half(spark, odd_tables):
+    tables, result = Tables(odd_tables), models.sampled_stacked_job(spark, odd_tables)
+    train, rows = labeled(tables.train), {(row.split, row.mail_id): row for row in result.collect()}
+    base = [mail for mail in train if rows["train", mail.mail_id].in_base]
+    assert abs(len(base) - len(train) / 2) <= 2.5 * math.sqrt(len(train))
+    examples = [(mail.bag, mail.label) for mail in base]
+    fitted = Bayes(examples, tables.features), Logistic(examples, features=tables.features)
+    expected = [(s, m.mail_id, m.label, m in base, *(model.margin(m.bag) for model in fitted)) for s, m in tables.splits]
+    assert_same_rows(result.drop("prediction"), expected)
+
+    def pair(row):
+        return row.bayes_margin > 0, row.logistic_margin > 0
+
+    tally = Counter((pair(rows["train", mail.mail_id]), mail.label) for mail in train)
+    assert all(tally[pair(row), row.prediction] >= tally[pair(row), 1 - row.prediction] for row in rows.values())
+
+
 def test_held_out_margins_come_from_models_of_the_other_folds(spark, odd_tables):
     corpus, tables = Corpus(spark, odd_tables), Tables(odd_tables)
     train = spill(han_segmenter(corpus.lexicon).bags(corpus.labeled("train").drop("mailbox_id")))
@@ -189,6 +236,19 @@ def test_the_stack_with_rules_keeps_up_with_the_text_models(spark, sample_tables
     assert dev_accuracy(tables, lambda mail: verdicts[mail.mail_id]) >= best_text_accuracy(tables) - 0.01
 
 
+def test_hashed_naive_bayes_keeps_rare_buckets_and_smooths_over_all(spark, odd_tables):
+    def hashed(mail):
+        return Counter(zlib.crc32(word.encode()) % 262_144 for word in mail.words)
+
+    tables = Tables(odd_tables)
+    examples = [(hashed(mail), mail.label) for mail in labeled(tables.train)]
+    model = Bayes(examples, Features([bag for bag, _ in examples], min_count=1))
+    model.totals = [sums.total() + 262_144 for sums in model.sums]
+    assert any(model.features.cf[bucket] == 1 for mail in tables.dev for bucket in hashed(mail))
+    margins = models.hashed_naive_bayes(spark, odd_tables).drop("prediction")
+    assert_same_rows(margins, [(mail.mail_id, model.margin(hashed(mail))) for mail in tables.dev])
+
+
 def test_hashed_naive_bayes_keeps_up_with_the_vocabulary_model(spark, sample_tables):
     tables = Tables(sample_tables)
     rows = {row.mail_id: row for row in models.hashed_naive_bayes(spark, sample_tables).collect()}
