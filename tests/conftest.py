@@ -56,7 +56,8 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

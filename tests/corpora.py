@@ -79,7 +79,7 @@ def odd(seed=7):
 
     lexicon = [(word, rng.choice([2, 4, 8, 100])) for word in SPAM_WORDS + HAM_WORDS + COMMON_WORDS if word != "猫"]
     lexicon += [("研究", 7), ("命", 2), ("哈", 1), ("猫", 0), ("天", -3), ("龥", None), (None, 9), ("", 9), ("发 票", 50)]
-    spaced = "Straße STRASSE été ÉTÉ éte the the The a1b it's Ünï 𐐀𐐨 ｚ 发票".split()
+    spaced = "Straße STRASSE été ÉTÉ éte the the The a1b it's Ünï 𐐀𐐨 ｚ 发票 ΟΔΟΣ οδος Οδος İstanbul".split()
     documents = [" ".join(rng.choices(spaced, k=rng.randrange(9))) for _ in range(30)] + [None, "123", "once"]
     return {
         "train_mail": mails(150),

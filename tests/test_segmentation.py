@@ -1,4 +1,6 @@
+import math
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -6,15 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from postsieve.jobs.classifiers import run_with_new_words
 from postsieve.kernels.bags import count_words
 from postsieve.kernels.batches import as_lists
 from postsieve.kernels.lattice import cut_with_trie, index_lexicon
 from postsieve.operators.lexicon import discover_words
 from postsieve.operators.segmentation import BroadcastSegmenter, JoinSegmenter, han_segmenter
 from postsieve.plans.text import segment_with_new_words
+from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
-from tests.brute_force.basics import Tables, clean, cut
-from tests.compare import rows_of
+from tests.brute_force.basics import LogOdds, Tables, clean, cut, labeled
+from tests.compare import assert_same_rows, rows_of
 
 LEXICON = {"研究": 10, "研究生": 5, "生命": 8, "命": 2, "起源": 6}
 ALPHABET = "一丁七龥"
@@ -83,13 +87,56 @@ def test_word_lists_can_be_text_files(spark, tmp_path):
     assert rows_of(han_segmenter(corpus.lexicon, corpus.stop_list).bags(mails)) == [(1, [{"term": "研究", "n": 2}])]
 
 
-def test_words_held_out_of_the_lexicon_are_found_again(spark, sample_tables):
-    corpus, tables = Corpus(spark, sample_tables), Tables(sample_tables)
-    held_out = {word for word in sorted(tables.freqs)[::5] if 2 <= len(word) <= 3 and tables.features.df[word] >= 10}
-    lexicon = corpus.lexicon.where(~F.col("word").isin(*held_out))
-    found = {row.word for row in discover_words(lexicon, corpus.mail("train").select("mail_id", "text")).collect()}
+def discover_held_out(spark, folder, mails):
+    tables = Tables(folder)
+    held_out = {word for word in sorted(tables.freqs)[::5] if len(word) >= 2 and tables.features.df[word] >= 10}
+    lexicon = Corpus(spark, folder).lexicon.where(~F.col("word").isin(*held_out))
     assert len(held_out) > 100
-    assert len(found & held_out) >= 0.8 * len(held_out)
+    return {row.word for row in discover_words(lexicon, mails).collect()}, held_out
+
+
+def test_words_held_out_of_the_lexicon_are_found_again(spark, sample_tables):
+    found, held_out = discover_held_out(spark, sample_tables, Corpus(spark, sample_tables).mail("train").select("text"))
+    assert len(found & held_out) >= 0.8 * len(held_out) and max(map(len, found & held_out)) > 4
+
+
+def test_little_else_is_found_in_mail_without_unknown_words_of_its_own(spark, sample_tables):
+    texts = [("".join(word for word in mail.words if len(word) > 1),) for mail in Tables(sample_tables).train]
+    found, held_out = discover_held_out(spark, sample_tables, spark.createDataFrame(texts, "text string"))
+    assert len(found & held_out) >= 0.85 * len(found) > 100
+
+
+def test_a_long_word_is_found_whole_with_hand_computed_evidence(spark):
+    word, fillers = "".join(map(chr, range(0x7000, 0x700D))), [chr(0x5000 + n) + chr(0x6000 + n) for n in range(8)]
+    neighbours = [(0, 3), (0, 4), (1, 5), (2, 6), (2, 6)]
+    texts = [fillers[before] + word + fillers[after] for before, after in neighbours] + [fillers[7] * 925, "哈" * 5000]
+    lexicon = spark.createDataFrame([(filler, 1000) for filler in fillers], "word string, freq long")
+    found = discover_words(lexicon, spark.createDataFrame(list(enumerate(texts)), "mail_id long, text string"))
+    # Of 6,000 pieces the word and each of its characters make 5. Its four distinct contexts begin 0, 0, 1, 2.
+    assert_same_rows(found, [(word, math.ceil(5 * 8000 / 6000), 5, 1.0, 1.5 * math.log(2))])
+
+    found = discover_words(lexicon, spark.createDataFrame([(text,) for text in texts + [word[6]] * 15], "text string"))
+    assert_same_rows(found.select("word", "cohesion"), [(word, math.log(5 * 6015 / (5 * 20)) / math.log(6015 / 5))])
+
+
+def test_classifying_with_new_words(spark, tmp_path, sample_tables):
+    tables, result = Tables(sample_tables), run_with_new_words(Corpus(spark, sample_tables), str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    freqs = tables.freqs + Counter(dict(rows_of(store.read("new_words").select("word", "freq"))))
+    total, longest = freqs.total(), max(map(len, freqs))
+    words = {mail: cut(clean(mail.text), freqs, total, longest) for _, mail in tables.splits}
+    terms = {mail: Counter(word for word in own if word not in tables.stop_words) for mail, own in words.items()}
+    model = LogOdds((terms[mail], mail.label) for mail in labeled(tables.train))
+    verdicts = {mail: (*model.judge(terms[mail]), tables.log_odds.judge(mail.terms)[1]) for mail in words}
+    assert_same_rows(result, [(s, m.mail_id, m.label, " ".join(words[m]), *verdicts[m]) for s, m in tables.splits])
+
+    def breaks(cuts):
+        return {(mail, place) for mail, own in cuts for place in accumulate(map(len, own[:-1]))}
+
+    plain = breaks((mail, mail.words) for mail in words)
+    assert len(plain) > len(plain & breaks(words.items())) >= 0.85 * len(plain)
+    dev = {line["model"]: line["accuracy"] for line in store.facts["accuracy"] if line["split"] == "dev"}
+    assert dev["new_words"] >= dev["plain"] - 0.02
 
 
 def test_new_words_replace_loose_characters_and_lose_no_text(spark, sample_tables):
