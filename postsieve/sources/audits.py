@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from postsieve.operators.evaluation import audit_kinds
 from postsieve.operators.log_odds import TextFilter
-from postsieve.sources.scratch import checkpoint
 from postsieve.sources.store import Store
 
 AUDITED_SPLITS = ("train", "dev")
@@ -16,9 +15,9 @@ _SCHEMA = "mail_id bigint, text string, label int, prediction int, score double,
 
 
 def classify_for_audit(text_filter: TextFilter, mails: DataFrame) -> DataFrame:
-    """Classify mail once, keeping `text` only where the audit needs it, so that it is never joined back."""
+    """Classify mail, keeping `text` only where the audit needs it, so that it is never joined back."""
     scored = text_filter.classify(mails.withColumn("raw_text", F.col("text")))
-    return checkpoint(scored.withColumn("text", F.when(F.size(audit_kinds()) > 0, F.col("raw_text"))).drop("raw_text"))
+    return scored.withColumn("text", F.when(F.size(audit_kinds()) > 0, F.col("raw_text"))).drop("raw_text")
 
 
 def write_audit(store: Store, scored: DataFrame, splits: Sequence[str] = AUDITED_SPLITS) -> None:
