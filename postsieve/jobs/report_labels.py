@@ -11,31 +11,36 @@ from postsieve.sources.store import Store
 
 
 def apply_reports(store: Store, reports: DataFrame, feed: DataFrame) -> None:
-    """Upsert a batch of reports into the stored `labeled_mail`, in one commit.
+    """Upsert a batch of reports into the stored `verdicts` and `texts`, in one commit.
 
-    Batches may overlap, repeat or come in any order. Reports with a bad label go to `bad_labels`.
-    Those whose message is not in `feed` go to `unmatched`, and are tried again with every batch.
+    Batches may overlap, repeat or come in any order. Reports with a bad label go to `bad_labels`, and
+    those that name no message to `unaddressed`. Those whose message is not in `feed` go to `unmatched`,
+    and are tried again with every batch. Reports are matched on the feed's ids alone. A text is read
+    and stored once, when its message first gets a verdict.
     """
     fresh = REPORTS.unseen(store, reports).table
     REPORTS.record(store, fresh.select("report_id", "reported_at"))
-    has_label = parse_label(F.col("label")).isNotNull()
+    has_label, has_message = parse_label(F.col("label")).isNotNull(), F.col("message_id").isNotNull()
     store.append("bad_labels", fresh.where(~has_label))
-    pending = fresh.where(has_label)
+    store.append("unaddressed", fresh.where(has_label & ~has_message))
+    pending = fresh.where(has_label & has_message)
     if "unmatched" in store:
         pending = pending.unionByName(store.read("unmatched"))
 
     summaries = Lookup.of(merge_summaries(as_summaries(valid_reports(pending)), "message_id"), "message_id")
-    reported = Lookup.of(summaries.pick_from(feed.select("message_id", "received_at", "text")), "message_id")
+    reported = _by_day(summaries.pick_from(feed.select("message_id", "received_at")))
     found = reported.select(F.lit(True).alias("found")).attach(pending)
     store.put("unmatched", found.where(F.col("found").isNull()).drop("found"))
-    store.merge("labeled_mail", reported.table, MESSAGES.day, _merge_messages)
+    store.append("texts", _first_texts(store, reported, feed))
+    store.merge("verdicts", reported.table, MESSAGES.day, lambda rows: merge_summaries(rows, "message_id", "received_at"))
     store.commit()
 
 
 def labeled_messages(store: Store) -> DataFrame:
     """message_id, text and the deciding report's label, report_id and reported_at; reports; disputed."""
     spam, ham = F.col("spam_reports"), F.col("ham_reports")
-    return store.read("labeled_mail").select(
+    labeled = store.read("texts").join(store.read("verdicts"), "message_id")
+    return labeled.select(
         "message_id",
         "text",
         "latest.label",
@@ -46,5 +51,16 @@ def labeled_messages(store: Store) -> DataFrame:
     )
 
 
-def _merge_messages(rows: DataFrame) -> DataFrame:
-    return merge_summaries(rows, "message_id", "received_at", "text")
+def _by_day(messages: DataFrame) -> Lookup:
+    received = F.unix_micros("received_at")
+    return Lookup.of(messages, "message_id", days=F.collect_set(MESSAGES.day), first=F.min(received), last=F.max(received))
+
+
+def _first_texts(store: Store, reported: Lookup, feed: DataFrame) -> DataFrame:
+    """message_id and text of the reported messages without a verdict so far. Only their span of the feed is read."""
+    new = reported
+    if "verdicts" in store:
+        judged = store.read("verdicts", reported.totals["days"]).join(reported.select().join_side, "message_id", "semi")
+        new = _by_day(reported.table.join(judged, "message_id", "anti"))
+    span = (F.timestamp_micros(F.lit(new.totals[end] or 0)) for end in ("first", "last"))
+    return new.select().pick_from(feed.where(F.col("received_at").between(*span)).select("message_id", "text"))

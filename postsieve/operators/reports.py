@@ -4,7 +4,7 @@ A summary has `latest`, the deciding report as (reported_at, report_id, label),
 `spam_reports` and `ham_reports`. Reducing first makes a message with very many reports one row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM, parse_label
@@ -33,3 +33,11 @@ def merge_summaries(summaries: DataFrame, *key: str) -> DataFrame:
         F.sum("spam_reports").alias("spam_reports"),
         F.sum("ham_reports").alias("ham_reports"),
     )
+
+
+def class_moves(before: Column, now: Column) -> dict[str, Column]:
+    """`spam` and `ham`: +1 for the class that a message enters and -1 for the one that it leaves, if it had one."""
+    return {
+        side: (now == label).cast("int") - before.eqNullSafe(label).cast("int")
+        for side, label in (("spam", SPAM), ("ham", HAM))
+    }

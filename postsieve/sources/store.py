@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 FOLDERS_PER_MERGE = 16
 _UNPARTITIONED = ""
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Store:
     """The results at `path` as of the latest commit, plus this object's uncommitted changes.
@@ -76,15 +78,20 @@ class Store:
         log.info("writing %s to %s", name, location)
         return location
 
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add rows to a table. `partition`, such as a day, names pieces that can be read alone."""
+    def append(
+        self, name: str, rows: DataFrame, partition: Column | None = None, combine: Combine | None = None
+    ) -> None:
+        """Add rows to a table. `partition`, such as a day, names pieces that can be read alone.
+
+        Where the rows are changes that can be merged, `combine` merges them whenever appended folders are compacted.
+        """
         if partition is None:
             written = {_UNPARTITIONED: self._new_folder(name)}
             rows.write.parquet(f"{self.path}/{written[_UNPARTITIONED]}")
         else:
             keyed = rows.withColumn("part", partition.cast("string")).hint("rebalance", "part")
             written = self._write_divided(name, keyed, "part")
-        self._add_folders(name, rows.schema, written)
+        self._add_folders(name, rows.schema, written, combine)
 
     def append_to_each(self, group: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
         """Add each row to the one of `tables` that its column `table` names, in one pass and without a shuffle.
@@ -103,9 +110,7 @@ class Store:
             self._folders.get(name, {}).pop(part, None)
         self.append(name, rows, partition)
 
-    def merge(
-        self, name: str, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, name: str, changes: DataFrame, partition: Column, combine: Combine) -> None:
         """Upsert `changes`, one row per key, rewriting only the partitions that they touch.
 
         `combine` receives the stored and the changed rows together and returns one row per key.
@@ -131,19 +136,21 @@ class Store:
         observed.write.partitionBy(column).parquet(f"{self.path}/{folder}")
         return {value: f"{folder}/{column}={value}" for value in seen.get["values"]}
 
-    def _add_folders(self, name: str, schema: StructType, by_partition: Mapping[str, str]) -> None:
+    def _add_folders(
+        self, name: str, schema: StructType, by_partition: Mapping[str, str], combine: Combine | None = None
+    ) -> None:
         self._schemas[name] = schema.jsonValue()
         partitions = self._folders.setdefault(name, {})
         for part, folder in by_partition.items():
             partitions.setdefault(part, {})[folder] = 0
-            self._compact(name, schema, partitions[part])
+            self._compact(name, schema, partitions[part], combine)
 
-    def _compact(self, name: str, schema: StructType, merges: dict[str, int]) -> None:
+    def _compact(self, name: str, schema: StructType, merges: dict[str, int], combine: Combine | None) -> None:
         level = 0
         while len(peers := [folder for folder in merges if merges[folder] == level]) >= FOLDERS_PER_MERGE:
             rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in peers))
             merged, level = self._new_folder(name), level + 1
-            rows.hint("rebalance").write.parquet(f"{self.path}/{merged}")
+            (combine(rows) if combine else rows.hint("rebalance")).write.parquet(f"{self.path}/{merged}")
             merges[merged] = level
             for folder in peers:
                 del merges[folder]

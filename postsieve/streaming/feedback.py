@@ -1,41 +1,44 @@
-"""Learning from readers' reports as they arrive: relay reputation and the log-odds model."""
+"""Learning from readers' reports as they arrive: relay reputation and the log-odds model.
+
+A report does not say when its message came, and either may be any time late. Both therefore wait in Spark's keyed
+state, without a watermark, where a batch looks up only its own ids.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.functions.labels import HAM, SPAM
 from postsieve.functions.text import clean_text
 from postsieve.jobs.updates import stage_count_changes
+from postsieve.kernels.summaries import merge_by_message
 from postsieve.operators.bags import term_rows
 from postsieve.operators.joins import Lookup
-from postsieve.operators.reports import as_summaries, merge_summaries
+from postsieve.operators.reports import as_summaries, class_moves, merge_summaries, valid_reports
 from postsieve.operators.reputation import with_relay
 from postsieve.operators.segmentation import Segmenter
 from postsieve.operators.term_stats import ClassSizes
-from postsieve.sources.arrivals import MESSAGES, REPORTS
+from postsieve.sources.arrivals import MESSAGES
 from postsieve.sources.models import stored_class_sizes
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
 
-RELAY_BUCKETS = 8
-
 
 def start_reputation(feed: DataFrame, reports: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep each relay's reputation current, the latest report on any of its messages winning."""
+    """Keep each relay's reputation current, the latest report on any of its messages winning.
+
+    A batch appends one summary per relay that it concerns. Summaries are merged when the table is compacted or read.
+    """
 
-    def upsert(store: Store, messages: DataFrame, new_reports: DataFrame) -> None:
-        matched = _match_reports(store, messages, new_reports, "relay").table
-        changes = merge_summaries(matched.where(F.col("relay").isNotNull()), "relay")
-        bucket = F.pmod(F.xxhash64("relay"), F.lit(RELAY_BUCKETS))
-        store.merge("reputation", changes, bucket, lambda rows: merge_summaries(rows, "relay"))
+    def upsert(store: Store, matched: DataFrame) -> None:
+        store.append("reputation", _by_relay(matched.where(F.col("relay").isNotNull())), combine=_by_relay)
 
-    return runner.start_paired(feed, reports, output, with_relay, upsert, every)
+    return runner.start_stateful(_matched(with_relay(feed).select("message_id", "relay"), reports), output, upsert, every)
 
 
 def current_reputation(store: Store) -> DataFrame:
     """relay, label, reported_at, spam_reports, ham_reports"""
-    return store.read("reputation").select("relay", "latest.label", "latest.reported_at", "spam_reports", "ham_reports")
+    relays = _by_relay(store.read("reputation"))
+    return relays.select("relay", "latest.label", "latest.reported_at", "spam_reports", "ham_reports")
 
 
 def start_online_training(
@@ -47,19 +50,16 @@ def start_online_training(
     from one class to the other.
     """
 
-    def cleaned(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("text", clean_text(F.col("text")))
-
-    def learn(store: Store, messages: DataFrame, new_reports: DataFrame) -> None:
-        store.append("texts", messages, MESSAGES.day)
-        moves = _class_changes(store, _match_reports(store, messages.drop("text"), new_reports))
-        texts = store.read("texts", moves.totals["days"]).select("message_id", "text")
-        moved = moves.select("spam", "ham").pick_from(texts)
+    def learn(store: Store, matched: DataFrame) -> None:
+        latest = matched.groupBy("message_id", "received_at").agg(F.max("latest").alias("latest"))
+        moves = _class_changes(store, Lookup.of(latest, "message_id", days=F.collect_set(MESSAGES.day)))
+        moved = moves.select("spam", "ham").pick_from(matched.select("message_id", "text"))
         sums = (F.sum(F.col("n") * F.col(side)).alias(f"{side}_count") for side in ("spam", "ham"))
         changes = term_rows(segmenter.bags(moved)).groupBy("term").agg(*sums)
         stage_count_changes(store, changes, ClassSizes(moves.totals["spam"] or 0, moves.totals["ham"] or 0))
 
-    return runner.start_paired(feed, reports, output, cleaned, learn, every)
+    messages = feed.select("message_id", "received_at", clean_text(F.col("text")).alias("text"))
+    return runner.start_stateful(_matched(messages, reports), output, learn, every)
 
 
 def current_term_counts(store: Store) -> DataFrame:
@@ -67,24 +67,18 @@ def current_term_counts(store: Store) -> DataFrame:
     return store.read("term_counts").select("*", *stored_class_sizes(store).columns())
 
 
-def _match_reports(store: Store, messages: DataFrame, reports: DataFrame, *wanted: str) -> Lookup:
-    """Log a batch, and summarise per message the reports that can be counted for the first time.
+def _matched(messages: DataFrame, reports: DataFrame) -> DataFrame:
+    """A stream of report summaries with their messages, which covers every valid report exactly once.
 
-    The result also has the message's received_at and its `wanted` columns. Reports whose message
-    has not arrived are kept in the table `waiting`.
+    Reports are spread by their own ids and merged where they lie, so a much-reported message reaches the join as few rows.
     """
-    MESSAGES.record(store, MESSAGES.unseen(store, messages).table)
-    fresh = REPORTS.unseen(store, reports).table
-    REPORTS.record(store, fresh.select("report_id", "reported_at"))
+    summaries = as_summaries(valid_reports(reports).dropDuplicates(["report_id"]))
+    merged = summaries.mapInArrow(merge_by_message, summaries.schema.toNullable())
+    return messages.dropDuplicates(["message_id"]).join(merged, "message_id")
+
 
-    pending = as_summaries(fresh)
-    if "waiting" in store:
-        pending = pending.unionByName(store.read("waiting"))
-    pending = Lookup.of(merge_summaries(pending, "message_id"), "message_id")
-    arrived = store.read(MESSAGES.name).select("message_id", "received_at", *wanted)
-    matched = Lookup.of(arrived.join(pending.join_side, "message_id"), "message_id", days=F.collect_set(MESSAGES.day))
-    store.put("waiting", pending.table.join(matched.select().join_side, "message_id", "left_anti"))
-    return matched
+def _by_relay(summaries: DataFrame) -> DataFrame:
+    return merge_summaries(summaries, "relay")
 
 
 def _class_changes(store: Store, matched: Lookup) -> Lookup:
@@ -92,7 +86,7 @@ def _class_changes(store: Store, matched: Lookup) -> Lookup:
 
     Their `spam` and `ham` are +1 for the class that they enter and -1 for the one that they leave.
     """
-    verdicts = matched.table.select("message_id", "received_at", "latest")
+    verdicts = matched.table
     earlier = store.read("verdicts", matched.totals["days"]) if "verdicts" in store else verdicts.limit(0)
     earlier = earlier.join(matched.select().join_side, "message_id", "left_semi")
     verdicts = verdicts.join(earlier.groupBy("message_id").agg(F.max("latest").alias("before")), "message_id", "left")
@@ -100,9 +94,5 @@ def _class_changes(store: Store, matched: Lookup) -> Lookup:
     store.append("verdicts", verdicts.drop("before"), MESSAGES.day)
 
     now, before = F.col("latest.label"), F.col("before.label")
-    moves = {
-        side: (now == label).cast("int") - before.eqNullSafe(label).cast("int")
-        for side, label in (("spam", SPAM), ("ham", HAM))
-    }
-    changed = verdicts.where(~now.eqNullSafe(before)).withColumns(moves).drop("latest", "before")
+    changed = verdicts.where(~now.eqNullSafe(before)).withColumns(class_moves(before, now)).drop("latest", "before")
     return Lookup.of(changed, "message_id", spam=F.sum("spam"), ham=F.sum("ham"), days=F.collect_set(MESSAGES.day))

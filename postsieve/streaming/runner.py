@@ -1,19 +1,30 @@
 """Running a stream into a store, one commit per micro-batch.
 
 Every job logs the ids it has taken in the same commit as its results. A batch that Spark repeats
-after a stop therefore finds nothing new, just as a row that the queue replays.
+after a stop therefore finds nothing new, just as a row that the queue replays. A job that keeps
+its ids in Spark's state instead passes over the batches that it has committed.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.operators.reports import valid_reports
+from postsieve.session import session_setting
 from postsieve.sources.scratch import scratch_scope, spill
 from postsieve.sources.store import Store
 
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every store of every partition reserves some 70 MB of disk, however little it holds.
+    "rocksdb.allowFAllocate": "false",
+}
+
 
 def start(
     stream: DataFrame, output: str, apply: Callable[[Store, DataFrame], None], every: str | None
@@ -29,9 +40,26 @@ def start(
             apply(store, batch)
         store.commit(batch_id=batch_id)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{output}/_checkpoint")
-    return writer.trigger(**trigger).start()
+    return _start(stream, output, commit_batch, every)
+
+
+def start_stateful(
+    stream: DataFrame, output: str, apply: Callable[[Store, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """As `start` for a stream with keyed state, which is kept on disk and saved as a log of its changes."""
+
+    @scratch_scope()
+    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        # Reading a batch is what advances the state, so it is read exactly once, even if it was committed before.
+        store, rows = Store(batch.sparkSession, output), spill(batch)
+        if batch_id > store.facts.get("batch_id", -1):
+            apply(store, rows)
+            store.commit(batch_id=batch_id)
+
+    with ExitStack() as settings:
+        for key, value in _STATE_STORE.items():
+            settings.enter_context(session_setting(stream.sparkSession, f"spark.sql.streaming.stateStore.{key}", value))
+        return _start(stream, output, commit_batch, every)
 
 
 def start_paired(
@@ -55,3 +83,9 @@ def start_paired(
 
     messages = feed.select("message_id", "received_at", "text")
     return start(messages.unionByName(valid_reports(reports), allowMissingColumns=True), output, apply_both, every)
+
+
+def _start(stream: DataFrame, output: str, commit_batch: Callable, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{output}/_checkpoint")
+    return writer.trigger(**trigger).start()
