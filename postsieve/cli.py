@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from postsieve.functions.chance import DEFAULT_SEED
 from postsieve.jobs import (
+    backtest,
     classifiers,
     features,
     ingest,
@@ -96,7 +97,7 @@ def _training(args: Namespace) -> Training:
 
 @_command("import-csv", "source", "table", "--header", "--unlabeled")
 def _import_csv(spark, args):
-    """Turn text,label CSV into a mail table."""
+    """Turn text,label CSV into a mail table, and write the rejected records beside it."""
     ingest.import_csv(spark, args.source, args.table, args.header, not args.unlabeled)
 
 
@@ -112,6 +113,12 @@ def _split(spark, args):
     split.split_collection(spark, args.table, args.output, args.share, args.seed)
 
 
+@_command("split-csv", "source", "output", "--header", "--share", "--seed")
+def _split_csv(spark, args):
+    """Split text,label CSV at random into shuffled train and dev CSV files."""
+    split.split_csv(spark, args.source, args.output, args.header, args.share, args.seed)
+
+
 @_command("sample", "table", "output", "--fraction", "--seed")
 def _sample(spark, args):
     """Draw a repeatable random sample of a mail table."""
@@ -142,6 +149,18 @@ def _log_odds(spark, args):
     classifiers.run_log_odds(_corpus(spark, args), args.output, args.single_file)
 
 
+@_command("log-odds-new-words", "tables", "output", *_WORD_LISTS, "--single-file")
+def _log_odds_new_words(spark, args):
+    """Learn the words that the lexicon lacks, classify with them, and report accuracy with and without."""
+    classifiers.run_with_new_words(_corpus(spark, args), args.output, args.single_file)
+
+
+@_command("backtest-retraining", "tables", "output", *_WORD_LISTS)
+def _backtest_retraining(spark, args):
+    """Replay the feed with a filter retrained every midnight, and report each day's errors."""
+    backtest.backtest_daily_retraining(_corpus(spark, args), args.output)
+
+
 @_command("logistic", "tables", "output", *_FEATURES, "--step", "--single-file")
 def _logistic(spark, args):
     """Train logistic regression, report its accuracy and answer the test mail."""
@@ -241,9 +260,7 @@ def _train_live(spark, args):
 @_command("stream-files", "landing", "output", "--every")
 def _stream_files(spark, args):
     """Append each arriving CSV export to the mail tables."""
-    files.catch_up(spark, args.landing, args.output)
-    if args.every:
-        files.start_file_ingest(spark, args.landing, args.output, args.every).awaitTermination()
+    files.start_file_ingest(spark, args.landing, args.output, args.every).awaitTermination()
 
 
 @_command("stream-verdicts", "tables", "model", "output", "--every")

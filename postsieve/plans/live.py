@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve.jobs.backtest import backtest_daily_retraining
 from postsieve.jobs.report_labels import apply_reports, labeled_messages
 from postsieve.jobs.training import train_live_filter, trained_filter
 from postsieve.plans.rules import known_relays
@@ -19,6 +20,11 @@ def merge_report_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labeled_messages(store)
 
 
+def daily_retrain_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each live message by the filter as retrained the midnight before, next to a filter that never learns."""
+    return backtest_daily_retraining(Corpus(spark, folder), scratch_folder(spark, "backtest"))
+
+
 def stream_score_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Give every live message a log-odds score and both rule verdicts, exactly once."""
     corpus, model, output = Corpus(spark, folder), scratch_folder(spark, "model"), scratch_folder(spark, "verdicts")

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from postsieve.sources.store import Store
 from postsieve.sources.tables import SCHEMAS, Corpus
 from tests import corpora
 from tests.brute_force import queries as expected
-from tests.brute_force.basics import LogOdds, Tables, errors, labeled
+from tests.brute_force.basics import LogOdds, Tables, errors, grouped, labeled
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -55,6 +56,37 @@ def test_from_csv_files_to_an_answer_file(spark, tmp_path, odd_tables):
     assert read_audit(store).count() == len(list(expected.log_odds_audit(tables)))
 
 
+@pytest.mark.parametrize("command", ["logistic", "stacked"])
+def test_the_reports_and_answers_of_the_tfidf_jobs(spark, tmp_path, odd_tables, command):
+    tables = Tables(odd_tables)
+    majority = expected.majorities(tables)
+    models = {
+        "naive_bayes": lambda mail: tables.verdicts(mail)[0],
+        "logistic": lambda mail: tables.verdicts(mail)[1],
+        "stack": lambda mail: majority[tables.verdicts(mail)],
+    }
+    names = list(models) if command == "stacked" else ["logistic"]
+    run(command, odd_tables, tmp_path)
+
+    store = Store(spark, str(tmp_path))
+    for (name, split), line in zip(product(names, ("train", "dev")), store.facts["accuracy"], strict=True):
+        wanted = errors((mail.label, models[name](mail)) for mail in labeled(getattr(tables, split)))
+        assert tuple(line.values()) == pytest.approx((name, split, *wanted))
+    used = len(labeled(tables.train))
+    assert store.facts["training"] == {"labeled": used, "left_out": len(tables.train) - used}
+    assert "".join(answer_files(store)) == "".join(f"{models[names[-1]](mail)}\n" for mail in tables.test)
+
+
+def test_the_backtest_reports_each_days_errors_for_both_filters(spark, tmp_path, odd_tables):
+    run("backtest-retraining", odd_tables, tmp_path)
+    lines = []
+    for day, rows in grouped(expected.daily_retrain_backtest(Tables(odd_tables)), lambda row: row[1]):
+        for name, place in (("retrained", 4), ("frozen", 5)):
+            mails, lost, missed, accuracy, *_ = errors((row[6], row[place]) for row in rows if row[6] is not None)
+            lines.append((day, name, mails, accuracy, lost, missed))
+    assert_same_rows(Store(spark, str(tmp_path)).read("daily"), lines)
+
+
 def test_a_rerun_replaces_answers_and_audits(spark, tmp_path, odd_tables, bare_tables):
     for tables in (odd_tables, bare_tables):
         run("log-odds", tables, tmp_path)
@@ -168,7 +200,9 @@ def test_report_batches_may_overlap_and_precede_their_messages(spark, tmp_path,
     bad = {report for report in reports if report[3] not in ("0", "1")}
     assert_same_rows(store.read("bad_labels"), bad)
     unmatched = store.read("unmatched").select(*corpora.COLUMNS["user_reports"])
-    assert_same_rows(unmatched, {report for report in reports if report[1] not in tables.feed} - bad)
+    unaddressed = {report for report in reports if report[1] is None} - bad
+    assert_same_rows(store.read("unaddressed"), unaddressed)
+    assert_same_rows(unmatched, {report for report in reports if report[1] not in tables.feed} - bad - unaddressed)
 
 
 def test_a_published_lexicon_can_be_given_to_the_next_job(spark, tmp_path, odd_tables):
