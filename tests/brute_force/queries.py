@@ -530,3 +530,16 @@ def stream_report_accuracy(t):
     truth = {m: label for m, label, *_ in timely}
     for day, mails in grouped(t.feed.values(), lambda m: m.received_at.date()):
         yield day, len(mails), *errors((truth[m], t.log_odds.score(m.terms) > 0) for m in mails if m in truth)[:4]
+
+
+@returns(
+    "message_id bigint, received_date date, learned_messages bigint, "
+    "score double, prediction int, frozen_prediction int, label int"
+)
+def daily_retrain_backtest(t):
+    final = {m: label for m, label, *_ in t.reports}
+    for day, mails in grouped(t.feed.values(), lambda m: m.received_at.date()):
+        learned = {m: label for m, label, filed, _ in t.reports if max(filed, m.received_at).date() < day}
+        model = LogOdds([(m.terms, m.label) for m in labeled(t.train)] + [(m.terms, y) for m, y in learned.items()])
+        for m in mails:
+            yield m.message_id, day, len(learned), *model.judge(m.terms), t.log_odds.judge(m.terms)[1], final.get(m)
