@@ -12,6 +12,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording each column expression's Python line takes several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative fits and streams repeat the same plans, and should find their generated code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
