@@ -46,7 +46,7 @@ class Chunks:
         """Run one round and return its replies, for `finish` or for a further round.
 
         `question(chunk[, replies])` returns records of `layout`, which has a uniformly spread field `key`.
-        `answer(records)` returns which of a bucket's records get a reply, and those replies.
+        `answer(records, senders)` returns which of a bucket's records get a reply, and those replies.
         """
         send = ask(question, self.count)
         if replies is None:

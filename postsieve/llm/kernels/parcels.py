@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from postsieve.llm.kernels.arrays import changes
+from postsieve.llm.kernels.arrays import changes, ranges
+from postsieve.llm.kernels.words import cut_bytes, text_bytes
 
 _SCHEMA = pa.schema({"destination": pa.int32(), "sender": pa.int32(), "records": pa.binary()})
 
@@ -16,21 +17,40 @@ def records_of(layout, **fields):
     return records
 
 
+def bucket_of(keys, buckets):
+    """Buckets are equal ranges of the keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
 def pack(records, destinations, sender):
-    """One row per destination. The records' bytes are transposed, so that the shuffle's compression finds runs."""
+    """One row per destination, with its records in their given order."""
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
     destinations, rows = destinations[order], records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     firsts = np.flatnonzero(changes(destinations))
-    parcels = [part.T.tobytes() for part in np.split(rows, firsts)[1:]]
+    data, bounds = np.empty(rows.size, np.uint8), np.append(firsts, len(rows)) * records.itemsize
+    for column, places in zip(rows.T, _byte_places(bounds, records.itemsize)):
+        data[places] = column
+    parcels = cut_bytes(data, bounds).cast(pa.binary())
     return pa.table([destinations[firsts], np.full(len(firsts), sender), parcels], schema=_SCHEMA)
 
 
 def unpack(parcels, layout):
-    """All records of the parcels, and the sender of each."""
-    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for parcel in parcels["records"]]
-    rows = np.concatenate([np.empty((layout.itemsize, 0), np.uint8), *planes], axis=1).T
-    sizes = np.array([plane.shape[1] for plane in planes], np.int64)
-    return rows.ravel().view(layout), np.repeat(parcels["sender"].to_numpy(), sizes)
+    """All records of the parcels in the order of their senders, and the sender of each."""
+    parcels = parcels.sort_by("sender")
+    data, bounds = text_bytes(parcels["records"])
+    rows = np.empty((len(data) // layout.itemsize, layout.itemsize), np.uint8)
+    for column, places in zip(rows.T, _byte_places(bounds, layout.itemsize)):
+        column[:] = np.frombuffer(data, np.uint8).take(places)
+    return rows.ravel().view(layout), np.repeat(parcels["sender"].to_numpy(), np.diff(bounds) // layout.itemsize)
+
+
+def _byte_places(bounds, width):
+    """Where the records' first bytes lie, then their second, and so on. Like bytes lie together, to compress well."""
+    sizes = np.diff(bounds) // width
+    places, strides = ranges(bounds[:-1], sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield places
+        places += strides
 
 
 def ask(question, buckets):
@@ -38,8 +58,7 @@ def ask(question, buckets):
 
     def send(key, chunk, *replies):
         records = question(in_order(chunk), *replies)
-        bucket = (records["key"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        return pack(records, bucket, key[0].as_py())
+        return pack(records, bucket_of(records["key"], buckets), key[0].as_py())
 
     return send
 
@@ -49,7 +68,7 @@ def reply(answer, layout):
 
     def send(key, parcels):
         records, senders = unpack(parcels, layout)
-        answered, replies = answer(records)
+        answered, replies = answer(records, senders)
         return pack(replies, senders[answered], key[0].as_py())
 
     return send

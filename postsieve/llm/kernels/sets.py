@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 
 from postsieve.llm.kernels.arrays import bounds_of, changes, lists, mix, ranges
+from postsieve.llm.kernels.counting import COUNT, corpus_counts
 from postsieve.llm.kernels.links import Links
-from postsieve.llm.kernels.parcels import records_of, unpack
+from postsieve.llm.kernels.parcels import records_of
 from postsieve.llm.kernels.words import Words, text_slices
 
-FREQUENCY = np.dtype([("key", "u8"), ("documents", "i8")])
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -46,17 +46,7 @@ def _postings(chunk, tokens_of):
 
 def count_tokens(chunk, tokens_of):
     tokens, counts, _ = _postings(chunk, tokens_of)
-    return records_of(FREQUENCY, key=tokens, documents=counts)
-
-
-def add_counts(records):
-    """Reply with the corpus-wide count of every token that several chunks hold."""
-    order = np.argsort(records["key"])
-    is_first = changes(records["key"][order])
-    is_shared = ~(is_first & np.roll(is_first, -1))
-    order, is_first = order[is_shared], is_first[is_shared]
-    totals = np.add.reduceat(records["documents"][order], np.flatnonzero(is_first))
-    return order, records_of(FREQUENCY, key=records["key"][order], documents=totals[np.cumsum(is_first) - 1])
+    return records_of(COUNT, key=tokens, count=counts)
 
 
 def least_overlap(size, share):
@@ -81,15 +71,14 @@ def cheapest_matches(frequencies, overlap, max_matches):
     return int(matches[np.argmin(filtering + candidates * len(frequencies))])
 
 
-def describe_sets(chunk, replies, tokens_of, threshold, max_matches):
+def describe_sets(chunk, replies, buckets, tokens_of, threshold, max_matches):
     """Per document its set's size and, if it shares enough tokens to link at all, what the join needs to know.
 
     Sets of one size with the same shared tokens get the same `node`. `home` is the smallest token among those about as
     frequent as the end of the prefix: near copies mostly agree on it, whatever rare edits or stock phrases they hold.
     """
     tokens, counts, rows = _postings(chunk, tokens_of)
-    totals, frequencies = unpack(replies, FREQUENCY)[0], counts.copy()
-    frequencies[np.searchsorted(tokens, totals["key"])] = totals["documents"]
+    frequencies = corpus_counts(tokens, counts, replies, buckets)
     tokens, frequencies = np.repeat(tokens, counts).view(np.int64), np.repeat(frequencies, counts)
     sizes = np.bincount(rows, minlength=len(chunk))
     overlaps, n_shared = least_overlap(sizes, threshold), np.bincount(rows[frequencies > 1], minlength=len(chunk))

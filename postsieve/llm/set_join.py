@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from postsieve.llm.chunks import Chunks
 from postsieve.llm.groups import FINDINGS, label_rows
 from postsieve.llm.kernels import sets as steps
+from postsieve.llm.kernels.counting import COUNT, add_counts
 from postsieve.llm.staging import crowded_groups, releasing_shuffles, stage, with_parts
 from postsieve.sources.scratch import checkpoint, scratch_scope
 
@@ -45,8 +46,10 @@ def join_sets(
     share, spark = Fraction(threshold).limit_denominator(1_000_000), docs.sparkSession
     sets_per_block = int(spark.conf.get(SETS_PER_BLOCK_SETTING, "512"))
     chunks = Chunks.of(docs)
-    counts = chunks.round(partial(steps.count_tokens, tokens_of=tokens_of), steps.FREQUENCY, steps.add_counts)
-    describe = partial(steps.describe_sets, tokens_of=tokens_of, threshold=share, max_matches=max_matches)
+    counts = chunks.round(partial(steps.count_tokens, tokens_of=tokens_of), COUNT, add_counts)
+    describe = partial(
+        steps.describe_sets, buckets=chunks.count, tokens_of=tokens_of, threshold=share, max_matches=max_matches
+    )
     with scratch_scope(), releasing_shuffles(spark):
         described = stage(chunks.finish(describe, counts, _DESCRIBED))
         nodes = stage(_collapse_copies(described, share))
