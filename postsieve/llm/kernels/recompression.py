@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 
 from postsieve.llm.kernels.arrays import GOLDEN, bounds_of, changes, lists, mix, ranges
+from postsieve.llm.kernels.counting import COUNT, corpus_counts
 from postsieve.llm.kernels.parcels import records_of, unpack
 from postsieve.llm.kernels.words import Words, text_slices
 
-# A record is `settled` when its own chunk already knows the answer. It then travels under a key that spreads evenly.
-CORE = np.dtype([("key", "u8"), ("start", "u4"), ("windows", "u4"), ("settled", "?")])
-WINDOW = np.dtype([("key", "u8"), ("check", "u4"), ("doc_id", "i8"), ("tie", "i4"), ("start", "u4"), ("settled", "?")])
-STRETCH = np.dtype([("start", "u4"), ("windows", "u4")])
+# A window is `settled` when its own chunk holds an earlier one. It then travels under a key that spreads evenly.
+WINDOW = np.dtype([("key", "u8"), ("check", "u4"), ("doc_id", "i8"), ("start", "u4"), ("settled", "?")])
+_REPEAT = np.dtype([("start", "u4")])
 
 
 def compress_runs(symbols):
@@ -72,63 +72,56 @@ def window_cores(words, starts, width, min_core):
         symbols, edges = named, new_edges
 
 
-def name_cores(chunk, width, min_core):
-    """The CORE records of all windows of a chunk."""
-    found, before = [np.empty(0, CORE)], 0
+def _cores(chunk, width, min_core):
+    """What `window_cores` yields, for all windows of a chunk at once."""
+    found, before = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))], 0
     for piece in text_slices(chunk["text"]):
         words = Words(chunk["text"][piece])
         starts = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
-        for names, first, windows in window_cores(words.hashes(), starts, width, min_core):
-            found.append(records_of(CORE, key=names, start=first + before, windows=windows))
+        found += [(name, before + first, n) for name, first, n in window_cores(words.hashes(), starts, width, min_core)]
         before += words.bounds[-1]
-    cores = np.concatenate(found)
-    cores = cores.take(np.argsort(cores["key"], kind="stable"))
-    later = ~changes(cores["key"])
-    cores["settled"] = later | np.roll(later, -1)
-    cores["key"][later] = mix(cores["key"][later] + cores["start"][later])
-    return cores
+    return [np.concatenate(column) for column in zip(*found)]
 
 
-def shared_cores(cores):
-    """Reply with the windows of every core that occurs more than once."""
-    order = np.argsort(cores["key"])
-    later = ~changes(cores["key"][order])
-    shared = np.sort(order[later | np.roll(later, -1) | cores["settled"][order]])
-    return shared, records_of(STRETCH, start=cores["start"][shared], windows=cores["windows"][shared])
+def count_cores(chunk, width, min_core):
+    names, counts = np.unique(_cores(chunk, width, min_core)[0], return_counts=True)
+    return records_of(COUNT, key=names, count=counts)
 
 
-def name_windows(chunk, replies, width):
+def name_windows(chunk, replies, buckets, width, min_core):
     """WINDOW records for the windows with a shared core. `key` and `check` are 96 bits that name all their words."""
-    stretches, words = unpack(replies, STRETCH)[0], Words(chunk["text"])
-    starts = np.sort(ranges(stretches["start"].astype(np.int64), stretches["windows"]))
+    cores, first, n_windows = _cores(chunk, width, min_core)
+    names, places, counts = np.unique(cores, return_inverse=True, return_counts=True)
+    is_shared = corpus_counts(names, counts, replies, buckets)[places] > 1
+    starts, words = np.sort(ranges(first[is_shared], n_windows[is_shared])), Words(chunk["text"])
+
     hashes, key, check = words.hashes(), np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
     for step in range(width):
         word = hashes[starts + step]
         key, check = mix(key + word), mix(check * GOLDEN ^ word)
-    rows = np.searchsorted(words.bounds, starts, "right") - 1
-    doc_ids, ties = chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), chunk["row_hash"].to_numpy() >> 32
-    windows = records_of(WINDOW, key=key, check=check, doc_id=doc_ids[rows], tie=ties[rows], start=starts)
+    doc_ids = np.repeat(chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), words.counts)[starts]
+    windows = records_of(WINDOW, key=key, check=check, doc_id=doc_ids, start=starts)
 
     order = np.lexsort((windows["check"], key))
     later = order[~changes(key[order], windows["check"][order])]
     windows["settled"][later] = True
-    windows["key"][later] = mix(windows["doc_id"][later].view(np.uint64) * GOLDEN + (windows["start"][later] >> 10))
+    windows["key"][later] = mix(doc_ids[later].view(np.uint64) * GOLDEN + (windows["start"][later] >> 10))
     windows["check"][later] = 0
     return windows
 
 
-def repeated_windows(windows):
-    """Reply with every window but the earliest of its name."""
+def repeated_windows(windows, senders):
+    """Reply with every window but the earliest of its name. Among rows with one doc_id, earlier chunks come first."""
     asking = np.flatnonzero(~windows["settled"])
-    order = asking[np.lexsort([windows[field][asking] for field in ("tie", "doc_id", "check", "key")])]
+    order = asking[np.lexsort([senders[asking], *(windows[field][asking] for field in ("doc_id", "check", "key"))])]
     is_repeat = windows["settled"].copy()
     is_repeat[order] = ~changes(windows["key"][order], windows["check"][order])
-    return is_repeat, records_of(STRETCH, start=windows["start"][is_repeat], windows=1)
+    return is_repeat, records_of(_REPEAT, start=windows["start"][is_repeat])
 
 
 def remove_windows(chunk, replies, width):
     """The chunk's documents without the words of their repeated windows."""
-    words, starts = Words(chunk["text"]), np.sort(unpack(replies, STRETCH)[0]["start"]).astype(np.int64)
+    words, starts = Words(chunk["text"]), np.sort(unpack(replies, _REPEAT)[0]["start"]).astype(np.int64)
     rows = np.searchsorted(words.bounds, starts, "right") - 1
     opens = changes(rows) | (np.diff(starts, prepend=0) > width)
     rows, begins, ends = rows[opens], starts[opens], starts[np.roll(opens, -1)] + width

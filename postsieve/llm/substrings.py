@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from postsieve.llm.chunks import Chunks
 from postsieve.llm.kernels import recompression as steps
+from postsieve.llm.kernels.counting import COUNT, add_counts
 
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, text string"
 
@@ -34,6 +35,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, min_core: int =
     if window < 1 or min_core < 1:
         raise ValueError("window and min_core must be at least 1")
     chunks = Chunks.of(docs)
-    shared = chunks.round(partial(steps.name_cores, width=window, min_core=min_core), steps.CORE, steps.shared_cores)
-    repeats = chunks.round(partial(steps.name_windows, width=window), steps.WINDOW, steps.repeated_windows, shared)
+    counts = chunks.round(partial(steps.count_cores, width=window, min_core=min_core), COUNT, add_counts)
+    name_windows = partial(steps.name_windows, buckets=chunks.count, width=window, min_core=min_core)
+    repeats = chunks.round(name_windows, steps.WINDOW, steps.repeated_windows, counts)
     return chunks.finish(partial(steps.remove_windows, width=window), repeats, _RESULT)
