@@ -6,7 +6,7 @@ from html import unescape
 
 import numpy as np
 
-# The kinds of node, and the block elements of each. Any other element is inline and makes no node.
+# The kinds of node, and the block elements of each. Any other element is inline.
 KINDS = {
     "text": "",
     "paragraph": "blockquote caption dd dt figcaption p pre summary",
@@ -67,8 +67,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _MODIFIER = re.compile(r"(?:\b|_)(?:category|has|no|tag|with|without)[-_]\S*", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-FIELDS = ("parent", "end", "depth", "host", "kind", "hints", "look", "chars", "link_chars", "controls")
-_END, _DEPTH, _HOST, _CONTROL_COUNT = (FIELDS.index(name) for name in ("end", "depth", "host", "controls"))
+FIELDS = ("parent", "end", "depth", "kind", "hints", "look", "chars", "link_chars", "controls")
+_END, _DEPTH, _KIND, _CONTROL_COUNT = (FIELDS.index(name) for name in ("end", "depth", "kind", "controls"))
 
 
 def _read_attributes(attributes):
@@ -83,8 +83,8 @@ def _read_attributes(attributes):
 class Forest:
     """The nodes of several pages in document order, so that node i's subtree is the nodes from i to end[i].
 
-    A node's host is the nearest container around it that is more than a paragraph or a list. Nodes with the same `look`
-    have the same tag and first class. `texts` holds each text node's words, with single spaces between them.
+    Nodes with the same `look` have the same tag and first class; it is odd if they have a class. `texts` holds each text
+    node's words, with single spaces between them.
     """
 
     def __init__(self, pages):
@@ -96,7 +96,7 @@ class Forest:
     def _read(self, html):
         root = len(self._nodes)
         self.roots.append(root)
-        self._nodes.append([root, 0, 0, root, KIND["box"], 0, 0, 0, 0, 0])
+        self._nodes.append([root, 0, 0, KIND["box"], 0, 0, 0, 0, 0])
         # Per open element: its tag, the node that takes its text, whether it is in a link, whether it is unread.
         self._open, self._places = [("", root, False, False)], defaultdict(lambda: [0])
         self._run, self._link_chars, at = [], 0, int(html.startswith("﻿"))
@@ -136,14 +136,12 @@ class Forest:
 
     def _add_node(self, kind, hints, look, chars=0, link_chars=0):
         node, parent = len(self._nodes), self._open[-1][1]
-        above = self._nodes[parent]
-        host = node if kind > KIND["table"] else above[_HOST]
-        self._nodes.append([parent, node + 1, above[_DEPTH] + 1, host, kind, hints, look, chars, link_chars, 0])
+        self._nodes.append([parent, node + 1, self._nodes[parent][_DEPTH] + 1, kind, hints, look, chars, link_chars, 0])
         return node
 
     def _start(self, tag, attributes):
         hints, first_class, hidden = _read_attributes(attributes) if _TELLING.search(attributes) else (0, "", False)
-        if tag in _KIND_OF:
+        if kind := _KIND_OF.get(tag):
             self._end_run()
             self._close("p")
             if tag in _ENDED_BY:
@@ -152,13 +150,21 @@ class Forest:
                     self._close_from(ended)
         elif attributes.endswith("/") and tag != "a":
             return
+        elif hints > HINT["content"] and self._is_between_blocks():
+            self._end_run()
+            kind = KIND["paragraph"]
         _, node, in_link, unread = self._open[-1]
         unread = unread or hidden or tag in _UNREAD
-        if tag in _KIND_OF and not unread:
-            node = self._add_node(_KIND_OF[tag], hints, self._looks.setdefault((tag, first_class), len(self._looks) + 1))
+        if kind and not unread:
+            look = self._looks.setdefault((tag, first_class), 2 * len(self._looks) + 2 + bool(first_class))
+            node = self._add_node(kind, hints, look)
         self._places[tag].append(len(self._open))
         self._open.append((tag, node, in_link or (tag == "a" and "href" in attributes.lower()), unread))
 
+    def _is_between_blocks(self):
+        """Whether an inline element here, such as an advert in a span, stands on its own."""
+        return self._nodes[self._open[-1][1]][_KIND] > KIND["table"] and not any(map(str.strip, reversed(self._run)))
+
     def _close(self, tag):
         if place := self._places[tag][-1]:
             self._close_from(place)

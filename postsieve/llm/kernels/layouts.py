@@ -8,7 +8,7 @@ from itertools import count
 
 # For each part of a page: the element that a site with semantic markup uses, and names that other sites give it.
 _PARTS = {
-    "wrapper": ("div", "container has-sidebar inner layout page row site site-content wrap wrapper"),
+    "wrapper": ("div", "container inner layout layout-sidebar-left page row site site-content wrap wrapper"),
     "main": ("main", "center col-8 content content-area left main main-content primary"),
     "article": ("article", "article articleBody blog-post content entry main-text news page-content post story"),
     "body": ("div", "article-body body entry-content inner post-content rich-text story-body text"),
@@ -24,6 +24,8 @@ _PARTS = {
     "comments": ("section", "comment-list comments comments-area discussion post-comments replies responses"),
     "comment": ("article", "comment comment-body comment-content item message post reply"),
 }
+_PARAGRAPHS = ["<p>{}</p>"] * 12 + ["<div>{}</div>", '<div class="c">{}</div>', "{}<br><br>", "<div><p>{}</p></div>"]
+_PARAGRAPHS += ['<div class="c"><p>{}</p></div>', '<div class="c"><div><p>{}</p></div></div>']
 # These parts have no element of their own, so even semantic sites name them.
 _NEED_A_NAME = {"wrapper", "body", "advert", "notice", "extras", "comments"}
 
@@ -41,8 +43,10 @@ class _Page:
         self._styles = chance.choice([["semantic"]] * 3 + [["named"]] * 2 + [["bare"], ["semantic", "named", "bare"]])
 
     def compose(self):
-        if self._sometimes(0.03):
-            return self._blocks()
+        if self._sometimes(0.06):
+            return self._flat_page()
+        if self._sometimes(0.06):
+            return self._page_of_cells()
         has_article = self._sometimes(0.96) or "bare" in self._styles
         article = self._article() if has_article else ""
         column = self._any(self._menu, self._advert, odds=0.15) + article
@@ -50,13 +54,31 @@ class _Page:
         columns = [self._part("main", column) if self._sometimes(0.55) else column]
         for _ in range(self._chance.choice([0, 0, 1, 1, 2])):
             columns.insert(self._chance.choice([0, len(columns)]), self._sidebar())
-        if self._sometimes(0.12):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         top = self._any(self._notice, odds=0.25) + self._any(self._header, self._menu, odds=0.65)
         bottom = self._any(self._footer, odds=0.85) + self._any(self._notice, odds=0.2)
-        page = self._wrapped(top + self._any(self._advert) + self._wrapped("".join(columns)) + bottom)
+        middle = self._table([columns]) if self._sometimes(0.08) else self._wrapped("".join(columns))
+        page = self._wrapped(top + self._any(self._advert) + middle + bottom)
         return f"<form><input>{page}</form>" if has_article and self._sometimes(0.03) else page
 
+    def _flat_page(self):
+        """Paragraphs one after another, with nothing around them."""
+        top = self._any(lambda: f"<p>{self._links()}</p>", lambda: f"<h1>{self._words(1, 14, 'M')}</h1>", odds=0.6)
+        links = self._several(self._link, 1, 4)
+        return top + self._blocks() + f"<p>{links * self._sometimes(0.5)}© {self._words(2, 15)}" * self._sometimes(0.6)
+
+    def _page_of_cells(self):
+        """A layout table whose cells hold their text directly."""
+        self._styles = ["bare"]
+        article = self._chance.choice([self._article, lambda: self._several(lambda: f"{self._sentences()}<br>", 2, 20)])
+        middle = [self._any(self._links, odds=0.7), article(), self._any(self._links, lambda: self._blurb(3, 30))]
+        return self._table([[f"{self._words(1, 8)} {self._any(self._links)}"], middle, [self._small_print()]])
+
+    def _table(self, rows):
+        return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in rows) + "</table>"
+
+    def _small_print(self):
+        return self._any(self._links) + self._blurb(2, 50).replace("x_", "© x_", self._sometimes(0.6))
+
     def _sometimes(self, odds):
         return self._chance.random() < odds
 
@@ -88,7 +110,11 @@ class _Page:
         return f"<{tag}{name * (part in _NEED_A_NAME or self._sometimes(0.3))}>", f"</{tag}>"
 
     def _part(self, part, inner, styles=None):
-        return inner.join(self._look(part, styles))
+        start, end = self._look(part, styles)
+        holds_blocks = "<" in inner.replace("<a ", "").replace("</a>", "")
+        if end == "</div>" and not holds_blocks and ("©" in inner or "named" in self._styles) and self._sometimes(0.25):
+            start, end = start.replace("<div", "<p"), "</p>"
+        return start + inner + end
 
     def _wrapped(self, inner):
         while self._sometimes(0.35):
@@ -118,7 +144,7 @@ class _Page:
         return self._part("header", name + self._any(lambda: self._blurb(3, 20), self._menu, self._form))
 
     def _footer(self):
-        return self._part("footer", self._wrapped(self._any(self._links) + self._blurb(2, 50)))
+        return self._part("footer", self._wrapped(self._small_print()))
 
     def _sidebar(self, styles=None):
         def widget():
@@ -174,7 +200,7 @@ class _Page:
         return self._chance.choice(makers)()
 
     def _blocks(self):
-        paragraph = self._chance.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
+        paragraph = self._chance.choice(_PARAGRAPHS)
 
         def stretch(high):
             return paragraph.format(self._sentences()) + "".join(
@@ -196,4 +222,7 @@ class _Page:
         body += self._any(*after, lambda: self._part("footer", self._blurb(2, 20), marked), odds=0.08)
         if self._sometimes(0.08):
             return lead + body
+        if self._sometimes(0.05):
+            look = self._look("body", ["named"])
+            return (lead + self._blocks()).join(look) + self._advert(marked) + body.join(look)
         return lead + self._part("article", body) if self._sometimes(0.08) else self._part("article", lead + body)

@@ -6,69 +6,101 @@ from postsieve.llm.kernels.arrays import bounds_of, changes
 from postsieve.llm.kernels.dom import HINT, KIND
 
 
-def node_features(forest):
-    """A row per node: what it is, what lies in it, what it lies in, and how it compares with its siblings and page."""
-    parent, end, depth, host, kind, hints, look, chars, link_chars, controls = forest.columns.values()
-    nodes = np.arange(len(parent))
-    root = np.repeat(forest.roots, np.diff(forest.roots, append=len(nodes)))
+class _Tree:
+    """Sums and comparisons along the edges of a forest, for all its nodes at once."""
 
-    def below(values):
+    def __init__(self, forest):
+        self.parent, self.end = forest.columns["parent"], forest.columns["end"]
+        self.nodes = np.arange(len(self.parent))
+        self.root = np.repeat(forest.roots, np.diff(forest.roots, append=len(self.nodes)))
+
+    def below(self, values):
+        """The sum over each node's subtree."""
         sums = bounds_of(values)
-        return sums[end] - sums[nodes]
+        return sums[self.end] - sums[:-1]
+
+    def above(self, flags):
+        """How many of a node and its ancestors are flagged."""
+        return np.cumsum(flags - np.bincount(self.end, flags, len(flags) + 1)[:-1])
 
-    def above(flags):
-        return np.cumsum(flags - np.bincount(end, flags, len(nodes) + 1)[:-1])
+    def nearest(self, flags):
+        """The closest of a node and its ancestors that is flagged, or else its root."""
+        found = np.where(flags, self.nodes, self.parent)
+        while (found[found] != found).any():
+            found = found[found]
+        return found
 
-    def largest(values, groups):
-        most = np.zeros(len(nodes), values.dtype)
+    def largest(self, values, groups):
+        most = np.zeros(len(values), values.dtype)
         np.maximum.at(most, groups, values)
         return most[groups]
 
-    def share(part, whole):
-        return part / np.maximum(whole, 1)
+    def last_on_page(self, flags):
+        return self.largest(np.where(flags, self.nodes, self.root), self.root)
 
-    def relation(target):
+    def relation(self, target):
         """Whether a node holds the target or lies in it, and otherwise whether it comes before or after."""
-        holds, within = (nodes <= target) & (target < end), (target <= nodes) & (nodes < end[target])
-        return holds, within, np.sign(nodes - target) * ~(holds | within)
+        holds = (self.nodes <= target) & (target < self.end)
+        within = (target <= self.nodes) & (self.nodes < self.end[target])
+        return holds, within, np.sign(self.nodes - target) * ~(holds | within)
 
-    is_a = {name: kind == number for name, number in KIND.items()}
-    says = {name: (hints & bit > 0) | is_a.get(name, False) for name, bit in HINT.items()}
-    inside = {name: above(flags) > 0 for name, flags in says.items()}
-    is_apart = says["aside"] | says["footer"] | says["notice"] | says["comments"]
-    is_clean = above(is_apart) == 0
-    in_article, in_main = above(is_a["article"]), above(is_a["main"]) > 0
+
+def _share(part, whole):
+    return part / np.maximum(whole, 1)
+
+
+def node_features(forest):
+    """A row per node: what it is, what lies in it, what it lies in, and how it compares with its siblings and page."""
+    parent, end, depth, kind, hints, look, chars, link_chars, controls = forest.columns.values()
+    tree, is_a = _Tree(forest), {name: kind == number for name, number in KIND.items()}
+    below, above, root = tree.below, tree.above, tree.root
 
     prose = chars - link_chars
     all_chars, all_prose, runs = below(chars), below(prose), below(is_a["text"])
-    clean_prose, link_share = below(prose * is_clean), 1 - share(all_prose, all_chars)
-    alike = np.unique(parent * (look.max(initial=0) + 1) + look, return_inverse=True, return_counts=True)
-    twins = alike[2][alike[1]]
-    is_record = (twins > 1) & (runs > 1)
-
-    # The page's core is the container that directly holds the most prose, and its headline the last clean title before.
-    worth = np.where(is_clean & ~inside["header"] | is_clean & (in_article > 0), 1 + 4 * (in_article > 0), 0.01)
-    hosted = np.bincount(host, prose * worth, len(nodes))
-    most_hosted = largest(hosted, root)
-    core = largest(np.where(hosted == most_hosted, host, root), root)
-    titles = is_a["title"] & is_clean & (link_share < 0.5)
-    headline = largest(np.where(titles, nodes, root), root)
-    story = largest(np.where(relation(headline)[0] & (all_prose > 2 * all_prose[headline]), nodes, root), root)
-    holds_core = relation(core)[0]
-    is_form = is_a["form"] & ~holds_core
-
-    own = [kind, kind[parent], kind[host], np.minimum(depth, 12), is_apart, *says.values(), is_form]
-    subtree = [np.minimum(all_chars, 2000), link_share, share(all_prose, end - nodes), share(all_chars, runs)]
-    subtree += [np.minimum(runs, 20), below(controls), share(clean_prose, all_prose), below(titles) > 0]
-    subtree += [below(is_a["article"] & is_clean) > 0, below(says["content"] & is_clean) > 0]
-    subtree += [share(below(prose * is_a["paragraph"][parent]), all_prose)]
-    context = [*inside.values(), is_clean, in_article, in_main, above(is_form), above(is_apart & ~holds_core)]
-    context += [above(is_record & ~holds_core), link_share[parent], link_share[host], below(controls)[host]]
-    context += [below(is_a["article"] & is_clean)[root], below(is_a["main"])[root] > 0, headline > root]
-    siblings = [np.minimum(np.bincount(parent, minlength=len(nodes))[parent], 12), np.minimum(twins, 12)]
-    siblings += [twins[host], share(all_prose, all_prose[parent]), share(all_prose, largest(all_prose, parent))]
-    page = [share(all_prose, all_prose[root]), share(clean_prose, clean_prose[root]), share(hosted[host], most_hosted)]
-    page += [*relation(core), *relation(story), host == core, host == story, relation(parent[core])[1]]
+    link_share = 1 - _share(all_prose, all_chars)
+    claims_rights = np.isin(tree.nodes, [node for node, text in forest.texts.items() if "©" in text])
+    _, family, family_sizes = np.unique(parent * (look.max() + 1) + look, return_inverse=True, return_counts=True)
+    twins = family_sizes[family]
+
+    # What holds the page's main part, or a title and most of its prose, is a wrapper, whatever its name says.
+    is_title = is_a["title"] & (link_share < 0.5)
+    is_wrapper = (below(is_a["main"]) > 0) | (below(is_title) > 0) & (3 * all_prose > all_prose[root])
+    says = {name: (hints & bit > 0) & ((name == "content") | ~is_wrapper) for name, bit in HINT.items()}
+    says = {name: flags | is_a.get(name, False) for name, flags in says.items()}
+    inside = {name: above(flags) > 0 for name, flags in says.items()}
+    is_apart = says["aside"] | says["footer"] | says["notice"] | says["comments"]
+    is_clean, in_article = above(is_apart) == 0, above(is_a["article"])
+
+    # A node's host is the container around it, and its wide host the nearest one with several runs of text.
+    # The page's core, and its wide core, are the ones that host the most prose. Its story is what the headline heads.
+    host, wide_host = (tree.nearest((kind > KIND["table"]) & (runs >= least)) for least in (1, 2))
+    worth = np.where(is_clean & (~inside["header"] | (in_article > 0)), 1 + 4 * (in_article > 0), 0.01)
+    page, cores = [], []
+    for hosts in (host, wide_host):
+        hosted = np.bincount(hosts, prose * worth, len(hosts))
+        most = tree.largest(hosted, root)
+        core = tree.last_on_page(hosted == most)
+        is_like_core = (look[hosts] == look[core]) * (1 + look[core] % 2)
+        page += [_share(hosted[hosts], most), hosts == core, is_like_core, *tree.relation(core)]
+        cores.append(core)
+    headline = tree.last_on_page(is_title & is_clean)
+    story = tree.last_on_page(tree.relation(headline)[0] & (all_prose > 2 * all_prose[headline]))
+    clean_prose, articles = below(prose * is_clean), below(is_a["article"] & is_clean)
+    page += [*tree.relation(story), host == story, wide_host == story, story == root, headline > root]
+    page += [tree.relation(parent[cores[0]])[1], cores[0] == cores[1], cores[1] == root, articles[root]]
+    page += [_share(all_prose, all_prose[root]), _share(clean_prose, clean_prose[root]), below(is_a["main"])[root]]
+
+    is_aside = ~tree.relation(cores[0])[0]
+    own = [kind, kind[parent], kind[host], np.minimum(depth, 12), is_apart, *says.values()]
+    subtree = [np.minimum(all_chars, 2000), link_share, _share(all_prose, end - tree.nodes), _share(all_chars, runs)]
+    subtree += [np.minimum(runs, 20), below(controls), _share(clean_prose, all_prose), below(is_title & is_clean) > 0]
+    subtree += [articles > 0, below(says["content"] & is_clean) > 0, _share(below(chars * claims_rights), all_chars)]
+    subtree += [_share(below(prose * is_a["paragraph"][parent]), all_prose)]
+    context = [*inside.values(), is_clean, in_article, above(is_a["main"]), above(is_a["form"] & is_aside)]
+    context += [above(is_apart & is_aside), above((twins > 1) & (runs > 1) & is_aside), above(is_a["table"]) > 0]
+    context += [link_share[parent], link_share[host], link_share[wide_host], below(controls)[host]]
+    siblings = [np.minimum(np.bincount(parent)[parent], 12), np.minimum(twins, 12), twins[host], twins * (look % 2)]
+    siblings += [_share(all_prose, all_prose[parent]), _share(all_prose, tree.largest(all_prose, parent))]
     return np.column_stack([np.asarray(column, np.float32) for column in own + subtree + context + siblings + page])
 
 
@@ -82,13 +114,11 @@ def node_labels(forest, main_texts):
             before, found, after = unclaimed.partition(f" {forest.texts[node]} ")
             if found:
                 is_main[node], unclaimed = True, f"{before} \n {after}"
-    so_far = bounds_of(is_main)
-    return so_far[end] > so_far[:-1]
+    return _Tree(forest).below(is_main) > 0
 
 
 def has_text(forest):
-    so_far = bounds_of(forest.columns["chars"])
-    return so_far[forest.columns["end"]] > so_far[:-1]
+    return _Tree(forest).below(forest.columns["chars"]) > 0
 
 
 def choose_nodes(parents, is_text, logits):
