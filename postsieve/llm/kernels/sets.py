@@ -153,13 +153,13 @@ class _Tile:
 
 
 def compare_blocks(batches, threshold):
-    """Read pairs of blocks, the second null for a block with itself, and yield the findings."""
+    """Read lists of two blocks, or of one that is compared with itself, and yield the findings."""
     for batch in batches:
         found = []
-        for one_block, other_block in zip(*batch.columns):
-            sets = pa.concat_arrays([block.values for block in (one_block, other_block) if block.is_valid])
-            tile, left = _Tile(sets, threshold), np.arange(len(one_block))
-            if other_block.is_valid:
+        for blocks in batch["blocks"]:
+            sets = blocks.values.flatten()
+            tile, left = _Tile(sets, threshold), np.arange(len(blocks[0]))
+            if len(blocks) == 2:
                 right = np.arange(len(left), len(sets))
                 candidates = tile.candidates(left, right) | tile.candidates(right, left).T
             else:

@@ -3,7 +3,8 @@
 1. Every token's documents are counted over the whole corpus, and each set is ordered rarest first. A document that
    shares too few tokens with the rest of the corpus is finished here; in most corpora that is most documents.
 2. Copies collapse into one node. Similar nodes are gathered into blocks of bounded size.
-3. Blocks are joined on the tokens of their sets' prefixes. A crowd of near copies is a few blocks, not many pairs.
+3. Blocks are joined on the tokens of their sets' prefixes. A crowd of near copies is a few blocks, not many pairs,
+   and the blocks of a clique, whose nodes are known to link, join as one party and never meet each other.
 4. Each pair of blocks that shares enough prefix tokens is filtered and verified set by set, in one task.
 
 How nodes fall into blocks affects only the cost.
@@ -17,15 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.chunks import Chunks
+from postsieve.llm.cliques import clique_findings, find_cliques
 from postsieve.llm.groups import FINDINGS, label_rows
 from postsieve.llm.kernels import sets as steps
 from postsieve.llm.kernels.counting import COUNT, add_counts
 from postsieve.llm.staging import crowded_groups, releasing_shuffles, stage, with_parts
+from postsieve.operators.joins import Lookup
 from postsieve.sources.scratch import checkpoint, scratch_scope
 
 SETS_PER_BLOCK_SETTING = "spark.postsieve.llm.setsPerBlock"
 # A set takes up one place in its block for each so many tokens, and at least one.
 _TOKENS_PER_PLACE = 512
+# A task hands a block on to about this many comparisons at most.
+_TILES_PER_COPY = 32
 _DESCRIBED = "doc_id bigint, row_hash bigint, size bigint, node string, home bigint, matches int, tokens array<bigint>"
 
 
@@ -53,10 +58,14 @@ def join_sets(
     with scratch_scope(), releasing_shuffles(spark):
         described = stage(chunks.finish(describe, counts, _DESCRIBED))
         nodes = stage(_collapse_copies(described, share))
-        placed = _deal_into_blocks(nodes, sets_per_block)
-        pairs = _block_pairs(placed, share, max_matches, partition_of, sets_per_block)
-        findings = _compare(placed, pairs, share)
-        return checkpoint(label_rows(described.select("doc_id", "row_hash", "size", "node"), "doc_id", nodes, findings))
+        placed, cliques = _deal_into_blocks(nodes, share, sets_per_block)
+        pairs = _party_pairs(placed, share, max_matches, partition_of, sets_per_block)
+        if cliques:
+            findings = _compare(placed, _between_blocks(pairs, placed), share).unionByName(clique_findings(cliques))
+        else:
+            findings = _compare(placed, pairs, share)
+        rows = described.select("doc_id", "row_hash", "size", "node")
+        return checkpoint(label_rows(rows, "doc_id", nodes, findings))
 
 
 def _least_overlap(size: str, share: Fraction) -> Column:
@@ -71,20 +80,28 @@ def _collapse_copies(described: DataFrame, threshold: Fraction) -> DataFrame:
     return nodes.withColumn("inner_links", F.when(link_each_other, F.col("members") - 1).otherwise(0))
 
 
-def _deal_into_blocks(nodes: DataFrame, sets_per_block: int) -> DataFrame:
-    crowded = crowded_groups(nodes, "home", F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1)), sets_per_block)
-    return with_parts(nodes, crowded).withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")))
+def _deal_into_blocks(nodes: DataFrame, threshold: Fraction, sets_per_block: int) -> tuple[DataFrame, Lookup | None]:
+    """The nodes with `block` and `party`, which is the block itself outside cliques, and the cliques if there can be any."""
+    places, in_clique, cliques = F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1)), F.lit(False), None
+    crowded = crowded_groups(nodes, "home", places, sets_per_block)
+    if crowded.rows:
+        cliques, in_clique = find_cliques(nodes, crowded, threshold), F.col("clique").isNotNull()
+        nodes = nodes.join(cliques.select("clique").join_side, "node", "left")
+        nodes = nodes.withColumn("home", F.when(in_clique, F.xxhash64("clique")).otherwise(F.col("home")))
+        crowded = crowded_groups(nodes, "home", places, sets_per_block)
+    placed = with_parts(nodes, crowded).withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")))
+    return placed.withColumn("party", F.when(in_clique, F.col("home")).otherwise(F.col("block"))).drop("parts"), cliques
 
 
-def _block_pairs(
+def _party_pairs(
     nodes: DataFrame, threshold: Fraction, max_matches: int, partition_of: Callable, list_limit: int
 ) -> DataFrame:
-    """(block, other) for the different blocks that may hold linked sets. The larger set of a pair probes."""
+    """(one, other) for the different parties that may hold linked sets. The larger set of a pair probes."""
 
     def prefixes(sets: DataFrame, length: Column, partitions: Column) -> DataFrame:
         tokens = sets.withColumn("token", F.explode(F.slice("tokens", 1, length.cast("int"))))
         keyed = tokens.withColumn("partition", F.explode(partitions))
-        return keyed.groupBy(F.xxhash64("token", "partition").alias("key"), "block").agg(
+        return keyed.groupBy(F.xxhash64("token", "partition").alias("key"), "party").agg(
             F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("matches").alias("matches")
         )
 
@@ -93,25 +110,43 @@ def _block_pairs(
     spare = F.size("tokens") - _least_overlap("size", steps.share_of_smaller(threshold))
     index = stage(prefixes(nodes.where(spare >= 0), spare + max_matches, F.array(own)).drop("matches"))
 
-    # A long list of blocks is divided, and each probe visits all its parts.
+    # A long list of parties is divided, and each probe visits all its parts.
     crowded = crowded_groups(index, "key", F.lit(1), list_limit)
-    index = with_parts(index, crowded).withColumn("part", F.pmod("block", "parts")).alias("index")
-    probes = with_parts(probes, crowded).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = probes.alias("probe").join(index, ["key", "part"]).where(
-        (F.col("probe.block") != F.col("index.block"))
+    index = with_parts(index, crowded).withColumn("part", F.pmod("party", "parts")).alias("index")
+    met = _in_every_part(probes, crowded).alias("probe").join(index, ["key", "part"]).where(
+        (F.col("probe.party") != F.col("index.party"))
         & (F.col("index.smallest") <= F.col("probe.largest"))
         & (F.col("index.largest") >= _least_overlap("probe.smallest", threshold))
     )
-    ends = F.col("probe.block").alias("probing"), F.col("index.block").alias("indexed")
+    ends = F.col("probe.party").alias("probing"), F.col("index.party").alias("indexed")
     enough = met.groupBy(*ends).agg((F.count("*") >= F.min("matches")).alias("enough")).where("enough")
     return enough.select(
-        F.least("probing", "indexed").alias("block"), F.greatest("probing", "indexed").alias("other")
+        F.least("probing", "indexed").alias("one"), F.greatest("probing", "indexed").alias("other")
     ).distinct()
 
 
+def _between_blocks(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Put the blocks of each party in its place."""
+    blocks = checkpoint(nodes.select(F.col("party").alias("one"), "block").distinct())
+    for _ in range(2):
+        pairs = pairs.join(blocks, "one").select(F.col("other").alias("one"), F.col("block").alias("other"))
+    return pairs
+
+
 def _compare(nodes: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    entry = F.struct("node", "members", "size", "matches", "tokens")
-    blocks = nodes.groupBy("block").agg(F.collect_list(entry).alias("sets"))
-    across = pairs.join(blocks, "block").join(blocks.toDF("other", "other_sets"), "other")
-    tiles = across.repartition("block", "other").unionByName(blocks.where(F.size("sets") > 1), True)
-    return tiles.select("sets", "other_sets").mapInArrow(partial(steps.compare_blocks, threshold=threshold), FINDINGS)
+    """The findings between the blocks of each pair, and within each block outside the cliques."""
+    entries = F.collect_list(F.struct("node", "members", "size", "matches", "tokens")).alias("sets")
+    blocks = nodes.groupBy("block", "party").agg(entries)
+    within = blocks.where((F.col("party") == F.col("block")) & (F.size("sets") > 1))
+
+    requests = checkpoint(pairs.withColumn("block", F.explode(F.array("one", "other"))))
+    popular = crowded_groups(requests, "block", F.lit(1), _TILES_PER_COPY)
+    requests = with_parts(requests, popular).withColumn("part", F.pmod(F.xxhash64("one", "other"), "parts"))
+    served = requests.join(_in_every_part(blocks, popular), ["block", "part"])
+    across = served.groupBy("one", "other").agg(F.collect_list("sets").alias("blocks"))
+    tiles = across.select("blocks").union(within.select(F.array("sets")))
+    return tiles.mapInArrow(partial(steps.compare_blocks, threshold=threshold), FINDINGS)
+
+
+def _in_every_part(rows: DataFrame, crowded: Lookup) -> DataFrame:
+    return with_parts(rows, crowded).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

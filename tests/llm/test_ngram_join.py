@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from postsieve.llm import set_join
 from postsieve.llm.kernels.sets import cheapest_matches
 from postsieve.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 from postsieve.llm.queries import near_duplicate_documents, read_table
@@ -42,6 +43,27 @@ def test_a_crowd_of_near_copies_around_the_threshold_and_two_very_long_ones(spar
     assert_same_rows(groups_of(spark, rows), expected_groups(rows))
 
 
+def test_the_copies_of_a_template_are_linked_without_comparing_their_pairs(spark, configure, monkeypatch):
+    configure(SETS_PER_BLOCK_SETTING, 50)
+    rng, compare, tiles = random.Random(5), set_join._compare, []
+    template = prose(rng, 200).split()
+
+    def counting_tiles(nodes, pairs, threshold):
+        tiles.append(pairs.count())
+        return compare(nodes, pairs, threshold)
+
+    def filled_in(number, blanks):
+        return " ".join(f"x{number}" if at in blanks else word for at, word in enumerate(template))
+
+    monkeypatch.setattr(set_join, "_compare", counting_tiles)
+    rows = [(n, filled_in(n, rng.sample(range(200), 2))) for n in range(5000)] + [(-1, filled_in(-1, (9, 50, 90, 150)))]
+    far = shingle_set(rows[-1][1])
+    meets_far = [4 * len(far & own) >= 3 * len(far | own) for own in (shingle_set(text) for _, text in rows[:-1])]
+    expected = [(n, 196, -1, 4999 + meets) for n, meets in enumerate(meets_far)] + [(-1, 196, -1, sum(meets_far))]
+    assert_same_rows(groups_of(spark, rows), expected)
+    assert 0 < sum(meets_far) < 5000 and tiles[0] <= 5000 / 50
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:79])), (3, " ".join(words[26:]))]
