@@ -33,8 +33,8 @@ def backtest_daily_retraining(corpus: Corpus, output: str) -> DataFrame:
     """Publish and return `predictions`, and publish `daily`: each date's errors with and without retraining.
 
     A UTC date's log-odds model learns from train mail and from each message that was received and reported before that
-    date began, in the class of its latest report by then. `predictions` has message_id, received_date, learned_messages,
-    score, prediction, frozen_prediction (from train mail alone) and label (from all reports).
+    date began, in the class of its latest report by then. `predictions` has message_id, received_date,
+    learned_messages, score, prediction, frozen_prediction (from train mail alone) and label (from all reports).
     """
     segmenter = han_segmenter(corpus.lexicon, corpus.stop_list)
     train = count_terms(segmenter.bags(corpus.labeled("train").select("label", "text")))
@@ -67,7 +67,7 @@ def _moves(verdicts: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def _as_of_dates(changes: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """For each wanted key and date, the sums of the changes in `spam` and `ham` until then. A null date is the start."""
+    """For each wanted key and date, the changes in `spam` and `ham` until then. A null date is the start."""
     both = changes.unionByName(wanted.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True)
     until_then = Window.partitionBy(*key).orderBy("date")
     sums = (F.zeroifnull(F.sum(F.sum(side)).over(until_then)).alias(side) for side in ("spam", "ham"))
@@ -87,7 +87,8 @@ def _score_by_date(bags: DataFrame, train: TermStats, moves: DataFrame) -> DataF
     start = train.terms.table.select("term", train.spam_count.alias("spam"), train.ham_count.alias("ham"))
     used = term_rows(bags).select("term", "date")
     counts = sizes.attach(_as_of_dates(changes.unionByName(start, allowMissingColumns=True), used, "term"))
-    evidence = Lookup.of(counts.select("term", "date", llr(spam, ham, spam_mails, ham_mails).alias("llr")), "term", "date")
+    evidence = counts.select("term", "date", llr(spam, ham, spam_mails, ham_mails).alias("llr"))
+    evidence = Lookup.of(evidence, "term", "date")
 
     summed = evidence.attach(term_rows(bags, keep_empty=True)).groupBy("message_id", "date", "frozen")
     score = snap_to_zero(F.log(spam_mails / ham_mails) + F.col("evidence"), SCORE_TOLERANCE)

@@ -138,13 +138,15 @@ def _new_files(store: Store, landing: str, arrived: DataFrame | None) -> tuple[D
         files = files.join(arrived.withColumn("has_arrived", F.lit(True)), "file", "left")
         files = files.where(F.col("has_arrived") | F.col("written").isNull())
     file_id, file = F.col("file_id"), F.col("file")
-    files = files.withColumns(from_landing_path(file) | {"name": F.coalesce(F.regexp_substr(file, F.lit(_LAYOUT)), file)})
+    name = F.coalesce(F.regexp_substr(file, F.lit(_LAYOUT)), file)
+    files = files.withColumns(from_landing_path(file) | {"name": name})
 
     # An id belongs to the file that was loaded with it, or else to the first name that has it.
     claims = files.select(file_id, F.lit(True).alias("is_new"), "name")
     if "files" in store:
         claims = claims.union(store.read("files").select(file_id, F.lit(False), "name"))
-        files = files.join(store.read("files").select("name").union(store.read("misplaced").drop("status")), "name", "anti")
+        known = store.read("files").select("name").union(store.read("misplaced").select("name"))
+        files = files.join(known, "name", "anti")
     owners = claims.groupBy(file_id).agg(F.min(F.struct("is_new", "name"))["name"].alias("owner"))
     status = F.when(file_id.isNull(), "bad_name").when(F.col("name") != F.col("owner"), "repeated_id").otherwise("ok")
     judged = files.join(owners, "file_id", "left").withColumn("status", status)

@@ -32,7 +32,7 @@ def apply_reports(store: Store, reports: DataFrame, feed: DataFrame) -> None:
     found = reported.select(F.lit(True).alias("found")).attach(pending)
     store.put("unmatched", found.where(F.col("found").isNull()).drop("found"))
     store.append("texts", _first_texts(store, reported, feed))
-    store.merge("verdicts", reported.table, MESSAGES.day, lambda rows: merge_summaries(rows, "message_id", "received_at"))
+    store.merge("verdicts", reported.table, MESSAGES.day, _by_message)
     store.commit()
 
 
@@ -51,9 +51,13 @@ def labeled_messages(store: Store) -> DataFrame:
     )
 
 
+def _by_message(summaries: DataFrame) -> DataFrame:
+    return merge_summaries(summaries, "message_id", "received_at")
+
+
 def _by_day(messages: DataFrame) -> Lookup:
-    received = F.unix_micros("received_at")
-    return Lookup.of(messages, "message_id", days=F.collect_set(MESSAGES.day), first=F.min(received), last=F.max(received))
+    time = F.unix_micros("received_at")
+    return Lookup.of(messages, "message_id", days=F.collect_set(MESSAGES.day), first=F.min(time), last=F.max(time))
 
 
 def _first_texts(store: Store, reported: Lookup, feed: DataFrame) -> DataFrame:

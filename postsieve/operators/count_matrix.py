@@ -96,7 +96,8 @@ class JoinedCounts:
     ) -> ResidualSums:
         names, label = [f"model_{place}" for place in range(len(weights))], F.col("label")
         terms = self._vocabulary.with_weights(**dict(zip(names, weights)))
-        scored = score_in_place(self._rows, **{n: LinearModel(terms, F.col(n), float(b)) for n, b in zip(names, biases)})
+        models = {name: LinearModel(terms, F.col(name), float(bias)) for name, bias in zip(names, biases)}
+        scored = score_in_place(self._rows, **models)
 
         def outcome(name: str, fold: int):
             residual, loss = (1 + F.tanh(F.col(name) / 2)) / 2 - label, log_loss(label, F.col(name))

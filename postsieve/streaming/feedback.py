@@ -32,7 +32,8 @@ def start_reputation(feed: DataFrame, reports: DataFrame, output: str, every: st
     def upsert(store: Store, matched: DataFrame) -> None:
         store.append("reputation", _by_relay(matched.where(F.col("relay").isNotNull())), combine=_by_relay)
 
-    return runner.start_stateful(_matched(with_relay(feed).select("message_id", "relay"), reports), output, upsert, every)
+    messages = with_relay(feed).select("message_id", "relay")
+    return runner.start_stateful(_matched(messages, reports), output, upsert, every)
 
 
 def current_reputation(store: Store) -> DataFrame:
@@ -70,7 +71,7 @@ def current_term_counts(store: Store) -> DataFrame:
 def _matched(messages: DataFrame, reports: DataFrame) -> DataFrame:
     """A stream of report summaries with their messages, which covers every valid report exactly once.
 
-    Reports are spread by their own ids and merged where they lie, so a much-reported message reaches the join as few rows.
+    Reports are spread by their own ids and merged where they lie, so a hot message reaches the join as a few rows.
     """
     summaries = as_summaries(valid_reports(reports).dropDuplicates(["report_id"]))
     merged = summaries.mapInArrow(merge_by_message, summaries.schema.toNullable())

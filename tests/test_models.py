@@ -115,11 +115,15 @@ def optimum(train):
     return vocabulary.table_with(weight=weights).select("term", "weight", F.lit(objective))
 
 
-@pytest.mark.parametrize(
-    "fit",
-    [optimum, lambda train: search_step_size(train, train, (0.002, 0.005)), lambda train: held_out_margins(train, train, 2)[0]],
-    ids=["optimum", "step search", "out of fold"],
-)
+def step_search(train):
+    return search_step_size(train, train, (0.002, 0.005))
+
+
+def out_of_fold(train):
+    return held_out_margins(train, train, folds=2)[0]
+
+
+@pytest.mark.parametrize("fit", [optimum, step_search, out_of_fold])
 def test_every_fit_gives_the_same_with_its_weights_as_a_table(spark, configure, fit):
     train = bags(spark, [*TRAIN, *TRAIN, (1, "")])
     expected = rows_of(fit(train))
@@ -198,7 +202,7 @@ def test_the_sampled_stack_learns_from_all_mail_and_its_base_models_from_half(sp
     assert abs(len(base) - len(train) / 2) <= 2.5 * math.sqrt(len(train))
     examples = [(mail.bag, mail.label) for mail in base]
     fitted = Bayes(examples, tables.features), Logistic(examples, features=tables.features)
-    expected = [(s, m.mail_id, m.label, m in base, *(model.margin(m.bag) for model in fitted)) for s, m in tables.splits]
+    expected = [(s, m.mail_id, m.label, m in base, *(fit.margin(m.bag) for fit in fitted)) for s, m in tables.splits]
     assert_same_rows(result.drop("prediction"), expected)
 
     def pair(row):
