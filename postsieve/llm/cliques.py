@@ -33,6 +33,6 @@ def find_cliques(nodes: DataFrame, crowded: Lookup, threshold: Fraction) -> Look
 
 def clique_findings(cliques: Lookup) -> DataFrame:
     """node, neighbour and n_links for the links within cliques."""
-    totals = cliques.table.groupBy("clique").agg(F.min("node").alias("neighbour"), F.sum("members").alias("all_members"))
+    totals = cliques.table.groupBy("clique").agg(F.min("node").alias("neighbour"), F.sum("members").alias("total"))
     found = Lookup.of(totals, "clique").attach(cliques.table)
-    return found.select("node", "neighbour", (F.col("all_members") - F.col("members")).alias("n_links"))
+    return found.select("node", "neighbour", (F.col("total") - F.col("members")).alias("n_links"))

@@ -53,7 +53,7 @@ def near_duplicate_vectors(
 
 
 def _name_nodes(embeddings: DataFrame) -> DataFrame:
-    """vec_id, vector, family (shared by the rows that may be compared) and node (shared by copies, null if unusable)."""
+    """vec_id, vector, family (shared by comparable rows) and node (shared by copies, null if unusable)."""
     is_single = dict(embeddings.select("embedding").dtypes)["embedding"] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
@@ -65,7 +65,7 @@ def _name_nodes(embeddings: DataFrame) -> DataFrame:
 
 
 def _deal_into_tiles(nodes: DataFrame, subspaces: SubspacesByLength, tile_rows: int) -> DataFrame:
-    """A cell compares the vectors at home in it (left) with all that visit it (right), in a grid of tiles if crowded."""
+    """A cell compares the vectors at home in it (left) with all that visit it (right), tile by tile if crowded."""
     gridded = with_parts(nodes, crowded_groups(nodes, "family", F.lit(1), tile_rows))
     gridded = gridded.select("family", "node", "members", "vector", F.ceil(F.log2("parts")).alias("depth"))
 

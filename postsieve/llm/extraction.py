@@ -28,9 +28,9 @@ class Extractor:
     def extract(self, pages: DataFrame) -> DataFrame:
         """page_id, url, text and n_chars (its code points) for every row of (page_id, url, html).
 
-        The text is the page's chosen blocks in order, with character references decoded and every stretch of white space
-        made one space. It is empty for null html and for a page without an article. Scripts, styles, form controls and
-        hidden elements are never text. Null and repeated ids pass through, and other columns are ignored.
+        The text is the page's chosen blocks in order, with character references decoded and every stretch of white
+        space made one space. It is empty for null html and for a page without an article. Scripts, styles, form
+        controls and hidden elements are never text. Null and repeated ids pass through, and other columns are ignored.
         """
         trees = self.trees
 

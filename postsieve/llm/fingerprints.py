@@ -71,7 +71,7 @@ class SpotSigs:
         only if they share one of their rarest signatures. No link is lost by either.
 
         Returns a row per row of `docs`: doc_id, n_signatures, component_id (the smallest doc_id within reach) and
-        n_links. An empty fingerprint links with nothing. Rows that share a doc_id, or have none, are separate documents.
+        n_links. An empty fingerprint links with nothing. Rows with a null or repeated doc_id are separate documents.
         """
         found = join_sets(docs, self._signatures_of, threshold, partition_of=partial(length_partition, threshold))
         return found.select("doc_id", F.col("size").alias("n_signatures"), "component_id", "n_links")

@@ -83,8 +83,8 @@ def _read_attributes(attributes):
 class Forest:
     """The nodes of several pages in document order, so that node i's subtree is the nodes from i to end[i].
 
-    Nodes with the same `look` have the same tag and first class; it is odd if they have a class. `texts` holds each text
-    node's words, with single spaces between them.
+    Nodes with the same `look` have the same tag and first class; it is odd if they have a class. `texts` holds each
+    text node's words, with single spaces between them.
     """
 
     def __init__(self, pages):
@@ -99,7 +99,7 @@ class Forest:
         self._nodes.append([root, 0, 0, KIND["box"], 0, 0, 0, 0, 0])
         # Per open element: its tag, the node that takes its text, whether it is in a link, whether it is unread.
         self._open, self._places = [("", root, False, False)], defaultdict(lambda: [0])
-        self._run, self._link_chars, at = [], 0, int(html.startswith("﻿"))
+        self._run, self._link_chars, at = [], 0, int(html.startswith("\ufeff"))
         while markup := _MARKUP.search(html, at):
             if markup.start() > at:
                 self._add_text(html[at : markup.start()])
@@ -186,4 +186,4 @@ def _unescape(text):
         return unescape(text)
     except ValueError:
         # Python refuses to read a number of thousands of digits, which is no character anyway.
-        return unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))

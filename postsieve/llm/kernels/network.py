@@ -35,7 +35,7 @@ class Network:
     def calibrated(self, features, labels):
         """The network with the temperature that best explains rows it was not trained on.
 
-        The targets stop short of 0 and 1 as Platt's do, so that rows which are all judged right cannot drive it to zero.
+        The targets stop short of 0 and 1 as Platt's do, so rows that are all judged right cannot drive it to zero.
         """
         if len(np.unique(labels)) < 2:
             return self

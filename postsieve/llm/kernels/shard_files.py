@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from postsieve.llm.kernels.arrays import bounds_of, lists
+from postsieve.llm.kernels.arrays import lists
 from postsieve.llm.kernels.bpe import SLICE_BYTES, Encoder
 from postsieve.llm.kernels.feistel import Permutation
 from postsieve.llm.kernels.words import cut_bytes, text_bytes, text_slices
@@ -120,7 +120,7 @@ def write_shard(shard, batches, layout, folder):
 
 
 def read_slots(layout, folder, start, stop, at_once=256):
-    """Yield (first slot, a matrix with one sequence per row) from `start` to `stop`, reading each file front to back."""
+    """Yield (first slot, a matrix with one sequence per row) from `start` to `stop`, reading files front to back."""
     for shard in range(start // layout.sequences_per_shard, -(-stop // layout.sequences_per_shard)):
         slots = layout.slots_of(shard)
         first, end = max(start, slots.start), min(stop, slots.stop)

@@ -25,7 +25,7 @@ def unit_vectors(vectors):
 class Subspaces:
     """A random rotation of vectors of one length, and its division into blocks of at most `block_size` coordinates.
 
-    Each block may spend its share of the squared distance that `threshold` allows. A close pair cannot overspend in all.
+    Each block may spend its share of the squared distance that `threshold` allows. No close pair overspends in all.
     """
 
     def __init__(self, length, block_size, threshold, seed):

@@ -54,7 +54,7 @@ def _grow(binned, errors, curvatures, depth, penalty):
     for level in range(depth):
         where = (cells + place[:, None] * width * _BINS).ravel()
         error, curvature = (
-            np.bincount(where, np.repeat(values, width), width * _BINS << level).reshape(-1, width, _BINS).cumsum(axis=2)
+            np.bincount(where, values.repeat(width), width * _BINS << level).reshape(-1, width, _BINS).cumsum(axis=2)
             for values in (errors, curvatures)
         )
         rest = (error[..., -1:] - error) ** 2 / (curvature[..., -1:] - curvature + penalty)

@@ -29,8 +29,8 @@ _LEAST_QUALITY = 1e-9
 class Recipe:
     """What to mix.
 
-    `weights` maps sources to weights, with 0 for those it omits. A sequence is dealt out over and over to the sources in
-    code point order, with the null source last. `budget` is the size of the mix as a multiple of the corpus. What a
+    `weights` maps sources to weights, with 0 for those it omits. A sequence is dealt out over and over to the sources
+    in code point order, with the null source last. `budget` is the size of the mix as a multiple of the corpus. What a
     source cannot supply in `max_epochs` is shared by weight among the others.
     """
 
@@ -106,7 +106,7 @@ def _targets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     """source, source_size, target and its complete epochs.
 
     Every source gets its weight times one common level, or its cap. Take the sources in the order in which they reach
-    their caps, and suppose that just those before a given one do: the true level is the largest such supposition gives.
+    their caps, and suppose that just those before a given one do: the true level is the largest that results.
     """
     sources = _weigh(checkpoint(measured.groupBy("source").agg(F.sum("size").alias("source_size"))), recipe.weights)
     cap, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")

@@ -1,4 +1,4 @@
-"""What three of the reports compute, stated directly in DuckDB's SQL. These compare everything, so they suit small tables."""
+"""What three of the reports compute, stated directly in DuckDB's SQL. It suits small tables only."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_ASCII = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

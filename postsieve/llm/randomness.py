@@ -120,7 +120,7 @@ def discoveries(candidates: Column, false_discovery_rate: float) -> Column:
     def pick(given: Column, level_per_rank: Column) -> Column:
         ranked = F.array_sort(F.transform(given, lambda candidate: candidate["p"] / weight(candidate)))
         largest = F.array_max(F.filter(ranked, lambda value, at: value <= (at + 1) * level_per_rank))
-        return let(largest, lambda limit: F.filter(given, lambda candidate: candidate["p"] / weight(candidate) <= limit))
+        return let(largest, lambda limit: F.filter(given, lambda one: one["p"] / weight(one) <= limit))
 
     def control(given: Column) -> Column:
         level_per_rank = F.try_divide(F.lit(false_discovery_rate), total(F.transform(given, weight)))

@@ -81,7 +81,7 @@ def _collapse_copies(described: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _deal_into_blocks(nodes: DataFrame, threshold: Fraction, sets_per_block: int) -> tuple[DataFrame, Lookup | None]:
-    """The nodes with `block` and `party`, which is the block itself outside cliques, and the cliques if there can be any."""
+    """The nodes with `block` and `party`, which is the block itself outside cliques, and the cliques if any."""
     places, in_clique, cliques = F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1)), F.lit(False), None
     crowded = crowded_groups(nodes, "home", places, sets_per_block)
     if crowded.rows:

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One", "\0", "a b c\x1cd\x85e", "😀 发票 Ünï İ", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One", "\0", "a\u00a0b\u2003c\x1cd\x85e", "😀 发票 Ünï İ", "x" * 70_000]
 # Names that the operators use for their own columns, inside and in their results.
 CLASHING = (
     "block chunk component_id copies count end features fingerprint group_key identity ids kept key n_links n_words "

@@ -78,7 +78,8 @@ def test_repeated_rows_and_null_ids_are_separate_documents(spark):
 def test_the_mixed_rows_are_the_planned_ones(spark):
     docs = documents(spark, corpus())
     copies = dict(rows_of(plan_mix(docs, RECIPE).select("doc_id", "copies")))
-    assert_same_rows(mix_documents(docs, RECIPE), [(*row, *CLASHING) for row in corpus() for _ in range(copies[row[0]])])
+    expected = [(*row, *CLASHING) for row in corpus() for _ in range(copies[row[0]])]
+    assert_same_rows(mix_documents(docs, RECIPE), expected)
 
 
 def test_no_documents_or_no_words(spark):

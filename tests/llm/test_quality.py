@@ -24,7 +24,8 @@ def labelled(n_rows, seed):
 
 
 def fit(spark, rows, labels, **settings):
-    return fit_quality_model(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int"), **settings)
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    return fit_quality_model(documents(spark, rows), labels, **settings)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_the_temperature_mends_an_overconfident_network():
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 0), (2, 0), (3, 0), (3, 1)], 0.25)])
 def test_without_both_classes_all_score_alike(spark, labels, score):
     rows = [(1, "a b"), (2, None), (3, "c")]
-    assert_same_rows(fit(spark, rows, labels).score(documents(spark, rows)).drop("predicted"), [(n, score) for n in (1, 2, 3)])
+    scored = fit(spark, rows, labels).score(documents(spark, rows))
+    assert_same_rows(scored.drop("predicted"), [(n, score) for n in (1, 2, 3)])
 
 
 def test_no_documents(spark):

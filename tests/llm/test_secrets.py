@@ -84,8 +84,8 @@ def test_random_keys_are_found_and_names_are_not(spark):
 
 
 def test_a_secret_of_a_known_form_is_not_reported_again(spark):
-    text = "token = 'q7Zk2VbN9xLp4RtY8wCe3HsD5uJm6AfG'"
-    assert rows_of(find_secrets(documents(spark, [(None, text)]))) == [(None, [{"start": 9, "end": 41, "kind": "assign"}])]
+    docs = documents(spark, [(None, "token = 'q7Zk2VbN9xLp4RtY8wCe3HsD5uJm6AfG'")])
+    assert rows_of(find_secrets(docs)) == [(None, [{"start": 9, "end": 41, "kind": "assign"}])]
 
 
 @pytest.mark.parametrize("encoding, cells", [("hex", 3), ("base64", 6)])
