@@ -9,12 +9,15 @@ import json
 import os
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import product
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postsieve.llm.kernels.arrays import bounds_of, lists, slices
 from postsieve.llm.kernels.bpe import SLICE_BYTES, Encoder, decode
@@ -94,7 +97,7 @@ class BpeTokenizer:
 
 
 def parse_vocabulary(spec: dict) -> dict:
-    """What tasks need of a tokenizer file, as plain data. Raises ValueError for features that the trie cannot follow."""
+    """What tasks need of a tokenizer file, as plain data. Features that the trie cannot follow are refused."""
     model, added = spec["model"], spec["added_tokens"]
     decoder = (spec["decoder"] or {}).get("type")
     unsupported = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
@@ -118,10 +121,11 @@ def parse_vocabulary(spec: dict) -> dict:
         made.add(merged)
 
     def spell(token: str) -> bytes:
-        return token.translate(_BYTE_OF).encode("latin-1") if decoder else token.encode()
+        return _bytes_of(token) if decoder else token.encode()
 
     special_ids = {token["content"].encode(): token["id"] for token in added}
     spelling = {number: spell(token) for token, number in id_of.items()} | {n: t for t, n in special_ids.items()}
+    rules = json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
     return {
         "tokens": pa.array([spelling[number] for number in range(len(spelling))], pa.binary()),
         "separator": b"" if decoder else b" ",
@@ -129,9 +133,25 @@ def parse_vocabulary(spec: dict) -> dict:
         "symbol_ids": symbol_ids,
         "special_ids": special_ids,
         "byte_of": _BYTE_OF,
-        "rules": json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
+        "rules": rules,
+        "plain_rule": _plain_rule(Tokenizer.from_str(rules)),
     }
 
 
+def _plain_rule(rules: Tokenizer) -> tuple[bool, bool]:
+    """Whether a word of plain letters keeps the space before it, and whether it is lower-cased."""
+    sample = f"Ab {ascii_letters}, CDßéÿ."
+    found = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(sample) if rules.normalizer else sample)
+    for keeps_space, lowers in product((False, True), repeat=2):
+        words = ["Ab", " " * keeps_space + ascii_letters, ",", " " * keeps_space + "CDßéÿ", "."]
+        if [_bytes_of(word) for word, _ in found] == [(word.lower() if lowers else word).encode() for word in words]:
+            return keeps_space, lowers
+    raise ValueError("this tokenizer's words are not whole runs of letters")
+
+
+def _bytes_of(token: str) -> bytes:
+    return token.translate(_BYTE_OF).encode("latin-1")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -8,26 +8,29 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from postsieve.llm.kernels.arrays import bounds_of, lists, ranges
-from postsieve.llm.kernels.words import NOT_SPACE, cut_bytes, text_bytes
+from postsieve.llm.kernels.words import NOT_SPACE, cut_bytes, hash_bytes, text_bytes
 
-# Texts are encoded about this many bytes at a time. The other two bound what a worker remembers between slices.
-SLICE_BYTES = 3 << 20
+# Texts are encoded about this many bytes at a time. The other three bound what a worker remembers between slices.
+SLICE_BYTES = 2 << 20
 _MAX_KNOWN_BYTES = 32 << 20
 _MAX_KNOWN_STEPS = 400_000
+_SLOT_BITS = 22
 # In UTF-8, white space beyond ASCII has one of these as its last byte but one.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# A space and a word of ASCII letters and of the small letters from ß to ÿ, in UTF-8.
+_PLAIN_SPAN = r"\A (?:[A-Za-z]|\xC3[\x9F-\xB6\xB8-\xBF])+\z"
 _END = 256
 
 
 class Trie:
     """Distinct, non-empty words as a trie whose branches are stored in depth-first order.
 
-    Each word leaves the branch before it at some depth and ends in a leaf. A symbol is a byte, plus 256 at a word's end.
+    Each word leaves the branch before it at some depth and ends in a leaf. A symbol is a byte, plus 256 at a leaf.
     """
 
     def __init__(self, words):
-        self._numbers = pc.sort_indices(words).to_numpy()
-        data, bounds = text_bytes(words.take(self._numbers))
+        self.word_numbers = pc.sort_indices(words).to_numpy()
+        data, bounds = text_bytes(words.take(self.word_numbers))
         symbols, starts, lengths = np.frombuffer(data, np.uint8).astype(np.int16), bounds[:-1], np.diff(bounds)
         symbols[bounds[1:] - 1] += _END
         alongside = np.minimum(lengths[1:], lengths[:-1])
@@ -39,10 +42,9 @@ class Trie:
         self.height = int(lengths.max(initial=0))
 
     def branches(self):
-        """Yield (word number, depth of the fork, symbols from there to the leaf), depth first."""
+        """(depth of the fork, symbols from there to the leaf) for the words in `word_numbers`, depth first."""
         symbols, bounds = self._symbols.tolist(), self._bounds.tolist()
-        for number, depth, start, stop in zip(self._numbers.tolist(), self._depths.tolist(), bounds, bounds[1:]):
-            yield number, depth, symbols[start:stop]
+        return zip(self._depths.tolist(), map(symbols.__getitem__, map(slice, bounds, bounds[1:])))
 
 
 class _Steps(dict):
@@ -84,9 +86,10 @@ class Encoder:
         rules = Tokenizer.from_str(vocabulary["rules"])
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._byte_of = vocabulary["byte_of"]
-        self._known = pa.array(self._special_ids, pa.large_binary())
-        self._known_ids = pa.array([[token] for token in self._special_ids.values()], pa.list_(pa.int32()))
+        self._byte_of, self._plain_rule = vocabulary["byte_of"], vocabulary["plain_rule"]
+        # Each slot holds the place of one known span with that hash. Place 0 is the empty span, which never occurs.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._known, self._known_ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.int32()))
 
     @classmethod
     def of(cls, broadcast):
@@ -110,23 +113,23 @@ class Encoder:
         spell out the rest. A prefix that many words share is therefore encoded once.
         """
         trie, steps, size, lengths = Trie(words), self._steps, self._steps.size, self._steps.lengths
-        last, encodings, symbol_ids = [-1] * (trie.height + 1), [None] * len(words), self._symbol_ids
-        for number, depth, symbols in trie.branches():
+        last, symbol_ids, backwards, ends = [-1] * (trie.height + 1), self._symbol_ids, [], [0]
+        for depth, symbols in trie.branches():
             for symbol in symbols:
                 token, start = symbol_ids[symbol], depth
                 depth += 1
                 while start and (merged := steps[last[start] * size + token]) >= 0:
                     token, start = merged, depth - lengths[merged]
                 last[depth] = token
-            ids = encodings[number] = []
             while depth:
-                ids.append(last[depth])
-                depth -= lengths[last[depth]]
-            ids.reverse()
-        return pa.array(encodings, pa.list_(pa.int32()))
+                backwards.append(token := last[depth])
+                depth -= lengths[token]
+            ends.append(len(backwards))
+        encodings = lists(np.array(backwards[::-1], np.int32), len(backwards) - np.array(ends[::-1]))
+        return encodings.take(np.argsort(trie.word_numbers[::-1]))
 
     def _cuts(self, data, offsets):
-        """Where spans meet: before the white space after a word, before a stop after a letter, around special tokens."""
+        """Where spans meet: before the space after a word, before a stop after a letter, around special tokens."""
         values, inside = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(NOT_SPACE), bool)
         is_cut = np.zeros(len(data) + 1, bool)
         is_stop, is_letter = (values == ord(".")) | (values == ord(",")), (values >= ord("a")) & (values <= ord("z"))
@@ -142,25 +145,46 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _recall_or_encode(self, spans):
-        met = pc.index_in(self._known, spans).fill_null(-1).to_numpy()
-        places = np.full(len(spans), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_spans(spans.take(new))])
-        if self._known.nbytes + ids.nbytes <= _MAX_KNOWN_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, spans.take(new)]), ids
-        return ids.take(places)
+        data, bounds = text_bytes(spans)
+        slots = hash_bytes(data, bounds[:-1], bounds[1:]) >> np.uint64(64 - _SLOT_BITS)
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._known.take(places), spans).to_numpy(zero_copy_only=False)
+        recalled, new = self._known_ids.take(places[~is_new]), spans.filter(is_new)
+        encoded, new_places = self._encode_spans(new), np.cumsum(is_new) - 1
+        if self._known.nbytes + self._known_ids.nbytes < _MAX_KNOWN_BYTES:
+            self._slots[slots[places == 0]] = len(self._known) + new_places[places == 0]
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, encoded])
+            pa.default_memory_pool().release_unused()
+        order = np.where(is_new, len(recalled) + new_places, np.cumsum(~is_new) - 1)
+        return pa.concat_arrays([recalled, encoded]).take(order)
 
     def _encode_spans(self, spans):
-        words, bounds = [], [0]
+        """Most spans are a space and plain letters, which make one word by a rule that needs no call per span."""
+        keeps_space, lowers = self._plain_rule
+        is_plain = pc.match_substring_regex(spans, _PLAIN_SPAN).to_numpy(zero_copy_only=False)
+        plain = pc.binary_replace_slice(spans.filter(is_plain), 0, 1, b" " * keeps_space).cast(pa.large_string())
+        others, counts = self._split_spans(spans.filter(~is_plain))
+        words = pa.concat_arrays([(pc.ascii_lower(plain) if lowers else plain).cast(others.type), others])
+        words = words.dictionary_encode()
+        encoded = self.encode_words(words.dictionary).take(words.indices)
+        bounds = np.append(np.arange(len(plain)), len(plain) + bounds_of(counts))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+
+        special = pc.index_in(spans, pa.array(self._special_ids, spans.type)).fill_null(-1).to_numpy()
+        special_ids = pa.array([[token] for token in self._special_ids.values()], pa.list_(pa.int32()))
+        found = pa.concat_arrays([lists(encoded.values, encoded.offsets.to_numpy()[bounds]), special_ids])
+        return found.take(np.where(special < 0, places, len(spans) + special))
+
+    def _split_spans(self, spans):
+        """The words of all spans, and how many each has."""
+        words, counts = [], []
         for span in spans.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            words += [word for word, _ in self._split(self._normalize(span))]
-            bounds.append(len(words))
+            found = self._split(self._normalize(span))
+            words += [word for word, _ in found]
+            counts.append(len(found))
         data = "".join(words).translate(self._byte_of).encode("latin-1")
-        words = cut_bytes(data, bounds_of(np.fromiter(map(len, words), np.int64))).dictionary_encode()
-        encoded = self.encode_words(words.dictionary).take(words.indices)
-        return lists(encoded.values, encoded.offsets.to_numpy()[bounds])
+        return cut_bytes(data, bounds_of(np.fromiter(map(len, words), np.int64))), np.array(counts, np.int64)
 
 
 def decode(vocabulary, ids, bounds):

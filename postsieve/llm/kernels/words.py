@@ -34,6 +34,23 @@ def cut_bytes(data, cuts):
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
+def hash_bytes(data, starts, ends):
+    """A 64-bit hash of the whole of each stretch of `data`, which reads eight bytes at a step."""
+    octets = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+    def read(at, left, salt):
+        return mix(mix(octets[at] & _LOW_BYTES[np.minimum(left, 8)]) + salt.view(np.uint64) * GOLDEN)
+
+    lengths = ends - starts
+    hashes = read(starts, lengths, lengths)
+    long = np.flatnonzero(lengths > 8)
+    steps = (lengths[long] - 1) // 8
+    skipped, owner = 8 * ranges(1, steps), np.repeat(long, steps)
+    tails = read(starts[owner] + skipped, lengths[owner] - skipped, -skipped)
+    hashes[long] += np.add.reduceat(tails, bounds_of(steps)[:-1])
+    return hashes
+
+
 class Words:
     """Word i is data[starts[i]:ends[i]], and text t holds the words from bounds[t] to bounds[t + 1]."""
 
@@ -55,20 +72,7 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self):
-        """A 64-bit hash of every whole word, which reads eight bytes at a step."""
-        octets = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
-
-        def read(at, left, salt):
-            return mix(mix(octets[at] & _LOW_BYTES[np.minimum(left, 8)]) + salt.view(np.uint64) * GOLDEN)
-
-        lengths = self.ends - self.starts
-        hashes = read(self.starts, lengths, lengths)
-        long = np.flatnonzero(lengths > 8)
-        steps = (lengths[long] - 1) // 8
-        skipped, word = 8 * ranges(1, steps), np.repeat(long, steps)
-        tails = read(self.starts[word] + skipped, lengths[word] - skipped, -skipped)
-        hashes[long] += np.add.reduceat(tails, bounds_of(steps)[:-1])
-        return hashes
+        return hash_bytes(self.data, self.starts, self.ends)
 
     def joined(self, wanted):
         """Per text, its wanted words with one space between them."""

@@ -18,8 +18,8 @@ from tests.compare import assert_same_rows, rows_of, schema_of
 from tests.llm.corpora import ODD_TEXTS, documents
 
 AWKWARD = [
-    *"a b e s t ll ' 's 'T . , ... ! 1 23 é é ́ İ ß ẞ Σ ΟΔΟΣ ǅ 发 😀 ‍ ² ½ < | > _ \0 \x1c ̸".split(" "),
-    *[" ", "  ", "\n", "\r\n", "\t", "\v", "\x85", "\xa0", " ", " ", " ", " ", "　", "᠎"],
+    *"a b e s t ll ' 's 'T . , ... ! 1 23 é e\u0301 \u0301 İ ß ẞ Σ ΟΔΟΣ ǅ 发 😀 \u200d ² ½ < | > _ \0 \x1c \u0338".split(" "),
+    *[" ", "  ", "\n", "\r\n", "\t", "\v", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000", "\u180e"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", "</w>"],
 ]
 
@@ -64,8 +64,8 @@ def test_a_worker_whose_memory_is_full_encodes_alike(assert_as_the_library, monk
 
 def test_a_shared_prefix_is_walked_once():
     trie = bpe.Trie(pa.array([b"tease", b"team", b"tea", b"teas"], pa.large_binary()))
-    walked = [(number, depth, bytes(symbol % 256 for symbol in symbols)) for number, depth, symbols in trie.branches()]
-    assert walked == [(2, 0, b"tea"), (1, 2, b"am"), (3, 3, b"s"), (0, 3, b"se")]
+    walked = [(depth, bytes(symbol % 256 for symbol in symbols)) for depth, symbols in trie.branches()]
+    assert walked == [(0, b"tea"), (2, b"am"), (3, b"s"), (3, b"se")] and trie.word_numbers.tolist() == [2, 1, 3, 0]
 
 
 def test_a_tokenizer_that_cannot_be_followed_is_refused(tokenizer_folder):
@@ -83,8 +83,9 @@ def test_encoding_and_decoding_give_back_the_text(spark, byte_tokenizer):
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, byte_tokenizer):
-    encoded = spark.createDataFrame([(1, None), (2, [64, None, -5, 10**6, 65]), (3, [127])], "doc_id int, ids array<int>")
-    assert_same_rows(byte_tokenizer.decode(encoded), [(1, ""), (2, "ab"), (3, "�")])
+    rows = [(1, None), (2, [64, None, -5, 10**6, 65]), (3, [127])]
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    assert_same_rows(byte_tokenizer.decode(encoded), [(1, ""), (2, "ab"), (3, "\ufffd")])
 
 
 def expected_report(rows, tokenizer_folder):
@@ -95,7 +96,7 @@ def expected_report(rows, tokenizer_folder):
         yield doc_id, len(ids), *(digest.hexdigest() for digest in digests)
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None)], [*enumerate(ODD_TEXTS), (3, "one"), (9, "long " * 800_000)]], ids=len)
+@pytest.mark.parametrize("rows", [[], [(None, None)], [*enumerate(ODD_TEXTS), (3, "one"), (9, "long " * 1_500_000)]])
 def test_odd_rows(spark, tokenizer_folder, rows):
     assert_same_rows(token_report(documents(spark, rows)).drop("ids"), expected_report(rows, tokenizer_folder))
 
