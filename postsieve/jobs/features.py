@@ -8,6 +8,7 @@ from postsieve.operators.ensemble import Training
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.term_stats import count_terms
+from postsieve.session import concurrently
 from postsieve.sources.scratch import scratch_scope
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
@@ -26,8 +27,11 @@ def featurize(corpus: Corpus, output: str, training: Training = Training()) -> D
     bags = segmenter.words(corpus.splits()).withColumn("bag", bag_of(F.col("words")))
 
     store = Store(corpus.spark, output)
-    store.put("vocabulary", vocabulary.terms.table)
-    features = store.put("features", vocabulary.vectorize(bags))
+    features, _ = concurrently(
+        corpus.spark,
+        lambda: store.put("features", vocabulary.vectorize(bags)),
+        lambda: store.put("vocabulary", vocabulary.terms.table),
+    )
     store.commit(vocabulary_size=vocabulary.size)
     return features
 

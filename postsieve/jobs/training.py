@@ -3,6 +3,7 @@
 import logging
 import time
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from postsieve.operators.reputation import fit_reputation, with_relay
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.stacking import fit_stack
 from postsieve.operators.term_stats import count_terms
+from postsieve.session import concurrently
 from postsieve.sources.answers import write_answers
 from postsieve.sources.models import load_stacked, save_stacked, save_term_stats
 from postsieve.sources.scratch import scratch_scope, spill
@@ -54,14 +56,15 @@ def score_with_saved_model(mails: DataFrame, model: str, output: str, single_fil
 
 def train_live_filter(corpus: Corpus, output: str) -> None:
     """Save what the streaming jobs judge live mail by: the log-odds model, its word lists and relay reputation."""
-    train = corpus.labeled("train").drop("mailbox_id")
-    stats = count_terms(han_segmenter(corpus.lexicon, corpus.stop_list).bags(train))
-    stats.sizes.require_both()
-    store = Store(corpus.spark, output)
-    save_term_stats(store, stats.terms.table, stats.sizes)
-    store.put("lexicon", corpus.lexicon)
-    store.put("stop_list", corpus.stop_list)
-    store.put("reputation", fit_reputation(with_relay(train)))
+    train, store = corpus.labeled("train").drop("mailbox_id"), Store(corpus.spark, output)
+
+    def save_counts() -> None:
+        stats = count_terms(han_segmenter(corpus.lexicon, corpus.stop_list).bags(train))
+        stats.sizes.require_both()
+        save_term_stats(store, stats.terms.table, stats.sizes)
+
+    tables = {"lexicon": corpus.lexicon, "stop_list": corpus.stop_list, "reputation": fit_reputation(with_relay(train))}
+    concurrently(corpus.spark, save_counts, *(partial(store.put, name, rows) for name, rows in tables.items()))
     store.commit()
 
 

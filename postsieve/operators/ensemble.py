@@ -14,6 +14,7 @@ from postsieve.operators.naive_bayes import fit_each, fit_naive_bayes
 from postsieve.operators.scoring import LinearModel, score, score_in_place
 from postsieve.operators.stacking import VERDICT_CUTS
 from postsieve.operators.term_stats import MIN_COUNT, TermStats, count_terms, count_terms_in_subsets
+from postsieve.session import concurrently
 
 MARGINS = ("bayes_margin", "logistic_margin")
 VERDICT_INPUTS = {"bayes_prediction": VERDICT_CUTS, "logistic_prediction": VERDICT_CUTS}
@@ -65,8 +66,11 @@ class BaseModels:
         else:
             stats, base = count_terms_in_subsets(bags, [F.lit(True), training.in_base])
             bags = bags.where(training.in_base)
-        vocabulary = Vocabulary.fit(stats, training.min_count)
-        bayes = fit_naive_bayes(base, stats.idf(training.min_count)).linear
+        vocabulary, bayes = concurrently(
+            bags.sparkSession,
+            lambda: Vocabulary.fit(stats, training.min_count),
+            lambda: fit_naive_bayes(base, stats.idf(training.min_count)).linear,
+        )
         return cls(stats, vocabulary, bayes, fit_logistic(bags, base, vocabulary, training.schedule))
 
     def apply(self, bags: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 than occurrences, and the second smooths the ratio.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +92,8 @@ class Vocabulary:
     def with_weights(self, **weights: TermVector) -> Lookup:
         """The vectors as a table to look terms up in."""
         if self.terms.is_small:
-            return Lookup.of(self.table_with(**weights).select("term", *weights), "term")
+            table = self.table_with(**weights).select("term", *weights)
+            return replace(self.terms.select(*(F.lit(0.0).alias(name) for name in weights)), table=table)
         rows = next(iter(weights.values())).table.rows
         table = rows.select("term", *(vector.column.alias(name) for name, vector in weights.items()))
         return Lookup(table, ("term",), self.size, self.terms.size_bytes + 8 * self.size * len(weights))

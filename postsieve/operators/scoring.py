@@ -64,7 +64,11 @@ def score_in_place(bags: DataFrame, **models: LinearModel) -> DataFrame:
     """
     terms, *others = _weight_tables(models)
     for other in others:
-        terms = Lookup.of(terms.table.join(other.table, "term", "full"), "term")
+        both = terms.table.join(other.table, "term", "full")
+        rows = terms.rows + other.rows
+        terms = Lookup(both, ("term",), rows, terms.size_bytes + other.size_bytes + 8 * len(models) * rows)
+        if not terms.is_small:
+            terms = Lookup.of(both, "term")
     totals = F.struct(*(_total_of_bag(name, model).alias(name) for name, model in models.items()))
     # A generator keeps Spark from copying the whole computation into every later filter on a score.
     return join_within_bags(bags, terms, ["n", *models], "left").select(*mail_columns(bags), F.inline(F.array(totals)))

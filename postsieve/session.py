@@ -1,12 +1,16 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes every plan, and every change to it, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop checkpoints that nothing uses any more, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,6 +41,13 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             spark.conf.set(key, before)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that one's last tasks never leave the cluster idle. Any failure is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]
+
+
 def side_by_side_writers(spark: SparkSession, outputs: int):
     """Within this block a task writes to that many subfolders at once, instead of sorting its rows by subfolder."""
     return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", outputs + 1)

@@ -1,13 +1,14 @@
 """Audits: a classifier's errors and close calls with their text, in folders by split and kind."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.evaluation import audit_kinds
 from postsieve.operators.log_odds import TextFilter
+from postsieve.session import concurrently
 from postsieve.sources.store import Store
 
 AUDITED_SPLITS = ("train", "dev")
@@ -22,10 +23,13 @@ def classify_for_audit(text_filter: TextFilter, mails: DataFrame) -> DataFrame:
 
 def write_audit(store: Store, scored: DataFrame, splits: Sequence[str] = AUDITED_SPLITS) -> None:
     """Replace the audit of `splits` in the store's next commit. Other splits keep theirs."""
-    for split in splits:
+
+    def write(split: str) -> None:
         cases = scored.where(F.col("split") == split).withColumn("kind", F.explode(audit_kinds())).drop("split")
         cases.hint("rebalance", "kind").write.partitionBy("kind").parquet(store.reserve(f"audit/{split}"))
 
+    concurrently(store.spark, *(partial(write, split) for split in splits))
+
 
 def read_audit(store: Store, splits: Sequence[str] = AUDITED_SPLITS) -> DataFrame:
     """split, mail_id, kind, text, label, prediction, score"""

@@ -8,7 +8,7 @@ exports mix line ends and can be huge, so files are read as blocks of lines inst
 records whatever the size of the file and of its blocks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import parse_label
@@ -47,8 +47,14 @@ def read_records(lines: DataFrame) -> DataFrame:
     lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
     lines = lines.toDF(*_BLOCK, "line").withColumn("opens_quote", line.rlike(_LEAVES_QUOTE_OPEN))
     lines = lines.withColumn("stays_quoted", F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN))
+    parts, seen = lines.mapInArrow(join_lines, _PART_SCHEMA), Observation()
+    parts = parts.withColumn("bytes", F.octet_length("record") + 1)
+    is_divided = (F.col("block") > 0) | ~F.col("from_outside.closes") | (F.col("bytes") > longest)
     with many_files_per_task(spark):
-        parts = spill(lines.mapInArrow(join_lines, _PART_SCHEMA).withColumn("bytes", F.octet_length("record") + 1))
+        parts = spill(parts.observe(seen, F.bool_or(is_divided).alias("is_divided")))
+    if not seen.get["is_divided"]:
+        position, not_broken = F.col("from_outside.begun").alias("position"), F.lit(None).cast("bigint")
+        return parts.where("from_outside.opens").select("file", position, "record", not_broken.alias("broken_line"))
 
     reading = F.when(F.col("begins_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
     parts = parts.join(_block_starts(parts).join_side, _BLOCK).select(
@@ -138,8 +144,7 @@ def _block_starts(parts: DataFrame) -> Lookup:
 def _reassemble(parts: DataFrame, longest: int) -> DataFrame:
     """Join the parts of each sound record, and take those of a broken one apart into lines."""
     facts = F.bool_or("closes").alias("is_closed"), F.sum("bytes").alias("size"), F.min("first_line").alias("start")
-    measured = Lookup.of(parts.groupBy(*_RECORD).agg(*facts), *_RECORD)
-    parts = measured.attach(parts.where(F.lit(measured.rows > 0)))
+    parts = Lookup.of(parts.groupBy(*_RECORD).agg(*facts), *_RECORD).attach(parts)
     is_broken = ~F.col("is_closed") | (F.col("size") > longest)
 
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "record")))["record"]
