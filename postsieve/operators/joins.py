@@ -44,7 +44,10 @@ class Lookup:
     @property
     def join_side(self) -> DataFrame:
         """The table, for a plain join with rows whose keys are not skewed."""
-        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+        if not self.is_small:
+            return self.table.hint("merge")
+        # A small table may still lie in as many pieces as the shuffle that made it.
+        return F.broadcast(self.table.coalesce(self.table.sparkSession.sparkContext.defaultParallelism))
 
     @cached_property
     def broadcast_columns(self) -> Broadcast:

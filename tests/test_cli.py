@@ -19,7 +19,7 @@ PUBLISHED = {
     "stack-out-of-fold {tables}": "predictions",
     "contact-rule {tables}/dev_mail.parquet": "false_alarms",
     "blocklist {tables}/train_mail.parquet": "blocklist",
-    "add-reports {tables}": "labeled_mail",
+    "add-reports {tables}": "texts",
     "add-reach {tables}": "reach",
     "stream-verdicts {tables} {model}": "messages",
     "stream-hourly {tables} {model}": "hourly",
