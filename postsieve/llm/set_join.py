@@ -60,7 +60,7 @@ def join_sets(
         nodes = stage(_collapse_copies(described, share))
         placed, cliques = _deal_into_blocks(nodes, share, sets_per_block)
         pairs = _party_pairs(placed, share, max_matches, partition_of, sets_per_block)
-        if cliques:
+        if cliques and cliques.rows:
             findings = _compare(placed, _between_blocks(pairs, placed), share).unionByName(clique_findings(cliques))
         else:
             findings = _compare(placed, pairs, share)
