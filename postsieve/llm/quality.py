@@ -14,10 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.chance import DEFAULT_SEED, draw
+from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
 from postsieve.llm.chunks import row_hash
 from postsieve.llm.kernels.network import Network, train_network
 from postsieve.llm.kernels.word_vectors import BANDS, DIMENSIONS, FEATURES, SLOTS, pool, read_band, sum_contexts
+from postsieve.sources.scratch import checkpoint_with_totals
 
 _TASKS_PER_SUM = 256
 _BAND = "band bigint, sums binary"
@@ -92,7 +93,10 @@ def fit_quality_model(
     texts = docs.select(doc_id, F.col("text").cast("string"))
     votes = labels.select(doc_id, F.col("quality").try_cast("double")).where(F.col("quality").isin(0, 1))
     agreed = votes.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
-    chosen = agreed.join(texts.select("doc_id").distinct(), "doc_id").orderBy(luck).limit(max_training_rows)
+    usable, found = checkpoint_with_totals(agreed.join(texts.select("doc_id").distinct(), "doc_id"), rows=F.count("*"))
+    # Thinned out first, the labels that meet in one task for the final choice are few however many tasks there are.
+    share = min(2 * (max_training_rows + 50) / max(found["rows"], 1), 1)
+    chosen = usable.where(is_sampled(F.col("doc_id"), share, seed)).orderBy(luck).limit(max_training_rows)
     examples = texts.join(F.broadcast(chosen), "doc_id").select(
         luck.alias("luck"), row_hash(), "quality", pooled("text").alias("features")
     )
