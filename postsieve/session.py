@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,7 +45,7 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's last tasks never leave the cluster idle. Any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
 
 
