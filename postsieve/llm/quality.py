@@ -93,9 +93,9 @@ def fit_quality_model(
     texts = docs.select(doc_id, F.col("text").cast("string"))
     votes = labels.select(doc_id, F.col("quality").try_cast("double")).where(F.col("quality").isin(0, 1))
     agreed = votes.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
-    usable, found = checkpoint_with_totals(agreed.join(texts.select("doc_id").distinct(), "doc_id"), rows=F.count("*"))
+    usable, found = checkpoint_with_totals(agreed.join(texts.select("doc_id").distinct(), "doc_id"), n=F.count("*"))
     # Thinned out first, the labels that meet in one task for the final choice are few however many tasks there are.
-    share = min(2 * (max_training_rows + 50) / max(found["rows"], 1), 1)
+    share = min(2 * (max_training_rows + 50) / max(found["n"], 1), 1)
     chosen = usable.where(is_sampled(F.col("doc_id"), share, seed)).orderBy(luck).limit(max_training_rows)
     examples = texts.join(F.broadcast(chosen), "doc_id").select(
         luck.alias("luck"), row_hash(), "quality", pooled("text").alias("features")
