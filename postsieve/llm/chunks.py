@@ -10,37 +10,34 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.kernels.parcels import ask, in_order, reply
+from postsieve.llm.texts import Texts, chunk_bytes, row_bytes
 
-CHUNK_BYTES_SETTING = "spark.postsieve.llm.chunkBytes"
-_ROW_BYTES = 64
 _PARCELS = "destination int, sender int, records binary"
 
 
-def row_hash() -> Column:
-    """Tells apart the rows that share a doc_id, and scatters the copies of a text."""
-    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).alias("row_hash")
-
-
 @dataclass(frozen=True)
 class Chunks:
-    """chunk, doc_id, row_hash and text of all documents. Chunks are ranges of row_hash, and grow only in number."""
+    """chunk, doc_id, row_hash and text of all documents. Chunks grow only in number.
+
+    They are ranges of row_hash. The surplus copies of much-repeated rows are scattered over further chunks after those.
+    """
 
     rows: DataFrame
     count: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Chunks":
-        spark = docs.sparkSession
-        docs = docs.select(F.col("doc_id").cast("bigint"), row_hash(), F.col("text").cast("string"))
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
-        needed = size // int(spark.conf.get(CHUNK_BYTES_SETTING, str(3 << 20))) + 1
-        count = max(needed, 3 * spark.sparkContext.defaultParallelism)
-        chunk = F.shiftright((F.shiftright("row_hash", 32) + (1 << 31)) * count, 32)
-        return cls(docs.withColumn("chunk", chunk.cast("int")), count)
+        spark, texts, is_first = docs.sparkSession, Texts.of(docs), F.col("copy") == 0
+        size = texts.rows.where(is_first).agg(F.sum(row_bytes())).first()[0] or 0
+        ranges = max(size // chunk_bytes(spark) + 1, 3 * spark.sparkContext.defaultParallelism)
+        in_range = F.shiftright((F.shiftright("row_hash", 32) + (1 << 31)) * ranges, 32)
+        scattered = ranges + F.pmod(F.xxhash64("row_hash", "copy"), F.lit(max(texts.surplus_chunks, 1)))
+        chunk = F.when(is_first, in_range).otherwise(scattered).cast("int")
+        return cls(texts.rows.withColumn("chunk", chunk).drop("copy"), ranges + texts.surplus_chunks)
 
     def round(self, question: Callable, layout: np.dtype, answer: Callable, replies: DataFrame | None = None):
         """Run one round and return its replies, for `finish` or for a further round.

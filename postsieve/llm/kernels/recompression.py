@@ -105,7 +105,8 @@ def name_windows(chunk, replies, buckets, width, min_core):
     order = np.lexsort((windows["check"], key))
     later = order[~changes(key[order], windows["check"][order])]
     windows["settled"][later] = True
-    windows["key"][later] = mix(doc_ids[later].view(np.uint64) * GOLDEN + (windows["start"][later] >> 10))
+    own_number = chunk["chunk"][:1].to_numpy().astype(np.uint64)
+    windows["key"][later] = mix(own_number * GOLDEN + (windows["start"][later] >> 10))
     windows["check"][later] = 0
     return windows
 

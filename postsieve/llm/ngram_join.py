@@ -11,9 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.chunks import row_hash
 from postsieve.llm.kernels.sets import shingles
 from postsieve.llm.set_join import join_sets
+from postsieve.llm.texts import row_hash
+from postsieve.operators.joins import Lookup
+
+# A row that is repeated more often than this is dealt with where it lies, since a shuffle would not divide its copies.
+_MANY_REPEATS = 1000
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5, max_matches: int = 6) -> DataFrame:
@@ -44,6 +48,18 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     firsts = groups.where(F.isnotnull("group_key")).groupBy("group_key").agg(F.min("identity").alias("identity"))
     rows = docs.select(F.col("doc_id").cast("bigint"), row_hash(), F.struct("*").alias("row"))
     rows = rows.select(identity.alias("identity"), "row")
+    rows, blank = _thin_out_repeats(rows, groups)
     # The rows' shuffle serves both joins, and leaves the copies of a repeated row side by side.
     one_of_each = rows.join(firsts, "identity", "semi").dropDuplicates(["identity"])
-    return rows.join(alone, "identity", "semi").unionByName(one_of_each).select("row.*")
+    return rows.join(alone, "identity", "semi").unionByName(one_of_each).unionByName(blank).select("row.*")
+
+
+def _thin_out_repeats(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with one copy of each much-repeated row, and apart from them all copies of those without words."""
+    repeats = groups.groupBy("identity", F.isnull("group_key").alias("is_blank")).count()
+    repeats = Lookup.of(repeats.where(F.col("count") > _MANY_REPEATS).drop("count"), "identity")
+    if not repeats.rows:
+        return rows, rows.limit(0)
+    marked, is_blank = repeats.attach(rows), F.col("is_blank")
+    thinned = marked.where(is_blank.isNull()).unionByName(marked.where(~is_blank).dropDuplicates(["identity"]))
+    return thinned.drop("is_blank"), marked.where(is_blank).drop("is_blank")

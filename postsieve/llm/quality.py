@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
-from postsieve.llm.chunks import row_hash
 from postsieve.llm.kernels.network import Network, train_network
 from postsieve.llm.kernels.word_vectors import BANDS, DIMENSIONS, FEATURES, SLOTS, pool, read_band, sum_contexts
+from postsieve.llm.texts import row_hash
 from postsieve.sources.scratch import checkpoint_with_totals
 
 _TASKS_PER_SUM = 256
@@ -80,8 +80,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from `labels` (doc_id, quality), of which a repeatable sample of at most `max_training_rows` is used.
 
-    Labels other than 0 and 1, labels without a document and contradicting labels of one doc_id are left out. Rows that
-    share a doc_id share its label. Without labels of both kinds every text gets the same score: 0.5 if there are none.
+    Labels other than 0 and 1, labels without a document and contradicting labels of one doc_id are left out. Of the rows
+    that share a doc_id, one stands for its label, so repeats never crowd out other examples. Without labels of both
+    kinds every text gets the same score: 0.5 if there are none.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, seed))
 
@@ -100,7 +101,8 @@ def fit_quality_model(
     examples = texts.join(F.broadcast(chosen), "doc_id").select(
         luck.alias("luck"), row_hash(), "quality", pooled("text").alias("features")
     )
-    sample = examples.orderBy("luck", "row_hash").limit(max_training_rows).toArrow()
+    one_per_label = examples.groupBy("luck", "quality").agg(F.min_by("features", "row_hash").alias("features"))
+    sample = one_per_label.toArrow().sort_by([("luck", "ascending"), ("quality", "ascending")])
 
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
     truth, calibrates = sample["quality"].to_numpy(), np.arange(len(sample)) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1

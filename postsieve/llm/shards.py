@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.llm.bpe import BpeTokenizer
-from postsieve.llm.chunks import row_hash
 from postsieve.llm.kernels.arrays import bounds_of, lists
 from postsieve.llm.kernels.shard_files import Layout, cut_fragments, encode_range, read_slots, write_shard
 from postsieve.llm.staging import releasing_shuffles, stage
+from postsieve.llm.texts import Texts
 from postsieve.sources import folders
 from postsieve.sources.scratch import scratch_scope
 
@@ -92,10 +92,10 @@ def write_training_shards(
     if folders.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
     dtype, separator_id = "<u2" if tokenizer.size <= 1 << 16 else "<u4", tokenizer.special_id(separator)
-    texts = docs.select(F.col("doc_id").cast("bigint"), row_hash(), F.col("text").cast("string"))
-    ranged = texts.repartitionByRange("doc_id", "row_hash").sortWithinPartitions("doc_id", "row_hash")
     encode = partial(encode_range, vocabulary=tokenizer.vocabulary, separator_id=separator_id, dtype=dtype)
     with scratch_scope(), releasing_shuffles(spark):
+        ranged = Texts.of(docs).rows.repartitionByRange("doc_id", "row_hash", "copy").drop("copy")
+        ranged = ranged.sortWithinPartitions("doc_id", "row_hash")
         encoded = stage(ranged.withColumn("range_no", F.spark_partition_id()).mapInArrow(encode, _ENCODED))
         sizes = dict(encoded.groupBy("range_no").agg(F.max("end")).collect())
         range_starts = bounds_of([sizes.get(range_no, 0) for range_no in range(max(sizes, default=0) + 1)])

@@ -3,9 +3,9 @@ import os
 import pytest
 
 from postsieve.llm.bpe import BpeTokenizer
-from postsieve.llm.chunks import CHUNK_BYTES_SETTING
 from postsieve.llm.queries import BYTE_TOKENIZER
 from postsieve.llm.set_join import SETS_PER_BLOCK_SETTING
+from postsieve.llm.texts import CHUNK_BYTES_SETTING
 
 
 @pytest.fixture

@@ -53,6 +53,14 @@ def test_every_row_gets_a_score_from_its_whole_text_alone(spark, model):
     assert scores[21] < 0.5 < scores[20]
 
 
+def test_much_repeated_rows_do_not_crowd_out_other_examples(spark):
+    rows, unseen = labelled(120, seed=6), labelled(100, seed=7)
+    docs, labels = [row[:2] for row in rows + rows[:60] * 120], [(doc_id, good) for doc_id, _, good in rows]
+    model = fit(spark, docs, labels, max_training_rows=120, steps=400)
+    predicted = dict(model.score(documents(spark, [row[:2] for row in unseen])).drop("score").collect())
+    assert np.mean([predicted[doc_id] == good for doc_id, _, good in unseen]) >= 0.95
+
+
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     rng = random.Random(4)
     frames = [(f"l{rng.randrange(50)}", f"r{rng.randrange(50)}") for _ in range(40)]
