@@ -4,21 +4,30 @@ Unit vectors with a cosine of t or more lie within a squared distance of 2 - 2t.
 that distance evenly, the coordinates are split into small blocks. At least one block of a close pair stays within its
 proportional share, so range joins on grids of few dimensions find every pair. Candidates are verified in double
 precision, in the first block that finds them. Grids get finer as a label grows, and crowded cells are cut into tiles.
+
+Vectors within half the allowed angle of one centre all link. Such a clique is counted, and compared only with the
+vectors outside it, so a huge crowd of near copies does not cost the square of its size.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.chance import DEFAULT_SEED
+from postsieve.functions.chance import DEFAULT_SEED, is_sampled
+from postsieve.llm.cliques import clique_findings
 from postsieve.llm.groups import FINDINGS, label_rows
+from postsieve.llm.kernels.centres import Centres
 from postsieve.llm.kernels.subspaces import SubspacesByLength, compare_tile, place
 from postsieve.llm.staging import crowded_groups, releasing_shuffles, stage, with_parts
 from postsieve.operators.joins import Lookup
 from postsieve.sources.scratch import checkpoint, scratch_scope
 
 _CELL = ("family", "block", "cell")
+_CARRIED = ("family", "node", "members", "clique", "vector")
+# About this many vectors, and never more than twice as many, are fetched to look for the centres of cliques.
+_CENTRE_SAMPLE = 2048
 
 
 def near_duplicate_vectors(
@@ -46,8 +55,13 @@ def near_duplicate_vectors(
         nodes = rows.where(F.isnotnull("node")).groupBy("node")
         nodes = nodes.agg(F.count("*").alias("members"), F.min("vec_id").alias("first_id"), *alike)
         nodes = stage(nodes.withColumn("inner_links", F.col("members") - 1))
-        tiles = _deal_into_tiles(nodes, subspaces, tile_rows).groupBy(*_CELL, "tile")
-        findings = tiles.applyInArrow(lambda tile: compare_tile(tile, subspaces), FINDINGS)
+        large = crowded_groups(nodes, "family", F.lit(1), tile_rows)
+        marked = _with_cliques(nodes, large, threshold, tile_rows, seed)
+        if marked is None:
+            findings = _compare(nodes.withColumn("clique", F.lit(None).cast("bigint")), large, subspaces, tile_rows)
+        else:
+            cliques = Lookup.of(marked.where(F.isnotnull("clique")).select("node", "members", "clique"), "node")
+            findings = _compare(marked, large, subspaces, tile_rows).unionByName(clique_findings(cliques))
         found = checkpoint(label_rows(rows.select("vec_id", "node"), "vec_id", nodes, findings))
     return found.select("vec_id", "n_links", "component_id", F.equal_null("vec_id", "component_id").alias("kept"))
 
@@ -64,24 +78,78 @@ def _name_nodes(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), *named)
 
 
-def _deal_into_tiles(nodes: DataFrame, subspaces: SubspacesByLength, tile_rows: int) -> DataFrame:
-    """A cell compares the vectors at home in it (left) with all that visit it (right), tile by tile if crowded."""
-    gridded = with_parts(nodes, crowded_groups(nodes, "family", F.lit(1), tile_rows))
-    gridded = gridded.select("family", "node", "members", "vector", F.ceil(F.log2("parts")).alias("depth"))
+def _with_cliques(nodes: DataFrame, large: Lookup, threshold: float, tile_rows: int, seed: int) -> DataFrame | None:
+    """The nodes with `clique`, which is null outside cliques, or None if no clique would fill a tile.
+
+    A sample of the `large` families suggests the centres. A crowd that it misses is compared in tiles, like all others.
+    """
+    if not large.rows:
+        return None
+    share = min(_CENTRE_SAMPLE / (tile_rows * large.table.agg(F.sum("parts")).first()[0]), 1)
+    sample = large.attach(nodes.where(is_sampled(F.col("node"), share, seed)), "inner").select("family", "vector")
+    centres = Centres(sample.limit(2 * _CENTRE_SAMPLE).toArrow(), threshold, least=max(tile_rows * share, 4))
+    if not centres.count:
+        return None
+
+    @F.arrow_udf("bigint")
+    def clique(families: pa.Array, vectors: pa.Array) -> pa.Array:
+        return centres.cliques(families, vectors)
+
+    return stage(nodes.withColumn("clique", clique("family", "vector")))
+
+
+def _compare(nodes: DataFrame, large: Lookup, subspaces: SubspacesByLength, tile_rows: int) -> DataFrame:
+    """The findings between all nodes but those of one clique."""
+    gridded = with_parts(nodes, large).select(*_CARRIED, F.ceil(F.log2("parts")).alias("depth"))
 
     def visits(*carried: str) -> DataFrame:
         schema = f"{gridded.select(*carried).schema.toDDL()}, block bigint, cell bigint, is_home boolean"
         return gridded.mapInArrow(partial(place, subspaces=subspaces, carried=carried), schema)
 
-    sides = F.ceil(F.count_if("is_home") / tile_rows).alias("lefts"), F.ceil(F.count("*") / tile_rows).alias("rights")
-    crowded = Lookup.of(visits("family").groupBy(*_CELL).agg(*sides).where(F.col("rights") > 1), *_CELL)
-    placed = crowded.attach(visits("family", "node", "members", "vector")).fillna(1, ["lefts", "rights"])
+    if large.rows:
+        tiles = _deal_into_tiles(visits(*_CARRIED), _crowded_cells(visits("family", "clique"), tile_rows))
+    else:
+        tiles = visits(*_CARRIED).withColumns({"tile": F.lit(0), "is_left": F.col("is_home"), "is_right": F.lit(True)})
+    return tiles.groupBy(*_CELL, "tile").applyInArrow(lambda tile: compare_tile(tile, subspaces), FINDINGS)
+
 
-    lefts, rights = F.col("lefts"), F.col("rights")
-    left, right = F.pmod(F.xxhash64("node"), lefts), F.pmod(F.xxhash64("node"), rights)
-    as_right = F.sequence(right, right + (lefts - 1) * rights, rights)
-    as_left = F.sequence(left * rights, (left + 1) * rights - 1)
+def _crowded_cells(visits: DataFrame, tile_rows: int) -> Lookup:
+    """The cells that overflow a tile, each with its `core`, the largest clique in it, and the parts that it needs.
+
+    A cell compares the vectors at home in it (left) with all that visit it (right). On either side the vectors outside
+    the core are cut into outer parts, and those of the core into inner ones.
+    """
+    counts = visits.groupBy(*_CELL, "clique").agg(F.count_if("is_home").alias("lefts"), F.count("*").alias("rights"))
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("rights", "lefts", "clique"))).alias("core")
+    cells = counts.groupBy(*_CELL).agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"), core)
+    parts = []
+    for side in ("lefts", "rights"):
+        inner = F.zeroifnull(F.col("core")[side])
+        parts.append(F.ceil((F.col(side) - inner) / tile_rows).alias(f"outer_{side}"))
+        parts.append(F.ceil(inner / tile_rows).alias(f"inner_{side}"))
+    crowded = cells.where(F.col("rights") > tile_rows)
+    return Lookup.of(crowded.select(*_CELL, *parts, F.col("core.clique").alias("core")), *_CELL)
+
+
+def _deal_into_tiles(visits: DataFrame, crowded: Lookup) -> DataFrame:
+    """Give each pair of a left and a right part a tile, unless both are inner parts, whose links are known."""
+    placed = crowded.attach(visits).fillna({"outer_lefts": 1, "outer_rights": 1, "inner_lefts": 0, "inner_rights": 0})
+    in_core = F.coalesce(F.col("clique") == F.col("core"), F.lit(False))
+
+    def own_part(side: str) -> Column:
+        outer, inner = F.col(f"outer_{side}"), F.col(f"inner_{side}")
+        among = F.greatest(F.when(in_core, inner).otherwise(outer), F.lit(1))
+        return F.when(in_core, outer).otherwise(0) + F.pmod(F.xxhash64("node"), among)
+
+    def parts_to_meet(side: str) -> Column:
+        number = F.col(f"outer_{side}") + F.when(in_core, 0).otherwise(F.col(f"inner_{side}"))
+        return F.slice(F.sequence(F.lit(0), number), 1, number.cast("int"))
+
+    left, right, rights = own_part("lefts"), own_part("rights"), F.col("outer_rights") + F.col("inner_rights")
+    as_right = F.transform(parts_to_meet("lefts"), lambda part: part * rights + right)
+    as_left = F.transform(parts_to_meet("rights"), lambda part: left * rights + part)
     tiles = F.when(F.col("is_home"), F.array_union(as_left, as_right)).otherwise(as_right)
-    dealt = placed.where(lefts > 0).withColumn("tile", F.explode(tiles))
-    is_left, is_right = F.col("is_home") & (F.expr("tile div rights") == left), F.col("tile") % rights == right
-    return dealt.withColumns({"is_left": is_left, "is_right": is_right}).drop("lefts", "rights")
+    column = F.col("tile") % rights
+    sides = {"is_left": F.col("is_home") & (F.col("tile") - column == left * rights), "is_right": column == right}
+    dealt = placed.withColumn("tile", F.explode(tiles)).withColumns(sides)
+    return dealt.select(*visits.columns, "tile", *sides)

@@ -88,17 +88,19 @@ def place(batches, subspaces, carried):
 
 
 def compare_tile(tile, subspaces):
-    """Range-join a tile's left rows with its right rows and verify the pairs that no earlier block has seen."""
+    """Range-join a tile's left rows with its right rows, and verify the pairs that no clique or earlier block holds."""
     units, block = unit_vectors(tile["vector"].combine_chunks()), tile["block"][0].as_py()
     space, nodes = subspaces[units.shape[1]], tile["node"].combine_chunks()
     points, links = space.points(units), Links(nodes, tile["members"].to_numpy())
     # Two vectors of one home are each other's left and right, so their order decides which of the meetings counts.
     order = np.where(tile["is_home"].to_numpy(), np.argsort(np.argsort(tile["node"].to_numpy())), len(tile))
     all_left, all_right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    right_points = points[all_right]
+    right_points, cliques = points[all_right], tile["clique"].fill_null(-1).to_numpy()
     for first in range(0, len(all_left), _ROWS_AT_ONCE):
         left = all_left[first : first + _ROWS_AT_ONCE]
         candidates = space.near(block, points[left], right_points) & (order[left, None] < order[all_right])
+        inner = np.flatnonzero(cliques[left] >= 0)
+        candidates[inner] &= cliques[left[inner], None] != cliques[all_right]
         rows, columns = candidates.any(axis=1), candidates.any(axis=0)
         left, right = left[rows], all_right[columns]
         linked = candidates[rows][:, columns] & (units[left] @ units[right].T >= subspaces.threshold)
