@@ -5,6 +5,8 @@ that may stand at some position. Matches come as parallel arrays; at any one pos
 listed from short to long.
 """
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +16,8 @@ TIE_TOLERANCE = 1e-9
 # Every character from U+4E00 to U+9FA5 takes three bytes in UTF-8 and one unit in UTF-16.
 UTF8_BYTES = 3
 CODE_UNITS = 1 << 16
+# With fewer stretches than this still unsolved, a step of array operations costs more than it saves.
+FEW_STRETCHES = 8
 
 
 def lay_out(texts):
@@ -80,7 +84,7 @@ def best_matches(size, starts, ends, weights):
 
     Among sums within the tie tolerance the longer first word wins. Positions that no match crosses
     divide the text into independent stretches, mostly a few characters long, which are all solved
-    side by side from the back.
+    side by side from the back. The few longest are finished position by position.
     """
     reach = np.zeros(size + 1, np.intp)
     np.maximum.at(reach[1:], starts, ends)
@@ -91,21 +95,42 @@ def best_matches(size, starts, ends, weights):
 
     best, choice = np.full(size, -np.inf), np.zeros(size, np.intp)
     onward = np.zeros(size + 1)
-    for step in np.split(order, np.cumsum(np.bincount(to_seam))):
+    still_open = np.cumsum(np.bincount(np.diff(seams))[::-1])[::-1]
+    *steps, rest = np.split(order, np.cumsum(np.bincount(to_seam))[still_open >= FEW_STRETCHES])
+    for step in steps:
         start = starts[step]
         total = weights[step] + onward[ends[step]]
         np.maximum.at(best, start, total)
         top = best[start]
         np.maximum.at(choice, start, step * (total >= top - TIE_TOLERANCE))
         onward[start] = top * ~is_seam[start]
-
-    begins_word = is_seam[:-1].copy()
-    cursor = seams[:-1]
-    while len(cursor):
-        cursor = ends[choice[cursor]]
-        cursor = cursor[~is_seam[cursor]]
-        begins_word[cursor] = True
-    return choice[np.flatnonzero(begins_word)]
+    rest = rest[np.argsort(-starts[rest], kind="stable")]
+    _choose_one_by_one(*map(memoryview, (rest, starts, ends, weights, is_seam, onward, choice)))
+    return choice[_word_starts(choice, ends, seams, is_seam)]
+
+
+def _choose_one_by_one(matches, starts, ends, weights, is_seam, onward, choice):
+    """Fill in `onward` and `choice` for the starts of `matches`, which are listed from the back of the text."""
+    for start, here in groupby(matches, starts.__getitem__):
+        top = -np.inf
+        for match in here:
+            total = weights[match] + onward[ends[match]]
+            if total >= top - TIE_TOLERANCE:
+                top, choice[start] = max(top, total), match
+        onward[start] = 0.0 if is_seam[start] else top
+
+
+def _word_starts(choice, ends, seams, is_seam):
+    """The positions that the chosen matches reach, going forward from every seam."""
+    begins_word, cursors = is_seam.copy(), seams[:-1]
+    while len(cursors) >= FEW_STRETCHES:
+        cursors = ends[choice[cursors]]
+        cursors = cursors[~is_seam[cursors]]
+        begins_word[cursors] = True
+    for cursor in cursors.tolist():
+        while not is_seam[cursor := ends[choice[cursor]]]:
+            begins_word[cursor] = True
+    return np.flatnonzero(begins_word[:-1])
 
 
 def cut_with_trie(texts, trie, character_ids, weights):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postsieve.jobs.classifiers import run_with_new_words
 from postsieve.kernels.bags import count_words
 from postsieve.kernels.batches import as_lists
-from postsieve.kernels.lattice import cut_with_trie, index_lexicon
+from postsieve.kernels.lattice import FEW_STRETCHES, cut_with_trie, index_lexicon
 from postsieve.operators.lexicon import discover_words
 from postsieve.operators.segmentation import BroadcastSegmenter, JoinSegmenter, han_segmenter
 from postsieve.plans.text import segment_with_new_words
@@ -57,6 +57,13 @@ def test_a_batch_is_cut_as_each_text_would_be(texts, freqs):
     assert cut_batch(texts, freqs) == [cut(text, freqs) for text in texts]
 
 
+@pytest.mark.parametrize("n_texts", [2, FEW_STRETCHES - 1, FEW_STRETCHES, 3 * FEW_STRETCHES])
+def test_any_number_of_texts_without_seams_is_cut_alike(n_texts):
+    freqs = {"一": 4, "丁": 2, "一一": 2, "一丁": 1, "丁一": 8, "一一丁": 1}
+    texts = [("一一丁一" * 20)[n : 3 * n + 9] for n in range(n_texts)]
+    assert cut_batch(texts, freqs) == [cut(text, freqs) for text in texts]
+
+
 def test_a_long_text_without_seams_is_cut_whole():
     assert cut_batch(["一" * 20_001], {"一一": 5, "一": 1}) == [["一一"] * 10_000 + ["一"]]
 
