@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import FIRST_HAN, LAST_HAN, clean_text, is_han, letter_runs, strip_white_space
@@ -18,14 +18,11 @@ from postsieve.kernels.batches import as_lists, pieces
 from postsieve.kernels.lattice import UTF8_BYTES, cut_with_matches, cut_with_trie, index_lexicon
 from postsieve.operators.bags import bag_of, bag_type, join_within_bags
 from postsieve.operators.joins import Lookup, broadcast_limit
-from postsieve.sources.folders import input_bytes
+from postsieve.operators.spreading import spread_texts
 from postsieve.sources.scratch import spill
 
 WORDS = "array<string>"
 _BYTES_PER_ENTRY = 64
-# The range of sizes into which Spark divides files by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_LARGEST_SPLIT_BYTES = 128 << 20
 
 
 def usable_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def remove_stop_words(bags: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 def spaced_bags(documents: DataFrame) -> DataFrame:
     """Replace `text` by the `bag` of its lower-cased words, for languages that use spaces."""
-    return _spread(documents).select(*_carried(documents), bag_of(letter_runs(F.lower("text"))).alias("bag"))
+    return spread_texts(documents).select(*_carried(documents), bag_of(letter_runs(F.lower("text"))).alias("bag"))
 
 
 def han_segmenter(lexicon: DataFrame, stop_list: DataFrame | None = None) -> "Segmenter":
@@ -98,7 +95,7 @@ class BroadcastSegmenter:
             cuts = (cut_with_trie(texts[piece], *model) for piece in pieces(texts))
             return pa.concat_arrays([finish(ids, sizes, terms, is_kept) for ids, sizes in cuts])
 
-        return _spread(mails, clean_text).select(*_carried(mails), cut("text").alias(name))
+        return spread_texts(mails, clean_text).select(*_carried(mails), cut("text").alias(name))
 
 
 class JoinSegmenter:
@@ -117,7 +114,7 @@ class JoinSegmenter:
     def words(self, mails: DataFrame) -> DataFrame:
         """Replace `text` by `words`, in order and with the stop words."""
         total = self._lexicon.totals["total"] or 1.0
-        texts = spill(_spread(mails, clean_text).withColumn("_row", F.monotonically_increasing_id()))
+        texts = spill(spread_texts(mails, clean_text).withColumn("_row", F.monotonically_increasing_id()))
 
         # Cutting bytes takes constant time, whereas cutting a string scans it from its start.
         start, length = F.col("start"), F.col("length")
@@ -150,15 +147,3 @@ def _usable_rows(lexicon: DataFrame) -> DataFrame:
 
 def _carried(mails: DataFrame) -> list[str]:
     return [name for name in mails.columns if name != "text"]
-
-
-def _spread(mails: DataFrame, shrink: Callable[[Column], Column] = lambda text: text) -> DataFrame:
-    """Shrink each text, and give every core a share of a small input, whose few row groups would occupy only some."""
-    cores = mails.sparkSession.sparkContext.defaultParallelism
-    shrunk = mails.withColumn("text", shrink(F.col("text")))
-    size = input_bytes(mails, max_files=cores // 2)
-    if size is None or size >= cores * _LARGEST_SPLIT_BYTES:
-        return shrunk
-    if size >= cores * _SMALLEST_SPLIT_BYTES and mails.select(F.spark_partition_id()).distinct().count() > cores / 2:
-        return shrunk
-    return shrunk.repartition(cores)
