@@ -9,7 +9,8 @@ ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One", "\0", "a\u00a0b\u2003c\x1cd\
 # Names that the operators use for their own columns, inside and in their results.
 CLASHING = (
     "block chunk component_id copies count end features fingerprint group_key identity ids kept key n_links n_words "
-    "node parts quality range_no redacted row score size spans start target row_hash tie tokens vector"
+    "node parts quality range_no redacted row score size spans start target row_hash tie tokens vector "
+    "depth digest item_no m piece position rank slot words"
 ).split()
 
 
