@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.llm.bpe import BpeTokenizer
+from postsieve.llm.conversations import prefix_trie
 from postsieve.llm.embeddings import near_duplicate_vectors
 from postsieve.llm.extraction import composed_examples, fit_extractor
 from postsieve.llm.fingerprints import SpotSigs
 from postsieve.llm.mixing import Recipe, mix_documents
 from postsieve.llm.ngram_join import drop_near_duplicates
+from postsieve.llm.packing import cut_pieces, pack_pieces, packed_sequences
 from postsieve.llm.quality import fit_quality_model
+from postsieve.llm.search import search
 from postsieve.llm.secrets import redact_secrets
 from postsieve.llm.shards import write_training_shards
 from postsieve.llm.substrings import remove_repeated_passages
@@ -38,6 +41,9 @@ _OPTIONS = {
     "--key": {"default": "0", "help": "the same key gives the same training order"},
     "--sequence-length": {"type": int, "default": 2048, "help": "tokens per training sequence"},
     "--sequences-per-shard": {"type": int, "default": 4096, "help": "sequences per file"},
+    "--end-token": {"default": "<|endoftext|>", "help": "the special token that follows every document"},
+    "--items": {"required": True, "help": "Parquet table of item_id and text to search for"},
+    "--top": {"type": int, "default": 10, "help": "documents to list per item"},
 }
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -148,3 +154,23 @@ def _shards(docs, args):
     """Write documents as binary token shards in training order."""
     tokenizer = _tokenizer(docs.sparkSession, args.tokenizer)
     write_training_shards(docs, tokenizer, args.output, args.key, args.sequence_length, args.sequences_per_shard)
+
+
+@_command("pack", "--tokenizer", "--sequence-length", "--end-token")
+def _pack(docs, args):
+    """Pack documents into as few sequences as possible, cutting only those that exceed a sequence."""
+    tokenizer = _tokenizer(docs.sparkSession, args.tokenizer)
+    pieces = cut_pieces(docs, tokenizer, tokenizer.special_id(args.end_token), args.sequence_length)
+    return packed_sequences(pack_pieces(pieces, args.sequence_length))
+
+
+@_command("search", "--items", "--top")
+def _search(docs, args):
+    """List the documents that match each item's terms best."""
+    return search(docs, docs.sparkSession.read.parquet(args.items), args.top)
+
+
+@_command("prefix-trie")
+def _prefix_trie(conversations, args):
+    """List the distinct openings of conversations, and what sharing each would save."""
+    return prefix_trie(conversations).nodes

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.llm.bpe import BpeTokenizer
+from postsieve.llm.conversations import prefix_trie
 from postsieve.llm.embeddings import near_duplicate_vectors
 from postsieve.llm.extraction import composed_examples, fit_extractor
 from postsieve.llm.mixing import Recipe, letter_share, plan_mix
 from postsieve.llm.ngram_join import near_duplicate_groups
+from postsieve.llm.packing import cut_pieces, pack_pieces
 from postsieve.llm.quality import QualityModel, fit_quality_model
+from postsieve.llm.search import search
 from postsieve.llm.secrets import find_secrets
 from postsieve.llm.shards import write_training_shards
 from postsieve.llm.substrings import remove_repeated_passages
@@ -109,3 +112,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, its group of vectors with the same label and a cosine of 0.93 or more, and whether it is kept."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct opening of the conversations: its members, children and leaves, and the words that sharing saves."""
+    return prefix_trie(read_table(spark, folder, "conversations")).with_end_digests().drop("words")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best: the likeliest sources of contamination."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), BpeTokenizer.load(spark, BYTE_TOKENIZER), end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))

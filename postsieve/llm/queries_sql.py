@@ -1,4 +1,4 @@
-"""What three of the reports compute, stated directly in DuckDB's SQL. It suits small tables only."""
+"""What some of the reports compute, stated directly in DuckDB's SQL. It suits small tables only."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_ASCII = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -76,3 +76,69 @@ SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(linked.component_id, ve
        coalesce(linked.component_id, vec_id) = vec_id AS kept
 FROM embeddings LEFT JOIN linked ON one = vec_id
 """
+
+NUMBERED_TURNS_SQL = """
+SELECT conv_id, role, text, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS depth
+FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+WHERE conv_id IS NOT NULL
+"""
+
+# Reads a table `turns` with the columns of NUMBERED_TURNS_SQL.
+TRIE_OF_TURNS_SQL = f"""
+WITH prefixes AS (
+    SELECT conv_id, depth, len({_WORDS.format(text="text")}) AS words,
+           list([role, text]) OVER (PARTITION BY conv_id ORDER BY depth) AS path
+    FROM turns
+    UNION ALL
+    SELECT DISTINCT conv_id, 0, 0, [] FROM conversations WHERE conv_id IS NOT NULL
+),
+members AS MATERIALIZED (
+    SELECT conv_id AS member, min(conv_id) OVER (PARTITION BY path) AS conv_id, depth, words,
+           depth = max(depth) OVER (PARTITION BY prefixes.conv_id) AS is_end
+    FROM prefixes
+),
+nodes AS MATERIALIZED (
+    SELECT conv_id, depth, count(*) AS n_convs, (count(*) - 1) * max(words) AS saved, bool_and(is_end) AS is_leaf,
+           sha256(coalesce(string_agg(member, ',' ORDER BY member) FILTER (is_end), '')) AS ends_sha256
+    FROM members
+    GROUP BY conv_id, depth
+),
+subtrees AS (
+    SELECT top.conv_id, top.depth, count(*) FILTER (nodes.depth = top.depth + 1) AS n_children,
+           count(*) FILTER (is_leaf) AS n_leaves, sum(saved)::BIGINT AS saved_tokens
+    FROM nodes JOIN members top ON top.member = nodes.conv_id AND top.depth <= nodes.depth
+    GROUP BY top.conv_id, top.depth
+)
+SELECT nodes.conv_id, nodes.depth, parent.conv_id AS parent_conv_id, n_convs, n_children, n_leaves, saved_tokens,
+       ends_sha256
+FROM nodes JOIN subtrees USING (conv_id, depth)
+LEFT JOIN members parent ON parent.member = nodes.conv_id AND parent.depth = nodes.depth - 1
+"""
+
+CONVERSATION_TRIE_SQL = f"WITH turns AS ({NUMBERED_TURNS_SQL}) FROM ({TRIE_OF_TURNS_SQL})"
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+BENCHMARK_MATCHES_SQL = f"""
+WITH uses AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS n_terms FROM uses),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM uses, corpus
+    GROUP BY term, n_docs
+),
+lengths AS (
+    SELECT doc_id, 25 + (75 * sum(tf) * n_docs) // n_terms AS m FROM uses, corpus GROUP BY doc_id, n_docs, n_terms
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN uses USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

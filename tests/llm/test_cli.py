@@ -9,7 +9,8 @@ from postsieve.llm.queries import BYTE_TOKENIZER
 from postsieve.llm.shards import TrainingShards
 
 TABLE = {
-    **dict.fromkeys(("doc_id", "page_id", "vec_id"), [1, 2]),
+    **dict.fromkeys(("doc_id", "page_id", "vec_id", "item_id", "conv_id", "turn"), [1, 2]),
+    "role": ["user", "user"],
     "text": ["a b c d e token=madeupmadeup", "a b c d e"],
     "source": ["web", "books"],
     "url": ["u", "v"],
@@ -31,6 +32,9 @@ RESULTS = {
     "mix --weights books=1 --budget 2 --max-epochs 3 --quality quality": ("doc_id", [2, 2, 2]),
     "encode --tokenizer {tokenizer}": ("doc_id", [1, 2]),
     "decode --tokenizer {tokenizer}": ("text", ["a", "bc"]),
+    "pack --tokenizer {tokenizer} --sequence-length 10": ("n_tokens", [8, 10]),
+    "search --items {table} --top 1": ("doc_id", [1, 2]),
+    "prefix-trie": ("n_convs", [1, 1, 2]),
 }
 
 

@@ -8,13 +8,15 @@ SQL = {
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES_SQL,
     queries.near_duplicate_documents: queries_sql.NEAR_DUPLICATE_DOCUMENTS_SQL,
     queries.near_duplicate_embeddings: queries_sql.NEAR_DUPLICATE_EMBEDDINGS_SQL,
+    queries.conversation_trie: queries_sql.CONVERSATION_TRIE_SQL,
+    queries.benchmark_matches: queries_sql.BENCHMARK_MATCHES_SQL,
 }
 
 
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_sql_agrees(spark, sample_tables, query):
     database = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "conversations", "benchmark"):
         database.execute(f"CREATE VIEW {table} AS FROM '{sample_tables}/{table}.parquet'")
     expected, result = database.sql(SQL[query]), query(spark, sample_tables)
     assert result.columns == expected.columns
