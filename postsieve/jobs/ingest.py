@@ -7,10 +7,13 @@ that are committed together:
 - `labeled_mail` and `unlabeled_mail`: accepted records, with mail ids in file and record order
 - `quarantine`: rejected records as they were written, with their status
 - `files`: what has been loaded, so that no file is loaded twice
-- `misplaced`: CSV files that were left unread, with the status 'bad_name' or 'repeated_id'
+- `misplaced`: CSV files that were not loaded, with the status 'bad_name', 'repeated_id' or 'record_too_large'
+
+A load opens only the new files, by name. `files` is partitioned by ranges of ids, and only their ranges are consulted.
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import number_rows
-from postsieve.session import many_files_per_task
+from postsieve.session import concurrently
 from postsieve.sources import csv_files, folders
 from postsieve.sources.scratch import checkpoint_with_totals, scratch_scope
 from postsieve.sources.store import Store
@@ -26,16 +29,24 @@ from postsieve.sources.store import Store
 log = logging.getLogger(__name__)
 
 EXPORTS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# Spark plans a scan from a list of all its files, so more than this many are loaded in several scans.
+FILES_PER_SCAN = 100_000
+_IDS_PER_SHELF_BITS, _SHELVES = 16, 1024
 _LAYOUT = r"/(labeled|unlabeled)/(header|no_header)/(-?[0-9]+)\.csv$"
 _TABLES = {
     "labeled_mail": ("mail_id", "file_id", "record_no", "text", "label"),
     "unlabeled_mail": ("mail_id", "file_id", "record_no", "text"),
     "quarantine": ("file_id", "has_labels", "record_no", "broken_line", "text", "status", "rejected_record"),
-    "files": ("file_id", "file_no", "has_labels", "name"),
-    "misplaced": ("name", "status"),
 }
 
 
+class Intake(NamedTuple):
+    """How many files were new to a store, and which of them were refused for a record that no row can hold."""
+
+    new_files: int
+    refused: list[str]
+
+
 def landing_name(file_id: int, has_labels: bool, has_header: bool) -> str:
     """Where an export belongs within the landing folder."""
     return f"{'labeled' if has_labels else 'unlabeled'}/{'header' if has_header else 'no_header'}/{file_id}.csv"
@@ -48,40 +59,41 @@ def from_landing_path(file: Column) -> dict[str, Column]:
 
 
 def ingest_folder(spark: SparkSession, landing: str, output: str) -> Store:
-    """Load every landed file that `output` does not hold yet."""
+    """Load every landed file that `output` does not hold yet.
+
+    If files have to be refused, the others are committed first, and `RecordTooLargeError` then names them.
+    """
     store = Store(spark, output)
-    if stage_files(store, landing):
+    intake = stage_files(store, folders.listed_files(spark.read.text(landing, **EXPORTS)))
+    if intake.new_files or not store.version:
         store.commit()
+    if intake.refused:
+        raise csv_files.RecordTooLargeError(intake.refused)
     return store
 
 
 @scratch_scope()
-def stage_files(store: Store, landing: str, arrived: DataFrame | None = None) -> bool:
-    """Stage the landed files that are new, with ids after all earlier ones. Returns whether anything changed.
-
-    `arrived` restricts that to the paths in its column `file`, and to empty files, which no stream announces.
-    """
-    spark, loaded = store.spark, store.facts.get("files", 0)
-    new, found = _new_files(store, landing, arrived)
-    if "files" in store and not found["files"]:
-        return False
-    accepted, count = number_rows(new.where(F.col("status") == "ok"), ["file_id"], "file_no", loaded)
-    files = Lookup.of(accepted.select("file", "file_id", "file_no", "has_labels", "has_header"), "file")
-
-    # Spark skips the files outside these times unopened. The join leaves out any others that are not wanted.
-    written = F.col("_metadata.file_modification_time")
-    is_recent = written.between(*(F.timestamp_micros(F.lit(found[end] or 0)) for end in ("earliest", "latest")))
-    raw = files.attach(csv_files.read_records(spark.read.text(landing, **EXPORTS).where(is_recent)), "inner")
-    records = csv_files.parse_records(raw.drop("file"), F.col("has_header"), F.col("has_labels"))
-    table = F.when(F.col("status") != "ok", "quarantine").when(F.col("has_labels"), "labeled_mail")
-    ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
-    routed = records.withColumns({"mail_id": ids, "table": table.otherwise("unlabeled_mail")})
-    for name, rows in (("files", accepted), ("misplaced", new.where(F.col("status") != "ok"))):
-        routed = routed.unionByName(rows.select(*_TABLES[name], F.lit(name).alias("table")), allowMissingColumns=True)
-    store.append_to_each("records", routed, _TABLES)
+def stage_files(store: Store, landed: DataFrame) -> Intake:
+    """Stage those of the `landed` files, URIs in the column `file`, that are new, with ids after all earlier ones."""
+    new, n_new = _new_files(store, landed)
+    if "files" in store and not n_new:
+        return Intake(0, [])
+    is_ok, loaded, refused = F.col("status") == "ok", store.facts.get("files", 0), []
+    accepted, count = number_rows(new.where(is_ok), ["file_id"], "file_no", loaded)
+    for first in range(loaded, loaded + max(count, 1), FILES_PER_SCAN):
+        refused += _stage_records(store, accepted.where(F.col("file_no").between(first, first + FILES_PER_SCAN - 1)))
+
+    is_refused = F.col("file").isin(refused)
+    files = accepted.where(~is_refused).select("file_id", "file_no", "has_labels", "name")
+    status = F.when(is_refused, "record_too_large").otherwise(F.col("status")).alias("status")
+    concurrently(
+        store.spark,
+        lambda: store.append("files", files, _shelf()),
+        lambda: store.append("misplaced", new.where(~is_ok | is_refused).select("name", status)),
+    )
     store.facts["files"] = loaded + count
-    log.info("loaded %s new files into %s and set %s aside", count, store.path, found["files"] - count)
-    return True
+    log.info("loaded %s of %s new files into %s", count - len(refused), n_new, store.path)
+    return Intake(n_new, refused)
 
 
 def labeled_records(store: Store) -> DataFrame:
@@ -129,26 +141,43 @@ def import_csv(spark: SparkSession, source: str, table: str, has_header: bool, h
     return seen.get["n"]
 
 
-def _new_files(store: Store, landing: str, arrived: DataFrame | None) -> tuple[DataFrame, dict]:
-    """The files that the store does not know, each with its status, and their number and first and last time."""
-    scan = store.spark.read.format("binaryFile").load(landing, **EXPORTS)
-    times = scan.select(F.col("_metadata.file_path").alias("file"), F.unix_micros("modificationTime").alias("written"))
-    files = folders.listed_files(scan).join(times, "file", "left")
-    if arrived is not None:
-        files = files.join(arrived.withColumn("has_arrived", F.lit(True)), "file", "left")
-        files = files.where(F.col("has_arrived") | F.col("written").isNull())
+def _shelf() -> Column:
+    """The partition of `files` for a file_id. Files that land together mostly share one."""
+    return F.pmod(F.shiftright("file_id", _IDS_PER_SHELF_BITS), F.lit(_SHELVES)).cast("string")
+
+
+def _new_files(store: Store, landed: DataFrame) -> tuple[DataFrame, int]:
+    """The files that the store does not know, each with its status, and their number."""
     file_id, file = F.col("file_id"), F.col("file")
     name = F.coalesce(F.regexp_substr(file, F.lit(_LAYOUT)), file)
-    files = files.withColumns(from_landing_path(file) | {"name": name})
+    files = landed.withColumns(from_landing_path(file) | {"name": name})
 
     # An id belongs to the file that was loaded with it, or else to the first name that has it.
     claims = files.select(file_id, F.lit(True).alias("is_new"), "name")
     if "files" in store:
-        claims = claims.union(store.read("files").select(file_id, F.lit(False), "name"))
-        known = store.read("files").select("name").union(store.read("misplaced").select("name"))
-        files = files.join(known, "name", "anti")
+        loaded = store.read("files", files.agg(F.collect_set(_shelf())).first()[0])
+        claims = claims.union(loaded.select(file_id, F.lit(False), "name"))
+        files = files.join(loaded.select("name").union(store.read("misplaced").select("name")), "name", "anti")
     owners = claims.groupBy(file_id).agg(F.min(F.struct("is_new", "name"))["name"].alias("owner"))
     status = F.when(file_id.isNull(), "bad_name").when(F.col("name") != F.col("owner"), "repeated_id").otherwise("ok")
     judged = files.join(owners, "file_id", "left").withColumn("status", status)
-    with many_files_per_task(store.spark):
-        return checkpoint_with_totals(judged, files=F.count("*"), earliest=F.min("written"), latest=F.max("written"))
+    judged, found = checkpoint_with_totals(judged, files=F.count("*"))
+    return judged, found["files"]
+
+
+def _stage_records(store: Store, accepted: DataFrame) -> list[str]:
+    """Scan at most `FILES_PER_SCAN` files and stage their records. Returns the files that had to be refused whole."""
+    files = Lookup.of(accepted.select("file", "file_id", "file_no", "has_labels", "has_header"), "file")
+    paths, refused = files.table.select("file").toArrow()["file"].to_pylist(), []
+    try:
+        raw = csv_files.read_records(csv_files.read_lines(store.spark, paths))
+    except csv_files.RecordTooLargeError as error:
+        log.error("%s", error)
+        refused = error.files
+        raw = csv_files.read_records(csv_files.read_lines(store.spark, sorted(set(paths) - set(refused))))
+    records = csv_files.parse_records(files.attach(raw, "inner").drop("file"), F.col("has_header"), F.col("has_labels"))
+    table = F.when(F.col("status") != "ok", "quarantine").when(F.col("has_labels"), "labeled_mail")
+    ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
+    routed = records.withColumns({"mail_id": ids, "table": table.otherwise("unlabeled_mail")})
+    store.append_to_each("records", routed, _TABLES)
+    return refused

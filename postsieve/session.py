@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,15 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             spark.conf.set(key, before)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change several settings for the length of a `with` block."""
+    with ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(session_setting(spark, key, value))
+        yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's last tasks never leave the cluster idle. Any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,6 +8,9 @@ exports mix line ends and can be huge, so files are read as blocks of lines inst
 records whatever the size of the file and of its blocks.
 """
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +18,12 @@ from postsieve.functions.labels import parse_label
 from postsieve.kernels.records import join_lines
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import number_rows
-from postsieve.session import many_files_per_task, side_by_side_writers
+from postsieve.session import few_listing_tasks, many_files_per_task, side_by_side_writers
+from postsieve.sources.folders import without_patterns
 from postsieve.sources.scratch import spill
 
-LONGEST_RECORD_SETTING = "spark.postsieve.maxRecordBytes"
+# No string in the JVM can be longer than this.
+LARGEST_RECORD_BYTES = 1 << 30
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = "struct<text: string, label: string, has_more_fields: boolean>"
 
@@ -35,21 +40,34 @@ _PART_SCHEMA = (
 _RECORD_NO_BITS = 32
 
 
+class RecordTooLargeError(ValueError):
+    """The `files` each have a record that no row can hold, most likely between two stray quotes."""
+
+    def __init__(self, files: Sequence[str]):
+        super().__init__(f"refused for a record of more than {LARGEST_RECORD_BYTES} bytes: {', '.join(files)}")
+        self.files = list(files)
+
+
+def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The lines of just these files, named by their URIs. No folder is listed."""
+    with few_listing_tasks(spark):
+        return spark.read.text([without_patterns(unquote(file)) for file in files])
+
+
 def read_records(lines: DataFrame) -> DataFrame:
     """file, position (from 1, a header included), raw `record` and `broken_line` for a `spark.read.text` of files.
 
-    A record is broken if its quote is still open at the end of the file, or if its lines add up to more than the
-    longest record allowed. It is never put together: each of its lines is a row, numbered from 1 in `broken_line`,
-    which is otherwise null. Only records that straddle the edge of a block are shuffled.
+    A record is broken only if its quote is still open at the end of the file. It is never put together: each of its
+    lines is a row, numbered from 1 in `broken_line`, which is otherwise null. Every other record comes whole, or, if no
+    row can hold it, raises `RecordTooLargeError`. Only records that straddle the edge of a block are shuffled.
     """
     spark, line = lines.sparkSession, F.col("line")
-    longest = int(spark.conf.get(LONGEST_RECORD_SETTING, str(64 << 20)))
     lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
     lines = lines.toDF(*_BLOCK, "line").withColumn("opens_quote", line.rlike(_LEAVES_QUOTE_OPEN))
     lines = lines.withColumn("stays_quoted", F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN))
     parts, seen = lines.mapInArrow(join_lines, _PART_SCHEMA), Observation()
     parts = parts.withColumn("bytes", F.octet_length("record") + 1)
-    is_divided = (F.col("block") > 0) | ~F.col("from_outside.closes") | (F.col("bytes") > longest)
+    is_divided = (F.col("block") > 0) | ~F.col("from_outside.closes")
     with many_files_per_task(spark):
         parts = spill(parts.observe(seen, F.bool_or(is_divided).alias("is_divided")))
     if not seen.get["is_divided"]:
@@ -61,12 +79,12 @@ def read_records(lines: DataFrame) -> DataFrame:
         "file",
         (F.col("earlier_records") + reading["begun"]).alias("position"),
         (F.col("earlier_lines") + F.col("first_line")).alias("first_line"),
-        *("record", "lines", "bytes", reading["opens"].alias("opens"), reading["closes"].alias("closes")),
+        *("record", "bytes", reading["opens"].alias("opens"), reading["closes"].alias("closes")),
     )
-    is_whole = F.col("opens") & F.col("closes") & ((F.col("lines") == 1) | (F.col("bytes") <= longest))
+    is_whole = F.col("opens") & F.col("closes")
     is_empty_line = (F.col("bytes") == 1) & F.col("closes")
     whole = parts.where(is_whole).select(*_RECORD, "record")
-    return whole.unionByName(_reassemble(parts.where(~is_whole & ~is_empty_line), longest), allowMissingColumns=True)
+    return whole.unionByName(_reassemble(parts.where(~is_whole & ~is_empty_line)), allowMissingColumns=True)
 
 
 def parse_records(records: DataFrame, has_header: Column, has_labels: Column) -> DataFrame:
@@ -141,11 +159,15 @@ def _block_starts(parts: DataFrame) -> Lookup:
     return Lookup.of(blocks.select(*_BLOCK, "begins_inside", *earlier), *_BLOCK)
 
 
-def _reassemble(parts: DataFrame, longest: int) -> DataFrame:
+def _reassemble(parts: DataFrame) -> DataFrame:
     """Join the parts of each sound record, and take those of a broken one apart into lines."""
     facts = F.bool_or("closes").alias("is_closed"), F.sum("bytes").alias("size"), F.min("first_line").alias("start")
-    parts = Lookup.of(parts.groupBy(*_RECORD).agg(*facts), *_RECORD).attach(parts)
-    is_broken = ~F.col("is_closed") | (F.col("size") > longest)
+    is_broken = ~F.col("is_closed")
+    too_large = F.collect_set(F.when(~is_broken & (F.col("size") > LARGEST_RECORD_BYTES), F.col("file")))
+    records = Lookup.of(parts.groupBy(*_RECORD).agg(*facts), *_RECORD, too_large=too_large)
+    if records.totals["too_large"]:
+        raise RecordTooLargeError(sorted(records.totals["too_large"]))
+    parts = records.attach(parts)
 
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "record")))["record"]
     sound = parts.where(~is_broken).groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("record"))

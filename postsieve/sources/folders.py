@@ -1,9 +1,10 @@
 """Small file operations on whatever storage Spark can reach (HDFS, object stores, local disk)."""
 
+import re
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,14 +23,29 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return storage.isDirectory(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its whole path, which means the same wherever it is used."""
+    storage, path = _resolve(spark, location)
+    return storage.makeQualified(path).toString()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """file: the paths in Spark's index of a file source. Unlike the scan's own rows, they include empty files."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
     paths = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()))
     encoder = jvm.org.apache.spark.sql.Encoders.STRING()
     strings = spark._jsparkSession.createDataset(spark._jsc.parallelize(paths).rdd(), encoder)
-    # A scan's `_metadata.file_path` leaves out an empty authority.
-    return DataFrame(strings.toDF(), spark).select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file"))
+    return DataFrame(strings.toDF(), spark).select(as_scanned(F.col("value")).alias("file"))
+
+
+def as_scanned(uri: Column) -> Column:
+    """A file's URI as a scan's `_metadata.file_path` spells it, which leaves out an empty authority."""
+    return F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
+
+
+def without_patterns(location: str) -> str:
+    """A location that Spark's readers take literally, even if it has brackets or stars in it."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
 def input_bytes(rows: DataFrame, max_files: int) -> int | None:

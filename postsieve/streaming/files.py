@@ -1,32 +1,46 @@
 """Watching a landing folder for CSV exports."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.jobs.ingest import EXPORTS, stage_files
-from postsieve.session import few_listing_tasks, many_files_per_task
+from postsieve.jobs.ingest import EXPORTS, FILES_PER_SCAN, stage_files
+from postsieve.session import few_listing_tasks
+from postsieve.sources import folders
 from postsieve.sources.csv_files import FILE_SCHEMA
 from postsieve.sources.store import Store
 from postsieve.streaming import runner
 
-FILES_PER_BATCH = 100_000
-
 
 def start_file_ingest(
-    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int = FILES_PER_SCAN
 ) -> StreamingQuery:
     """Append each arriving export exactly once to the tables that `postsieve.jobs.ingest` describes.
 
-    The stream carries the files' names, not their content, so that a large file can still be read
-    by many tasks. An empty file starts a batch but is no row of it, so every batch looks for those too.
+    The stream only finds the new files. Each batch then reads just those, whatever their modification times, and a
+    large one with many tasks. A file that has to be refused is logged as an error and does not stop the stream.
     """
 
-    def load(store: Store, arrived: DataFrame) -> None:
-        stage_files(store, landing, arrived)
+    def load(store: Store, _: DataFrame) -> None:
+        stage_files(store, _files_of_batch(store.spark, runner.checkpoint_folder(output), store.facts["batch_id"]))
 
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     files = reader.load(landing, **EXPORTS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream keeps the settings that it was started with.
-    with few_listing_tasks(spark), many_files_per_task(spark):
-        return runner.start(files.select(F.col("_metadata.file_path").alias("file")), output, load, every)
+    with few_listing_tasks(spark):
+        return runner.start(files.select("path"), output, load, every)
+
+
+def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The files that the stream has written down for a batch. Unlike the batch's rows, they include empty ones."""
+
+    def last_entry(batch: int) -> int:
+        return json.loads(folders.read_text(spark, f"{checkpoint}/offsets/{batch}").splitlines()[-1])["logOffset"]
+
+    first = last_entry(batch_id - 1) + 1 if batch_id else 0
+    entries = (f"{checkpoint}/sources/0/{number}" for number in range(first, last_entry(batch_id) + 1))
+    lists = [entry if folders.exists(spark, entry) else f"{entry}.compact" for entry in entries]
+    listed = spark.read.json([*map(folders.without_patterns, lists)], "path string, batchId bigint")
+    return listed.where(F.col("batchId") >= first).select(folders.as_scanned(F.col("path")).alias("file")).distinct()

@@ -6,14 +6,13 @@ its ids in Spark's state instead passes over the batches that it has committed.
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.operators.reports import valid_reports
-from postsieve.session import session_setting
+from postsieve.session import session_settings
 from postsieve.sources.scratch import scratch_scope, spill
 from postsieve.sources.store import Store
 
@@ -29,16 +28,17 @@ _STATE_STORE = {
 def start(
     stream: DataFrame, output: str, apply: Callable[[Store, DataFrame], None], every: str | None
 ) -> StreamingQuery:
-    """Let `apply` stage each batch's changes, and commit them.
+    """Let `apply` stage each batch's changes, and commit them with the fact `batch_id`.
 
     `every` is a trigger interval such as '1 minute'. Without it the stream stops once it has caught up.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
+        store.facts["batch_id"] = batch_id
         with scratch_scope():
             apply(store, batch)
-        store.commit(batch_id=batch_id)
+        store.commit()
 
     return _start(stream, output, commit_batch, every)
 
@@ -56,9 +56,8 @@ def start_stateful(
             apply(store, rows)
             store.commit(batch_id=batch_id)
 
-    with ExitStack() as settings:
-        for key, value in _STATE_STORE.items():
-            settings.enter_context(session_setting(stream.sparkSession, f"spark.sql.streaming.stateStore.{key}", value))
+    settings = {f"spark.sql.streaming.stateStore.{key}": value for key, value in _STATE_STORE.items()}
+    with session_settings(stream.sparkSession, settings):
         return _start(stream, output, commit_batch, every)
 
 
@@ -85,7 +84,12 @@ def start_paired(
     return start(messages.unionByName(valid_reports(reports), allowMissingColumns=True), output, apply_both, every)
 
 
+def checkpoint_folder(output: str) -> str:
+    """Where Spark notes the progress of the stream that writes to `output`."""
+    return f"{output}/_checkpoint"
+
+
 def _start(stream: DataFrame, output: str, commit_batch: Callable, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{output}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint_folder(output))
     return writer.trigger(**trigger).start()

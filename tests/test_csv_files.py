@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from postsieve.jobs import mail_files
+from postsieve.jobs import ingest, mail_files
 from postsieve.jobs.ingest import file_report, import_csv, ingest_folder, labeled_records, landing_name
 from postsieve.jobs.split import split_collection, split_csv
 from postsieve.plans.shared import term_segmenter
 from postsieve.session import session_setting
 from postsieve.sources import csv_files
-from postsieve.sources.csv_files import LONGEST_RECORD_SETTING, read_mail
+from postsieve.sources.csv_files import RecordTooLargeError, read_mail
 from postsieve.sources.scratch import spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
@@ -23,6 +23,7 @@ from postsieve.streaming.files import start_file_ingest
 from tests import corpora
 from tests.brute_force.basics import LogOdds, Mail, Tables, csv_records
 from tests.compare import assert_same_rows, rows_of
+from tests.meters import file_bytes_read
 
 AWKWARD = ["a", "发", " ", '"', ",", "\n", "\r", "\r\n", "\\", "\t", "#", "\0", "\uffff", "\u2028", "😀"]
 
@@ -108,8 +109,7 @@ def test_stray_quotes_are_text_wherever_the_blocks_end(spark, tmp_path, block_by
     assert_same_rows(labeled_records(store), records_of(files, True))
 
 
-def test_a_runaway_quote_is_quarantined_line_by_line_and_spares_the_rest(spark, tmp_path, configure, block_bytes):
-    configure(LONGEST_RECORD_SETTING, 2000)
+def test_a_runaway_quote_is_quarantined_line_by_line_and_spares_the_rest(spark, tmp_path, block_bytes):
     swallowed = ['"open,1', *(f"mail {n},0" * (n % 9 > 0) for n in range(400))]
     files = {
         (1, True, False): "\n".join(["before,1", *swallowed]),
@@ -117,9 +117,68 @@ def test_a_runaway_quote_is_quarantined_line_by_line_and_spares_the_rest(spark,
         (3, True, False): "clean,0\n" * 200,
     }
     store = ingest_folder(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
-    assert_same_rows(file_report(store), [(1, 1, 0, 0, 1, 6), (2, 0, 0, 1, 1, 5), (3, 0, 200, 0, 0, 1000)])
+    assert_same_rows(file_report(store).where("file_id != 2"), [(1, 1, 0, 0, 1, 6), (3, 0, 200, 0, 0, 1000)])
+    assert_same_rows(store.read("unlabeled_mail").drop("mail_id"), [record[:3] for record in records_of(files, False)])
     pieces = store.read("quarantine").where("status = 'bad_quoting'").orderBy("file_id", "broken_line")
-    assert [row.rejected_record for row in pieces.collect()] == [*swallowed, *swallowed, 'closed at last"']
+    assert [row.rejected_record for row in pieces.collect()] == swallowed
+
+
+def test_a_record_of_many_megabytes_gets_its_answer_like_any_other(spark, tmp_path, odd_tables):
+    huge = '"发票\n' + ("x" * 999 + "\n") * 70_000 + '"'
+    files = {(1, True, False): "发票,1\n会议,0", (2, False, False): f"会议\n{huge}\n会议\n发票"}
+    segmenter, output = term_segmenter(Corpus(spark, odd_tables)), str(tmp_path / "out")
+    mail_files.classify_landed_files(spark, land(tmp_path / "in", files), output, segmenter)
+    store = Store(spark, output)
+    assert lines_in(Path(*store.locations("answers"), "file_id=2")) == ["0", "1", "0", "1"]
+    assert_same_rows(file_report(store), [(1, 1, 1, 0, 0, 4), (2, 0, 0, 4, 0, len(huge) + 4)])
+
+
+def test_a_file_with_a_record_that_no_row_can_hold_is_refused_whole(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGEST_RECORD_BYTES", 20_000)
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    files = {(1, False, False): 'before\n"' + "line\n" * 6000 + '"\nafter', (2, False, False): "sound"}
+    job = spark, land(tmp_path / "in", files), str(tmp_path / "out")
+    with pytest.raises(RecordTooLargeError, match=r"no_header/1\.csv$"):
+        ingest_folder(*job)
+    store = ingest_folder(*job)
+    assert_same_rows(file_report(store), [(2, 0, 0, 1, 0, 5)])
+    assert_same_rows(store.read("misplaced"), [("/unlabeled/no_header/1.csv", "record_too_large")])
+
+
+def test_many_files_are_loaded_in_several_scans_and_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_SCAN", 2)
+    files = {(file_id, False, False): f"mail {file_id}" for file_id in (-5, 9, 10, 2**40, 2**62)}
+    store = ingest_folder(spark, land(tmp_path / "100% mail", files), str(tmp_path / "out"))
+    assert [row.text for row in store.read("unlabeled_mail").orderBy("mail_id").collect()] == list(files.values())
+
+
+@pytest.mark.parametrize("is_stream", [False, True], ids=["folder", "stream"])
+def test_a_load_opens_only_its_own_files_whatever_their_age(spark, tmp_path, monkeypatch, is_stream):
+    landing, output, shelves = tmp_path / "in", str(tmp_path / "out"), []
+
+    def load(files):
+        land(landing, files)
+        os.utime(landing / landing_name(*min(files)), (1e9, 1e9))
+        before, job = file_bytes_read(spark), (spark, str(landing), output)
+        if is_stream:
+            start_file_ingest(*job).awaitTermination()
+        else:
+            ingest_folder(*job)
+        return file_bytes_read(spark) - before
+
+    assert load({(file_id, False, False): "an earlier mail\n" * 50_000 for file_id in range(4)}) > 3_200_000
+    read = Store.read
+
+    def noting_shelves(store, name, partitions=None):
+        shelves.extend(store.locations(name, partitions) if name == "files" else [])
+        return read(store, name, partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", noting_shelves)
+        assert load({(10**6, False, False): "kept its old time", (10**6 + 1, False, False): "new"}) < 100_000
+    assert Store(spark, output).read("unlabeled_mail").count() == 200_002
+    # Only a load of the whole folder has to ask about the earlier files.
+    assert len(shelves) == (0 if is_stream else 1)
 
 
 def test_nothing_about_files_or_blocks_needs_to_be_broadcast(spark, tmp_path, as_if_large):
@@ -156,7 +215,8 @@ def test_a_folder_of_plain_files_is_read_in_name_order(spark, tmp_path):
     assert rows_of(mails.select("text", "label")) == [("first", 0), ("second", None), ("third", 1)]
 
 
-def test_streamed_files_are_stored_once_across_restarts(spark, tmp_path, exports):
+def test_streamed_files_are_stored_once_across_restarts(spark, tmp_path, configure, exports):
+    configure("spark.sql.streaming.fileSource.log.compactInterval", 3)
     landing, output, empty = tmp_path / "in", str(tmp_path / "out"), (20, True, False)
     land(landing, {key: text for key, text in exports.items() if key[0] % 4 == 1})
     (landing / f"{landing_name(99, False, False)}.tmp").write_text("an upload in progress")
