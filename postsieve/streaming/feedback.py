@@ -1,7 +1,7 @@
 """Learning from readers' reports as they arrive: relay reputation and the log-odds model.
 
 A report does not say when its message came, and either may be any time late. Both therefore wait in Spark's keyed
-state, without a watermark, where a batch looks up only its own ids.
+state, without a watermark, where a batch looks up only its own ids. The state never holds a text.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from postsieve.operators.reports import as_summaries, class_moves, merge_summari
 from postsieve.operators.reputation import with_relay
 from postsieve.operators.segmentation import Segmenter
 from postsieve.operators.term_stats import ClassSizes
+from postsieve.sources.archive import archive_texts, fetch_texts
 from postsieve.sources.arrivals import MESSAGES
 from postsieve.sources.models import stored_class_sizes
 from postsieve.sources.store import Store
@@ -47,20 +48,24 @@ def start_online_training(
 ) -> StreamingQuery:
     """Keep a log-odds model current in which each reported message counts once, by its latest report.
 
-    Only messages whose class is new or reversed are cut into words; a reversal moves their counts
-    from one class to the other.
+    Texts pass by the state into the store's archive. The state keeps only a message's id and time, which point there.
+    Only messages whose class is new or reversed are fetched and cut into words; a reversal moves their counts from one
+    class to the other.
     """
 
-    def learn(store: Store, matched: DataFrame) -> None:
-        latest = matched.groupBy("message_id", "received_at").agg(F.max("latest").alias("latest"))
+    def learn(store: Store, batch: DataFrame) -> None:
+        is_match = F.col("latest").isNotNull()
+        archive_texts(store, batch.where(~is_match))
+        latest = batch.where(is_match).groupBy("message_id", "received_at").agg(F.max("latest").alias("latest"))
         moves = _class_changes(store, Lookup.of(latest, "message_id", days=F.collect_set(MESSAGES.day)))
-        moved = moves.select("spam", "ham").pick_from(matched.select("message_id", "text"))
+        moved = fetch_texts(store, moves.select("spam", "ham"))
         sums = (F.sum(F.col("n") * F.col(side)).alias(f"{side}_count") for side in ("spam", "ham"))
         changes = term_rows(segmenter.bags(moved)).groupBy("term").agg(*sums)
         stage_count_changes(store, changes, ClassSizes(moves.totals["spam"] or 0, moves.totals["ham"] or 0))
 
     messages = feed.select("message_id", "received_at", clean_text(F.col("text")).alias("text"))
-    return runner.start_stateful(_matched(messages, reports), output, learn, every)
+    both = _matched(messages.drop("text"), reports).unionByName(messages, allowMissingColumns=True)
+    return runner.start_stateful(both, output, learn, every)
 
 
 def current_term_counts(store: Store) -> DataFrame:
