@@ -9,10 +9,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.reputation import fit_reputation, merge_reputation, with_relay
+from postsieve.operators.reputation import fit_reputation, upsert_outcomes, with_relay
 from postsieve.operators.segmentation import Segmenter
 from postsieve.operators.sketches import daily_reach_sketches
 from postsieve.operators.term_stats import ClassSizes, add_counts, count_terms
+from postsieve.sources.buckets import BucketedTable
 from postsieve.sources.models import save_term_stats, stored_class_sizes
 from postsieve.sources.store import Store
 
@@ -42,16 +43,20 @@ def stage_count_changes(store: Store, changes: DataFrame, sizes: ClassSizes) ->
 def upsert_reputation(store: Store, collection: str, mails: DataFrame) -> None:
     """Let a newer labelled collection override the stored `reputation`.
 
-    The table has relay and label, and in old_label and outcome what the last collection changed.
+    The table has relay and label and is bucketed by relay. It is never shuffled, and only the buckets in which a label
+    is new or flipped are rewritten. `reputation_changes` lists the collection's relays with their labels `before`.
     """
     if _is_applied(store, "reputation", collection):
         return
-    newer = fit_reputation(with_relay(mails))
-    stored = store.read("reputation") if "reputation" in store else newer.limit(0)
-    store.put("reputation", merge_reputation(stored, newer))
+    BucketedTable(store, "reputation", "relay", "label").upsert(fit_reputation(with_relay(mails)), "reputation_changes")
     _commit_applied(store, "reputation", collection)
 
 
+def reputation_with_outcomes(store: Store) -> DataFrame:
+    """relay, old_label, label and outcome of the last upsert, for every stored relay."""
+    return upsert_outcomes(store.read("reputation"), store.read("reputation_changes"))
+
+
 def add_reach_sketches(store: Store, messages: DataFrame) -> None:
     """Add deliveries to the stored `reach`, which keeps one pair of sketches per relay and day.
 

@@ -94,12 +94,13 @@ def backtest(mails: DataFrame) -> DataFrame:
     return judged.select(*mails.columns, earlier_mails, prediction.otherwise(HAM).alias("prediction"))
 
 
-def merge_reputation(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    """relay, old_label, label, outcome after letting the `newer` labels override the `stored` ones."""
-    old, new = F.col("old_label"), F.col("label")
-    both = stored.select("relay", new.alias("old_label")).join(newer.select("relay", "label"), "relay", "full")
-    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(old == new, "confirmed")
-    return both.select("relay", old, F.coalesce(new, old).alias("label"), outcome.otherwise("flipped").alias("outcome"))
+def upsert_outcomes(reputation: DataFrame, changes: DataFrame) -> DataFrame:
+    """relay, old_label, label and outcome, given the labels now and those that the upserted relays had `before`."""
+    before, label, is_untouched = F.col("before"), F.col("label"), F.col("upserted").isNull()
+    both = reputation.join(changes.select("relay", before, F.lit(True).alias("upserted")), "relay", "left")
+    outcome = F.when(is_untouched, "untouched").when(before.isNull(), "inserted").when(before == label, "confirmed")
+    old_label = F.when(is_untouched, label).otherwise(before)
+    return both.select("relay", old_label.alias("old_label"), label, outcome.otherwise("flipped").alias("outcome"))
 
 
 def fit_contact_reputation(mails: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from postsieve.functions import rules
 from postsieve.functions.labels import SPAM, UNKNOWN
 from postsieve.jobs.rules import evaluate_contact_rule, false_alarms, strict_contact_hits
 from postsieve.jobs.training import trained_filter
-from postsieve.jobs.updates import upsert_reputation
+from postsieve.jobs.updates import reputation_with_outcomes, upsert_reputation
 from postsieve.operators import reputation
 from postsieve.operators.evaluation import tabulate
 from postsieve.operators.joins import Lookup
@@ -79,7 +79,7 @@ def ip_reputation_upsert(spark: SparkSession, folder: str) -> DataFrame:
     corpus, store = Corpus(spark, folder), Store(spark, scratch_folder(spark, "reputation"))
     upsert_reputation(store, "train_mail", corpus.labeled("train"))
     upsert_reputation(store, "raw_mail", corpus.labeled("raw"))
-    return store.read("reputation")
+    return reputation_with_outcomes(store)
 
 
 def ip_reputation_backtest(spark: SparkSession, folder: str) -> DataFrame:

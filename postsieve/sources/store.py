@@ -78,6 +78,14 @@ class Store:
         log.info("writing %s to %s", name, location)
         return location
 
+    def reserve_partitions(self, name: str, filled: Iterable[str], schema: StructType, emptied: Iterable[str]) -> str:
+        """As `reserve` for some partitions of a table. The caller writes each `filled` one to `part=<partition>`."""
+        folder, emptied = self._new_folder(name), set(emptied)
+        kept = {part: held for part, held in self._folders.get(name, {}).items() if part not in emptied}
+        self._folders[name] = kept | {part: {f"{folder}/part={part}": 0} for part in filled}
+        self._schemas[name] = schema.jsonValue()
+        return f"{self.path}/{folder}"
+
     def append(
         self, name: str, rows: DataFrame, partition: Column | None = None, combine: Combine | None = None
     ) -> None:

@@ -10,6 +10,7 @@ import pytest
 from postsieve.cli import main
 from postsieve.jobs.report_labels import apply_reports, labeled_messages
 from postsieve.jobs.training import fit_logistic_resumably
+from postsieve.jobs.updates import reputation_with_outcomes
 from postsieve.operators.evaluation import CoverageError, require_one_each
 from postsieve.operators.logistic import Descent, Schedule
 from postsieve.sources.answers import write_answers
@@ -172,7 +173,8 @@ def test_updates_are_atomic_and_idempotent(spark, tmp_path, monkeypatch, odd_tab
         run(command, f"{odd_tables}/{collection}.parquet", collection, *word_lists, tmp_path)
 
     def stored():
-        return Store(spark, str(tmp_path)).read(table).drop("df")
+        store = Store(spark, str(tmp_path))
+        return reputation_with_outcomes(store) if table == "reputation" else store.read(table).drop("df")
 
     update("train_mail")
     before = rows_of(stored())
