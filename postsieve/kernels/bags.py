@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from postsieve.kernels.batches import as_lists, pieces
+from postsieve.kernels.batches import as_lists
 
 
 def count_ids(ids, sizes, terms, is_kept=None):
@@ -18,19 +18,8 @@ def count_ids(ids, sizes, terms, is_kept=None):
     return as_lists(entries, np.bincount(cells >> id_bits, minlength=len(sizes)))
 
 
-def count_words(word_lists):
-    """Turn lists of words into lists of (term, n) in code point order."""
-    bags = []
-    for piece in pieces(word_lists):
-        encoded = word_lists[piece].flatten().dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary).to_numpy()
-        ids = np.argsort(order)[encoded.indices.to_numpy()]
-        bags.append(count_ids(ids, word_lists[piece].value_lengths().to_numpy(), encoded.dictionary.take(order)))
-    return pa.concat_arrays(bags)
-
-
 def count_buckets(word_lists, buckets):
-    """As `count_words`, with each word replaced by the bucket that its checksum picks."""
+    """Turn lists of words into sorted lists of (term, n), where a word's term is the bucket that its checksum picks."""
     encoded = word_lists.flatten().dictionary_encode()
     numbers = np.array([zlib.crc32(word.encode()) % buckets for word in encoded.dictionary.to_pylist()], int)
     sizes = word_lists.value_lengths().to_numpy()

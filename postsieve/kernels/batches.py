@@ -4,14 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Working on this many bytes of text, or words, at a time keeps the arrays within the processor's cache.
+# Working on this many bytes of text at a time keeps the arrays within the processor's cache.
 PIECE_SIZE = 100_000
 
 
 def pieces(batch):
-    """Yield slices that cover a batch of texts or of word lists, each about `PIECE_SIZE` long. No row is divided."""
-    is_list = batch.type.num_fields > 0
-    sizes = (batch.value_lengths() if is_list else pc.binary_length(batch)).to_numpy()
+    """Yield slices that cover a batch of texts, each about `PIECE_SIZE` long. No row is divided."""
+    sizes = pc.binary_length(batch).to_numpy()
     piece_no = (np.cumsum(sizes) - sizes) // PIECE_SIZE
     edges = [0, *(np.flatnonzero(np.diff(piece_no)) + 1).tolist(), len(batch)]
     for start, stop in zip(edges, edges[1:]):

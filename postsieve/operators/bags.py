@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from postsieve.kernels.bags import count_buckets, count_words, look_up
+from postsieve.kernels.bags import count_buckets, look_up
 from postsieve.operators.joins import Lookup
 from postsieve.sources.scratch import spill
 
@@ -22,13 +22,26 @@ def bag_type(term_type: str = "string") -> str:
 
 
 def bag_of(words: Column) -> Column:
-    """The bag of an array of words."""
+    """The bag of an array of words, counted in the JVM: they are sorted, and each run of equal words is measured.
 
-    @F.arrow_udf(bag_type())
-    def count(word_lists: pa.Array) -> pa.Array:
-        return count_words(word_lists)
+    This is a generator of exactly one value, so it must be a column of its own. That keeps Spark from copying the work
+    into later filters, or into the arguments of Python functions, where it cannot evaluate nested lambdas.
+    """
+
+    def count_runs(in_order: Column) -> Column:
+        def entries(ends: Column) -> Column:
+            def entry(end: Column, run: Column) -> Column:
+                n = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+                return F.struct(in_order[end].alias("term"), n.cast("bigint").alias("n"))
+
+            return F.transform(ends, entry)
+
+        places = F.sequence(F.lit(0), F.size(in_order))
+        run_ends = F.filter(places, lambda at: ~F.get(in_order, at).eqNullSafe(F.get(in_order, at + 1)))
+        return F.transform(F.array(run_ends), entries)[0]
 
-    return count(words)
+    # Transforming an array of one value computes that value once, however often the function uses it.
+    return F.explode(F.transform(F.array(F.sort_array(words)), count_runs))
 
 
 def hash_bags(mails: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:

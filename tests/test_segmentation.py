@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postsieve.jobs.classifiers import run_with_new_words
-from postsieve.kernels.bags import count_words
 from postsieve.kernels.batches import as_lists
 from postsieve.kernels.lattice import FEW_STRETCHES, cut_with_trie, index_lexicon
+from postsieve.operators.bags import bag_of
 from postsieve.operators.lexicon import discover_words
 from postsieve.operators.segmentation import BroadcastSegmenter, JoinSegmenter, han_segmenter
 from postsieve.plans.text import segment_with_new_words
@@ -68,10 +68,11 @@ def test_a_long_text_without_seams_is_cut_whole():
     assert cut_batch(["一" * 20_001], {"一一": 5, "一": 1}) == [["一一"] * 10_000 + ["一"]]
 
 
-@settings(deadline=None)
-@given(st.lists(st.lists(st.text("ab𐐨ｚ", min_size=1, max_size=2))))
-def test_bags_are_counts_in_code_point_order(word_lists):
-    bags = count_words(pa.array(word_lists, pa.list_(pa.string()))).to_pylist()
+def test_bags_are_counts_in_code_point_order(spark):
+    word_lists = [list(words) for size in range(5) for words in product(["", "a", "ab", "b", "𐐨", "ｚ"], repeat=size)]
+    word_lists.append([str(n % 70_000) for n in range(200_000)])
+    mails = spark.createDataFrame(enumerate(word_lists), "mail_id bigint, words array<string>")
+    bags = [bag for _, bag in sorted(rows_of(mails.select("mail_id", bag_of(F.col("words")))))]
     expected = [sorted(Counter(words).items()) for words in word_lists]
     assert [[(entry["term"], entry["n"]) for entry in bag] for bag in bags] == expected
 
