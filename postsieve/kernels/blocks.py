@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 
 from postsieve.kernels.bags import look_up
+from postsieve.kernels.batches import as_lists
 
 # A block has three arrays with a value per mail, then two with a value per matrix entry.
 BLOCK_FIELDS = ("lengths", "labels", "folds", "term_ids", "counts")
 MAILS_PER_BLOCK = 2048
+TOTAL_IDS = (-1, -2)
 
 
 def pack(batches, vocabulary):
@@ -16,42 +18,83 @@ def pack(batches, vocabulary):
         for first in range(0, batch.num_rows, MAILS_PER_BLOCK):
             bags, labels, folds = batch.slice(first, MAILS_PER_BLOCK).columns
             bags = look_up(bags, vocabulary.value, ["term_id", "n"], keep_unknown=False)
-            per_mail = [column.to_numpy().astype(np.int32) for column in (bags.value_lengths(), labels, folds)]
-            per_entry = [bags.flatten().field(name).to_numpy() for name in ("term_id", "n")]
-            narrowed = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in per_entry]
-            yield pa.record_batch([[values.tobytes()] for values in per_mail + narrowed], names=BLOCK_FIELDS)
+            yield pa.record_batch(_block(bags, labels, folds, bags.flatten().field("term_id").to_numpy()))
 
 
-def unpack(batches):
+def pack_in_tiles(batches, terms_per_block):
+    """Turn each batch of (bag of term ids, label, fold) into a block that numbers only the terms that it uses.
+
+    Its `tiles` say which those are: for each block of terms, their ascending places in it.
+    """
     for batch in batches:
-        for row in range(batch.num_rows):
-            buffers = [column[row].as_buffer() for column in batch.columns]
-            lengths, labels, folds = (np.frombuffer(buffer, np.int32) for buffer in buffers[:3])
-            widths = (max(len(buffer), 1) // max(lengths.sum(), 1) for buffer in buffers[3:])
-            term_ids, counts = (np.frombuffer(buffer, f"u{width}") for buffer, width in zip(buffers[3:], widths))
-            yield lengths, labels, folds, term_ids.astype(np.intp), counts.astype(float)
+        bags, labels, folds = batch["bag"], batch["label"], batch["fold"]
+        used, own_ids = np.unique(bags.flatten().field("term_id").to_numpy(), return_inverse=True)
+        term_blocks, sizes = np.unique(used // terms_per_block, return_counts=True)
+        parts = term_blocks.astype(np.int64), as_lists((used % terms_per_block).astype(np.int32), sizes)
+        tiles = pa.StructArray.from_arrays(parts, ["term_block", "places"])
+        yield pa.record_batch(_block(bags, labels, folds, own_ids) | {"tiles": as_lists(tiles, [len(tiles)])})
 
 
-def residual_sums(batches, weights, biases, held_out):
-    """Per row of the broadcast `weights`: the sums of r * counts, term by term, then the sums of r and of the log loss.
+def _block(bags, labels, folds, term_ids):
+    per_mail = [column.to_numpy().astype(np.int32) for column in (bags.value_lengths(), labels, folds)]
+    per_entry = term_ids, bags.flatten().field("n").to_numpy()
+    narrowed = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in per_entry]
+    return {name: [values.tobytes()] for name, values in zip(BLOCK_FIELDS, per_mail + narrowed)}
+
 
-    r is a mail's sigmoid(margin) - label. Mails in the fold that the model holds out add nothing.
+def _unpack(batch, row):
+    buffers = [batch[name][row].as_buffer() for name in BLOCK_FIELDS]
+    lengths, labels, folds = (np.frombuffer(buffer, np.int32) for buffer in buffers[:3])
+    widths = (max(len(buffer), 1) // max(lengths.sum(), 1) for buffer in buffers[3:])
+    term_ids, counts = (np.frombuffer(buffer, f"u{width}") for buffer, width in zip(buffers[3:], widths))
+    return lengths, labels, folds, term_ids.astype(np.intp), counts.astype(float)
+
+
+def _add_residuals(sums, block, weights, biases, held_out):
+    """Add to each model's row of `sums`: r * counts, term by term, then r, then the log loss.
+
+    r is a mail's sigmoid(margin) - label. Mails in the folds that the model holds out add nothing.
     """
+    for total, weight, bias, left_out in zip(sums, weights, biases, held_out):
+        lengths, labels, folds, term_ids, counts = block
+        if left_out:
+            trains = ~np.isin(folds, left_out)
+            entries = np.flatnonzero(np.repeat(trains, lengths))
+            lengths, labels, term_ids, counts = lengths[trains], labels[trains], term_ids[entries], counts[entries]
+        filled, margins = lengths > 0, np.full(len(lengths), float(bias))
+        margins[filled] += np.add.reduceat(weight[term_ids] * counts, (np.cumsum(lengths) - lengths)[filled])
+        softplus = np.logaddexp(0, margins)
+        residuals = np.exp(margins - softplus) - labels
+        np.add.at(total, term_ids, counts * np.repeat(residuals, lengths))
+        total[-2:] += residuals.sum(), (softplus - labels * margins).sum()
+
+
+def residual_sums(batches, weights, biases, held_out):
+    """The sums over all of a task's blocks, with a row per row of the broadcast `weights`."""
     weights = weights.value
     sums = np.zeros((len(weights), weights.shape[1] + 2))
-    for lengths, labels, folds, term_ids, counts in unpack(batches):
-        filled = lengths > 0
-        starts = (np.cumsum(lengths) - lengths)[filled]
-        for total, weight, bias, fold in zip(sums, weights, biases, held_out):
-            margins = np.full(len(lengths), float(bias))
-            margins[filled] += np.add.reduceat(weight[term_ids] * counts, starts)
-            softplus, trains = np.logaddexp(0, margins), folds != fold
-            residuals = (np.exp(margins - softplus) - labels) * trains
-            np.add.at(total, term_ids, counts * np.repeat(residuals, lengths))
-            total[-2:] += residuals.sum(), (softplus - labels * margins)[trains].sum()
+    for batch in batches:
+        for row in range(batch.num_rows):
+            _add_residuals(sums, _unpack(batch, row), weights, biases, held_out)
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
+def tile_sums(batches, models, biases, held_out, terms_per_block):
+    """The sums by term_id for blocks that come with their own terms' weights, in a column for each of `models`.
+
+    The sums of r and of the log loss have the term ids in `TOTAL_IDS`.
+    """
+    for batch in batches:
+        for row in range(batch.num_rows):
+            term_blocks, places = batch["tiles"][row].values.flatten()
+            firsts = np.repeat(term_blocks.to_numpy() * terms_per_block, places.value_lengths().to_numpy())
+            term_ids = np.append(firsts + places.flatten().to_numpy(), TOTAL_IDS)
+            weights = [batch[name][row].values.to_numpy() for name in models]
+            sums = np.zeros((len(models), len(term_ids)))
+            _add_residuals(sums, _unpack(batch, row), weights, biases, held_out)
+            yield pa.record_batch({"term_id": term_ids, **dict(zip(models, sums))})
+
+
 def add_sums(batches):
     """Add up partial results of `residual_sums`, holding only one batch of them at a time."""
     total = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])

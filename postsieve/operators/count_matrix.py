@@ -1,31 +1,33 @@
 """The mails-by-terms count matrix, for fits that pass over it many times."""
 
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.labels import log_loss
-from postsieve.kernels.blocks import BLOCK_FIELDS, add_sums, pack, residual_sums
-from postsieve.operators.bags import term_rows
+from postsieve.kernels.blocks import BLOCK_FIELDS, TOTAL_IDS, add_sums, pack, pack_in_tiles, residual_sums, tile_sums
+from postsieve.operators.bags import join_within_bags
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import broadcast_limit
-from postsieve.operators.scoring import LinearModel, score_in_place
 from postsieve.operators.term_vectors import TableVector, TermVector
 from postsieve.session import session_setting
-from postsieve.sources.scratch import scratch_scope, spill
+from postsieve.sources.scratch import checkpoint_with_totals, scratch_scope, spill
 
-NO_FOLD = -1
 # How many partial sums one task, or the final step, adds up at most.
 FAN_IN = 32
 # A pass over fewer packed bytes than this takes less time than starting a task for it.
 LEAST_TASK_BYTES = 8 << 20
+TERMS_PER_BLOCK = 1 << 16
+MAIL_BLOCKS_PER_TASK = 16
+_BLOCK = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
+_TILED_BLOCK = f"{_BLOCK}, tiles array<struct<term_block: bigint, places: array<int>>>"
 
 
 class ResidualSums(NamedTuple):
@@ -36,10 +38,10 @@ class ResidualSums(NamedTuple):
     log_losses: Sequence[float]
 
 
-def count_matrix(bags: DataFrame, vocabulary: Vocabulary) -> AbstractContextManager["PackedCounts | JoinedCounts"]:
+def count_matrix(bags: DataFrame, vocabulary: Vocabulary) -> AbstractContextManager["PackedCounts | TiledCounts"]:
     """The matrix of bags with a `label` and optionally a `fold`, for use in a `with` block."""
     rows = bags.select("bag", "label", F.col("fold") if "fold" in bags.columns else F.lit(0).alias("fold"))
-    return PackedCounts(rows, vocabulary) if vocabulary.terms.is_small else nullcontext(JoinedCounts(rows, vocabulary))
+    return PackedCounts(rows, vocabulary) if vocabulary.terms.is_small else TiledCounts.of(rows, vocabulary)
 
 
 class PackedCounts:
@@ -51,13 +53,10 @@ class PackedCounts:
 
     def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
         term_ids = vocabulary.terms.select("term_id").broadcast_columns
-        schema = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
-        self._blocks = rows.mapInArrow(partial(pack, vocabulary=term_ids), schema)
+        self._blocks = rows.mapInArrow(partial(pack, vocabulary=term_ids), _BLOCK)
 
     def __enter__(self) -> "PackedCounts":
-        # A block holds thousands of mails already, so the cache must not group thousands of them.
-        with session_setting(self._blocks.sparkSession, "spark.sql.inMemoryColumnarStorage.batchSize", 1):
-            self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        _cache(self._blocks)
         size = self._blocks.agg(F.sum(sum(map(F.octet_length, BLOCK_FIELDS)))).first()[0] or 0
         self._partitions = max(min(self._blocks.rdd.getNumPartitions(), math.ceil(size / LEAST_TASK_BYTES)), 1)
         return self
@@ -66,9 +65,9 @@ class PackedCounts:
         self._blocks.unpersist()
 
     def residual_sums(
-        self, weights: Sequence[np.ndarray], biases: Sequence[float], held_out: Sequence[int]
+        self, weights: Sequence[np.ndarray], biases: Sequence[float], held_out: Sequence[Sequence[int]]
     ) -> ResidualSums:
-        """One pass for all models, each over the mails outside its held-out fold."""
+        """One pass for all models, each over the mails outside its held-out folds."""
         spark, total = self._blocks.sparkSession, np.zeros((len(weights), len(weights[0]) + 2))
         shared = spark.sparkContext.broadcast(np.array(weights))
         one_pass = partial(residual_sums, weights=shared, biases=biases, held_out=held_out)
@@ -76,35 +75,82 @@ class PackedCounts:
         while partitions > min(FAN_IN, max(broadcast_limit(spark) // total.nbytes, 1)):
             partitions = math.ceil(partitions / FAN_IN)
             sums = sums.repartition(partitions).mapInArrow(add_sums, "sums binary")
-        # The plan has nothing to adapt, and adaptive execution would spend a job on looking at the cache.
-        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-            for (part,) in sums.collect():
-                total += np.frombuffer(part).reshape(total.shape)
+        for (part,) in sums.collect():
+            total += np.frombuffer(part).reshape(total.shape)
         shared.destroy()
         return ResidualSums(total[:, :-2], total[:, -2], total[:, -1])
 
 
-class JoinedCounts:
-    """The same passes for weights that are a table: mails are scored by a join, and their residuals summed by term."""
+@dataclass(frozen=True)
+class TiledCounts:
+    """The same passes for weights that are a table, with the matrix tiled by mail block and term block.
 
-    def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
-        self._rows, self._vocabulary = rows.withColumn("counts", F.col("bag")), vocabulary
+    The bags meet the vocabulary once. After that `blocks`, the tiles of each mail block together, stay cached where
+    they are, and so do `routes`, which list by term block the terms that each tile uses. In a pass, a mail block gets
+    the weights of just its own terms and returns one partial sum for each. Lost partitions are read again from storage.
+    """
+
+    blocks: DataFrame
+    routes: DataFrame
+    partitions: int
+
+    @classmethod
+    @contextmanager
+    def of(cls, rows: DataFrame, vocabulary: Vocabulary) -> Iterator["TiledCounts"]:
+        with scratch_scope():
+            indexed = join_within_bags(rows, vocabulary.terms.select("term_id"), ["term_id", "n"])
+            packed = indexed.mapInArrow(partial(pack_in_tiles, terms_per_block=TERMS_PER_BLOCK), _TILED_BLOCK)
+            packed = spill(packed.withColumn("mail_block", F.monotonically_increasing_id()))
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            partitions = max(math.ceil(packed.count() / MAIL_BLOCKS_PER_TASK), cores)
+            sides = ("mail_block", packed), ("term_block", packed.select("mail_block", F.inline("tiles")))
+            pinned = [_cache(side.repartition(partitions, key).sortWithinPartitions(key)) for key, side in sides]
+            try:
+                # Spark relies on a cache's partitioning only once the cache is filled.
+                for side in pinned:
+                    side.count()
+                yield cls(*pinned, partitions)
+            finally:
+                for side in pinned:
+                    side.unpersist()
 
-    @scratch_scope()
     def residual_sums(
-        self, weights: Sequence[TableVector], biases: Sequence[float], held_out: Sequence[int]
+        self, weights: Sequence[TableVector], biases: Sequence[float], held_out: Sequence[Sequence[int]]
     ) -> ResidualSums:
-        names, label = [f"model_{place}" for place in range(len(weights))], F.col("label")
-        terms = self._vocabulary.with_weights(**dict(zip(names, weights)))
-        models = {name: LinearModel(terms, F.col(name), float(bias)) for name, bias in zip(names, biases)}
-        scored = score_in_place(self._rows, **models)
-
-        def outcome(name: str, fold: int):
-            residual, loss = (1 + F.tanh(F.col(name) / 2)) / 2 - label, log_loss(label, F.col(name))
-            return F.when(F.col("fold") != fold, F.struct(residual.alias("residual"), loss.alias("loss"))).alias(name)
-
-        outcomes = spill(scored.select(*map(outcome, names, held_out), F.col("counts").alias("bag")))
-        by_term = term_rows(outcomes).groupBy("term")
-        by_term = by_term.agg(*(F.sum(F.col("n") * F.col(name)["residual"]).alias(name) for name in names))
-        sums = (F.array(*(F.zeroifnull(F.sum(f"{name}.{part}")) for name in names)) for part in ("residual", "loss"))
-        return ResidualSums(weights[0].table.join(by_term), *outcomes.agg(*sums).first())
+        """One pass for all models, each over the mails outside its held-out folds."""
+        models = {f"model_{place}": vector for place, vector in enumerate(weights)}
+        settings = {"models": list(models), "biases": biases, "held_out": held_out, "terms_per_block": TERMS_PER_BLOCK}
+        schema = ", ".join(["term_id bigint", *(f"{name} double" for name in models)])
+        partial_sums = self.with_weights(**models).mapInArrow(partial(tile_sums, **settings), schema)
+        by_term = partial_sums.groupBy("term_id").agg(*(F.sum(name).alias(name) for name in models))
+
+        def total(term_id: int) -> Column:
+            return F.array(*(F.zeroifnull(F.sum(F.when(F.col("term_id") == term_id, F.col(name)))) for name in models))
+
+        by_term, found = checkpoint_with_totals(by_term, residuals=total(TOTAL_IDS[0]), losses=total(TOTAL_IDS[1]))
+        return ResidualSums(weights[0].table.join(by_term, "term_id"), found["residuals"], found["losses"])
+
+    def with_weights(self, **models: TableVector) -> DataFrame:
+        """The blocks, unmoved, with an array per model that has the weights of the block's own terms in their order."""
+
+        def in_order_of(key: str) -> list[Column]:
+            rows = F.sort_array(F.collect_list(F.struct(key, *models)))
+            return [rows[name].alias(name) for name in models]
+
+        def gathered(name: str) -> Column:
+            return F.transform("places", lambda place: F.col(name)[place]).alias(name)
+
+        table, term_block = next(iter(models.values())).table.rows, F.expr(f"term_id div {TERMS_PER_BLOCK} term_block")
+        weights = table.select(term_block, "term_id", *(vector.column.alias(name) for name, vector in models.items()))
+        weights = weights.repartition(self.partitions, "term_block").groupBy("term_block").agg(*in_order_of("term_id"))
+        sent = self.routes.join(weights.hint("merge"), "term_block")
+        sent = sent.select("mail_block", "term_block", *map(gathered, models))
+        received = sent.repartition(self.partitions, "mail_block").groupBy("mail_block").agg(*in_order_of("term_block"))
+        both = self.blocks.join(received.hint("merge"), "mail_block", "left")
+        return both.withColumns({name: F.coalesce(F.flatten(name), F.array()) for name in models})
+
+
+def _cache(blocks: DataFrame) -> DataFrame:
+    """A row holds thousands of values already, so the cache must not group thousands of rows."""
+    with session_setting(blocks.sparkSession, "spark.sql.inMemoryColumnarStorage.batchSize", 1):
+        return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)

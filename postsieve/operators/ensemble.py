@@ -99,7 +99,7 @@ def held_out_margins(
     # Every fold's vocabulary lies within that of the last subset, which holds nothing out.
     vocabulary = Vocabulary.fit(subsets[-1])
     idfs = vocabulary.vectors(subsets[-1].terms, *(stats.idf() for stats in subsets))
-    starts = [Descent.start(idfs[fold], stats.sizes.total, held_out=fold) for fold, stats in enumerate(subsets)]
+    starts = [Descent.start(idfs[fold], stats.sizes.total, held_out=[fold]) for fold, stats in enumerate(subsets)]
     models = {
         "bayes_margin": [model.linear for model in fit_each(subsets)],
         "logistic_margin": linear_models(vocabulary, descend(train, vocabulary, starts)),

@@ -74,7 +74,7 @@ class Vocabulary:
         names = [f"value_{position}" for position in range(len(values))]
         numbers = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(names, values)]
         if not self.terms.is_small:
-            return VectorTable(self.terms.table.select("term")).join(table.select(*numbers).table)
+            return VectorTable(self.terms.table.select("term", "term_id")).join(table.select(*numbers).table)
         if table is self.terms:
             rows = table.table.select("term_id", *numbers)
         else:

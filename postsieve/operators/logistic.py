@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.count_matrix import NO_FOLD, count_matrix
+from postsieve.operators.count_matrix import count_matrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.scoring import LinearModel
 from postsieve.operators.term_stats import TermStats
@@ -40,18 +40,20 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Descent:
-    """One fit in progress. `idf` is 0 for the terms that it must not use."""
+    """One fit in progress. `idf` is 0 for the terms that it must not use, and `held_out` lists such folds of mail."""
 
     idf: TermVector
     weights: TermVector
     mails: int
     schedule: Schedule = Schedule()
-    held_out: int = NO_FOLD
+    held_out: Sequence[int] = ()
     iterations: int = 0
     settled: bool = False
 
     @classmethod
-    def start(cls, idf: TermVector, mails: int, schedule: Schedule = Schedule(), held_out: int = NO_FOLD) -> "Descent":
+    def start(
+        cls, idf: TermVector, mails: int, schedule: Schedule = Schedule(), held_out: Sequence[int] = ()
+    ) -> "Descent":
         return cls(idf, idf * 0, mails, schedule, held_out)
 
     @property
@@ -121,7 +123,7 @@ def fit_to_optimum(
     with count_matrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
 
         def evaluate(weights: TermVector) -> tuple[float, TermVector]:
-            sums = matrix.residual_sums([weights * start.idf], [0.0], [NO_FOLD])
+            sums = matrix.residual_sums([weights * start.idf], [0.0], [()])
             loss, slope = sums.log_losses[0] / start.mails, start.idf * sums.times_counts[0] / start.mails
             return float(loss + l2 / 2 * _dot(weights, weights)), slope + l2 * weights
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.operators.bags import HASH_BUCKETS, join_within_bags, term_rows, total_count
-from postsieve.operators.count_matrix import NO_FOLD, count_matrix
+from postsieve.operators.count_matrix import count_matrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.joins import Lookup
 from postsieve.operators.scoring import LinearModel
@@ -76,9 +76,9 @@ def fit_hashed(stats: TermStats, buckets: int = HASH_BUCKETS) -> NaiveBayes:
     return replace(model, vocabulary_size=buckets, denominators=tuple(total + unused for total in model.denominators))
 
 
-def fit_each(subsets: Sequence[TermStats]) -> list[NaiveBayes]:
-    """One model per set of statistics, which must share their table. A set may lack a class."""
-    return _normalize([_unnormalized(stats, stats.idf()) for stats in subsets])
+def fit_each(subsets: Sequence[TermStats], idf: Column | None = None) -> list[NaiveBayes]:
+    """As `fit_naive_bayes` for each set of statistics, which must share their table. A set may lack a class."""
+    return _normalize([_unnormalized(stats, stats.idf() if idf is None else idf) for stats in subsets])
 
 
 def fit_grid(bags: DataFrame, stats: TermStats, min_counts: Sequence[int]) -> dict[tuple[int, str], NaiveBayes]:
@@ -127,7 +127,7 @@ def adapt_to_unlabeled(stats: TermStats, unlabeled: DataFrame, iterations: int =
     with count_matrix(unlabeled.withColumn("label", F.lit(0)), vocabulary) as matrix:
         for _ in range(iterations):
             # With label 0 the residual is p, and under the negated model it is 1 - p.
-            counts, mails, _ = matrix.residual_sums([weights, -weights], [bias, -bias], [NO_FOLD] * 2)
+            counts, mails, _ = matrix.residual_sums([weights, -weights], [bias, -bias], [(), ()])
             weights, bias = refit(*counts, stats.sizes + ClassSizes(*mails))
     return LinearModel(vocabulary.with_weights(weight=weights), F.col("weight"), bias)
 

@@ -27,7 +27,7 @@ _ON_COLUMNS = {
 
 
 class VectorTable:
-    """`rows` has one row per term. The vectors of one fit are expressions over its columns."""
+    """`rows` has every term and its term_id. The vectors of one fit are expressions over its columns."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
@@ -37,15 +37,15 @@ class VectorTable:
     def vector(self, column: Column) -> "TableVector":
         return self._in_use.setdefault(f"vector_{next(self._numbers)}", TableVector(self, column))
 
-    def join(self, values: DataFrame) -> list["TableVector"]:
-        """A vector for each column of `values` but `term`, with 0 where it has none.
+    def join(self, values: DataFrame, key: str = "term") -> list["TableVector"]:
+        """A vector for each column of `values` but `key`, with 0 where it has none.
 
         All vectors still in use are computed and stored on the way, so neither the table nor its plan keeps growing.
         """
-        added = [self.vector(F.zeroifnull(name).cast("double")) for name in values.columns if name != "term"]
+        added = [self.vector(F.zeroifnull(name).cast("double")) for name in values.columns if name != key]
         in_use = dict(self._in_use)
         columns = (vector.column.alias(name) for name, vector in in_use.items())
-        self.rows = checkpoint(self.rows.join(values, "term", "left").select("term", *columns))
+        self.rows = checkpoint(self.rows.join(values, key, "left").select("term", "term_id", *columns))
         for name, vector in in_use.items():
             vector.column = F.col(name)
         return added
