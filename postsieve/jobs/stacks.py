@@ -4,16 +4,20 @@ Each job publishes the table `predictions`, which it returns, and the fact `dev_
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import verdict
 from postsieve.operators import reputation
-from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels, held_out_margins
+from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels, Training, held_out_margins
 from postsieve.operators.evaluation import measures, require_one_each, tabulate
+from postsieve.operators.log_odds import fit_log_odds
+from postsieve.operators.scoring import score
 from postsieve.operators.segmentation import han_segmenter
 from postsieve.operators.stacking import VERDICT_CUTS, VOTE_CUTS, Stack, fit_stack, quantile_cuts
+from postsieve.operators.tree_stack import TreeStack
 from postsieve.sources.scratch import checkpoint, scratch_scope, spill
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
@@ -21,6 +25,7 @@ from postsieve.sources.tables import Corpus
 log = logging.getLogger(__name__)
 
 RULE_INPUTS = {"flag": VERDICT_CUTS, "trust": VOTE_CUTS}
+_BASE_MARGINS = dict(zip(("naive_bayes", "logistic"), MARGINS))
 
 
 @scratch_scope()
@@ -51,11 +56,30 @@ def run_out_of_fold_stack(corpus: Corpus, output: str) -> DataFrame:
     return _publish(dev, fit_stack(held_out, quantile_cuts(held_out, MARGINS)), output)
 
 
-def _publish(dev: DataFrame, stack: Stack, output: str) -> DataFrame:
+@scratch_scope()
+def run_margin_stack(corpus: Corpus, output: str, base_fraction: float = 0.5) -> DataFrame:
+    """A stack over five margins: naive Bayes, logistic regression, and log-odds plain, weighted and smoothed.
+
+    The five learn from `base_fraction` of the train mail, and the stack from their margins on the rest.
+    """
+    segmenter, in_base = han_segmenter(corpus.lexicon), Training(base_fraction=base_fraction).in_base
+    train = spill(segmenter.bags(corpus.labeled("train").drop("mailbox_id")))
+    base = BaseModels.fit(train.where(in_base))
+    variants = {"log_odds": {}, "weighted_log_odds": {"weighted": True}, "smoothed_log_odds": {"floor": 0.5}}
+    margins = _BASE_MARGINS | {name: f"{name}_score" for name in variants}
+    fitted = [base.bayes, base.logistic, *(fit_log_odds(base.stats, **settings) for settings in variants.values())]
+    models = dict(zip(margins.values(), fitted))
+
+    unseen = checkpoint(score(train.where(~in_base), **models))
+    stack = fit_stack(unseen, quantile_cuts(unseen, list(models)))
+    return _publish(score(segmenter.bags(corpus.mail("dev").drop("mailbox_id")), **models), stack, output, margins)
+
+
+def _publish(dev: DataFrame, stack: Stack | TreeStack, output: str, margins: Mapping = _BASE_MARGINS) -> DataFrame:
     store = Store(dev.sparkSession, output)
-    predictions = store.put("predictions", dev.withColumn("prediction", stack.prediction))
-    bayes, logistic = (verdict(F.col(margin)) for margin in MARGINS)
-    models = {"naive_bayes": bayes, "logistic": logistic, "stack": F.col("prediction")}
+    judged = stack.with_margin(dev, "margin").withColumn("prediction", verdict(F.col("margin"))).drop("margin")
+    predictions = store.put("predictions", judged)
+    models = {model: verdict(F.col(margin)) for model, margin in margins.items()} | {"stack": F.col("prediction")}
     lines = [{"model": model, **measures(prediction, ["accuracy"])} for model, prediction in models.items()]
     accuracy = dict(tabulate(predictions, lines).collect())
     log.info("dev accuracy: %s", accuracy)

@@ -67,6 +67,15 @@ def accuracy_lines(**predictions: Column) -> list[dict]:
     ]
 
 
+def accuracy_by_model(predicted: DataFrame, models: Sequence[str]) -> list[dict]:
+    """The values of `accuracy_lines` for any number of columns of verdicts, from one narrow aggregation."""
+    long = predicted.unpivot(["split", "label"], list(models), "model", "prediction")
+    rates = error_rates(long.withColumn("line", F.struct("model", "split")), "line").collect()
+    found, nothing = {tuple(line): values for line, *values in rates}, (0, 0, 0, None, None, None)
+    lines = ((model, split) for model in models for split in ("train", "dev"))
+    return [dict(zip(("model", "split", *ERROR_MEASURES), (*line, *found.get(line, nothing)))) for line in lines]
+
+
 def tabulate(scored: DataFrame, lines: Sequence[dict]) -> DataFrame:
     """One row per line, whose entries are constants or aggregates over all of `scored`, in one pass."""
     return scored.agg(as_array(lines).alias("lines")).select(F.inline("lines"))
