@@ -16,7 +16,7 @@ def spread_texts(rows: DataFrame, shrink: Callable[[Column], Column] = lambda te
     """Shrink each text, and give every core a share of a small input, whose few row groups would occupy only some."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shrunk = rows.withColumn("text", shrink(F.col("text")))
-    size = input_bytes(rows, max_files=cores // 2)
+    size = None if rows.isStreaming else input_bytes(rows, max_files=cores // 2)
     if size is None or size >= cores * _LARGEST_SPLIT_BYTES:
         return shrunk
     if size >= cores * _SMALLEST_SPLIT_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores / 2:
