@@ -15,6 +15,7 @@ from postsieve.jobs import (
     ingest,
     lexicon,
     mail_files,
+    release,
     report_labels,
     rules,
     split,
@@ -22,6 +23,7 @@ from postsieve.jobs import (
     training,
     updates,
 )
+from postsieve.operators.committee import GROUPS
 from postsieve.operators.ensemble import Training
 from postsieve.operators.logistic import Schedule
 from postsieve.operators.reputation import reputation_lookup
@@ -58,6 +60,8 @@ _ARGUMENTS = {
     "--min-count": {"type": int, "default": Training.min_count, "help": "occurrences that admit a term"},
     "--sample-fraction": {"type": float, "default": 1.0, "help": "share of the train mail to learn from"},
     "--base-fraction": {"type": float, "default": 1.0, "help": "share of that sample for the stack's base models"},
+    "--groups": {"type": int, "default": GROUPS, "help": "groups of train mail that each fit three classifiers"},
+    "--candidates": {"nargs": "+", "choices": release.CANDIDATES, "default": release.CANDIDATES, "help": "to compare"},
 }
 _WORD_LISTS = ("--lexicon", "--stop-list")
 _FEATURES = ("--lexicon", "--min-count", "--sample-fraction", "--seed")
@@ -155,6 +159,12 @@ def _log_odds_new_words(spark, args):
     classifiers.run_with_new_words(_corpus(spark, args), args.output, args.single_file)
 
 
+@_command("log-odds-unseen-words", "tables", "output", *_WORD_LISTS, "--single-file")
+def _log_odds_unseen_words(spark, args):
+    """Classify while guessing, mail by mail, the words that neither lexicon nor training mail has."""
+    classifiers.run_with_unseen_words(_corpus(spark, args), args.output, args.single_file)
+
+
 @_command("backtest-retraining", "tables", "output", *_WORD_LISTS)
 def _backtest_retraining(spark, args):
     """Replay the feed with a filter retrained every midnight, and report each day's errors."""
@@ -185,6 +195,31 @@ def _stack_out_of_fold(spark, args):
     stacks.run_out_of_fold_stack(_corpus(spark, args), args.output)
 
 
+@_command("stack-margins", "tables", "output", "--lexicon")
+def _stack_margins(spark, args):
+    """Train a stack over the margins of five text models, and report its dev accuracy."""
+    stacks.run_margin_stack(_corpus(spark, args), args.output)
+
+
+@_command("stack-many", "tables", "output", *_WORD_LISTS, "--groups", "--single-file")
+def _stack_many(spark, args):
+    """Stack three classifiers per group of train mail, report every accuracy and answer the test mail."""
+    classifiers.run_committee(_corpus(spark, args), args.output, args.groups, args.single_file)
+
+
+@_command("release", "tables", "output", *_WORD_LISTS, "--candidates", "--single-file")
+def _release(spark, args):
+    """Refit the classifier that is best on dev mail, save it as a pyspark.ml model and answer the test mail."""
+    release.release_best(_corpus(spark, args), args.output, args.candidates, args.single_file)
+
+
+@_command("score-released", "table", "model", "output", "--single-file")
+def _score_released(spark, args):
+    """Classify a mail table by a released model, without any other table."""
+    mails = spark.read.schema(SCHEMAS["test_mail"]).parquet(args.table)
+    release.score_with_released(mails, args.model, args.output, args.single_file)
+
+
 @_command("contact-rule", "table", "output")
 def _contact_rule(spark, args):
     """Show the strict contact rule's precision on a labelled table and write its false alarms."""

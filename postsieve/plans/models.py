@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import verdict
-from postsieve.jobs.classifiers import run_logistic, run_stacked
-from postsieve.jobs.stacks import RULE_INPUTS, run_out_of_fold_stack, run_stack_with_rules
+from postsieve.jobs.classifiers import run_committee, run_logistic, run_stacked
+from postsieve.jobs.release import release_best
+from postsieve.jobs.stacks import RULE_INPUTS, run_margin_stack, run_out_of_fold_stack, run_stack_with_rules
 from postsieve.jobs.training import fit_logistic_resumably, train_stacked_model
 from postsieve.operators import naive_bayes
 from postsieve.operators.bags import hash_bags
 from postsieve.operators.ensemble import MARGINS, VERDICT_INPUTS, BaseModels, Training
 from postsieve.operators.evaluation import class_counts
 from postsieve.operators.features import Vocabulary
-from postsieve.operators.logistic import fit_to_optimum
-from postsieve.operators.scoring import classify_in_place, score
+from postsieve.operators.logistic import fit_logistic, fit_to_optimum
+from postsieve.operators.scoring import classify, classify_in_place, score
 from postsieve.operators.stacking import fit_stack
 from postsieve.operators.term_stats import count_terms
-from postsieve.plans.shared import labeled_texts, texts, word_segmenter
+from postsieve.plans.shared import document_bags, labeled_texts, texts, word_segmenter
 from postsieve.sources.models import load_stacked
 from postsieve.sources.scratch import checkpoint, scratch_folder, spill
 from postsieve.sources.store import Store
@@ -78,6 +79,13 @@ def logistic_converged(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("term_id", "term", "weight", F.lit(objective).alias("objective"))
 
 
+def spaced_text_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression on space-separated documents, whose vocabulary may outgrow any one machine."""
+    bags = document_bags(Corpus(spark, folder))
+    stats = count_terms(bags)
+    return classify(bags, fit_logistic(bags, stats, Vocabulary.fit(stats, id_type="bigint")), "margin")
+
+
 def stacked_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stack both models' verdicts with boosted trees, report accuracy and write the test answers."""
     predictions = run_stacked(Corpus(spark, folder), scratch_folder(spark, "stacked"))
@@ -116,3 +124,19 @@ def stack_with_rules(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_fold_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Classify dev mail by a stack trained on margins for mails that the base models never saw."""
     return run_out_of_fold_stack(Corpus(spark, folder), scratch_folder(spark, "fold-stack")).drop("label")
+
+
+def margin_stack(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify dev mail by a stack that weighs how sure each of five text models is, not just what it says."""
+    return run_margin_stack(Corpus(spark, folder), scratch_folder(spark, "margin-stack"))
+
+
+def stack_many_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack thirty classifiers that each learn from a tenth of the mail, report on all and write the test answers."""
+    predictions = run_committee(Corpus(spark, folder), scratch_folder(spark, "committee"))
+    return predictions.select("split", "mail_id", "label", "verdicts", "prediction")
+
+
+def release_best_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit the classifier that is best on dev mail on all labelled mail, save it, and answer the test mail with it."""
+    return release_best(Corpus(spark, folder), scratch_folder(spark, "release"))

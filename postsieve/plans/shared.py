@@ -1,8 +1,12 @@
 """Steps that many queries begin with."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postsieve.operators.segmentation import Segmenter, han_segmenter
+from postsieve.functions.labels import HAM, SPAM
+from postsieve.operators.joins import Lookup
+from postsieve.operators.segmentation import Segmenter, han_segmenter, spaced_bags
+from postsieve.sources.scratch import spill
 from postsieve.sources.tables import Corpus
 
 
@@ -24,3 +28,10 @@ def texts(corpus: Corpus, collection: str) -> DataFrame:
 def labeled_texts(corpus: Corpus, collection: str) -> DataFrame:
     """mail_id, label and text of the mails with a valid label."""
     return corpus.labeled(collection).select("mail_id", "label", "text")
+
+
+def document_bags(corpus: Corpus) -> DataFrame:
+    """doc_id, bag and label of every space-separated document, stored. Low quality stands in for spam."""
+    label = F.when(F.col("quality") == 0, SPAM).when(F.col("quality") == 1, HAM).alias("label")
+    labels = Lookup.of(corpus.table("labels").select("doc_id", label).dropna(), "doc_id")
+    return spill(spaced_bags(corpus.table("documents")).join(labels.join_side, "doc_id", "left"))

@@ -8,7 +8,8 @@ from postsieve.jobs.lexicon import adapt_lexicon
 from postsieve.jobs.split import sample_collection, split_collection
 from postsieve.operators.bags import term_rows
 from postsieve.operators.lexicon import discover_words
-from postsieve.operators.segmentation import han_segmenter
+from postsieve.operators.segmentation import han_segmenter, spaced_bags
+from postsieve.operators.unseen_words import GuessingSegmenter, first_seen_guesses
 from postsieve.plans.shared import term_segmenter, texts, word_segmenter
 from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.tables import Corpus
@@ -49,6 +50,13 @@ def segment_with_new_words(spark: SparkSession, folder: str) -> DataFrame:
     return _spell_out(han_segmenter(lexicon).words(texts(corpus, "train")))
 
 
+def guessed_words(spark: SparkSession, folder: str) -> DataFrame:
+    """List the names and slang that are guessed in dev or test mail but never in train mail: what is new out there."""
+    corpus = Corpus(spark, folder)
+    cut = GuessingSegmenter(corpus.lexicon).words_and_guesses(corpus.splits().select("split", "text"))
+    return first_seen_guesses(cut, is_old=F.col("split") == "train")
+
+
 def lexicon_reestimate(spark: SparkSession, folder: str) -> DataFrame:
     """Adapt the lexicon's frequencies to train mail, and write it as a table that segmentation can read."""
     return adapt_lexicon(Corpus(spark, folder), scratch_folder(spark, "lexicon"))
@@ -60,5 +68,10 @@ def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return term_rows(term_segmenter(corpus).bags(texts(corpus, "train")))
 
 
+def spaced_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each space-separated document's words where it lies, in the JVM."""
+    return term_rows(spaced_bags(Corpus(spark, folder).table("documents")))
+
+
 def _spell_out(segmented: DataFrame) -> DataFrame:
     return segmented.withColumns({"words": F.array_join("words", " "), "n_words": F.size("words").cast("bigint")})

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 from functools import cache, cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -44,6 +45,43 @@ def cut(text, freqs, total=None, longest=None):
     return words
 
 
+class Tagger:
+    """Tries every word at every place of a run of loose characters."""
+
+    def __init__(self, freqs):
+        self.freqs, self.n = freqs, Counter()
+        for word, freq in freqs.items():
+            self.n["start"] += freq
+            for previous, tag, char in self.steps(word):
+                self.n.update({tag: freq, (previous, "then", tag): freq, (tag, char): freq})
+
+    @staticmethod
+    def steps(word):
+        tags = "S" if len(word) == 1 else "B" + "M" * (len(word) - 2) + "E"
+        return zip(["start", *tags], tags, word)
+
+    def weight(self, word):
+        n = self.n
+        shares = ((n[p, "then", t] + 1) / (n[p] + 2) * (n[t, c] + 1) / (n[t] + 20902) for p, t, c in self.steps(word))
+        return math.fsum(map(math.log, shares))
+
+    def best_cut(self, run):
+        best, weight = {len(run): (0.0, [])}, cache(self.weight)
+        for start in reversed(range(len(run))):
+            values = {end: weight(run[start:end]) + best[end][0] for end in range(start + 1, len(run) + 1)}
+            top = max(values.values())
+            end = max(end for end, value in values.items() if value >= top - 1e-9)
+            best[start] = top, [run[start:end], *best[end][1]]
+        return best[0][1]
+
+    def recut(self, words):
+        final = []
+        for is_loose, run in groupby(words, lambda word: len(word) == 1):
+            run = list(run)
+            final += self.best_cut("".join(run)) if is_loose and "".join(run) not in self.freqs else run
+        return final
+
+
 def csv_records(text, has_header, has_labels):
     """(record_no, text, label, status) by Python's own CSV reader."""
     rows = [row for row in csv.reader(io.StringIO(text or "", newline=None)) if row][int(has_header) :]
@@ -181,6 +219,14 @@ class Mail:
     def words(self):
         return cut(clean(self.text), self.tables.freqs, self.tables.total, self.tables.longest)
 
+    @cached_property
+    def recut_words(self):
+        return self.tables.tagger.recut(self.words)
+
+    @cached_property
+    def guessed(self):
+        return [word for word in self.recut_words if len(word) > 1 and word not in self.tables.freqs]
+
     @cached_property
     def bag(self):
         return Counter(self.words)
@@ -219,6 +265,10 @@ class Tables:
         found = [(self.feed[r["message_id"]], int(r["label"]), r["reported_at"], r["report_id"]) for r in valid]
         return sorted(found, key=lambda report: report[2:])
 
+    @cached_property
+    def tagger(self):
+        return Tagger(self.freqs)
+
     @cached_property
     def examples(self):
         return [(mail.bag, mail.label) for mail in labeled(self.train)]

@@ -116,11 +116,40 @@ def spaced_text_log_odds(t):
     return [(doc, labels.get(doc), *model.judge(bag)) for doc, bag in bags.items()]
 
 
+@returns("doc_id bigint, label int, margin double, prediction int")
+def spaced_text_logistic(t):
+    bags = document_bags(t)
+    labels = {row["doc_id"]: 1 - row["quality"] for row in t.rows("labels") if row["quality"] in (0, 1)}
+    model = Logistic([(bag, labels[doc]) for doc, bag in bags.items() if doc in labels])
+    return [(doc, labels.get(doc), margin := model.margin(bag), int(margin > 0)) for doc, bag in bags.items()]
+
+
 @returns("split string, mail_id bigint, label int, score double, prediction int")
 def log_odds_job(t):
     return [(split, m.mail_id, m.label, *t.log_odds.judge(m.terms)) for split, m in t.splits]
 
 
+@returns("split string, mail_id bigint, label int, words string, guessed bigint, score double, prediction int")
+def unseen_words_job(t):
+    def terms(m):
+        return Counter(word for word in m.recut_words if word not in t.stop_words)
+
+    model = LogOdds((terms(m), m.label) for m in labeled(t.train))
+    for split, m in t.splits:
+        yield split, m.mail_id, m.label, " ".join(m.recut_words), len(m.guessed), *model.judge(terms(m))
+
+
+@returns("word string, uses bigint, mails bigint")
+def guessed_words(t):
+    old, new = (Features([Counter(m.guessed) for m in mails]) for mails in (t.train, t.dev + t.test))
+    return [(word, uses, new.df[word]) for word, uses in new.cf.items() if word not in old.cf]
+
+
+@returns("doc_id bigint, term string, n bigint")
+def spaced_term_counts(t):
+    return [(doc, *entry) for doc, bag in document_bags(t).items() for entry in bag.items()]
+
+
 def count_rows(model):
     ham, spam = model.counts
     return [(term, spam[term], ham[term], model.mails[1], model.mails[0]) for term in ham + spam]
@@ -260,6 +289,40 @@ def save_and_reload_models(t):
     return [(m.mail_id, *t.margins(m), majority[t.verdicts(m)]) for m in t.test]
 
 
+def candidates_fitted_on(mails):
+    """For each candidate, a function from a mail to its score, both margins and its prediction."""
+    examples, log_odds = [(m.bag, m.label) for m in mails], LogOdds((m.terms, m.label) for m in mails)
+    bayes, logistic = Bayes(examples), Logistic(examples)
+    tally = Counter((bayes.margin(bag) > 0, logistic.margin(bag) > 0, label) for bag, label in examples)
+
+    def stack(m):
+        one, other = bayes.margin(m.bag), logistic.margin(m.bag)
+        return None, one, other, int(tally[one > 0, other > 0, 1] > tally[one > 0, other > 0, 0])
+
+    return {
+        "log_odds": lambda m: (score := log_odds.score(m.terms), None, None, int(score > 0)),
+        "naive_bayes": lambda m: (None, margin := bayes.margin(m.bag), None, int(margin > 0)),
+        "logistic": lambda m: (None, None, margin := logistic.margin(m.bag), int(margin > 0)),
+        "stack": stack,
+    }
+
+
+def released(t, names):
+    fitted, dev = candidates_fitted_on(labeled(t.train)), labeled(t.dev)
+    correct = {name: sum(fitted[name](m)[-1] == m.label for m in dev) for name in names}
+    winner = max(names, key=correct.get)
+    judge = candidates_fitted_on(labeled(t.train + t.dev))[winner]
+    return ((m.mail_id, winner, ratio(correct[winner], len(dev)), *judge(m)) for m in t.test)
+
+
+@returns(
+    "mail_id bigint, model string, dev_accuracy double, score double, bayes_margin double, logistic_margin double, "
+    "prediction int"
+)
+def release_best_model(t):
+    return released(t, ["log_odds", "naive_bayes", "logistic", "stack"])
+
+
 @returns("mail_id bigint, flag int, strict_flag int")
 def contact_flag(t):
     return [(m.mail_id, flag(m.text), flag(m.text, STRICT_CONTACT)) for m in t.dev]

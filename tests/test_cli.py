@@ -17,6 +17,8 @@ PUBLISHED = {
     "fit-logistic {tables} --step 0.0001": "weights",
     "stack-with-rules {tables}": "predictions",
     "stack-out-of-fold {tables}": "predictions",
+    "stack-many {tables} --groups 2": "predictions",
+    "log-odds-unseen-words {tables}": "predictions",
     "contact-rule {tables}/dev_mail.parquet": "false_alarms",
     "blocklist {tables}/train_mail.parquet": "blocklist",
     "add-reports {tables}": "texts",

@@ -117,3 +117,8 @@ def test_rules_stay_in_the_jvm_and_read_only_what_they_need(spark, sample_tables
     plan = plan_of(rules.ip_reputation_fit(spark, sample_tables), capsys)
     assert "Python" not in plan and "mailbox_id" not in plan
     assert "PushedFilters: [In(label, [0,1])" in plan and "partial_max_by" in plan
+
+
+def test_spaced_words_are_counted_in_the_jvm_where_they_lie(spark, sample_tables, capsys):
+    plan = plan_of(text.spaced_term_counts(spark, sample_tables), capsys)
+    assert plan.count("sort_array") == 1 and not any(step in plan for step in ("Python", "Arrow", "hashpartitioning"))
