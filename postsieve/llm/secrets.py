@@ -37,7 +37,11 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """doc_id and spans for every row, whatever its doc_id. A null text has no spans. Other columns are ignored."""
+    """doc_id and spans for every row, whatever its doc_id. A null text has no spans. Other columns are ignored.
+
+    Spans with one start are ordered by kind. A very long text or run is scanned whole, in time proportional to its
+    length and about 50 times its size of memory. An empty table gives no rows.
+    """
     return docs.select("doc_id", _once(secret_spans(F.col("text"), false_discovery_rate)).alias("spans"))
 
 
@@ -87,7 +91,8 @@ def _candidates(text: Column) -> Column:
         def moved(start: Column) -> Column:
             return F.transform(locate(run["found"], _PART), lambda part: part.withField("end", start + part["end"]))
 
-        return F.array_union(F.array(run), let(run["end"] - F.length(run["found"]), moved))
+        parts = let(run["end"] - F.length(run["found"]), moved)
+        return F.when(run["found"].rlike("[_+/-]"), F.array_prepend(parts, run)).otherwise(F.array(run))
 
     def tested(match: Column) -> Column:
         start = match["end"] - F.length(match["found"])

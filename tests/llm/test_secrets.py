@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
+from itertools import groupby, pairwise
 from statistics import fmean, pvariance
 
 import pytest
@@ -40,6 +42,41 @@ def base_spans(text):
     return [(start, end, KINDS[rank]) for start, rank, end in sorted(found)]
 
 
+def chance_of_looking_so_random(token):
+    alphabet, n = next(symbols for symbols in ENCODINGS.values() if set(token) <= set(symbols)), len(token)
+
+    def share(pattern, symbols=alphabet):
+        return len(re.findall(pattern, symbols)) / len(symbols)
+
+    k, uses, kinds = len(alphabet), Counter(token), ["[0-9]", "[a-z]", "[A-Z]", "[+/_-]"]
+    lumpy = (sum((uses[s] - n / k) ** 2 / (n / k) for s in alphabet) - (k - 1)) / math.sqrt(2 * (k - 1) * (1 - 1 / n))
+    cells = filter(share, ["[0-9]", "[aeiou]", "(?![aeiou])[a-z]", "[AEIOU]", "(?![AEIOU])[A-Z]", "[+/_-]"])
+    pooled = sum(n * (share(cell, token) - share(cell)) ** 2 / share(cell) for cell in cells)
+    runs = len(list(groupby(token, lambda s: (s.isdigit(), s.islower(), s.isupper()))))
+    two, three = (sum(share(kind) ** power for kind in kinds) for power in (2, 3))
+    runs = (runs - 1 - (n - 1) * (1 - two)) ** 2 / ((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2))
+    serial = sum(a * b for a, b in pairwise(alphabet.index(s) - (k - 1) / 2 for s in token)) / ((k**2 - 1) / 12)
+    z = math.sqrt(max(lumpy, 0) ** 2 + pooled + runs + serial**2 / (n - 1)) - math.sqrt(5 + 0.9 * n)
+    return 1 / (1 + math.exp(min(-1.5976 * z - 0.07056 * z**3, 700)))
+
+
+def step_up(family):
+    """The (p, start, end) that the weighted Benjamini-Hochberg procedure picks."""
+    weights = [math.log(end - start) for _, start, end in family]
+    values = [p / weight * fmean(weights) for (p, *_), weight in zip(family, weights)]
+    passing = [value for rank, value in enumerate(sorted(values), 1) if value <= 0.05 * rank / len(values)]
+    return [candidate for candidate, value in zip(family, values) if passing and value <= passing[-1]]
+
+
+def all_spans(text):
+    runs = [run for run in re.finditer(r"[\w+/-]{16,}", text or "", re.A) if re.search("[0-9]|[a-z][A-Z]", run[0])]
+    parts = [part for run in runs for part in re.compile("[A-Za-z0-9]{16,}").finditer(text, *run.span())]
+    family = [(chance_of_looking_so_random(text[slice(*span)]), *span) for span in {m.span() for m in runs + parts}]
+    found = base_spans(text) + [(start, end, "random") for _, start, end in step_up(family)]
+    kept = [s for s in found if s[2] != "random" or not any(o != s and o[0] <= s[0] and s[1] <= o[1] for o in found)]
+    return sorted(kept, key=lambda span: (span[0], KINDS.index(span[2])))
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(9)
@@ -59,6 +96,20 @@ def test_spans_of_the_known_forms_equal_brute_force(texts, spans):
         assert spans[doc_id] == sorted(spans[doc_id], key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def test_all_spans_equal_the_plain_version(texts, spans):
+    assert spans == {doc_id: all_spans(text) for doc_id, text in texts.items()}
+
+
+def test_time_grows_in_proportion_to_the_length_of_a_blob(spark):
+    def seconds_for(length):
+        blob = "".join(random.Random(1).choices(ENCODINGS["base64"], k=length))
+        found, started = find_secrets(documents(spark, [(1, f"<img src='{blob}'>")])), time.perf_counter()
+        assert rows_of(found) == [(1, [{"start": 10, "end": 10 + length, "kind": "random"}])]
+        return time.perf_counter() - started
+
+    assert 8 * seconds_for(1 << 20) > seconds_for(4 << 20)
+
+
 def test_redaction_removes_the_spans_and_nothing_else(spark, texts, spans):
     def redacted(doc_id, text):
         hidden = {at for start, end, _ in spans[doc_id] for at in range(start, end)}
@@ -111,10 +162,7 @@ def test_false_discovery_control_equals_the_weighted_step_up_procedure(spark):
     families = [[(rng.random() ** 4, 0, rng.choice([16, 40, 900])) for _ in range(n % 12)] for n in range(200)]
 
     def picked(family):
-        weights = [math.log(end) for *_, end in family]
-        values = [p / weight * fmean(weights) for (p, *_), weight in zip(family, weights)]
-        passing = [value for rank, value in enumerate(sorted(values), 1) if value <= 0.05 * rank / len(values)]
-        return [p for (p, *_), value in zip(family, values) if passing and value <= passing[-1]]
+        return [p for p, *_ in step_up(family)]
 
     frame = spark.createDataFrame(enumerate(families), "n int, family array<struct<p: double, start: int, end: int>>")
     assert_same_rows(frame.select("n", discoveries(F.col("family"), 0.05)["p"]), enumerate(map(picked, families)))
