@@ -31,6 +31,8 @@ class Extractor:
         The text is the page's chosen blocks in order, with character references decoded and every stretch of white
         space made one space. It is empty for null html and for a page without an article. Scripts, styles, form
         controls and hidden elements are never text. Null and repeated ids pass through, and other columns are ignored.
+        A node whose evidence is exactly balanced is left out, and of equally good children the last is taken. A very
+        long page is read whole, at about 1 KB of memory per block. An empty table gives no rows.
         """
         trees = self.trees
 

@@ -33,8 +33,14 @@ HINTS = {
     "notice": "ad ads adsbygoogle adslot advert advertisement advertising adverts alert banner byline consent cookie "
     "cookies dialog disclaimer gdpr login meta modal newsletter notice notification overlay paywall popup promo "
     "promoted promotion search share sharing signup skip social sponsor sponsored subscribe",
-    "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses",
+    "comments": "comment commentlist comments disqus replies reply respond",
+    "reactions": "discussion feedback responses",
 }
+# Words that an id adds to a hint to say where a part lies or what holds it, as opposed to what it is about.
+_LAYOUT_WORDS = set(
+    "area articles bar block box col column container inner left list page panel posts right section site stories "
+    "thread wrap wrapper".split()
+)
 # Elements without content; those whose content is not markup; those whose text is not read; those that take input.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
@@ -68,16 +74,25 @@ _MODIFIER = re.compile(r"(?:\b|_)(?:category|has|no|tag|with|without)[-_]\S*", r
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 FIELDS = ("parent", "end", "depth", "kind", "hints", "look", "chars", "link_chars", "controls")
-_END, _DEPTH, _KIND, _CONTROL_COUNT = (FIELDS.index(name) for name in ("end", "depth", "kind", "controls"))
+_END, _DEPTH, _KIND, _CONTROL_COUNT = map(FIELDS.index, ("end", "depth", "kind", "controls"))
+
+
+def _name_parts(names):
+    return [word.lower() for word in _NAME_PART.findall(names)]
+
+
+def _hints_of(names):
+    return sum({_HINT_OF.get(word, 0) for word in _name_parts(_MODIFIER.sub("", names))}) if names else 0
 
 
 def _read_attributes(attributes):
-    """An element's hints, its first class, and whether it is hidden."""
+    """The hints of an element's class and role, its id, its first class, and whether it is hidden."""
+    if not _TELLING.search(attributes):
+        return 0, "", "", False
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _MODIFIER.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    hints = sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_PART.findall(names)})
+    hints = _hints_of(" ".join(given.get(name, "") for name in ("class", "role", "itemprop")))
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
-    return hints, given.get("class", "").partition(" ")[0], bool(hidden)
+    return hints, given.get("id", ""), given.get("class", "").partition(" ")[0], bool(hidden)
 
 
 class Forest:
@@ -85,13 +100,30 @@ class Forest:
 
     Nodes with the same `look` have the same tag and first class; it is odd if they have a class. `texts` holds each
     text node's words, with single spaces between them.
+
+    An id often names a topic, as related-work does. Its hints are therefore kept apart, as `doubtful_hints`, if it has
+    words that articles use too, stands on a heading, or `is_slug`, that is, spells the element's own heading.
     """
 
     def __init__(self, pages):
-        self.texts, self.roots, self._nodes, self._looks = {}, [], [], {}
+        self.texts, self.roots, self._nodes, self._looks, self._hinting_ids = {}, [], [], {}, {}
         for html in pages:
             self._read(html or "")
         self.columns = dict(zip(FIELDS, np.array(self._nodes, np.int64).reshape(-1, len(FIELDS)).T))
+        self._weigh_ids()
+
+    def _weigh_ids(self):
+        columns, runs = self.columns, np.array([*self.texts, len(self._nodes)])
+        columns["doubtful_hints"], columns["is_slug"] = np.zeros((2, len(self._nodes)), np.int64)
+        is_heading = np.isin(columns["kind"], (KIND["title"], KIND["heading"]))
+        for node, name in self._hinting_ids.items():
+            first = runs[np.searchsorted(runs, node)]
+            has_heading = first < columns["end"][node] and is_heading[columns["parent"][first]]
+            columns["is_slug"][node] = has_heading and _name_parts(self.texts[first]) == _name_parts(name)
+            is_topical = any(word not in _HINT_OF and word not in _LAYOUT_WORDS for word in _name_parts(name))
+            is_topical |= _hints_of(name) == HINT["reactions"]
+            is_doubtful = is_topical or is_heading[node] or columns["is_slug"][node]
+            columns["doubtful_hints" if is_doubtful else "hints"][node] |= _hints_of(name)
 
     def _read(self, html):
         root = len(self._nodes)
@@ -140,7 +172,7 @@ class Forest:
         return node
 
     def _start(self, tag, attributes):
-        hints, first_class, hidden = _read_attributes(attributes) if _TELLING.search(attributes) else (0, "", False)
+        hints, own_id, first_class, hidden = _read_attributes(attributes)
         if kind := _KIND_OF.get(tag):
             self._end_run()
             self._close("p")
@@ -150,7 +182,7 @@ class Forest:
                     self._close_from(ended)
         elif attributes.endswith("/") and tag != "a":
             return
-        elif hints > HINT["content"] and self._is_between_blocks():
+        elif hints | _hints_of(own_id) > HINT["content"] and self._is_between_blocks():
             self._end_run()
             kind = KIND["paragraph"]
         _, node, in_link, unread = self._open[-1]
@@ -158,6 +190,8 @@ class Forest:
         if kind and not unread:
             look = self._looks.setdefault((tag, first_class), 2 * len(self._looks) + 2 + bool(first_class))
             node = self._add_node(kind, hints, look)
+            if _hints_of(own_id):
+                self._hinting_ids[node] = own_id
         self._places[tag].append(len(self._open))
         self._open.append((tag, node, in_link or (tag == "a" and "href" in attributes.lower()), unread))
 

@@ -1,6 +1,7 @@
 """Composing example pages whose main text is known, in the layouts that sites commonly use.
 
-The words are numbered fillers: the extractor goes by structure and lengths, never by what a text says.
+The words are numbered fillers: the extractor goes by structure and lengths, never by what a text says. Those of the
+main text begin with M_, or with a star where a heading has to spell its id.
 """
 
 import random
@@ -26,6 +27,8 @@ _PARTS = {
 }
 _PARAGRAPHS = ["<p>{}</p>"] * 12 + ["<div>{}</div>", '<div class="c">{}</div>', "{}<br><br>", "<div><p>{}</p></div>"]
 _PARAGRAPHS += ['<div class="c"><p>{}</p></div>', '<div class="c"><div><p>{}</p></div></div>']
+# Subjects of sections whose ids, made from their headings, hold a word that also names a part of a page.
+_TOPICS = "advertising cookie-dough discussion feedback-loops head-office legal-status related-fields side-effects"
 # These parts have no element of their own, so even semantic sites name them.
 _NEED_A_NAME = {"wrapper", "body", "advert", "notice", "extras", "comments"}
 
@@ -34,7 +37,8 @@ def compose_page(seed):
     """(html, main text) of a random page."""
     page = _Page(random.Random(seed))
     html = page.compose()
-    return html, " ".join(word for word in html.replace("<", " ").replace(">", " ").split() if word.startswith("M_"))
+    words = html.replace("<", " ").replace(">", " ").split()
+    return html, " ".join(word for word in words if word.startswith(("M_", "*")))
 
 
 class _Page:
@@ -102,7 +106,7 @@ class _Page:
     def _look(self, part, styles=None):
         """The start and end tag of a part."""
         style, (tag, names) = self._chance.choice(styles or self._styles), _PARTS[part]
-        name = f' class="{self._chance.choice(names.split())}"'
+        name = f' {self._chance.choice(["class"] * 3 + ["id"])}="{self._chance.choice(names.split())}"'
         if style == "bare":
             return self._chance.choice(["<div>", f'<div class="c{next(self._numbers)}">']), "</div>"
         if style == "named":
@@ -135,6 +139,19 @@ class _Page:
         level = self._chance.randint(2, 4)
         return f"<h{level}>{self._words(1, 9, mark)}</h{level}>"
 
+    def _topic(self, body=None):
+        """A heading of the article, or with a `body` a section of it, whose id is made from its subject."""
+        slug, level = self._chance.choice(_TOPICS.split()), self._chance.randint(2, 4)
+        words = f"*{slug.replace('-', ' *')}{next(self._numbers)}" if self._sometimes(0.7) else self._words(1, 6, "M")
+        if body is None:
+            return f'<h{level} id="{slug}">{words}</h{level}>'
+        return f'<section id="{slug}">{f"<h{level}>{words}</h{level}>" * self._sometimes(0.8)}{body}</section>'
+
+    def _headed(self, slugs, body):
+        """A part that is not the article, with an id that is made from its heading all the same."""
+        slug = self._chance.choice(slugs.split())
+        return f'<section id="{slug}"><h2>{slug.replace("-", " ")}</h2>{body}</section>'
+
     def _menu(self):
         return self._part("menu", self._links())
 
@@ -151,6 +168,8 @@ class _Page:
             fill = self._chance.choice([lambda: self._links(10), lambda: self._blurb(8, 90), self._advert])
             return self._wrapped(self._any(self._heading, odds=0.6) + fill())
 
+        if self._sometimes(0.08):
+            return self._headed("links popular-this-week related tags", self._links(10))
         return self._part("sidebar", self._several(widget, 1, 3), styles)
 
     def _advert(self, styles=None):
@@ -167,6 +186,7 @@ class _Page:
 
     def _comments(self, styles=None):
         start, end = ("<li>", "</li>") if self._sometimes(0.2) else self._look("comment", styles)
+        start, end = ("", "") if styles and self._sometimes(0.2) else (start, end)
         has_author, has_reply, is_plain = self._sometimes(0.75), self._sometimes(0.4), self._sometimes(0.2)
 
         def comment():
@@ -175,6 +195,8 @@ class _Page:
 
         thread = self._several(comment, 1, 10)
         thread = f"<ol>{thread}</ol>" if start == "<li>" else thread
+        if self._sometimes(0.15):
+            return self._headed("comments discussion replies" if start else "comments replies", thread)
         return self._part("comments", self._any(self._heading, odds=0.6) + thread + self._any(self._form), styles)
 
     def _sentences(self):
@@ -185,11 +207,14 @@ class _Page:
         def items(tag):
             return self._several(lambda: f"<{tag}>{self._words(1, 20, 'M')}</{tag}>", 2, 5)
 
-        if self._sometimes(0.78):
+        if self._sometimes(0.72):
             return paragraph.format(self._sentences())
         marked = ["semantic", "named"]
         makers = [
             *[lambda: self._heading("M")] * 3,
+            self._topic,
+            lambda: self._topic(self._several(lambda: paragraph.format(self._sentences()), 1, 4)),
+            *[lambda: f"<p>{self._link(25, 'M')}</p>"] * 2,
             lambda: f"<ul>{items('li')}</ul>",
             lambda: f"<table><tr>{items('td')}</tr><tr>{items('td')}</tr></table>",
             lambda: f"<blockquote>{paragraph.format(self._sentences())}</blockquote>",
@@ -218,7 +243,7 @@ class _Page:
         lead += self._any(lambda: self._extras(marked), odds=0.2)
         lead = self._part("lead", lead) if self._sometimes(0.15) else lead
         body = self._part("body", self._blocks()) if self._sometimes(0.25) else self._blocks()
-        after = [lambda: self._extras(marked), lambda: self._comments(marked), self._form]
+        after = [lambda: self._extras(marked), *[lambda: self._comments(marked)] * 2, self._form]
         body += self._any(*after, lambda: self._part("footer", self._blurb(2, 20), marked), odds=0.08)
         if self._sometimes(0.08):
             return lead + body

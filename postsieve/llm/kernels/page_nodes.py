@@ -49,9 +49,21 @@ def _share(part, whole):
     return part / np.maximum(whole, 1)
 
 
+def _names_topic(forest, tree, link_share, is_repeated):
+    """Whether a doubtful id marks running text, without links, forms or posts, that goes on with more of its kind."""
+    parent, kind, hints, doubtful = (forest.columns[name] for name in ("parent", "kind", "hints", "doubtful_hints"))
+    is_post = is_repeated & (kind != KIND["table"]) & (tree.below(kind == KIND["heading"]) == 0)
+    is_post |= (kind == KIND["article"]) | ((hints | doubtful) & HINT["comments"] > 0)
+    is_running = (link_share < 0.5) & (tree.below(is_post + forest.columns["controls"]) == 0)
+
+    holds_text = np.bincount(parent[kind <= KIND["heading"]], minlength=len(parent)) > 0
+    is_in_story = (tree.above(kind == KIND["article"]) > 0) | (holds_text | (hints == HINT["content"]))[parent]
+    return (doubtful > HINT["content"]) & is_running & (is_in_story | (forest.columns["is_slug"] > 0))
+
+
 def node_features(forest):
     """A row per node: what it is, what lies in it, what it lies in, and how it compares with its siblings and page."""
-    parent, end, depth, kind, hints, look, chars, link_chars, controls = forest.columns.values()
+    parent, end, depth, kind, hints, look, chars, link_chars, controls, doubtful, is_slug = forest.columns.values()
     tree, is_a = _Tree(forest), {name: kind == number for name, number in KIND.items()}
     below, above, root = tree.below, tree.above, tree.root
 
@@ -62,18 +74,22 @@ def node_features(forest):
     _, family, family_sizes = np.unique(parent * (look.max() + 1) + look, return_inverse=True, return_counts=True)
     twins = family_sizes[family]
 
+    names_topic = _names_topic(forest, tree, link_share, is_repeated=(twins > 1) & (runs > 1))
+    hints = hints | doubtful * ~names_topic
+
     # What holds the page's main part, or a title and most of its prose, is a wrapper, whatever its name says.
     is_title = is_a["title"] & (link_share < 0.5)
     is_wrapper = (below(is_a["main"]) > 0) | (below(is_title) > 0) & (3 * all_prose > all_prose[root])
     says = {name: (hints & bit > 0) & ((name == "content") | ~is_wrapper) for name, bit in HINT.items()}
     says = {name: flags | is_a.get(name, False) for name, flags in says.items()}
+    says["comments"] |= says.pop("reactions")
     inside = {name: above(flags) > 0 for name, flags in says.items()}
     is_apart = says["aside"] | says["footer"] | says["notice"] | says["comments"]
     is_clean, in_article = above(is_apart) == 0, above(is_a["article"])
 
     # A node's host is the container around it, and its wide host the nearest one with several runs of text.
     # The page's core, and its wide core, are the ones that host the most prose. Its story is what the headline heads.
-    host, wide_host = (tree.nearest((kind > KIND["table"]) & (runs >= least)) for least in (1, 2))
+    host, wide_host = (tree.nearest((kind > KIND["table"]) & ~names_topic & (runs >= least)) for least in (1, 2))
     worth = np.where(is_clean & (~inside["header"] | (in_article > 0)), 1 + 4 * (in_article > 0), 0.01)
     page, cores = [], []
     for hosts in (host, wide_host):
@@ -99,8 +115,12 @@ def node_features(forest):
     context = [*inside.values(), is_clean, in_article, above(is_a["main"]), above(is_a["form"] & is_aside)]
     context += [above(is_apart & is_aside), above((twins > 1) & (runs > 1) & is_aside), above(is_a["table"]) > 0]
     context += [link_share[parent], link_share[host], link_share[wide_host], below(controls)[host]]
+    context += [names_topic, above(names_topic), above(is_slug), above(names_topic & (is_slug == 0) & (twins == 1))]
     siblings = [np.minimum(np.bincount(parent)[parent], 12), np.minimum(twins, 12), twins[host], twins * (look % 2)]
     siblings += [_share(all_prose, all_prose[parent]), _share(all_prose, tree.largest(all_prose, parent))]
+    prose_so_far = bounds_of(prose * is_clean)
+    around = prose_so_far[:-1] - prose_so_far[wide_host], prose_so_far[end[wide_host]] - prose_so_far[end]
+    siblings += [np.minimum(side, 2000) for side in (*around, np.minimum(*around))]
     return np.column_stack([np.asarray(column, np.float32) for column in own + subtree + context + siblings + page])
 
 
