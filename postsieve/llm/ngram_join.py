@@ -20,7 +20,9 @@ from postsieve.operators.joins import Lookup
 _MANY_REPEATS = 1000
 
 
-def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5, max_matches: int = 6) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, max_matches: int = 6, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words is one shingle. `max_matches`
@@ -29,11 +31,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     Returns a row per row of `docs`: doc_id, n_shingles, component_id (the smallest doc_id within reach), n_links (other
     rows linked directly), and the row_hash and group_key that `drop_near_duplicates` goes by. Other columns are
     ignored. A null or blank text links with nothing. Rows that share a doc_id, or have none, are separate documents.
+    A very long text is taken whole, in about 30 times its size of memory. An empty table gives no rows.
+
+    Counting links takes the square of the size of a loose crowd of near copies. Without `count_links` there is no
+    n_links, and the same groups take about linear time.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    found = join_sets(docs, partial(shingles, width=width), threshold, max_matches)
-    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links", "row_hash", "group_key")
+    found = join_sets(docs, partial(shingles, width=width), threshold, max_matches, count_links=count_links)
+    links = ["n_links"] if count_links else []
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *links, "row_hash", "group_key")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -43,7 +50,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     are in no group, so all of them stay.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), F.zeroifnull("doc_id").alias("id"), "row_hash")
-    groups = near_duplicate_groups(docs, threshold, width).select("group_key", identity.alias("identity"))
+    groups = near_duplicate_groups(docs, threshold, width, count_links=False)
+    groups = groups.select("group_key", identity.alias("identity"))
     alone = groups.where(F.isnull("group_key")).distinct()
     firsts = groups.where(F.isnotnull("group_key")).groupBy("group_key").agg(F.min("identity").alias("identity"))
     rows = docs.select(F.col("doc_id").cast("bigint"), row_hash(), F.struct("*").alias("row"))

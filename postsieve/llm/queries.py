@@ -105,6 +105,12 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies: those that share three quarters of their five-word shingles."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """As `near_duplicate_documents`, with each document's number of direct links, which costs more in large crowds."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 

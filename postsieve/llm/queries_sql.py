@@ -35,7 +35,7 @@ FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
-NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+NEAR_DUPLICATE_LINKS_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(text=_LOWER_ASCII)} AS words FROM documents),
 places AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -60,6 +60,8 @@ SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, coalesce(component_id, doc
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN linked ON one = doc_id
 """
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_DUPLICATE_LINKS_SQL})"
+
 NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector

@@ -7,12 +7,16 @@
    and the blocks of a clique, whose nodes are known to link, join as one party and never meet each other.
 4. Each pair of blocks that shares enough prefix tokens is filtered and verified set by set, in one task.
 
+Unless links are counted, nodes that are known to be connected need not meet either. A crowd is then first compared
+within blocks only, in a few rounds, and each large component that this finds takes the place of a clique.
+
 How nodes fall into blocks affects only the cost.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from postsieve.llm.kernels import sets as steps
 from postsieve.llm.kernels.counting import COUNT, add_counts
 from postsieve.llm.staging import crowded_groups, releasing_shuffles, stage, with_parts
 from postsieve.operators.joins import Lookup
+from postsieve.operators.rings import connected_components
 from postsieve.sources.scratch import checkpoint, scratch_scope
 
 SETS_PER_BLOCK_SETTING = "spark.postsieve.llm.setsPerBlock"
@@ -40,8 +45,9 @@ def join_sets(
     threshold: float,
     max_matches: int = 1,
     partition_of: Callable[[Column], Column] = lambda size: F.lit(0),
+    count_links: bool = True,
 ) -> DataFrame:
-    """doc_id, row_hash, size, n_links, component_id and group_key for every row of `docs`.
+    """doc_id, row_hash, size, component_id, group_key and, with `count_links`, n_links for every row of `docs`.
 
     `tokens_of(texts)` returns text numbers and 64-bit tokens. A set may ask its partners for up to `max_matches` shared
     prefix tokens. `partition_of`, which must not fall as the size grows, keeps sets of distant sizes from meeting.
@@ -58,14 +64,15 @@ def join_sets(
     with scratch_scope(), releasing_shuffles(spark):
         described = stage(chunks.finish(describe, counts, _DESCRIBED))
         nodes = stage(_collapse_copies(described, share))
-        placed, cliques = _deal_into_blocks(nodes, share, sets_per_block)
+        placed, cliques = _deal_into_blocks(nodes, share, sets_per_block, count_links)
         pairs = _party_pairs(placed, share, max_matches, partition_of, sets_per_block)
         if cliques and cliques.rows:
             findings = _compare(placed, _between_blocks(pairs, placed), share).unionByName(clique_findings(cliques))
         else:
             findings = _compare(placed, pairs, share)
         rows = described.select("doc_id", "row_hash", "size", "node")
-        return checkpoint(label_rows(rows, "doc_id", nodes, findings))
+        labelled = label_rows(rows, "doc_id", nodes, findings)
+        return checkpoint(labelled if count_links else labelled.drop("n_links"))
 
 
 def _least_overlap(size: str, share: Fraction) -> Column:
@@ -80,17 +87,57 @@ def _collapse_copies(described: DataFrame, threshold: Fraction) -> DataFrame:
     return nodes.withColumn("inner_links", F.when(link_each_other, F.col("members") - 1).otherwise(0))
 
 
-def _deal_into_blocks(nodes: DataFrame, threshold: Fraction, sets_per_block: int) -> tuple[DataFrame, Lookup | None]:
+def _places() -> Column:
+    return F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1))
+
+
+def _sets() -> Column:
+    return F.collect_list(F.struct("node", "members", "size", "matches", "tokens")).alias("sets")
+
+
+def _with_blocks(nodes: DataFrame, crowded: Lookup) -> DataFrame:
+    part = F.pmod(F.xxhash64("node", "home"), "parts")
+    return with_parts(nodes, crowded).withColumn("block", F.xxhash64("home", part)).drop("parts")
+
+
+def _deal_into_blocks(
+    nodes: DataFrame, threshold: Fraction, sets_per_block: int, count_links: bool
+) -> tuple[DataFrame, Lookup | None]:
     """The nodes with `block` and `party`, which is the block itself outside cliques, and the cliques if any."""
-    places, in_clique, cliques = F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1)), F.lit(False), None
-    crowded = crowded_groups(nodes, "home", places, sets_per_block)
+    crowded, in_clique, cliques = crowded_groups(nodes, "home", _places(), sets_per_block), F.lit(False), None
     if crowded.rows:
-        cliques, in_clique = find_cliques(nodes, crowded, threshold), F.col("clique").isNotNull()
-        nodes = nodes.join(cliques.select("clique").join_side, "node", "left")
+        if count_links:
+            cliques = find_cliques(nodes, crowded, threshold)
+        else:
+            cliques = _large_components(crowded.attach(nodes, "inner").drop("parts"), threshold, sets_per_block)
+        nodes, in_clique = nodes.join(cliques.select("clique").join_side, "node", "left"), F.col("clique").isNotNull()
         nodes = nodes.withColumn("home", F.when(in_clique, F.xxhash64("clique")).otherwise(F.col("home")))
-        crowded = crowded_groups(nodes, "home", places, sets_per_block)
-    placed = with_parts(nodes, crowded).withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")))
-    return placed.withColumn("party", F.when(in_clique, F.col("home")).otherwise(F.col("block"))).drop("parts"), cliques
+        crowded = crowded_groups(nodes, "home", _places(), sets_per_block)
+    placed = _with_blocks(nodes, crowded)
+    return placed.withColumn("party", F.when(in_clique, F.col("home")).otherwise(F.col("block"))), cliques
+
+
+def _large_components(crowd: DataFrame, threshold: Fraction, sets_per_block: int) -> Lookup:
+    """node, members and, as `clique`, the leader for the nodes found to be connected with more than a block of others.
+
+    A round deals every node into two blocks, by two new min-hashes of its tokens, and compares within blocks. Rounds go
+    on while they halve the number of components, so they take linear work each and are logarithmically few.
+    """
+    n_nodes = n_components = crowd.count()
+    known = crowd.select("node", F.col("node").alias("leader")).limit(0)
+    for round_no in count():
+        dealt = crowd.withColumn("salt", F.explode(F.lit([2 * round_no, 2 * round_no + 1])))
+        dealt = dealt.withColumn("home", F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, "salt"))))
+        blocks = _with_blocks(dealt, crowded_groups(dealt, "home", _places(), sets_per_block)).groupBy("block")
+        tiles = blocks.agg(_sets()).where(F.size("sets") > 1).select(F.array("sets").alias("blocks"))
+        links = tiles.mapInArrow(partial(steps.compare_blocks, threshold=threshold), FINDINGS).drop("n_links")
+        merged = F.count_if(F.col("node") != F.col("leader"))
+        leaders = Lookup.of(connected_components(links.union(known)), "node", merged=merged)
+        known, before, n_components = leaders.table, n_components, n_nodes - leaders.totals["merged"]
+        if n_components <= sets_per_block or 2 * n_components > before:
+            break
+    large = crowded_groups(known, "leader", F.lit(1), sets_per_block).attach(known, "inner")
+    return Lookup.of(large.select("node", F.lit(1).alias("members"), F.col("leader").alias("clique")), "node")
 
 
 def _party_pairs(
@@ -135,8 +182,7 @@ def _between_blocks(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _compare(nodes: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The findings between the blocks of each pair, and within each block outside the cliques."""
-    entries = F.collect_list(F.struct("node", "members", "size", "matches", "tokens")).alias("sets")
-    blocks = nodes.groupBy("block", "party").agg(entries)
+    blocks = nodes.groupBy("block", "party").agg(_sets())
     within = blocks.where((F.col("party") == F.col("block")) & (F.size("sets") > 1))
 
     requests = checkpoint(pairs.withColumn("block", F.explode(F.array("one", "other"))))

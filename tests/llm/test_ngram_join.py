@@ -6,7 +6,7 @@ import pytest
 from postsieve.llm import set_join
 from postsieve.llm.kernels.sets import cheapest_matches
 from postsieve.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
-from postsieve.llm.queries import near_duplicate_documents, read_table
+from postsieve.llm.queries import near_duplicate_links, read_table
 from postsieve.llm.set_join import SETS_PER_BLOCK_SETTING
 from tests.compare import assert_same_rows, rows_of, schema_of
 from tests.llm.brute_force import components, jaccard_links, shingle_set
@@ -64,6 +64,38 @@ def test_the_copies_of_a_template_are_linked_without_comparing_their_pairs(spark
     assert 0 < sum(meets_far) < 5000 and tiles[0] <= 5000 / 50
 
 
+@pytest.mark.parametrize("sets_per_block", [3, 25])
+def test_groups_without_link_counts_equal_brute_force(spark, as_if_large, configure, sets_per_block):
+    configure(SETS_PER_BLOCK_SETTING, sets_per_block)
+    rng = random.Random(sets_per_block)
+    templates = [stem := prose(rng, 90), edited(rng, stem, 3), prose(rng, 60)]
+    crowds = [edited(rng, rng.choice(templates), rng.randint(1, 4)) for _ in range(500)]
+    rows = families(originals=8) + list(enumerate(crowds + crowds[::3], 10_000))
+    assert_same_rows(groups_of(spark, rows, 0.75, 5, 6, False), [row[:3] for row in expected_groups(rows)])
+
+
+def test_a_loose_crowd_of_distinct_sets_is_grouped_in_about_linear_work(spark, configure, monkeypatch):
+    configure(SETS_PER_BLOCK_SETTING, 200)
+    rng, compare, pairs = random.Random(1), set_join.steps.compare_blocks, spark.sparkContext.accumulator(0)
+    template = prose(rng, 100).split()
+
+    def counting_pairs(batches, threshold):
+        for batch in batches:
+            pairs.add(sum(len(blocks[0]) * len(blocks[len(blocks) - 1]) for blocks in batch["blocks"]))
+            yield from compare([batch], threshold)
+
+    def pairs_compared(copies):
+        changes = ({at: rng.choice("wxyz") for at in rng.sample(range(100), 2)} for _ in range(copies))
+        texts = (" ".join(changed.get(at, word) for at, word in enumerate(template)) for changed in changes)
+        pairs.value = 0
+        groups = groups_of(spark, enumerate(texts), 0.75, 5, 6, False)
+        assert rows_of(groups.groupBy("component_id").count()) == [(0, copies)]
+        return pairs.value
+
+    monkeypatch.setattr(set_join.steps, "compare_blocks", counting_pairs)
+    assert pairs_compared(16_000) < 6 * pairs_compared(4000)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:79])), (3, " ".join(words[26:]))]
@@ -89,7 +121,7 @@ def test_no_documents(spark):
 
 
 def test_the_report_on_the_sample_tables(spark, sample_tables):
-    report = near_duplicate_documents(spark, sample_tables)
+    report = near_duplicate_links(spark, sample_tables)
     expected = expected_groups(rows_of(read_table(spark, sample_tables, "documents").select("doc_id", "text")))
     assert schema_of(report) == "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint"
     assert any(n_links for *_, n_links in expected)

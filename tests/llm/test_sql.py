@@ -7,6 +7,7 @@ from tests.compare import assert_same_rows
 SQL = {
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES_SQL,
     queries.near_duplicate_documents: queries_sql.NEAR_DUPLICATE_DOCUMENTS_SQL,
+    queries.near_duplicate_links: queries_sql.NEAR_DUPLICATE_LINKS_SQL,
     queries.near_duplicate_embeddings: queries_sql.NEAR_DUPLICATE_EMBEDDINGS_SQL,
     queries.conversation_trie: queries_sql.CONVERSATION_TRIE_SQL,
     queries.benchmark_matches: queries_sql.BENCHMARK_MATCHES_SQL,
