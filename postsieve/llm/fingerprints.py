@@ -17,34 +17,36 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from postsieve.llm.kernels import spots
 from postsieve.llm.set_join import join_sets
 
-# Articles, auxiliaries, conjunctions and prepositions of English, German, French and Spanish, a line for each.
+# Articles, auxiliaries, conjunctions and prepositions of English, German, French, Spanish and Chinese, a line for each.
 COMMON_WORDS = tuple(
     """
     a an and are as at be by can for from had has have in is it not of on or that the this to was were will with
     als auf das dem den der des die ein eine für hat im ist mit nicht sich sind und von war wird zu
     au avec dans de du en est et la le les par pas pour que qui sont sur un une
     al con del el es las lo los no para por se son su una y
+    不 了 和 在 是 有 的
     """.split()
 )
 
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """How signatures are made. Words are runs of letters, digits and characters beyond ASCII, lower-cased.
+    """How signatures are made. Words are runs of letters, digits and symbols beyond ASCII, lower-cased.
 
-    A chain has `chain` content words, each the `distance`-th after the one before, and is cut short at the text's end.
-    So that lists and other languages have fingerprints too, a text's first word is an anchor, and so is every word more
-    than `max_gap` words after the last common one. Only a null text or one without words has the empty fingerprint.
+    A Han or kana character is a word of its own. A chain has `chain` content words, each the `distance`-th after the
+    one before, and is cut short at the text's end. So that lists and other languages have fingerprints too, all words
+    are anchors in a text of which no more than `prose_share` are common. Only a null text or one without words has the
+    empty fingerprint. A very long text is taken whole, in about 30 times its size of memory.
     """
 
     common_words: Sequence[str] = COMMON_WORDS
     chain: int = 3
     distance: int = 1
-    max_gap: int = 12
+    prose_share: float = 0.03
 
     def __post_init__(self):
-        if min(self.chain, self.distance) < 1 or self.max_gap < 0:
-            raise ValueError("chain and distance must be at least 1, and max_gap at least 0")
+        if min(self.chain, self.distance) < 1 or not 0 <= self.prose_share <= 1:
+            raise ValueError("chain and distance must be at least 1, and prose_share between 0 and 1")
 
     def fingerprint(
         self, docs: DataFrame, versions: Sequence[str] = (), keep: Sequence[str] = ("doc_id",), threshold: float = 0.0
@@ -54,6 +56,7 @@ class SpotSigs:
         `versions` names further text columns, such as a page's earlier crawl. Each adds `<name>_fingerprint` and
         `near_<name>`, its Jaccard similarity to the text: 0 if below `threshold`, and 1 for two empty fingerprints.
         Rows are treated one by one, so null and repeated ids pass through. Other columns are ignored.
+        An empty table gives no rows.
         """
         texts = (F.col(name).cast("string").alias(f"text{n}") for n, name in enumerate(["text", *versions]))
         rows = docs.select(F.struct(*keep).alias("row"), *texts)
@@ -64,22 +67,27 @@ class SpotSigs:
         found = rows.mapInArrow(compare, StructType([StructField(f"c{n}", kind) for n, kind in enumerate(kinds)]))
         return found.toDF("row", *added).select("row.*", *added)
 
-    def near_duplicates(self, docs: DataFrame, threshold: float = 0.75) -> DataFrame:
+    def near_duplicates(self, docs: DataFrame, threshold: float = 0.75, count_links: bool = True) -> DataFrame:
         """Link all documents whose fingerprints have a Jaccard similarity of `threshold` or more.
 
         Sets are partitioned by length, so that a set meets only those of its own partition and the one below, and then
-        only if they share one of their rarest signatures. No link is lost by either.
+        only if they share one of their rarest signatures. No link is lost by either. Only fingerprints are shuffled.
 
-        Returns a row per row of `docs`: doc_id, n_signatures, component_id (the smallest doc_id within reach) and
-        n_links. An empty fingerprint links with nothing. Rows with a null or repeated doc_id are separate documents.
+        Returns a row per row of `docs`: doc_id, n_signatures, component_id (the smallest doc_id within reach) and,
+        with `count_links`, n_links. An empty fingerprint links with nothing. Rows with a null or repeated doc_id are
+        separate documents.
         """
-        found = join_sets(docs, self._signatures_of, threshold, partition_of=partial(length_partition, threshold))
-        return found.select("doc_id", F.col("size").alias("n_signatures"), "component_id", "n_links")
+        texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+        pack = partial(spots.pack_sets, signatures_of=self._signatures_of)
+        sets, partition_of = texts.mapInArrow(pack, "doc_id bigint, text binary"), partial(length_partition, threshold)
+        found = join_sets(sets, spots.unpack_sets, threshold, partition_of=partition_of, count_links=count_links)
+        links = ["n_links"] if count_links else []
+        return found.select("doc_id", F.col("size").alias("n_signatures"), "component_id", *links)
 
     @property
     def _signatures_of(self) -> Callable:
-        common = spots.hash_common_words(self.common_words)
-        return partial(spots.signatures, common=common, chain=self.chain, distance=self.distance, max_gap=self.max_gap)
+        settings = {"chain": self.chain, "distance": self.distance, "prose_share": self.prose_share}
+        return partial(spots.signatures, common=spots.hash_common_words(self.common_words), **settings)
 
 
 def length_partition(threshold: float, size: Column) -> Column:

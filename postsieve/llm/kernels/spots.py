@@ -7,25 +7,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from postsieve.llm.kernels.arrays import GOLDEN, changes, mix
-from postsieve.llm.kernels.words import ALPHANUMERIC, Words, text_slices
+from postsieve.llm.kernels.words import ALPHANUMERIC, Words, text_bytes, text_slices
+
+# The characters of scripts without spaces, and the marks and spaces beyond ASCII.
+_IDEOGRAPH = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}\p{S}]"
 
 
 def _words(texts):
-    return Words(pc.utf8_lower(texts), ALPHANUMERIC)
+    texts = pc.utf8_lower(texts)
+    # Letters from U+00C0 to U+02FF are all that most texts have beyond ASCII, and they need no more work.
+    if text_bytes(texts)[0].translate(None, bytes([*range(0xC2), *range(0xC3, 0xCC)])):
+        texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_SEPARATOR, " "), _IDEOGRAPH, r" \0 ")
+    return Words(texts, ALPHANUMERIC)
 
 
 def hash_common_words(common_words):
     return np.unique(_words(pa.array(common_words, pa.string())).hashes())
 
 
-def signatures(texts, common, chain, distance, max_gap):
+def signatures(texts, common, chain, distance, prose_share):
     """(text number, signature) for every anchor: the anchor and every `distance`-th content word after it."""
     words = _words(texts)
     hashes, numbers = words.hashes(), words.text_numbers()
     is_common = pc.is_in(pa.array(hashes), pa.array(common)).to_numpy(zero_copy_only=False)
-    places, is_anchor = np.arange(len(hashes)), is_common | changes(numbers)
-    is_anchor |= places - np.maximum.accumulate(places * is_anchor) > max_gap
-    anchors = np.flatnonzero(is_anchor)
+    is_prose = np.bincount(numbers[is_common], minlength=len(texts)) > prose_share * words.counts
+    anchors = np.flatnonzero(is_common | ~is_prose[numbers])
 
     content, content_so_far = np.append(hashes[~is_common], np.uint64(0)), np.cumsum(~is_common)
     link, end = content_so_far[anchors] - 1, content_so_far[words.bounds[numbers[anchors] + 1] - 1]
@@ -43,6 +50,20 @@ def signature_sets(texts, signatures_of):
     return [own[changes(own)] for own in sets]
 
 
+def pack_sets(batches, signatures_of):
+    """Replace each `text` by its distinct signatures, in eight bytes each."""
+    for batch in batches:
+        for piece in text_slices(batch["text"]):
+            packed = [own.tobytes() for own in signature_sets(batch["text"][piece], signatures_of)]
+            yield pa.record_batch({"doc_id": batch["doc_id"][piece], "text": pa.array(packed, pa.binary())})
+
+
+def unpack_sets(packed):
+    """(text number, signature) for what `pack_sets` made."""
+    data, bounds = text_bytes(packed)
+    return np.repeat(np.arange(len(packed)), np.diff(bounds) // 8), np.frombuffer(data, np.uint64)
+
+
 def likeness(one, other, threshold):
     """The Jaccard similarity of two ordered sets, or 0 below `threshold`, which their sizes alone may show."""
     smaller, larger = sorted((one, other), key=len)

@@ -1,5 +1,5 @@
 import random
-import re
+import unicodedata
 from base64 import b64decode
 
 import pytest
@@ -11,18 +11,23 @@ from tests.llm.brute_force import components, jaccard_links
 from tests.llm.corpora import documents, edited, families, prose, with_clashing_columns
 
 
+def spaced(char):
+    if unicodedata.name(char, "").startswith(("CJK UNIFIED", "HIRAGANA LETTER", "KATAKANA LETTER")):
+        return f" {char} "
+    return char if char.isalnum() or (char > "\x7f" and unicodedata.category(char)[0] in "MS") else " "
+
+
 def signature_set(text, spot_sigs):
-    words, found, last_anchor = re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower()), set(), 0
+    words, found = "".join(map(spaced, (text or "").lower())).split(), set()
+    is_prose = sum(word in spot_sigs.common_words for word in words) > spot_sigs.prose_share * len(words)
     for at, word in enumerate(words):
-        if word in spot_sigs.common_words:
-            last_anchor = at
-        if at == last_anchor or at - last_anchor > spot_sigs.max_gap:
+        if word in spot_sigs.common_words or not is_prose:
             content = [later for later in words[at + 1 :] if later not in spot_sigs.common_words]
             found.add((word, *content[spot_sigs.distance - 1 :: spot_sigs.distance][: spot_sigs.chain]))
     return found
 
 
-@pytest.mark.parametrize("spot_sigs", [SpotSigs(), SpotSigs(("the", "is"), 2, 2, 3), SpotSigs(())])
+@pytest.mark.parametrize("spot_sigs", [SpotSigs(), SpotSigs(("the", "is"), 2, 2, 0.1), SpotSigs(())])
 @pytest.mark.parametrize("threshold", [0, 0.6])
 def test_fingerprints_and_likeness_equal_brute_force(spark, spot_sigs, threshold):
     rows = families(originals=8)
@@ -40,12 +45,23 @@ def test_fingerprints_and_likeness_equal_brute_force(spark, spot_sigs, threshold
 def test_a_fingerprint_covers_the_whole_text_and_ignores_a_menu(spark):
     rng = random.Random(4)
     long, story = prose(rng, 100_000), f"the {prose(rng, 60)} last three words"
-    rows = [(1, long, f"{long} the end"), (2, f"{story} Home | News | Login", f"{story.upper()}. Shop, Contact")]
+    menus = [" | ".join(f"{site}{n}" for n in range(60)) for site in ("News", "Shop")]
+    rows = [(1, long, f"{long} the end"), (2, f"{menus[0]} {story} {menus[0]}", f"{story.upper()}. {menus[1]}")]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, other string")
     near = dict(rows_of(SpotSigs().fingerprint(frame, ["other"]).select("doc_id", "near_other")))
     assert 0.999 < near[1] < 1 and near[2] == 1
 
 
+@pytest.mark.parametrize("particles", ["", "的了是"])
+def test_unspaced_text_gets_graded_likeness(spark, particles):
+    rng, characters = random.Random(5), [chr(0x5000 + n) for n in range(300)] + list(particles * 20)
+    text, other = ("。".join("".join(rng.choices(characters, k=20)) for _ in range(100)) for _ in range(2))
+    versions = [text[:1000] + "猫猫猫猫猫猫" + text[1006:], text[:1050] + other[1050:], other]
+    frame = spark.createDataFrame([(n, text, v) for n, v in enumerate(versions)], "doc_id int, text string, v string")
+    near = [likeness for _, likeness in sorted(rows_of(SpotSigs().fingerprint(frame, ["v"])["doc_id", "near_v"]))]
+    assert 0.95 < near[0] < 1 and 0.25 < near[1] < 0.4 and near[2] == 0
+
+
 def test_null_and_repeated_ids_pass_through(spark):
     found = SpotSigs().fingerprint(documents(spark, [(None, None), (1, "..."), (1, "word"), (1, "word")]))
     assert_same_rows(found.select("doc_id", F.length("fingerprint")), [(None, 0), (1, 0), (1, 12), (1, 12)])
