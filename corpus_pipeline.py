@@ -1,15 +1,15 @@
 """From raw documents to the tokens of a training mix: filter, deduplicate, redact, mix and encode.
 
 Each stage is a function of (spark, docs, sf_dir), where sf_dir is the folder of the corpus's tables. All but the last
-return rows with the columns that they were given, extra ones included. Null ids and texts, repeated rows and empty
-tables are treated as each stage's operator describes.
+return rows with the columns that they were given, extra ones included. Every stage takes a very long text whole and
+turns an empty table into an empty table. Null ids and texts, ties and repeated rows are treated as its operator says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.llm.mixing import mix_documents
 from postsieve.llm.ngram_join import drop_near_duplicates
-from postsieve.llm.queries import RECIPE, mixing_quality, quality_model, read_table, token_report
+from postsieve.llm.queries import RECIPE, WORD_TOKENIZER, mixing_quality, quality_model, read_table, token_report
 from postsieve.llm.secrets import redact_secrets
 from postsieve.llm.staging import run_stages
 
@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, with their number and digests."""
+    """The token ids of every row of the mix, with their number and digests. A repeat is not encoded again."""
     return token_report(docs)
 
 
@@ -49,5 +49,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. With an `output` folder, a run that stopped resumes where it was."""
-    return run_stages(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, output)
+    """Apply all stages to the folder's documents.
+
+    With an `output` folder, a run that stopped resumes where it was, unless documents, labels or settings have changed.
+    """
+    using = read_table(spark, sf_dir, "labels"), RECIPE, mixing_quality(), WORD_TOKENIZER
+    return run_stages(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, output, using)

@@ -14,6 +14,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,16 +83,21 @@ class BpeTokenizer:
         """Encode and decode in one pass: doc_id, ids, ids_sha256 (of the ids as little-endian uint32) and decoded.
 
         There is one row per row of `docs`, whatever its doc_id. A null text is empty. Other columns are ignored.
+        Consecutive rows with one text, such as the repeats in a mix, are encoded once. A very long text is encoded
+        whole, in about 30 times its size of memory. An empty table gives no rows.
         """
         vocabulary = self.vocabulary
 
         def both_ways(batches):
             for batch in batches:
                 for piece in text_slices(batch["text"], SLICE_BYTES):
-                    ids, bounds = Encoder.of(vocabulary).encode(batch["text"][piece])
+                    runs = pc.run_end_encode(batch["text"][piece])
+                    ids, bounds = Encoder.of(vocabulary).encode(runs.values)
                     digests = [sha256(part).hexdigest() for part in np.split(ids.astype("<u4"), bounds[1:-1])]
-                    columns = batch["doc_id"][piece], lists(ids, bounds), digests, decode(vocabulary.value, ids, bounds)
-                    yield pa.record_batch(list(columns), names=["doc_id", "ids", "ids_sha256", "decoded"])
+                    columns = lists(ids, bounds), digests, decode(vocabulary.value, ids, bounds)
+                    once = pa.record_batch(list(columns), names=["ids", "ids_sha256", "decoded"])
+                    repeated = once.take(np.repeat(np.arange(len(once)), np.diff(runs.run_ends, prepend=0)))
+                    yield repeated.add_column(0, "doc_id", batch["doc_id"][piece])
 
         return _texts(docs).mapInArrow(both_ways, "doc_id bigint, ids array<int>, ids_sha256 string, decoded string")
 

@@ -24,24 +24,37 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def run_stages(
-    stages: Sequence[tuple[str, Callable]], docs: DataFrame, folder: str, output: str | None = None
+    stages: Sequence[tuple[str, Callable]],
+    docs: DataFrame,
+    folder: str,
+    output: str | None = None,
+    using: Sequence[object] = (),
 ) -> DataFrame:
     """Feed each stage's stored result to the next, and return the last.
 
     A stage is a name and a function of (spark, docs, folder). Each result is committed under its name to the store at
-    `output`, by default a scratch folder. Stages that the store holds already are not run again.
+    `output`, by default a scratch folder. A stage that the store holds is not run again if it came from the same rows,
+    through the same earlier stages, `using` the same further tables and settings. To tell, all of them are read once.
     """
     spark = docs.sparkSession
     store = Store(spark, output or scratch_folder(spark, "stages"))
+    origin = [_content(used) if isinstance(used, DataFrame) else repr(used) for used in (docs, *using) if output]
     for name, apply in stages:
-        if name not in store:
+        origin = [*origin, name]
+        if store.facts.get(name) != origin:
             with scratch_scope(), releasing_shuffles(spark):
                 store.put(name, apply(spark, docs, folder))
-            store.commit()
+            store.commit(**{name: origin})
         docs = store.read(name)
     return docs
 
 
+def _content(table: DataFrame) -> str:
+    """A table's columns, its number of rows and a checksum of them that ignores their order."""
+    row = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).cast("decimal(28, 0)")
+    return f"{table.schema.simpleString()} {tuple(table.agg(F.count('*'), F.sum(row)).first())}"
+
+
 def crowded_groups(rows: DataFrame, key: str, weight: Column, limit: int) -> Lookup:
     """The groups that weigh more than `limit`, each with the number of `parts` that it needs."""
     parts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts"))

@@ -40,6 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     words = [sum(len(text.split()) for _, text in kept) for kept in (clean, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.02)
     assert_same_rows(tokens.drop("ids"), expected_report(rows_of(stages[-1]["doc_id", "text"]), tokenizer_folder))
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert Store(spark, str(tmp_path / "out")).version == len(corpus_pipeline.STAGES)
 
 
 def test_no_documents(spark, tmp_path):
@@ -58,3 +60,18 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
         run_stages([("first", keep("id > 1")), ("second", stop)], spark.range(5), "", str(tmp_path))
     result = run_stages([("first", stop), ("second", keep("id < 4"))], spark.range(5), "", str(tmp_path))
     assert_same_rows(result, [(2,), (3,)])
+
+
+def test_changed_rows_tables_or_settings_never_resume_from_old_stages(spark, tmp_path):
+    runs = []
+
+    def run(ids, labels=(1,), setting=0):
+        def note(spark, docs, folder):
+            runs.append(ids)
+            return docs
+
+        docs, table = (spark.createDataFrame(values, "int") for values in (ids, labels))
+        assert_same_rows(run_stages([("only", note)], docs, "", str(tmp_path), [table, setting]), zip(ids))
+        return len(runs)
+
+    assert [run([1, 2]), run([2, 1]), run([1, 3]), run([1, 3], labels=[2]), run([1, 3], [2], 5)] == [1, 1, 2, 3, 4]
