@@ -56,7 +56,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) ->
     Documents are taken whole, so a source misses its target by at most half of one document. A higher `quality` makes a
     document likelier to be in the last, partial epoch; without one, all are alike. A quality that is null, not a number
     or not positive comes last. The null source is a source like any other. A null or blank text has size 0 and no
-    copies. Repeated rows and null doc_ids are separate documents. Other columns are ignored.
+    copies. Repeated rows and null doc_ids are separate documents. Only the copies of a repeated row tie, and any of
+    them may be the one that is drawn. A very long text is only counted. Other columns are ignored, and an empty table
+    gives no rows.
     """
     decided = _decide(docs, F.struct(F.col("doc_id").cast("bigint")), recipe, quality)
     taken = (F.col("size") * F.col("copies")).alias("taken")

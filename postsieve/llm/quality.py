@@ -28,7 +28,10 @@ _CALIBRATE_EVERY = 5
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A score depends on the text alone. A null text is empty, and gets a score like any other."""
+    """A score depends on the text alone. A null text is empty, and gets a score like any other.
+
+    A very long text is pooled whole, in about 30 times its size of memory. An empty table gives no rows.
+    """
 
     vectors: Broadcast
     network: Network
@@ -80,9 +83,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from `labels` (doc_id, quality), of which a repeatable sample of at most `max_training_rows` is used.
 
-    Labels other than 0 and 1, labels without a document and contradicting labels of one doc_id are left out. Of the rows
-    that share a doc_id, one stands for its label, so repeats never crowd out other examples. Without labels of both
-    kinds every text gets the same score: 0.5 if there are none.
+    Labels other than 0 and 1, labels without a document and contradicting labels of one doc_id are left out. Of the
+    rows that share a doc_id, one stands for its label, so repeats never crowd out other examples. Without labels of
+    both kinds every text gets the same score: 0.5 if there are none.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, seed))
 

@@ -85,6 +85,7 @@ def write_training_shards(
 
     Every row is a document, repeated ones too. A null or empty text leaves just its separator. Null doc_ids come first,
     and a hash of the text orders rows with the same doc_id. Other columns are ignored. No rows give no shards.
+    A very long text is encoded whole, in about 30 times its size of memory.
     """
     spark = docs.sparkSession
     if min(sequence_length, sequences_per_shard, waves) < 1:
