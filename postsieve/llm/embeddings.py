@@ -2,8 +2,11 @@
 
 Unit vectors with a cosine of t or more lie within a squared distance of 2 - 2t. After a random rotation, which spreads
 that distance evenly, the coordinates are split into small blocks. At least one block of a close pair stays within its
-proportional share, so range joins on grids of few dimensions find every pair. Candidates are verified in double
-precision, in the first block that finds them. Grids get finer as a label grows, and crowded cells are cut into tiles.
+proportional share, so range joins on grids of few dimensions find every pair. Grids get finer as a label grows, and
+crowded cells are cut into tiles. Only a number and one block's rounded coordinates travel to a cell.
+
+Whole vectors are then fetched for the union of the candidates, which are verified in double precision and counted in
+the first block that finds them. A dense tile lists no pairs; the vectors concerned are fetched to it instead.
 
 Vectors within half the allowed angle of one centre all link. Such a clique is counted, and compared only with the
 vectors outside it, so a huge crowd of near copies does not cost the square of its size.
@@ -19,13 +22,13 @@ from postsieve.functions.chance import DEFAULT_SEED, is_sampled
 from postsieve.llm.cliques import clique_findings
 from postsieve.llm.groups import FINDINGS, label_rows
 from postsieve.llm.kernels.centres import Centres
-from postsieve.llm.kernels.subspaces import SubspacesByLength, compare_tile, place
+from postsieve.llm.kernels.subspaces import SubspacesByLength, find_candidates, place, verify_pairs, verify_tile
 from postsieve.llm.staging import crowded_groups, releasing_shuffles, stage, with_parts
 from postsieve.operators.joins import Lookup
 from postsieve.sources.scratch import checkpoint, scratch_scope
 
 _CELL = ("family", "block", "cell")
-_CARRIED = ("family", "node", "members", "clique", "vector")
+_CARRIED = ("family", "length", "number", "clique")
 # About this many vectors, and never more than twice as many, are fetched to look for the centres of cliques.
 _CENTRE_SAMPLE = 2048
 
@@ -33,18 +36,19 @@ _CENTRE_SAMPLE = 2048
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
-    block_size: int = 8,
-    tile_rows: int = 4096,
+    block_size: int = 16,
+    tile_rows: int = 8192,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Link the rows of (vec_id, embedding, label) with equal labels whose cosine is `threshold` or more.
 
-    The other arguments affect the cost only. A task holds about twice `tile_rows` vectors.
+    The other arguments affect the cost only. A task holds about twice `tile_rows` vectors. At 0.93, two unrelated
+    vectors are near in a block of 16 coordinates once in seven million times, and in one of 8 once in five thousand.
 
     Returns a row per row: vec_id, n_links (other rows linked directly), component_id (the smallest vec_id within reach)
     and kept (whether that is its own). A row links with nothing if its label is null, or its vector is null, empty,
     zero, or holds a null or non-finite value. Vectors of different lengths never link, and equal ones always do. Rows
-    that share a vec_id, or have none, are separate vectors. Other columns are ignored.
+    that share a vec_id, or have none, are separate vectors. Other columns are ignored. No rows give no rows.
     """
     if not -1 <= threshold <= 1 or min(block_size, tile_rows) < 1:
         raise ValueError("threshold must lie between -1 and 1, and block_size and tile_rows must be at least 1")
@@ -54,7 +58,8 @@ def near_duplicate_vectors(
         alike = (F.first(name).alias(name) for name in ("family", "vector"))
         nodes = rows.where(F.isnotnull("node")).groupBy("node")
         nodes = nodes.agg(F.count("*").alias("members"), F.min("vec_id").alias("first_id"), *alike)
-        nodes = stage(nodes.withColumn("inner_links", F.col("members") - 1))
+        nodes = nodes.withColumns({"inner_links": F.col("members") - 1, "length": F.size("vector")})
+        nodes = stage(nodes.withColumn("number", F.monotonically_increasing_id()))
         large = crowded_groups(nodes, "family", F.lit(1), tile_rows)
         marked = _with_cliques(nodes, large, threshold, tile_rows, seed)
         if marked is None:
@@ -100,17 +105,34 @@ def _with_cliques(nodes: DataFrame, large: Lookup, threshold: float, tile_rows:
 
 def _compare(nodes: DataFrame, large: Lookup, subspaces: SubspacesByLength, tile_rows: int) -> DataFrame:
     """The findings between all nodes but those of one clique."""
-    gridded = with_parts(nodes, large).select(*_CARRIED, F.ceil(F.log2("parts")).alias("depth"))
+    gridded = with_parts(nodes, large).select(*_CARRIED, "vector", F.ceil(F.log2("parts")).alias("depth"))
 
     def visits(*carried: str) -> DataFrame:
-        schema = f"{gridded.select(*carried).schema.toDDL()}, block bigint, cell bigint, is_home boolean"
+        schema = f"{gridded.select(*carried).schema.toDDL()}, block bigint, cell bigint, is_home boolean, point binary"
         return gridded.mapInArrow(partial(place, subspaces=subspaces, carried=carried), schema)
 
     if large.rows:
         tiles = _deal_into_tiles(visits(*_CARRIED), _crowded_cells(visits("family", "clique"), tile_rows))
     else:
         tiles = visits(*_CARRIED).withColumns({"tile": F.lit(0), "is_left": F.col("is_home"), "is_right": F.lit(True)})
-    return tiles.groupBy(*_CELL, "tile").applyInArrow(lambda tile: compare_tile(tile, subspaces), FINDINGS)
+    schema = f"{tiles.drop('point', 'length').schema.toNullable().toDDL()}, other bigint"
+    candidates = tiles.groupBy(*_CELL, "tile").applyInArrow(lambda tile: find_candidates(tile, subspaces), schema)
+    return _verify(stage(candidates), nodes, subspaces)
+
+
+def _verify(candidates: DataFrame, nodes: DataFrame, subspaces: SubspacesByLength) -> DataFrame:
+    """The findings among the candidates. A vector without any takes part in the first join only."""
+    concerned = candidates.select(F.explode(F.array("number", "other")).alias("number")).distinct()
+    vectors = nodes.select("number", "length", F.struct("node", "members", "vector").alias("row"))
+    vectors = stage(vectors.join(Lookup.of(concerned, "number").join_side, "number", "semi"))
+
+    ends = F.least("number", "other").alias("number"), F.greatest("number", "other").alias("later")
+    pairs = candidates.where(F.isnotnull("other")).groupBy(*ends).agg(F.min("block").alias("block"))
+    pairs = pairs.join(vectors, "number").select(F.col("later").alias("number"), "block", F.col("row").alias("one"))
+    pairs = pairs.join(vectors.withColumnRenamed("row", "other"), "number")
+    dense = candidates.where(F.isnull("other")).join(vectors.select("number", "row.*"), "number")
+    in_dense_tiles = dense.groupBy(*_CELL, "tile").applyInArrow(lambda tile: verify_tile(tile, subspaces), FINDINGS)
+    return pairs.mapInArrow(partial(verify_pairs, subspaces=subspaces), FINDINGS).union(in_dense_tiles)
 
 
 def _crowded_cells(visits: DataFrame, tile_rows: int) -> Lookup:
@@ -139,7 +161,7 @@ def _deal_into_tiles(visits: DataFrame, crowded: Lookup) -> DataFrame:
     def own_part(side: str) -> Column:
         outer, inner = F.col(f"outer_{side}"), F.col(f"inner_{side}")
         among = F.greatest(F.when(in_core, inner).otherwise(outer), F.lit(1))
-        return F.when(in_core, outer).otherwise(0) + F.pmod(F.xxhash64("node"), among)
+        return F.when(in_core, outer).otherwise(0) + F.pmod(F.xxhash64("number"), among)
 
     def parts_to_meet(side: str) -> Column:
         number = F.col(f"outer_{side}") + F.when(in_core, 0).otherwise(F.col(f"inner_{side}"))

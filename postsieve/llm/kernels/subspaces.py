@@ -10,9 +10,12 @@ import numpy as np
 import pyarrow as pa
 
 from postsieve.llm.kernels.links import Links
+from postsieve.llm.kernels.words import cut_bytes, text_bytes
 
 _SCALE = 1024
 _ROWS_AT_ONCE = 256
+# A tile with more candidate pairs than this per row lists the rows concerned, not their pairs.
+_PAIRS_PER_ROW = 2
 
 
 def unit_vectors(vectors):
@@ -22,6 +25,11 @@ def unit_vectors(vectors):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _within(left, right, budget):
+    room = np.float32(budget) - np.square(left).sum(axis=1, keepdims=True)
+    return np.square(right).sum(axis=1) - 2 * left @ right.T <= room
+
+
 class Subspaces:
     """A random rotation of vectors of one length, and its division into blocks of at most `block_size` coordinates.
 
@@ -40,9 +48,12 @@ class Subspaces:
 
     def near(self, block, left, right):
         """Which pairs of points are within the block's budget."""
-        left, right = left[:, self.blocks[block]], right[:, self.blocks[block]]
-        room = np.float32(self.budgets[block]) - np.square(left).sum(axis=1, keepdims=True)
-        return np.square(right).sum(axis=1) - 2 * left @ right.T <= room
+        return _within(left[:, self.blocks[block]], right[:, self.blocks[block]], self.budgets[block])
+
+    def first_near_block(self, one, other):
+        """For the pairs of corresponding points, which must be close."""
+        spent = np.add.reduceat(np.square(one - other), [block.start for block in self.blocks], axis=1)
+        return (spent <= self.budgets).argmax(axis=1)
 
     def cells(self, block, points, depth):
         """(point, cell, is_home) for a grid of 2 ** depth cells: each point's own, and the later ones within its reach.
@@ -73,7 +84,10 @@ class SubspacesByLength(dict):
 
 
 def place(batches, subspaces, carried):
-    """Yield the `carried` columns once for every cell that a row's vector visits, with block, cell and is_home."""
+    """Yield the `carried` columns once for every cell that a row's vector visits.
+
+    A visit has block, cell, is_home, and as its `point` the vector's coordinates in that block, in two bytes each.
+    """
     for batch in batches:
         grids = np.column_stack([batch["vector"].value_lengths().to_numpy(), batch["depth"].to_numpy()])
         for length, depth in np.unique(grids, axis=0).tolist():
@@ -83,27 +97,69 @@ def place(batches, subspaces, carried):
                 points = space.points(unit_vectors(rows["vector"]))
                 for block in range(len(space.blocks)):
                     point, cell, is_home = space.cells(block, points, depth)
-                    visits = {"block": np.full(len(point), block), "cell": cell, "is_home": is_home}
+                    own = points[point, space.blocks[block]].astype(np.int16)
+                    packed = cut_bytes(own.tobytes(), np.arange(len(own) + 1) * own[0].nbytes).cast(pa.binary())
+                    visits = {"block": np.full(len(point), block), "cell": cell, "is_home": is_home, "point": packed}
                     yield pa.record_batch({name: rows[name].take(point) for name in carried} | visits)
 
 
-def compare_tile(tile, subspaces):
-    """Range-join a tile's left rows with its right rows, and verify the pairs that no clique or earlier block holds."""
-    units, block = unit_vectors(tile["vector"].combine_chunks()), tile["block"][0].as_py()
-    space, nodes = subspaces[units.shape[1]], tile["node"].combine_chunks()
-    points, links = space.points(units), Links(nodes, tile["members"].to_numpy())
+def _range_join(tile, coordinates, budget):
+    """Yield some left rows, the right rows, and which of their pairs are near and in no clique, until all are done."""
+    numbers, cliques = tile["number"].to_numpy(), tile["clique"].fill_null(-1).to_numpy()
     # Two vectors of one home are each other's left and right, so their order decides which of the meetings counts.
-    order = np.where(tile["is_home"].to_numpy(), np.argsort(np.argsort(tile["node"].to_numpy())), len(tile))
-    all_left, all_right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    right_points, cliques = points[all_right], tile["clique"].fill_null(-1).to_numpy()
+    order = np.where(tile["is_home"].to_numpy(), numbers, np.iinfo(np.int64).max)
+    in_order = np.argsort(order)
+    all_left, all_right = (in_order[tile[side].to_numpy()[in_order]] for side in ("is_left", "is_right"))
     for first in range(0, len(all_left), _ROWS_AT_ONCE):
         left = all_left[first : first + _ROWS_AT_ONCE]
-        candidates = space.near(block, points[left], right_points) & (order[left, None] < order[all_right])
-        inner = np.flatnonzero(cliques[left] >= 0)
-        candidates[inner] &= cliques[left[inner], None] != cliques[all_right]
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right = left[rows], all_right[columns]
-        linked = candidates[rows][:, columns] & (units[left] @ units[right].T >= subspaces.threshold)
+        right = all_right[np.searchsorted(order[all_right], order[left[0]]) :]
+        near = _within(coordinates[left], coordinates[right], budget)
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        left, right, near = left[rows], right[columns], near[rows][:, columns]
+        apart = (cliques[left, None] < 0) | (cliques[left, None] != cliques[right])
+        yield left, right, near & apart & (order[left, None] < order[right])
+
+
+def find_candidates(tile, subspaces):
+    """The tile's rows that are near another in its block, each with the number of that `other`.
+
+    If there are many such pairs, each row concerned comes just once and without an `other`.
+    """
+    coordinates = np.frombuffer(text_bytes(tile["point"])[0], np.int16).reshape(len(tile), -1).astype(np.float32)
+    budget = subspaces[tile["length"][0].as_py()].budgets[tile["block"][0].as_py()]
+    pairs, n_pairs, is_concerned = [np.empty((2, 0), np.intp)], 0, np.zeros(len(tile), bool)
+    for left, right, candidates in _range_join(tile, coordinates, budget):
+        is_concerned[left[candidates.any(axis=1)]] = is_concerned[right[candidates.any(axis=0)]] = True
+        if (n_pairs := n_pairs + np.count_nonzero(candidates)) <= _PAIRS_PER_ROW * len(tile):
+            one, other = np.nonzero(candidates)
+            pairs.append([left[one], right[other]])
+    tile = tile.drop_columns(["point", "length"])
+    if n_pairs > _PAIRS_PER_ROW * len(tile):
+        return tile.append_column("other", pa.nulls(len(tile), pa.int64())).filter(is_concerned)
+    one, other = np.concatenate(pairs, axis=1)
+    return tile.take(one).append_column("other", tile["number"].take(other))
+
+
+def verify_pairs(batches, subspaces):
+    """The findings among pairs with the earliest `block` that listed them. If an earlier one is near, it has them."""
+    for batch in batches:
+        for length in batch["length"].unique().to_pylist():
+            pairs, space = batch.filter(batch["length"].to_numpy() == length), subspaces[length]
+            one, other = (unit_vectors(pairs[end].field("vector")) for end in ("one", "other"))
+            is_own = space.first_near_block(space.points(one), space.points(other)) == pairs["block"].to_numpy()
+            links = pairs.filter(is_own & (np.einsum("ij,ij->i", one, other) >= subspaces.threshold))
+            for here, there in ((links["one"], links["other"]), (links["other"], links["one"])):
+                ends = {"node": here.field("node"), "neighbour": there.field("node")}
+                yield pa.record_batch(ends | {"n_links": there.field("members")})
+
+
+def verify_tile(tile, subspaces):
+    """The findings among a dense tile's rows, now with their vectors, that no clique or earlier block holds."""
+    units, block = unit_vectors(tile["vector"].combine_chunks()), tile["block"][0].as_py()
+    space, links = subspaces[units.shape[1]], Links(tile["node"].combine_chunks(), tile["members"].to_numpy())
+    points = space.points(units)
+    for left, right, candidates in _range_join(tile, points[:, space.blocks[block]], space.budgets[block]):
+        linked = candidates & (units[left] @ units[right].T >= subspaces.threshold)
         for earlier in range(block):
             if linked.any():
                 linked &= ~space.near(earlier, points[left], points[right])
