@@ -4,8 +4,12 @@ Documents are dealt by hash into chunks of a few megabytes. In a *round*, each c
 them to the buckets that own them; each bucket compares what the chunks sent and replies only where there is something
 to tell. A key reaches its bucket once per chunk, however many documents hold it. The texts are shuffled once, and all
 rounds read that same shuffle. Chunks depend on the rows alone, so a task that is run again sends the same records.
+
+With very many chunks, the parcel from each chunk to each bucket would be all but empty. Records then take two hops, so
+that a chunk or a hub addresses only the square root of that many parcels.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,10 +17,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.kernels.parcels import ask, in_order, reply
+from postsieve.llm.kernels.parcels import ask, in_order, relay, reply
 from postsieve.llm.texts import Texts, chunk_bytes, row_bytes
 
-_PARCELS = "destination int, sender int, records binary"
+_PARCELS = "destination int, sender int, relayed_width int, records binary"
+# If a parcel would stand for fewer bytes of text than this, its wrapping costs more than a second hop.
+LEAST_TEXT_PER_PARCEL = 32
 
 
 @dataclass(frozen=True)
@@ -24,20 +30,27 @@ class Chunks:
     """chunk, doc_id, row_hash and text of all documents. Chunks grow only in number.
 
     They are ranges of row_hash. The surplus copies of much-repeated rows are scattered over further chunks after those.
+    `fan` is the number of destinations of a hub, or 0 if records go straight to theirs.
     """
 
     rows: DataFrame
     count: int
+    buckets: int
+    fan: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Chunks":
+    def of(cls, docs: DataFrame, chunks_per_bucket: int = 1) -> "Chunks":
         spark, texts, is_first = docs.sparkSession, Texts.of(docs), F.col("copy") == 0
         size = texts.rows.where(is_first).agg(F.sum(row_bytes())).first()[0] or 0
-        ranges = max(size // chunk_bytes(spark) + 1, 3 * spark.sparkContext.defaultParallelism)
+        least = 3 * spark.sparkContext.defaultParallelism
+        ranges = max(size // chunk_bytes(spark) + 1, least)
         in_range = F.shiftright((F.shiftright("row_hash", 32) + (1 << 31)) * ranges, 32)
         scattered = ranges + F.pmod(F.xxhash64("row_hash", "copy"), F.lit(max(texts.surplus_chunks, 1)))
         chunk = F.when(is_first, in_range).otherwise(scattered).cast("int")
-        return cls(texts.rows.withColumn("chunk", chunk).drop("copy"), ranges + texts.surplus_chunks)
+        count = ranges + texts.surplus_chunks
+        buckets = max(count // chunks_per_bucket, least)
+        fan = math.isqrt(count) + 1 if chunk_bytes(spark) < buckets * LEAST_TEXT_PER_PARCEL else 0
+        return cls(texts.rows.withColumn("chunk", chunk).drop("copy"), count, buckets, fan)
 
     def round(self, question: Callable, layout: np.dtype, answer: Callable, replies: DataFrame | None = None):
         """Run one round and return its replies, for `finish` or for a further round.
@@ -45,16 +58,20 @@ class Chunks:
         `question(chunk[, replies])` returns records of `layout`, which has a uniformly spread field `key`.
         `answer(records, senders)` returns which of a bucket's records get a reply, and those replies.
         """
-        send = ask(question, self.count)
+        send = ask(question, self.buckets, self.fan)
         if replies is None:
             sent = self.rows.groupBy("chunk").applyInArrow(lambda key, chunk: send(key, chunk), _PARCELS)
         else:
             sent = self._beside(replies).applyInArrow(lambda key, chunk, got: send(key, chunk, got), _PARCELS)
-        return sent.groupBy("destination").applyInArrow(reply(answer, layout), _PARCELS)
+        answered = self._delivered(sent).groupBy("destination").applyInArrow(reply(answer, layout, self.fan), _PARCELS)
+        return self._delivered(answered)
 
     def finish(self, conclude: Callable, replies: DataFrame, schema: str) -> DataFrame:
         """The tables that `conclude(chunk, replies)` returns."""
         return self._beside(replies).applyInArrow(lambda chunk, got: conclude(in_order(chunk), got), schema)
 
+    def _delivered(self, parcels: DataFrame) -> DataFrame:
+        return parcels.groupBy("destination").applyInArrow(relay, _PARCELS) if self.fan else parcels
+
     def _beside(self, replies: DataFrame):
         return self.rows.groupBy("chunk").cogroup(replies.groupBy("destination"))

@@ -1,4 +1,8 @@
-"""Parcels: many small fixed-size records for one destination, travelling through a shuffle as one row."""
+"""Parcels: many small fixed-size records for one destination, travelling through a shuffle as one row.
+
+Where senders and destinations are too many to fill a parcel for each pair, both are divided into groups of `fan`, and
+records go by way of a hub for each pair of groups. Such records carry their own addresses and have a `relayed_width`.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +10,7 @@ import pyarrow as pa
 from postsieve.llm.kernels.arrays import changes, ranges
 from postsieve.llm.kernels.words import cut_bytes, text_bytes
 
-_SCHEMA = pa.schema({"destination": pa.int32(), "sender": pa.int32(), "records": pa.binary()})
+_SCHEMA = pa.schema(dict.fromkeys(("destination", "sender", "relayed_width"), pa.int32()) | {"records": pa.binary()})
 
 
 def records_of(layout, **fields):
@@ -22,7 +26,35 @@ def bucket_of(keys, buckets):
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def pack(records, destinations, sender):
+def dispatch(records, destinations, sender, fan):
+    """The parcels that take records on their way: straight there if `fan` is 0, and otherwise to the hubs."""
+    if not fan:
+        return pack(records, destinations, sender)
+    layout = _addressed(records.itemsize)
+    addressed = records_of(layout, record=records.view(layout["record"]), destination=destinations, sender=sender)
+    return pack(addressed, sender // fan * fan + destinations // fan, sender, records.itemsize)
+
+
+def relay(key, parcels):
+    """A Spark grouped function that sends a hub's records on to their destinations."""
+    width = parcels["relayed_width"][0].as_py()
+    addressed = _unpack(parcels, _addressed(width))[0]
+    return pack(addressed, addressed["destination"], key[0].as_py(), width)
+
+
+def unpack(parcels, layout):
+    """All records of the parcels in the order of their senders, and the sender of each."""
+    if not len(parcels) or not parcels["relayed_width"][0].as_py():
+        return _unpack(parcels, layout)
+    addressed = _unpack(parcels, _addressed(layout.itemsize))[0]
+    return addressed["record"].copy().view(layout), addressed["sender"]
+
+
+def _addressed(width):
+    return np.dtype([("record", f"V{width}"), ("destination", "i4"), ("sender", "i4")])
+
+
+def pack(records, destinations, sender, relayed_width=0):
     """One row per destination, with its records in their given order."""
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
     destinations, rows = destinations[order], records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
@@ -31,11 +63,11 @@ def pack(records, destinations, sender):
     for column, places in zip(rows.T, _byte_places(bounds, records.itemsize)):
         data[places] = column
     parcels = cut_bytes(data, bounds).cast(pa.binary())
-    return pa.table([destinations[firsts], np.full(len(firsts), sender), parcels], schema=_SCHEMA)
+    labels = (np.full(len(firsts), value) for value in (sender, relayed_width))
+    return pa.table([destinations[firsts], *labels, parcels], schema=_SCHEMA)
 
 
-def unpack(parcels, layout):
-    """All records of the parcels in the order of their senders, and the sender of each."""
+def _unpack(parcels, layout):
     parcels = parcels.sort_by("sender")
     data, bounds = text_bytes(parcels["records"])
     rows = np.empty((len(data) // layout.itemsize, layout.itemsize), np.uint8)
@@ -53,23 +85,23 @@ def _byte_places(bounds, width):
         places += strides
 
 
-def ask(question, buckets):
+def ask(question, buckets, fan):
     """A Spark grouped function that sends a chunk's records to the buckets of their keys."""
 
     def send(key, chunk, *replies):
         records = question(in_order(chunk), *replies)
-        return pack(records, bucket_of(records["key"], buckets), key[0].as_py())
+        return dispatch(records, bucket_of(records["key"], buckets), key[0].as_py(), fan)
 
     return send
 
 
-def reply(answer, layout):
+def reply(answer, layout, fan):
     """A Spark grouped function that answers a bucket's records, each to the chunk that sent it."""
 
     def send(key, parcels):
         records, senders = unpack(parcels, layout)
         answered, replies = answer(records, senders)
-        return pack(replies, senders[answered], key[0].as_py())
+        return dispatch(replies, senders[answered], key[0].as_py(), fan)
 
     return send
 

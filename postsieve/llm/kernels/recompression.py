@@ -13,14 +13,20 @@ from postsieve.llm.kernels.counting import COUNT, corpus_counts
 from postsieve.llm.kernels.parcels import records_of, unpack
 from postsieve.llm.kernels.words import Words, text_slices
 
-# A window is `settled` when its own chunk holds an earlier one. It then travels under a key that spreads evenly.
-WINDOW = np.dtype([("key", "u8"), ("check", "u4"), ("doc_id", "i8"), ("start", "u4"), ("settled", "?")])
-_REPEAT = np.dtype([("start", "u4")])
+# A stretch of consecutive `windows`. `key` and `check` are 96 bits that name all their words. It is `settled` when its
+# own chunk holds an earlier one, and then travels under a key that spreads evenly.
+STRETCH = np.dtype(
+    [("key", "u8"), ("check", "u4"), ("doc_id", "i8"), ("start", "u4"), ("windows", "u4"), ("settled", "?")]
+)
+_REPEAT = np.dtype([("start", "u4"), ("windows", "u4")])
 
 
-def compress_runs(symbols):
-    """Name every run of one symbol. Returns the new symbols and which old ones begin them."""
-    begins = changes(symbols)
+def compress_runs(symbols, apart=False):
+    """Name every run of one symbol. Returns the new symbols and which old ones begin them.
+
+    A symbol that is marked as `apart` never merges with the one before it.
+    """
+    begins = changes(symbols) | apart
     firsts = np.flatnonzero(begins)
     named, lengths = symbols[firsts], np.diff(firsts, append=len(symbols))
     runs = np.flatnonzero(lengths > 1)
@@ -28,15 +34,32 @@ def compress_runs(symbols):
     return named, begins
 
 
-def compress_pairs(symbols, is_right):
-    """Name every left symbol that a right one follows. Returns the new symbols and which old ones begin them."""
-    lefts = np.flatnonzero(is_right[1:] > is_right[:-1])
+def compress_pairs(symbols, is_right, apart=False):
+    """As `compress_runs` for every left symbol that a right one follows."""
     named, begins = symbols.copy(), np.ones(len(symbols), bool)
-    named[lefts] = mix(symbols[lefts] * GOLDEN + symbols[lefts + 1])
-    begins[lefts + 1] = False
+    begins[1:] = is_right[1:] <= is_right[:-1]
+    begins |= apart
+    rights = np.flatnonzero(~begins)
+    named[rights - 1] = mix(symbols[rights - 1] * GOLDEN + symbols[rights])
     return named.compress(begins), begins
 
 
+def _is_right(symbols, level):
+    return (mix(symbols + np.uint64(level)) & np.uint64(1)).astype(bool)
+
+
+def high_symbols(words, text_numbers, rounds):
+    """The symbols after some `rounds` of runs and pairs within each text, and the position at which each begins."""
+    symbols, starts, apart = words, np.arange(len(words)), changes(text_numbers)
+    for level in range(2 * rounds):
+        if level % 2:
+            symbols, begins = compress_pairs(symbols, _is_right(symbols, level), apart)
+        else:
+            symbols, begins = compress_runs(symbols, apart)
+        starts, apart = starts.compress(begins), apart.compress(begins)
+    return symbols, starts
+
+
 def window_cores(words, starts, width, min_core):
     """Yield (name, first window, number of windows) for the cores of the windows at `starts`, level by level.
 
@@ -50,7 +73,7 @@ def window_cores(words, starts, width, min_core):
         if not len(first):
             return
         if level % 2:
-            is_right = (mix(symbols + np.uint64(level)) & np.uint64(1)).astype(bool)
+            is_right = _is_right(symbols, level)
             named, begins = compress_pairs(symbols, is_right)
             loses_low, loses_high = is_right[low], ~is_right[high]
         else:
@@ -72,57 +95,88 @@ def window_cores(words, starts, width, min_core):
         symbols, edges = named, new_edges
 
 
-def _cores(chunk, width, min_core):
-    """What `window_cores` yields, for all windows of a chunk at once."""
+def name_long_stretches(chunk, width, rounds):
+    """A record per high-level symbol, for the windows that start in it. It also names the words that they reach."""
+    words = Words(chunk["text"])
+    hashes, numbers = words.hashes(), words.text_numbers()
+    symbols, starts = high_symbols(hashes, numbers, rounds)
+    ends, text_ends = np.append(starts, len(hashes))[1:], words.bounds[numbers[starts] + 1]
+    tail = (hashes.take(ends + step, mode="clip") * (ends + step < text_ends) for step in range(width - 1))
+    key, check = _name([symbols, np.diff(np.append(np.uint64(0), np.cumsum(hashes))[np.append(0, ends)]), *tail])
+    windows = np.minimum(ends, text_ends - width + 1) - starts
+    return _stretches(chunk, words, *(values[windows > 0] for values in (key, check, starts, windows)))
+
+
+def _repeated_starts(replies):
+    repeats = unpack(replies, _REPEAT)[0]
+    return ranges(repeats["start"].astype(np.int64), repeats["windows"].astype(np.int64))
+
+
+def _cores(chunk, long_repeats, width, min_core):
+    """What `window_cores` yields, for all windows of a chunk that are not known to be repeats.
+
+    Those can be left out, since what they could witness is witnessed by the earlier window that they repeat.
+    """
     found, before = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    repeated = _repeated_starts(long_repeats)
     for piece in text_slices(chunk["text"]):
         words = Words(chunk["text"][piece])
         starts = ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
+        starts = starts[np.isin(before + starts, repeated, invert=True, kind="table")]
         found += [(name, before + first, n) for name, first, n in window_cores(words.hashes(), starts, width, min_core)]
         before += words.bounds[-1]
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def count_cores(chunk, width, min_core):
-    names, counts = np.unique(_cores(chunk, width, min_core)[0], return_counts=True)
+def count_cores(chunk, long_repeats, width, min_core):
+    names, counts = np.unique(_cores(chunk, long_repeats, width, min_core)[0], return_counts=True)
     return records_of(COUNT, key=names, count=counts)
 
 
 def name_windows(chunk, replies, buckets, width, min_core):
-    """WINDOW records for the windows with a shared core. `key` and `check` are 96 bits that name all their words."""
-    cores, first, n_windows = _cores(chunk, width, min_core)
+    """A record per window with a shared core. Replies are long repeats or, if `is_count`, the cores' counts."""
+    is_count = replies["is_count"].to_numpy()
+    cores, first, n_windows = _cores(chunk, replies.filter(~is_count), width, min_core)
     names, places, counts = np.unique(cores, return_inverse=True, return_counts=True)
-    is_shared = corpus_counts(names, counts, replies, buckets)[places] > 1
+    is_shared = corpus_counts(names, counts, replies.filter(is_count), buckets)[places] > 1
     starts, words = np.sort(ranges(first[is_shared], n_windows[is_shared])), Words(chunk["text"])
+    hashes = words.hashes()
+    return _stretches(chunk, words, *_name(hashes[starts + step] for step in range(width)), starts, 1)
+
+
+def _name(parts):
+    key = check = np.uint64(0)
+    for part in parts:
+        key, check = mix(key + part), mix(check * GOLDEN ^ part)
+    return key, check
+
 
-    hashes, key, check = words.hashes(), np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        word = hashes[starts + step]
-        key, check = mix(key + word), mix(check * GOLDEN ^ word)
-    doc_ids = np.repeat(chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), words.counts)[starts]
-    windows = records_of(WINDOW, key=key, check=check, doc_id=doc_ids, start=starts)
+def _stretches(chunk, words, key, check, starts, windows):
+    doc_ids = chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    doc_ids = doc_ids[np.searchsorted(words.bounds, starts, "right") - 1]
+    stretches = records_of(STRETCH, key=key, check=check, doc_id=doc_ids, start=starts, windows=windows)
 
-    order = np.lexsort((windows["check"], key))
-    later = order[~changes(key[order], windows["check"][order])]
-    windows["settled"][later] = True
+    order = np.lexsort((stretches["check"], key))
+    later = order[~changes(key[order], stretches["check"][order])]
+    stretches["settled"][later] = True
     own_number = chunk["chunk"][:1].to_numpy().astype(np.uint64)
-    windows["key"][later] = mix(own_number * GOLDEN + (windows["start"][later] >> 10))
-    windows["check"][later] = 0
-    return windows
+    stretches["key"][later] = mix(own_number * GOLDEN + (stretches["start"][later] >> 10))
+    stretches["check"][later] = 0
+    return stretches
 
 
-def repeated_windows(windows, senders):
-    """Reply with every window but the earliest of its name. Among rows with one doc_id, earlier chunks come first."""
-    asking = np.flatnonzero(~windows["settled"])
-    order = asking[np.lexsort([senders[asking], *(windows[field][asking] for field in ("doc_id", "check", "key"))])]
-    is_repeat = windows["settled"].copy()
-    is_repeat[order] = ~changes(windows["key"][order], windows["check"][order])
-    return is_repeat, records_of(_REPEAT, start=windows["start"][is_repeat])
+def repeated_stretches(stretches, senders):
+    """Reply with every stretch but the earliest of its name. Among rows with one doc_id, earlier chunks come first."""
+    asking = np.flatnonzero(~stretches["settled"])
+    order = asking[np.lexsort([senders[asking], *(stretches[field][asking] for field in ("doc_id", "check", "key"))])]
+    is_repeat = stretches["settled"].copy()
+    is_repeat[order] = ~changes(stretches["key"][order], stretches["check"][order])
+    return is_repeat, records_of(_REPEAT, **{field: stretches[field][is_repeat] for field in _REPEAT.names})
 
 
 def remove_windows(chunk, replies, width):
     """The chunk's documents without the words of their repeated windows."""
-    words, starts = Words(chunk["text"]), np.sort(unpack(replies, _REPEAT)[0]["start"]).astype(np.int64)
+    words, starts = Words(chunk["text"]), np.sort(_repeated_starts(replies))
     rows = np.searchsorted(words.bounds, starts, "right") - 1
     opens = changes(rows) | (np.diff(starts, prepend=0) > width)
     rows, begins, ends = rows[opens], starts[opens], starts[np.roll(opens, -1)] + width

@@ -59,7 +59,7 @@ def join_sets(
     chunks = Chunks.of(docs)
     counts = chunks.round(partial(steps.count_tokens, tokens_of=tokens_of), COUNT, add_counts)
     describe = partial(
-        steps.describe_sets, buckets=chunks.count, tokens_of=tokens_of, threshold=share, max_matches=max_matches
+        steps.describe_sets, buckets=chunks.buckets, tokens_of=tokens_of, threshold=share, max_matches=max_matches
     )
     with scratch_scope(), releasing_shuffles(spark):
         described = stage(chunks.finish(describe, counts, _DESCRIBED))

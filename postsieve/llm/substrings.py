@@ -5,37 +5,45 @@ Rounds alternately give one name to each run of a symbol and to each pair of a l
 of what it stands for, and a hash of the name decides between left and right, so all tasks name alike without a shared
 dictionary. Equal passages then have equal symbols, except near their ends.
 
-Two Spark rounds follow. The first finds the high-level symbols that occur more than once in the corpus, which rules out
-most windows at a fraction of a record per word. The second verifies the windows around those symbols.
+Three Spark rounds compare symbols. The first sends the high-level ones, some thirty words each. One that occurs earlier
+verifies all the windows that start in it, so the inside of a long repeat needs nothing more. The second counts the
+lower symbols at the cores of the other windows, which rules out most of them. The third compares those that are left,
+at the ends of long repeats and around short ones, window by window.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postsieve.llm.chunks import Chunks
 from postsieve.llm.kernels import recompression as steps
 from postsieve.llm.kernels.counting import COUNT, add_counts
 
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, text string"
+# Hardly one record is sent for three words, so a bucket can serve this many chunks.
+_CHUNKS_PER_BUCKET = 4
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, min_core: int = 6) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, min_core: int = 6, rounds: int = 12) -> DataFrame:
     """Remove each word covered by `window` consecutive words that also start earlier in the corpus.
 
     Earlier is a smaller doc_id, or an earlier start in the same document. Windows are judged on the input. Words are
-    separated by ASCII white space and compared unchanged. `min_core`, the fewest words that the compared symbols span,
-    trades the cost of the two rounds against each other and never changes the result.
+    separated by ASCII white space and compared unchanged. `min_core`, the fewest words of a core, and `rounds`, each of
+    which lengthens the high-level symbols by a third, affect the cost only.
 
     Returns a row per row of `docs`: doc_id, n_words, n_removed, removed (ranges of word numbers, end exclusive) and
     text (the kept words, joined by one space). Other columns are ignored. A null text is empty, and a null doc_id comes
     after all others. Rows that share a doc_id are separate documents, ordered by a hash of their texts, so of a
-    repeated row one copy keeps its words.
+    repeated row one copy keeps its words. A very long text is taken whole, in about 30 times its size of memory. An
+    empty table gives no rows.
     """
     if window < 1 or min_core < 1:
         raise ValueError("window and min_core must be at least 1")
-    chunks = Chunks.of(docs)
-    counts = chunks.round(partial(steps.count_cores, width=window, min_core=min_core), COUNT, add_counts)
-    name_windows = partial(steps.name_windows, buckets=chunks.count, width=window, min_core=min_core)
-    repeats = chunks.round(name_windows, steps.WINDOW, steps.repeated_windows, counts)
+    chunks, compare = Chunks.of(docs, _CHUNKS_PER_BUCKET), (steps.STRETCH, steps.repeated_stretches)
+    long_repeats = chunks.round(partial(steps.name_long_stretches, width=window, rounds=rounds), *compare)
+    counts = chunks.round(partial(steps.count_cores, width=window, min_core=min_core), COUNT, add_counts, long_repeats)
+    so_far = counts.withColumn("is_count", F.lit(True)).union(long_repeats.withColumn("is_count", F.lit(False)))
+    name_windows = partial(steps.name_windows, buckets=chunks.buckets, width=window, min_core=min_core)
+    repeats = chunks.round(name_windows, *compare, so_far).union(long_repeats)
     return chunks.finish(partial(steps.remove_windows, width=window), repeats, _RESULT)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postsieve.llm import chunks
 from postsieve.llm.kernels.arrays import mix
 from postsieve.llm.kernels.recompression import window_cores
 from postsieve.llm.queries import read_table, repeated_passages
@@ -14,6 +15,7 @@ from postsieve.llm.substrings import remove_repeated_passages
 from tests.compare import assert_same_rows, rows_of, schema_of
 from tests.llm.brute_force import without_repeats, words_of
 from tests.llm.corpora import documents, families, prose
+from tests.llm.test_ngram_join import expected_groups, groups_of
 
 
 def core_of_each_window(words, width, min_core):
@@ -53,6 +55,34 @@ def test_equals_brute_force(spark, finely_divided, window, min_core):
     assert_same_rows(found.drop("removed"), without_repeats(rows, window))
 
 
+def test_a_long_repeat_is_verified_by_far_fewer_records_than_words(spark, monkeypatch):
+    passage, ask, records = prose(random.Random(8), 5000, 10**6), chunks.ask, spark.sparkContext.accumulator(0)
+
+    def counting_ask(question, *routing):
+        def counted(*arguments):
+            records.add(len(sent := question(*arguments)))
+            return sent
+
+        return ask(counted, *routing)
+
+    def records_for(copies):
+        rows, records.value = [(n, f"opening{n} {passage} closing{n}") for n in range(copies)], 0
+        assert_same_rows(remove_repeated_passages(documents(spark, rows)).drop("removed"), without_repeats(rows, 20))
+        return records.value
+
+    monkeypatch.setattr(chunks, "ask", counting_ask)
+    assert 0 < records_for(21) - records_for(1) < 20 * 5000 / 10
+
+
+def test_records_that_take_two_hops_give_the_same_results(spark, finely_divided, monkeypatch):
+    monkeypatch.setattr(chunks, "LEAST_TEXT_PER_PARCEL", 10**6)
+    rows = families(originals=40)
+    docs = documents(spark, rows)
+    assert chunks.Chunks.of(docs).fan > 2
+    assert_same_rows(remove_repeated_passages(docs).drop("removed"), without_repeats(rows, 20))
+    assert_same_rows(groups_of(spark, rows), expected_groups(rows))
+
+
 def test_the_ranges_are_the_removed_words(spark):
     rows = dict(families())
     for row in remove_repeated_passages(documents(spark, rows.items())).collect():
@@ -81,4 +111,5 @@ def test_the_report_on_the_sample_tables_shuffles_texts_once(spark, sample_table
     report = repeated_passages(spark, sample_tables)
     assert schema_of(report) == "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
     assert_same_rows(report, [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in without_repeats(rows, 20)])
-    assert report._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+    final_plan, _ = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
