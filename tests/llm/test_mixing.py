@@ -1,9 +1,11 @@
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from postsieve.functions.chance import draw
 from postsieve.llm.mixing import Recipe, letter_share, mix_documents, plan_mix
 from postsieve.llm.queries import RECIPE, read_table, source_mix
 from tests.compare import assert_same_rows, rows_of, schema_of
@@ -91,3 +93,18 @@ def test_the_report_on_the_sample_tables(spark, sample_tables):
     report = source_mix(spark, sample_tables)
     assert schema_of(report).startswith("doc_id bigint, size bigint, source_size bigint, target double, taken bigint")
     assert_follows(report, rows_of(read_table(spark, sample_tables, "documents")["doc_id", "text", "source"]), RECIPE)
+
+
+def test_the_drawn_documents_are_those_with_the_smallest_exponential_keys(spark):
+    rows, copies, sizes = corpus(seed=4), {}, Counter()
+    docs = documents(spark, rows)
+    bits = dict(docs.select("doc_id", draw(F.xxhash64("doc_id", "text"), RECIPE.seed, "mix")).collect())
+    keys = {n: -math.log(((bits[n] % 2**64 >> 11) + 1) / 2**53) / (1 + n % 5) for n in bits}
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    for source, target in expected_targets(sizes, RECIPE).items():
+        epochs, left = divmod(target, max(sizes[source], 1))
+        for _, doc_id, size in sorted((keys[n], n, len(words_of(text))) for n, text, own in rows if own == source):
+            copies[doc_id], left = (epochs + (size / 2 <= left)) * (size > 0), left - size
+    plan = plan_mix(docs, RECIPE, 1 + F.pmod("doc_id", F.lit(5)))
+    assert_same_rows(plan.select("doc_id", "copies"), copies.items())

@@ -2,17 +2,20 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from postsieve.llm.kernels.network import sigmoid, train_network
-from postsieve.llm.kernels.word_vectors import DIMENSIONS, pool
+from postsieve.llm.kernels.word_vectors import DIMENSIONS, FEATURES, SLOTS, _slots, pool
+from postsieve.llm.kernels.words import Words
 from postsieve.llm.quality import fit_quality_model, learn_word_vectors
 from postsieve.llm.queries import quality_scores, read_table
 from tests.compare import assert_same_rows, rows_of, schema_of
 from tests.corpora import write_table
+from tests.llm.brute_force import words_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
 
 
@@ -113,3 +116,37 @@ def test_held_out_accuracy_on_the_sample_tables(spark, sample_tables):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) >= 0.9
+
+
+def slots_of(text):
+    """The slots of a text's words, and those of their shapes."""
+    words = Words(pa.array([text], pa.string()))
+    return _slots(words, words.hashes())
+
+
+def test_word_vectors_are_the_sums_of_their_neighbours_index_vectors(spark):
+    texts, chance, shape = [text for _, text, _ in labelled(30, 9)] + ODD_TEXTS, np.random.default_rng(7), (2, 2, SLOTS)
+    places, signs = chance.integers(0, DIMENSIONS, shape, np.uint8), chance.choice(np.int8([-1, 1]), shape)
+    sums = np.zeros((SLOTS, DIMENSIONS))
+    for pair in (pair for text in texts for slots in slots_of(text) for pair in pairwise(slots)):
+        for side, entry in np.ndindex(2, 2):
+            sums[pair[side], places[side, entry, pair[1 - side]]] += signs[side, entry, pair[1 - side]]
+    expected = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    assert np.allclose(learn_word_vectors(documents(spark, enumerate(texts)), seed=7), expected)
+
+
+def test_scores_equal_pooling_and_the_network_word_by_word(spark, model):
+    def score(text):
+        words, features, net = words_of(text), np.zeros(FEATURES), model.network
+        if words:
+            used = [model.vectors.value[slots].astype(float) for slots in slots_of(text)]
+            variety = [len(set(tokens)) / len(words) for tokens in (words, pairwise([None, *words]))]
+            moments = [moment for vectors in used for moment in (vectors.mean(axis=0), vectors.std(axis=0))]
+            features = np.concatenate([*moments, [np.log1p(len(words))], variety])
+        hidden_weights, hidden_biases, weights, bias = net.parameters
+        hidden = np.maximum(np.clip((features - net.centre) / net.spread, -8, 8) @ hidden_weights + hidden_biases, 0)
+        return (1 / (1 + np.exp(-(hidden @ weights + bias) / net.temperature))).item()
+
+    texts = [text for _, text, _ in labelled(30, 10)] + ODD_TEXTS
+    found = [row[1] for row in sorted(rows_of(model.score(documents(spark, enumerate(texts)))))]
+    assert found == pytest.approx([*map(score, texts)], abs=1e-3)
