@@ -109,15 +109,19 @@ def _stretches(turns: DataFrame, length: int) -> DataFrame:
     """Each conversation's postings, `length` at a time, with the node that they start from and whether more follow."""
     position = F.col("position")
     halves = {name: F.xxhash64(F.substring("digest", start, 8), position) for name, start in zip(_NAME, (1, 9))}
-    posting = F.when(position.isNotNull(), F.struct("position", *_NAME, "words"))
+    halves = {name: F.when(position.isNotNull(), half) for name, half in halves.items()}
     by_stretch = turns.withColumns(halves).groupBy("conv_id", F.zeroifnull(position - position % length).alias("depth"))
-    stretches = by_stretch.agg(
-        F.sort_array(F.collect_list(posting)).alias("turns"), *(F.bit_xor(posting[name]).alias(name) for name in _NAME)
-    )
+
+    # Only a conversation that fills a stretch can have several, and only their sums pass through its window.
+    sums = by_stretch.agg(F.count(position).alias("size"), *(F.bit_xor(name).alias(name) for name in _NAME))
     in_order = Window.partitionBy("conv_id").orderBy("depth")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    tops = (F.zeroifnull(F.bit_xor(name).over(earlier)).alias(name) for name in _NAME)
-    return stretches.select(*_NODE, *tops, F.lead("depth").over(in_order).isNotNull().alias("continues"), "turns")
+    tops = (F.bit_xor(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in _NAME)
+    continues = F.lead("depth").over(in_order).isNotNull().alias("continues")
+    chained = Lookup.of(sums.where(F.col("depth") + F.col("size") >= length).select(*_NODE, *tops, continues), *_NODE)
+
+    postings = F.sort_array(F.collect_list(F.when(position.isNotNull(), F.struct("position", *_NAME, "words"))))
+    stretches = by_stretch.agg(postings.alias("turns")).join(chained.join_side, _NODE, "left")
+    return stretches.fillna({"high": 0, "low": 0, "continues": False})
 
 
 def _with_totals(local: DataFrame) -> DataFrame:

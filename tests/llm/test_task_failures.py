@@ -4,17 +4,23 @@ import subprocess
 import sys
 from pathlib import Path
 
+from postsieve.llm.conversations import prefix_trie
 from postsieve.llm.mixing import plan_mix
 from postsieve.llm.ngram_join import near_duplicate_groups
+from postsieve.llm.packing import pack_pieces
 from postsieve.llm.queries import RECIPE
+from postsieve.llm.search import search
 from postsieve.llm.substrings import remove_repeated_passages
 from postsieve.session import build_session
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.conftest import QUICK_ON_TINY_DATA
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import documents, families
+from tests.llm.test_conversations import SCHEMA, expected_nodes, in_order, odd_conversations
 from tests.llm.test_mixing import assert_follows
 from tests.llm.test_ngram_join import expected_groups
+from tests.llm.test_packing import checked_sequences
+from tests.llm.test_search import expected_hits, item_table
 from tests.test_task_failures import failing_once
 
 
@@ -27,6 +33,12 @@ def run_with_failing_tasks():
     assert_same_rows(remove_repeated_passages(docs).drop("removed"), without_repeats(rows, 20))
     assert_same_rows(near_duplicate_groups(docs).drop("row_hash", "group_key"), expected_groups(rows))
     assert_follows(plan_mix(docs, RECIPE), [(*row, None) for row in rows], RECIPE)
+    assert_same_rows(search(docs, item_table(spark, rows[-5:])), expected_hits(rows, rows[-5:]))
+    packed = pack_pieces(docs.selectExpr("doc_id", "0 AS piece", "pmod(doc_id, 50) + 1 AS length"), 50)
+    assert packed.count() == len(rows) and checked_sequences(rows_of(packed["sequence_id", "offset", "length"]), 50)
+    turns = odd_conversations()
+    trie = prefix_trie(failing_once(spark.createDataFrame(turns, SCHEMA)), shard_turns=30)
+    assert_same_rows(trie.with_end_digests(), expected_nodes(in_order(turns)))
 
 
 def test_results_survive_failed_tasks():
