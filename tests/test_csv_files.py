@@ -314,3 +314,8 @@ def test_csv_exports_are_split_exactly_and_written_in_shuffled_order(spark, tmp_
 def test_a_failed_read_fails_the_split(spark, tmp_path, split):
     with pytest.raises(AnalysisException):
         split(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
+
+
+def test_an_empty_landing_folder_gives_empty_tables(spark, tmp_path):
+    store = ingest_folder(spark, str(tmp_path), str(tmp_path / "out"))
+    assert store.version == 1 and labeled_records(store).collect() == file_report(store).collect() == []
