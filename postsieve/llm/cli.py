@@ -15,6 +15,7 @@ from postsieve.llm.conversations import prefix_trie
 from postsieve.llm.embeddings import near_duplicate_vectors
 from postsieve.llm.extraction import composed_examples, fit_extractor
 from postsieve.llm.fingerprints import SpotSigs
+from postsieve.llm.kernels.word_vectors import WORD_SLOTS
 from postsieve.llm.mixing import Recipe, mix_documents
 from postsieve.llm.ngram_join import drop_near_duplicates
 from postsieve.llm.packing import cut_pieces, pack_pieces, packed_sequences
@@ -30,6 +31,7 @@ Command = Callable[[DataFrame, Namespace], DataFrame | None]
 _OPTIONS = {
     "--examples": {"help": "Parquet table of html and its main text, to learn from besides the built-in layouts"},
     "--labels": {"required": True, "help": "Parquet table of doc_id and quality (0 or 1)"},
+    "--word-slots": {"type": int, "default": WORD_SLOTS, "help": "vectors that the words share; a power of two"},
     "--window": {"type": int, "default": 20, "help": "words in the shortest passage that counts as repeated"},
     "--similarity": {"type": float, "default": 0.75, "help": "least Jaccard similarity of near duplicates"},
     "--cosine": {"type": float, "default": 0.93, "help": "least cosine of near duplicates"},
@@ -87,10 +89,11 @@ def _extract(pages, args):
     return fit_extractor(examples).extract(pages)
 
 
-@_command("filter", "--labels")
+@_command("filter", "--labels", "--word-slots")
 def _filter(docs, args):
     """Train the quality classifier and keep the documents that it accepts."""
-    return fit_quality_model(docs, docs.sparkSession.read.parquet(args.labels)).keep_good(docs)
+    labels = docs.sparkSession.read.parquet(args.labels)
+    return fit_quality_model(docs, labels, word_slots=args.word_slots).keep_good(docs)
 
 
 @_command("fingerprint")

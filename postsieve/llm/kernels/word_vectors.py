@@ -1,6 +1,6 @@
 """Random indexing (Kanerva, Kristofersson and Holst, 2000), and pooling its word vectors per text.
 
-Words are hashed into a fixed number of slots, so the table has one size for any vocabulary. A rare word's slot says
+Words are hashed into a chosen number of slots, so the table has one size for any vocabulary. A rare word's slot says
 little about it, so each word also has a *shape* (case, length, what it ends in), with slots and vectors of its own.
 """
 
@@ -13,7 +13,6 @@ from postsieve.llm.kernels.arrays import GOLDEN, changes, mix
 from postsieve.llm.kernels.words import Words, text_slices
 
 WORD_SLOTS, SHAPE_SLOTS, DIMENSIONS = 1 << 15, 1 << 12, 48
-SLOTS = WORD_SLOTS + SHAPE_SLOTS
 # Per text: mean and spread of its word vectors and of its shape vectors, its length and two measures of variety.
 FEATURES = 4 * DIMENSIONS + 3
 # The table is added up in this many pieces.
@@ -24,29 +23,30 @@ _LETTERS = (string.ascii_lowercase + string.ascii_uppercase + string.digits).enc
 _KIND_OF_BYTE = bytes.maketrans(_LETTERS, b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128)
 
 
-def _slots(words, hashes):
+def _slots(words, hashes, word_slots):
     """Each word's slot, and its shape's."""
     kinds, lengths = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8), words.ends - words.starts
     shapes = 2 * np.minimum(lengths // 2, 8) + changes(hashes, words.text_numbers())
     for at in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1):
         shapes = shapes << 8 | kinds[at]
     shape_slots = mix(shapes.view(np.uint64)).view(np.int64) & SHAPE_SLOTS - 1
-    return hashes.view(np.int64) & WORD_SLOTS - 1, WORD_SLOTS + shape_slots
+    return hashes.view(np.int64) & word_slots - 1, word_slots + shape_slots
 
 
-def sum_contexts(batches, seed):
+def sum_contexts(batches, seed, word_slots):
     """Yield, band by band, the sum of the index vectors of each slot's neighbours in these texts.
 
     An index vector is zero but for a few entries of 1 or -1. A slot has one for either side that it can stand on.
     """
-    chance, shape = np.random.default_rng(seed), (2, _NONZEROS, SLOTS)
+    n_slots = word_slots + SHAPE_SLOTS
+    chance, shape = np.random.default_rng(seed), (2, _NONZEROS, n_slots)
     places, signs = chance.integers(0, DIMENSIONS, shape, np.uint8), chance.choice(np.int8([-1, 1]), shape)
-    sums = np.zeros(SLOTS * DIMENSIONS, np.int64)
+    sums = np.zeros(n_slots * DIMENSIONS, np.int64)
     for batch in batches:
         for piece in text_slices(batch["text"]):
             words = Words(batch["text"][piece])
             adjacent = np.flatnonzero(np.diff(words.text_numbers()) == 0)
-            for slots in _slots(words, words.hashes()):
+            for slots in _slots(words, words.hashes(), word_slots):
                 pair = slots[adjacent], slots[adjacent + 1]
                 for side in (0, 1):
                     rows, neighbours = pair[side] * DIMENSIONS, pair[1 - side]
@@ -57,23 +57,24 @@ def sum_contexts(batches, seed):
         yield pa.record_batch({"band": np.arange(BANDS), "sums": bands})
 
 
-def read_band(packed):
+def read_band(packed, n_slots):
     """A band is stored in the narrowest integers that hold it."""
-    return np.frombuffer(packed, f"i{len(packed) * BANDS // (SLOTS * DIMENSIONS)}").astype(np.int64)
+    return np.frombuffer(packed, f"i{len(packed) * BANDS // (n_slots * DIMENSIONS)}").astype(np.int64)
 
 
 def pool(texts, vectors):
     """A row of FEATURES for each text; zeros for one without words."""
     features = np.zeros((len(texts), FEATURES), np.float32)
+    n_slots, word_slots = len(vectors), len(vectors) - SHAPE_SLOTS
     for piece in text_slices(texts):
         words = Words(texts[piece])
         hashes, numbers, rows = words.hashes(), words.text_numbers(), features[piece]
-        uses = np.sort(np.concatenate([numbers * SLOTS + slots for slots in _slots(words, hashes)]))
+        uses = np.sort(np.concatenate([numbers * n_slots + slots for slots in _slots(words, hashes, word_slots)]))
         firsts = np.flatnonzero(changes(uses))
-        owners, slots = np.divmod(uses[firsts], SLOTS)
+        owners, slots = np.divmod(uses[firsts], n_slots)
         shares = (np.diff(firsts, append=len(uses)) / words.counts[owners]).astype(np.float32)
         moments = np.zeros((2 * len(rows), 2, DIMENSIONS), np.float32)
-        bounds = np.searchsorted(2 * owners + (slots >= WORD_SLOTS), np.arange(len(moments) + 1)).tolist()
+        bounds = np.searchsorted(2 * owners + (slots >= word_slots), np.arange(len(moments) + 1)).tolist()
         for moment, start, stop in zip(moments, bounds, bounds[1:]):
             used = vectors.take(slots[start:stop], axis=0)
             moment[0] = shares[start:stop] @ used

@@ -1,7 +1,8 @@
 """A quality classifier: random-indexing word vectors, pooled per document, then a small calibrated network.
 
 The word vectors are learned without labels from all documents, in one pass that shuffles a fixed-size table per task.
-Only the network is trained on a sample. Scoring needs no shuffle, and the model is about 7 MB for any corpus.
+Only the network is trained on a sample. Scoring needs no shuffle, and the model's size, by default about 7 MB, does
+not depend on the corpus.
 """
 
 from collections.abc import Iterator
@@ -16,10 +17,21 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.chance import DEFAULT_SEED, draw, is_sampled
 from postsieve.llm.kernels.network import Network, train_network
-from postsieve.llm.kernels.word_vectors import BANDS, DIMENSIONS, FEATURES, SLOTS, pool, read_band, sum_contexts
+from postsieve.llm.kernels.word_vectors import (
+    BANDS,
+    DIMENSIONS,
+    FEATURES,
+    SHAPE_SLOTS,
+    WORD_SLOTS,
+    pool,
+    read_band,
+    sum_contexts,
+)
 from postsieve.llm.texts import row_hash
 from postsieve.sources.scratch import checkpoint_with_totals
 
+# The vectors are broadcast, and with this many slots they take 200 MB.
+MAX_WORD_SLOTS = 1 << 20
 _TASKS_PER_SUM = 256
 _BAND = "band bigint, sums binary"
 # One in so many sampled rows is kept from training, to fit the temperature.
@@ -57,19 +69,26 @@ class QualityModel:
         return docs.where(self.probability(F.col("text")) >= threshold)
 
 
-def learn_word_vectors(docs: DataFrame, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """A unit vector per slot, from the neighbours of its words in all documents; zeros for a slot that has none."""
+def learn_word_vectors(docs: DataFrame, seed: int = DEFAULT_SEED, word_slots: int = WORD_SLOTS) -> np.ndarray:
+    """A unit vector per slot, from the neighbours of its words in all documents; zeros for a slot that has none.
+
+    With more `word_slots`, fewer words share a vector. A slot takes 192 bytes in the model and twice that in a task.
+    """
+    if not 0 < word_slots <= MAX_WORD_SLOTS or word_slots.bit_count() != 1:
+        raise ValueError(f"word_slots must be a power of two up to {MAX_WORD_SLOTS}, not {word_slots}")
+    n_slots = word_slots + SHAPE_SLOTS
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(read_band(part.as_buffer()) for batch in batches for part in batch["sums"])
+        sums = sum(read_band(part.as_buffer(), n_slots) for batch in batches for part in batch["sums"])
         yield pa.record_batch({"band": [key[0].as_py()], "sums": [sums.tobytes()]})
 
-    by_task = docs.select(F.col("text").cast("string")).mapInArrow(partial(sum_contexts, seed=seed), _BAND)
+    texts = docs.select(F.col("text").cast("string"))
+    by_task = texts.mapInArrow(partial(sum_contexts, seed=seed, word_slots=word_slots), _BAND)
     teams = by_task.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
     bands = teams.groupBy("band", "team").applyInArrow(add, _BAND).groupBy("band").applyInArrow(add, _BAND)
-    sums = np.zeros((SLOTS, DIMENSIONS))
+    sums = np.zeros((n_slots, DIMENSIONS))
     for band, packed in bands.collect():
-        sums.reshape(BANDS, -1)[band] = read_band(packed)
+        sums.reshape(BANDS, -1)[band] = read_band(packed, n_slots)
     return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
@@ -80,14 +99,15 @@ def fit_quality_model(
     n_hidden: int = 48,
     steps: int = 1_500,
     seed: int = DEFAULT_SEED,
+    word_slots: int = WORD_SLOTS,
 ) -> QualityModel:
     """Learn from `labels` (doc_id, quality), of which a repeatable sample of at most `max_training_rows` is used.
 
     Labels other than 0 and 1, labels without a document and contradicting labels of one doc_id are left out. Of the
     rows that share a doc_id, one stands for its label, so repeats never crowd out other examples. Without labels of
-    both kinds every text gets the same score: 0.5 if there are none.
+    both kinds every text gets the same score: 0.5 if there are none. `learn_word_vectors` explains `word_slots`.
     """
-    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, seed))
+    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, seed, word_slots))
 
     @F.arrow_udf("binary")
     def pooled(texts: pa.Array) -> pa.Array:

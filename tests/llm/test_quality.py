@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from postsieve.llm.kernels.network import sigmoid, train_network
-from postsieve.llm.kernels.word_vectors import DIMENSIONS, FEATURES, SLOTS, _slots, pool
+from postsieve.llm.kernels.word_vectors import DIMENSIONS, FEATURES, SHAPE_SLOTS, WORD_SLOTS, _slots, pool
 from postsieve.llm.kernels.words import Words
-from postsieve.llm.quality import fit_quality_model, learn_word_vectors
+from postsieve.llm.quality import MAX_WORD_SLOTS, fit_quality_model, learn_word_vectors
 from postsieve.llm.queries import quality_scores, read_table
 from tests.compare import assert_same_rows, rows_of, schema_of
 from tests.corpora import write_table
@@ -118,21 +118,37 @@ def test_held_out_accuracy_on_the_sample_tables(spark, sample_tables):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) >= 0.9
 
 
-def slots_of(text):
+def slots_of(text, word_slots=WORD_SLOTS):
     """The slots of a text's words, and those of their shapes."""
     words = Words(pa.array([text], pa.string()))
-    return _slots(words, words.hashes())
+    return _slots(words, words.hashes(), word_slots)
 
 
-def test_word_vectors_are_the_sums_of_their_neighbours_index_vectors(spark):
-    texts, chance, shape = [text for _, text, _ in labelled(30, 9)] + ODD_TEXTS, np.random.default_rng(7), (2, 2, SLOTS)
+@pytest.mark.parametrize("word_slots", [WORD_SLOTS, 1, 1 << 17])
+def test_word_vectors_are_the_sums_of_their_neighbours_index_vectors(spark, word_slots):
+    texts, n_slots = [text for _, text, _ in labelled(30, 9)] + ODD_TEXTS, word_slots + SHAPE_SLOTS
+    chance, shape = np.random.default_rng(7), (2, 2, n_slots)
     places, signs = chance.integers(0, DIMENSIONS, shape, np.uint8), chance.choice(np.int8([-1, 1]), shape)
-    sums = np.zeros((SLOTS, DIMENSIONS))
-    for pair in (pair for text in texts for slots in slots_of(text) for pair in pairwise(slots)):
+    sums = np.zeros((n_slots, DIMENSIONS))
+    for pair in (pair for text in texts for slots in slots_of(text, word_slots) for pair in pairwise(slots)):
         for side, entry in np.ndindex(2, 2):
             sums[pair[side], places[side, entry, pair[1 - side]]] += signs[side, entry, pair[1 - side]]
     expected = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
-    assert np.allclose(learn_word_vectors(documents(spark, enumerate(texts)), seed=7), expected)
+    assert np.allclose(learn_word_vectors(documents(spark, enumerate(texts)), 7, word_slots), expected)
+
+
+def test_more_slots_tell_apart_words_that_shared_one(spark):
+    rows = [(n, f"{'fine' if n % 2 else 'junk'} " * 30) for n in range(60)]
+    labels, docs = [(n, n % 2) for n in range(60)], documents(spark, rows)
+    crowded, roomy = (fit(spark, rows, labels, steps=200, word_slots=n).score(docs) for n in (1, 1 << 16))
+    assert np.ptp([score for _, score, _ in rows_of(crowded)]) < 1e-6
+    assert_same_rows(roomy.drop("score"), labels)
+
+
+@pytest.mark.parametrize("word_slots", [0, -4, 1000, 2 * MAX_WORD_SLOTS])
+def test_an_unusable_number_of_slots_is_refused(spark, word_slots):
+    with pytest.raises(ValueError, match="word_slots"):
+        learn_word_vectors(documents(spark, []), word_slots=word_slots)
 
 
 def test_scores_equal_pooling_and_the_network_word_by_word(spark, model):
