@@ -10,6 +10,8 @@ that are committed together:
 - `misplaced`: CSV files that were not loaded, with the status 'bad_name', 'repeated_id' or 'record_too_large'
 
 A load opens only the new files, by name. `files` is partitioned by ranges of ids, and only their ranges are consulted.
+Where the landing folder is too large to list, a *manifest* tells what has landed: text with one name per line, such as
+`labeled/header/7.csv`, from the uploader or from the storage's notifications.
 """
 
 import logging
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
+from postsieve.functions.text import strip_white_space
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import number_rows
 from postsieve.session import concurrently
@@ -63,13 +66,27 @@ def ingest_folder(spark: SparkSession, landing: str, output: str) -> Store:
 
     If files have to be refused, the others are committed first, and `RecordTooLargeError` then names them.
     """
-    store = Store(spark, output)
-    intake = stage_files(store, folders.listed_files(spark.read.text(landing, **EXPORTS)))
-    if intake.new_files or not store.version:
-        store.commit()
-    if intake.refused:
-        raise csv_files.RecordTooLargeError(intake.refused)
-    return store
+    exports = spark.read.text(folders.without_patterns(landing), **EXPORTS)
+    return _commit_files(Store(spark, output), folders.listed_files(exports))
+
+
+def ingest_manifest(spark: SparkSession, landing: str, manifest: str, output: str) -> Store:
+    """As `ingest_folder` for the files that a manifest, or a folder of manifests, names. `landing` is never listed.
+
+    A new file that is named but missing fails the load, and nothing is committed.
+    """
+    return _commit_files(Store(spark, output), named_files(spark.read.text(manifest), landing))
+
+
+def named_files(lines: DataFrame, landing: str) -> DataFrame:
+    """file: the URI of each distinct name in a manifest's lines. Blank lines and outer white space are ignored.
+
+    A line that is no `landing_name` is escaped whole. It thus cannot lead out of `landing`, and becomes a 'bad_name'.
+    """
+    name, folder = strip_white_space(F.col("value")), folders.as_uri(lines.sparkSession, landing).rstrip("/")
+    safe = F.when(F.concat(F.lit("/"), name).rlike(rf"\A{_LAYOUT}"), name).otherwise(F.url_encode(name))
+    file = folders.as_scanned(F.concat(F.lit(f"{folder}/"), safe))
+    return lines.where(name != "").select(file.alias("file")).distinct()
 
 
 @scratch_scope()
@@ -141,6 +158,15 @@ def import_csv(spark: SparkSession, source: str, table: str, has_header: bool, h
     return seen.get["n"]
 
 
+def _commit_files(store: Store, landed: DataFrame) -> Store:
+    intake = stage_files(store, landed)
+    if intake.new_files or not store.version:
+        store.commit()
+    if intake.refused:
+        raise csv_files.RecordTooLargeError(intake.refused)
+    return store
+
+
 def _shelf() -> Column:
     """The partition of `files` for a file_id. Files that land together mostly share one."""
     return F.pmod(F.shiftright("file_id", _IDS_PER_SHELF_BITS), F.lit(_SHELVES)).cast("string")

@@ -29,6 +29,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return storage.makeQualified(path).toString()
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """As `qualified`, with characters such as spaces escaped."""
+    storage, path = _resolve(spark, location)
+    return storage.makeQualified(path).toUri().toString()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """file: the paths in Spark's index of a file source. Unlike the scan's own rows, they include empty files."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm

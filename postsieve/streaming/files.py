@@ -1,4 +1,4 @@
-"""Watching a landing folder for CSV exports."""
+"""Watching a landing folder, or the manifests that name its files, for CSV exports."""
 
 import json
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.jobs.ingest import EXPORTS, FILES_PER_SCAN, stage_files
+from postsieve.jobs.ingest import EXPORTS, FILES_PER_SCAN, named_files, stage_files
 from postsieve.session import few_listing_tasks
 from postsieve.sources import folders
 from postsieve.sources.csv_files import FILE_SCHEMA
@@ -26,13 +26,28 @@ def start_file_ingest(
     def load(store: Store, _: DataFrame) -> None:
         stage_files(store, _files_of_batch(store.spark, runner.checkpoint_folder(output), store.facts["batch_id"]))
 
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    files = reader.load(landing, **EXPORTS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**EXPORTS)
+    files = reader.load(folders.without_patterns(landing), maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream keeps the settings that it was started with.
     with few_listing_tasks(spark):
         return runner.start(files.select("path"), output, load, every)
 
 
+def start_manifest_ingest(
+    spark: SparkSession, landing: str, manifests: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """As `start_file_ingest`, but watch the folder `manifests` and load the files that each new manifest names.
+
+    `landing` is never listed, so a trigger's cost does not grow with the files that lie there. A file may be named any
+    number of times. One that is named before it has landed stops the stream, which takes it up again when restarted.
+    """
+
+    def load(store: Store, lines: DataFrame) -> None:
+        stage_files(store, named_files(lines, landing))
+
+    return runner.start(spark.readStream.option("maxFileAge", "36500d").text(manifests), output, load, every)
+
+
 def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
     """The files that the stream has written down for a batch. Unlike the batch's rows, they include empty ones."""
 

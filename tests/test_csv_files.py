@@ -187,6 +187,15 @@ def test_nothing_about_files_or_blocks_needs_to_be_broadcast(spark, tmp_path, as
     assert_same_rows(labeled_records(store), records_of(files, True))
 
 
+def test_the_name_of_a_landing_folder_is_no_pattern(spark, tmp_path):
+    landing = land(tmp_path / "in [a]", {(1, False, False): "meant"})
+    land(tmp_path / "in a", {(2, False, False): "matches the pattern"})
+    ingest_folder(spark, landing, str(tmp_path / "batch"))
+    start_file_ingest(spark, landing, str(tmp_path / "stream")).awaitTermination()
+    for output in ("batch", "stream"):
+        assert_same_rows(Store(spark, tmp_path / output).read("unlabeled_mail").select("text"), [("meant",)])
+
+
 def test_misplaced_files_are_set_aside_once(spark, tmp_path):
     landing, output = tmp_path / "in", str(tmp_path / "out")
     ingest_folder(spark, land(landing, {(1, False, False): "first"}), output)
