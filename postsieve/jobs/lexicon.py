@@ -1,8 +1,15 @@
-"""Publishing an improved `lexicon`. The output folder can then be given to any job as its lexicon."""
+"""Improving the lexicon, and measuring what that gains. A published `lexicon` can be given to any job as its own."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postsieve.functions.chance import DEFAULT_SEED
+from postsieve.operators.boundaries import HIDDEN_SHARE, boundary_report, is_hidden, without_loose_runs
 from postsieve.operators.lexicon import discover_words, reestimate
+from postsieve.operators.segmentation import han_segmenter
+from postsieve.operators.unseen_words import GuessingSegmenter
 from postsieve.sources.scratch import scratch_scope
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
@@ -26,3 +33,29 @@ def extend_lexicon(corpus: Corpus, output: str) -> Store:
     store.put("lexicon", corpus.lexicon.unionByName(found.select("word", "freq")))
     store.commit()
     return store
+
+
+@scratch_scope()
+def compare_segmenters(corpus: Corpus, output: str, share: float = HIDDEN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Hide a `share` of the lexicon's longer words, and publish as `boundaries` how well each method cuts dev mail.
+
+    'plain' does nothing about the missing words, 'guessed' recuts loose characters, 'discovered' adds the words that it
+    finds in train mail, and 'both' guesses after that. The whole lexicon's cut counts as right. Its own runs of loose
+    characters have no known truth and are left out, so the report does not show how often a method joins those wrongly.
+    """
+    hidden = partial(is_hidden, share=share, seed=seed)
+    reduced = corpus.lexicon.where(~hidden(F.col("word")))
+    store = Store(corpus.spark, output)
+    found = store.put("new_words", discover_words(reduced, corpus.mail("train").select("text")))
+    extended = reduced.unionByName(found.select("word", "freq"))
+    segmenters = {
+        "plain": han_segmenter(reduced),
+        "guessed": GuessingSegmenter(reduced),
+        "discovered": han_segmenter(extended),
+        "both": GuessingSegmenter(extended),
+    }
+    cuts = han_segmenter(corpus.lexicon).words(corpus.mail("dev").select("text"))
+    cuts = cuts.withColumn("words", without_loose_runs(F.col("words")))
+    report = store.put("boundaries", boundary_report(cuts, segmenters, hidden))
+    store.commit(hidden_share=share, seed=seed)
+    return report

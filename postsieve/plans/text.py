@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions import text
-from postsieve.jobs.lexicon import adapt_lexicon
+from postsieve.jobs.lexicon import adapt_lexicon, compare_segmenters
 from postsieve.jobs.split import sample_collection, split_collection
 from postsieve.operators.bags import term_rows
 from postsieve.operators.lexicon import discover_words
@@ -57,6 +57,11 @@ def guessed_words(spark: SparkSession, folder: str) -> DataFrame:
     return first_seen_guesses(cut, is_old=F.col("split") == "train")
 
 
+def segmentation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hide a tenth of the lexicon's words, and measure on dev mail how well guessing and discovery find them again."""
+    return compare_segmenters(Corpus(spark, folder), scratch_folder(spark, "segmenters"))
+
+
 def lexicon_reestimate(spark: SparkSession, folder: str) -> DataFrame:
     """Adapt the lexicon's frequencies to train mail, and write it as a table that segmentation can read."""
     return adapt_lexicon(Corpus(spark, folder), scratch_folder(spark, "lexicon"))
