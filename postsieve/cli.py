@@ -23,6 +23,7 @@ from postsieve.jobs import (
     training,
     updates,
 )
+from postsieve.operators.boundaries import HIDDEN_SHARE
 from postsieve.operators.committee import GROUPS
 from postsieve.operators.ensemble import Training
 from postsieve.operators.logistic import Schedule
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "table": {"help": "a Parquet table of mail"},
     "source": {"help": "a CSV file or a folder of them"},
     "landing": {"help": "folder in which CSV exports land"},
+    "manifests": {"help": "folder of text files that name landed exports, such as labeled/header/7.csv, one per line"},
     "model": {"help": "folder of a saved model"},
     "output": {"help": "folder in which the results are published"},
     "collection": {"help": "name of this collection; a name that was applied before is skipped"},
@@ -56,6 +58,7 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed picks the same mails"},
     "--share": {"type": float, "default": TRAIN_SHARE, "help": "share of the mail that goes to train"},
     "--fraction": {"type": float, "default": SAMPLE_FRACTION, "help": "probability that a mail is kept"},
+    "--hidden-share": {"type": float, "default": HIDDEN_SHARE, "help": "share of the longer lexicon words to hide"},
     "--step": {"type": float, "default": Schedule.step, "help": "step size of the logistic regression"},
     "--min-count": {"type": int, "default": Training.min_count, "help": "occurrences that admit a term"},
     "--sample-fraction": {"type": float, "default": 1.0, "help": "share of the train mail to learn from"},
@@ -111,6 +114,12 @@ def _ingest(spark, args):
     ingest.ingest_folder(spark, args.landing, args.output)
 
 
+@_command("ingest-manifests", "landing", "manifests", "output")
+def _ingest_manifests(spark, args):
+    """Load the new CSV exports that manifests name, without listing the landing folder."""
+    ingest.ingest_manifest(spark, args.landing, args.manifests, args.output)
+
+
 @_command("split", "table", "output", "--share", "--seed")
 def _split(spark, args):
     """Split a labelled table at random into train and dev CSV files."""
@@ -141,6 +150,12 @@ def _extend_lexicon(spark, args):
     lexicon.extend_lexicon(_corpus(spark, args), args.output)
 
 
+@_command("compare-segmenters", "tables", "output", "--lexicon", "--hidden-share", "--seed")
+def _compare_segmenters(spark, args):
+    """Hide some lexicon words, and show how well guessing and discovery find them again in the dev mail."""
+    lexicon.compare_segmenters(_corpus(spark, args), args.output, args.hidden_share, args.seed).show()
+
+
 @_command("featurize", "tables", "output", *_FEATURES)
 def _featurize(spark, args):
     """Write the vocabulary and every mail's count and TF-IDF vectors."""
@@ -298,6 +313,12 @@ def _stream_files(spark, args):
     files.start_file_ingest(spark, args.landing, args.output, args.every).awaitTermination()
 
 
+@_command("stream-manifests", "landing", "manifests", "output", "--every")
+def _stream_manifests(spark, args):
+    """Append the CSV exports that each arriving manifest names to the mail tables."""
+    files.start_manifest_ingest(spark, args.landing, args.manifests, args.output, args.every).awaitTermination()
+
+
 @_command("stream-verdicts", "tables", "model", "output", "--every")
 def _stream_verdicts(spark, args):
     """Give every live message a score and both rule verdicts."""
