@@ -6,8 +6,10 @@ turned round as in equivalence testing: the null hypothesis is that a person mad
 departs from randomness by some amount *per character*. A small p-value says that it is too random for its length.
 """
 
+import math
 import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,15 +32,26 @@ ENCODINGS = {
 _CELLS = ("[0-9]", "[aeiou]", "[b-df-hj-np-tv-z]", "[AEIOU]", "[B-DF-HJ-NP-TV-Z]", "[+/_-]")
 # The runs test counts the unbroken stretches of these kinds.
 _KINDS = ("[0-9]", "[a-z]", "[A-Z]", "[+/_-]")
+# What names have in excess: the twelve commonest letters of English, vowels after consonants, and capitalised words.
+_FORMS = {
+    "common_letters": ("(?i:[etaoinsrhldc])",),
+    "syllables": ("(?i:[b-df-hj-np-tv-z])", "(?i:[aeiou])"),
+    "capitalised": ("[A-Z]", "[a-z]", "[a-z]"),
+}
 # The battery's mean statistic for a random string, and what each character adds in all but the oddest made-up ones.
-_CHANCE, _DEPARTURE_PER_CHARACTER = 6.0, 0.9
+_CHANCE, _DEPARTURE_PER_CHARACTER = 8.0, 1.5
 
 
 def _encodings() -> Column:
     def described(alphabet: str) -> str:
-        cells, kinds = ([len(re.findall(p, alphabet)) / len(alphabet) for p in parts] for parts in (_CELLS, _KINDS))
+        def shares(patterns: Sequence[str]) -> list[float]:
+            return [len(re.findall(pattern, alphabet)) / len(alphabet) for pattern in patterns]
+
+        cells, kinds = shares(_CELLS), shares(_KINDS)
+        forms = ", ".join(f"'{name}', {math.prod(shares(form))}D" for name, form in _FORMS.items())
         return (
             f"named_struct('alphabet', '{alphabet}', 'cells', array({', '.join(f'{share}D' for share in cells)}), "
+            f"{forms}, "
             f"'two_alike', {sum(share**2 for share in kinds)}D, 'three_alike', {sum(share**3 for share in kinds)}D)"
         )
 
@@ -73,8 +86,16 @@ def _serial_correlation(token: Column, alphabet: Column) -> Column:
     return total(products) / ((k**2 - 1) / 12) / F.sqrt(pairs)
 
 
+def _excess(token: Column, form: Sequence[str], chance: Column) -> Column:
+    """How often a form that cannot overlap itself occurs, standardised; 0 if the alphabet cannot spell it."""
+    places, seen = F.length(token) - len(form) + 1, F.regexp_count(token, F.lit("".join(form)))
+    overlaps = sum(F.greatest(places - shift, F.lit(0)) for shift in range(1, len(form)))
+    variance = places * chance * (1 - chance) - 2 * overlaps * chance**2
+    return F.zeroifnull(F.try_divide(seen - places * chance, F.sqrt(variance)))
+
+
 def battery(token: Column) -> Column:
-    """The four test statistics of a string of two or more characters, or null if no encoding holds it."""
+    """The seven test statistics of a string of two or more characters, or null if no encoding holds it."""
 
     def run(encoding: Column) -> Column:
         statistics = F.struct(
@@ -82,6 +103,7 @@ def battery(token: Column) -> Column:
             _pooled_uniformity(token, encoding["cells"]).alias("pooled_uniformity"),
             _runs(token, encoding["two_alike"], encoding["three_alike"]).alias("runs"),
             _serial_correlation(token, encoding["alphabet"]).alias("serial_correlation"),
+            *(_excess(token, form, encoding[name]).alias(name) for name, form in _FORMS.items()),
         )
         return F.when(encoding.isNotNull(), statistics)
 
@@ -92,11 +114,13 @@ def p_value(token: Column) -> Column:
     """The chance that a made-up string of this length would look as random as this; 1 if no encoding holds it.
 
     The summed statistic of a made-up string is about noncentral chi-squared, and its root about normal with variance 1.
+    The forms of words count only in excess, since a lack of them is no sign of a name.
     """
 
     def shortfall(tests: Column) -> Column:
-        lumpy = F.greatest(tests["uniformity"], F.lit(0.0))
-        statistic = lumpy**2 + tests["pooled_uniformity"] + tests["runs"] ** 2 + tests["serial_correlation"] ** 2
+        departures = [tests[name] for name in ("uniformity", "runs", "serial_correlation")]
+        departures += [F.greatest(tests[name], F.lit(0.0)) for name in _FORMS]
+        statistic = sum((departure**2 for departure in departures), tests["pooled_uniformity"])
         return F.sqrt(statistic) - F.sqrt(_CHANCE - 1 + _DEPARTURE_PER_CHARACTER * F.length(token))
 
     return F.coalesce(let(let(battery(token), shortfall), _normal_cdf), F.lit(1.0))

@@ -56,7 +56,14 @@ def chance_of_looking_so_random(token):
     two, three = (sum(share(kind) ** power for kind in kinds) for power in (2, 3))
     runs = (runs - 1 - (n - 1) * (1 - two)) ** 2 / ((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2))
     serial = sum(a * b for a, b in pairwise(alphabet.index(s) - (k - 1) / 2 for s in token)) / ((k**2 - 1) / 12)
-    z = math.sqrt(max(lumpy, 0) ** 2 + pooled + runs + serial**2 / (n - 1)) - math.sqrt(5 + 0.9 * n)
+    wordy = 0
+    for form in (["(?i)[etaoinsrhldc]"], ["(?i)(?![aeiou])[a-z]", "(?i)[aeiou]"], ["[A-Z]", "[a-z]", "[a-z]"]):
+        if q := math.prod(map(share, form)):
+            fitting, places = [set(re.findall(pattern, alphabet)) for pattern in form], n - len(form) + 1
+            seen = sum(all(token[at + i] in fits for i, fits in enumerate(fitting)) for at in range(places))
+            variance = places * q * (1 - q) - 2 * q**2 * sum(places - shift for shift in range(1, len(form)))
+            wordy += max(seen - places * q, 0) ** 2 / variance
+    z = math.sqrt(lumpy**2 + pooled + runs + serial**2 / (n - 1) + wordy) - math.sqrt(7 + 1.5 * n)
     return 1 / (1 + math.exp(min(-1.5976 * z - 0.07056 * z**3, 700)))
 
 
@@ -134,6 +141,16 @@ def test_random_keys_are_found_and_names_are_not(spark):
     assert not any(found[n] for n in range(len(lines), len(found)))
 
 
+@pytest.mark.parametrize("length, share", [(20, 0.55), (24, 0.7), (32, 0.9)])
+def test_a_key_is_found_among_fifty_names(spark, length, share):
+    rng = random.Random(length)
+    parts = "Get Set Http Json Buffer Stream Config Batch Query Node Utf8 Sql Cache Lock Map Proxy V2 Xml Key".split()
+    keys = ["".join(rng.choices(ENCODINGS["base62"], k=length)) for _ in range(300)]
+    lines = [" ".join([key, *NAMES, *("".join(rng.sample(parts, 6)) for _ in range(50 - len(NAMES)))]) for key in keys]
+    found = [span["end"] for _, own in rows_of(find_secrets(documents(spark, enumerate(lines)))) for span in own]
+    assert found.count(length) >= share * len(keys) and set(found) == {length}
+
+
 def test_a_secret_of_a_known_form_is_not_reported_again(spark):
     docs = documents(spark, [(None, "token = 'q7Zk2VbN9xLp4RtY8wCe3HsD5uJm6AfG'")])
     assert rows_of(find_secrets(docs)) == [(None, [{"start": 9, "end": 41, "kind": "assign"}])]
@@ -143,8 +160,10 @@ def test_a_secret_of_a_known_form_is_not_reported_again(spark):
 def test_the_statistics_have_their_theoretical_moments_on_random_strings(spark, encoding, cells):
     rng = random.Random(3)
     tokens = documents(spark, [(n, "".join(rng.choices(ENCODINGS[encoding], k=200))) for n in range(1500)])
-    uniformity, pooled, runs, serial = zip(*(row[0] for row in tokens.select(battery(F.col("text"))).collect()))
-    assert all(abs(fmean(z)) < 0.1 and abs(pvariance(z) - 1) < 0.15 for z in (uniformity, runs, serial))
+    uniformity, pooled, *others = zip(*(row[0] for row in tokens.select(battery(F.col("text"))).collect()))
+    if encoding == "hex":
+        assert set(others.pop()) == {0}, "no capitalised word can be spelled without capitals"
+    assert all(abs(fmean(z)) < 0.1 and abs(pvariance(z) - 1) < 0.15 for z in (uniformity, *others))
     assert fmean(pooled) == pytest.approx(cells - 1, rel=0.1)
 
 
