@@ -15,6 +15,7 @@ Where the landing folder is too large to list, a *manifest* tells what has lande
 """
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,10 +45,18 @@ _TABLES = {
 
 
 class Intake(NamedTuple):
-    """How many files were new to a store, and which of them were refused for a record that no row can hold."""
+    """How many files were new to a store, and which of them were refused for a record that no row can hold.
+
+    `labeled_folders` hold what they added to `labeled_mail`, and nothing else.
+    """
 
     new_files: int
     refused: list[str]
+    labeled_folders: list[str]
+
+
+# `stage_files`, or a step that calls it and stages further results for the same commit.
+Loader = Callable[[Store, DataFrame], Intake]
 
 
 def landing_name(file_id: int, has_labels: bool, has_header: bool) -> str:
@@ -61,21 +70,23 @@ def from_landing_path(file: Column) -> dict[str, Column]:
     return {"file_id": number.try_cast("bigint"), "has_labels": kind == "labeled", "has_header": header == "header"}
 
 
-def ingest_folder(spark: SparkSession, landing: str, output: str) -> Store:
+def ingest_folder(spark: SparkSession, landing: str, output: str, loader: Loader | None = None) -> Store:
     """Load every landed file that `output` does not hold yet.
 
     If files have to be refused, the others are committed first, and `RecordTooLargeError` then names them.
     """
     exports = spark.read.text(folders.without_patterns(landing), **EXPORTS)
-    return _commit_files(Store(spark, output), folders.listed_files(exports))
+    return _commit_files(Store(spark, output), folders.listed_files(exports), loader or stage_files)
 
 
-def ingest_manifest(spark: SparkSession, landing: str, manifest: str, output: str) -> Store:
+def ingest_manifest(
+    spark: SparkSession, landing: str, manifest: str, output: str, loader: Loader | None = None
+) -> Store:
     """As `ingest_folder` for the files that a manifest, or a folder of manifests, names. `landing` is never listed.
 
     A new file that is named but missing fails the load, and nothing is committed.
     """
-    return _commit_files(Store(spark, output), named_files(spark.read.text(manifest), landing))
+    return _commit_files(Store(spark, output), named_files(spark.read.text(manifest), landing), loader or stage_files)
 
 
 def named_files(lines: DataFrame, landing: str) -> DataFrame:
@@ -94,11 +105,12 @@ def stage_files(store: Store, landed: DataFrame) -> Intake:
     """Stage those of the `landed` files, URIs in the column `file`, that are new, with ids after all earlier ones."""
     new, n_new = _new_files(store, landed)
     if "files" in store and not n_new:
-        return Intake(0, [])
-    is_ok, loaded, refused = F.col("status") == "ok", store.facts.get("files", 0), []
+        return Intake(0, [], [])
+    is_ok, loaded, refused, labeled = F.col("status") == "ok", store.facts.get("files", 0), [], []
     accepted, count = number_rows(new.where(is_ok), ["file_id"], "file_no", loaded)
     for first in range(loaded, loaded + max(count, 1), FILES_PER_SCAN):
-        refused += _stage_records(store, accepted.where(F.col("file_no").between(first, first + FILES_PER_SCAN - 1)))
+        scan = _stage_records(store, accepted.where(F.col("file_no").between(first, first + FILES_PER_SCAN - 1)))
+        refused, labeled = refused + scan.refused, labeled + scan.labeled_folders
 
     is_refused = F.col("file").isin(refused)
     files = accepted.where(~is_refused).select("file_id", "file_no", "has_labels", "name")
@@ -110,7 +122,7 @@ def stage_files(store: Store, landed: DataFrame) -> Intake:
     )
     store.facts["files"] = loaded + count
     log.info("loaded %s of %s new files into %s", count - len(refused), n_new, store.path)
-    return Intake(n_new, refused)
+    return Intake(n_new, refused, labeled)
 
 
 def labeled_records(store: Store) -> DataFrame:
@@ -158,9 +170,10 @@ def import_csv(spark: SparkSession, source: str, table: str, has_header: bool, h
     return seen.get["n"]
 
 
-def _commit_files(store: Store, landed: DataFrame) -> Store:
-    intake = stage_files(store, landed)
-    if intake.new_files or not store.version:
+def _commit_files(store: Store, landed: DataFrame, loader: Loader) -> Store:
+    facts_before = dict(store.facts)
+    intake = loader(store, landed)
+    if intake.new_files or store.facts != facts_before:
         store.commit()
     if intake.refused:
         raise csv_files.RecordTooLargeError(intake.refused)
@@ -191,8 +204,8 @@ def _new_files(store: Store, landed: DataFrame) -> tuple[DataFrame, int]:
     return judged, found["files"]
 
 
-def _stage_records(store: Store, accepted: DataFrame) -> list[str]:
-    """Scan at most `FILES_PER_SCAN` files and stage their records. Returns the files that had to be refused whole."""
+def _stage_records(store: Store, accepted: DataFrame) -> Intake:
+    """Scan at most `FILES_PER_SCAN` files and stage their records."""
     files = Lookup.of(accepted.select("file", "file_id", "file_no", "has_labels", "has_header"), "file")
     paths, refused = files.table.select("file").toArrow()["file"].to_pylist(), []
     try:
@@ -205,5 +218,4 @@ def _stage_records(store: Store, accepted: DataFrame) -> list[str]:
     table = F.when(F.col("status") != "ok", "quarantine").when(F.col("has_labels"), "labeled_mail")
     ids = csv_files.mail_id(F.col("file_no"), F.col("record_no"))
     routed = records.withColumns({"mail_id": ids, "table": table.otherwise("unlabeled_mail")})
-    store.append_to_each("records", routed, _TABLES)
-    return refused
+    return Intake(len(paths), refused, store.append_to_each("records", routed, _TABLES)["labeled_mail"])

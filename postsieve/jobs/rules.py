@@ -1,11 +1,12 @@
-"""Publishing what the rules find: their false alarms, and a blocklist for mail gateways."""
+"""Publishing what the rules find: their verdicts, their false alarms, and a blocklist for mail gateways."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.labels import HAM, SPAM
 from postsieve.functions.rules import contact_flag, first_strict_contact
-from postsieve.operators.reputation import fit_reputation, with_relay
+from postsieve.jobs.updates import reputation_table
+from postsieve.operators.reputation import fit_reputation, predict, with_relay
 from postsieve.operators.sketches import Blocklist
 from postsieve.sources.models import save_blocklist
 from postsieve.sources.scratch import checkpoint
@@ -40,3 +41,17 @@ def publish_blocklist(mails: DataFrame, output: str) -> Store:
     save_blocklist(store, Blocklist.build(fit_reputation(with_relay(mails)).where(F.col("label") == SPAM)))
     store.commit()
     return store
+
+
+def score_by_reputation(mails: DataFrame, reputation: str, output: str) -> DataFrame:
+    """Publish and return the `predictions` of the upserted table in the store `reputation`: mail_id, relay, prediction.
+
+    The prediction is -1 for a missing or unknown relay. The cost follows the mail: each of its relays is asked for
+    once, and only in its own bucket.
+    """
+    stored, store = Store(mails.sparkSession, reputation), Store(mails.sparkSession, output)
+    relays = checkpoint(with_relay(mails.select("mail_id", "text")))
+    known = reputation_table(stored).fetch(relays).select(F.col("label").alias("reputation"))
+    predictions = store.put("predictions", predict(relays, known))
+    store.commit(reputation=reputation, reputation_version=stored.version)
+    return predictions

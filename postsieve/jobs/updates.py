@@ -27,9 +27,14 @@ def add_to_term_stats(store: Store, collection: str, mails: DataFrame, segmenter
     """
     if _is_applied(store, "term_counts", collection):
         return
+    stage_term_counts(store, mails, segmenter)
+    _commit_applied(store, "term_counts", collection)
+
+
+def stage_term_counts(store: Store, mails: DataFrame, segmenter: Segmenter) -> None:
+    """Add the terms and the class sizes of some labelled mails to the stored counts."""
     stats = count_terms(segmenter.bags(mails.select("mail_id", "label", "text")))
     stage_count_changes(store, stats.terms.table, stats.sizes)
-    _commit_applied(store, "term_counts", collection)
 
 
 def stage_count_changes(store: Store, changes: DataFrame, sizes: ClassSizes) -> None:
@@ -48,10 +53,19 @@ def upsert_reputation(store: Store, collection: str, mails: DataFrame) -> None:
     """
     if _is_applied(store, "reputation", collection):
         return
-    BucketedTable(store, "reputation", "relay", "label").upsert(fit_reputation(with_relay(mails)), "reputation_changes")
+    stage_reputation(store, mails)
     _commit_applied(store, "reputation", collection)
 
 
+def reputation_table(store: Store) -> BucketedTable:
+    return BucketedTable(store, "reputation", "relay", "label")
+
+
+def stage_reputation(store: Store, mails: DataFrame) -> None:
+    """Stage what some labelled mails, all newer than the stored ones, say about their relays."""
+    reputation_table(store).upsert(fit_reputation(with_relay(mails)), "reputation_changes")
+
+
 def reputation_with_outcomes(store: Store) -> DataFrame:
     """relay, old_label, label and outcome of the last upsert, for every stored relay."""
     return upsert_outcomes(store.read("reputation"), store.read("reputation_changes"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve.operators.joins import Lookup
 from postsieve.sources.folders import qualified
 from postsieve.sources.scratch import checkpoint_with_totals, scratch_folder, scratch_scope
 from postsieve.sources.store import Store
@@ -61,12 +62,24 @@ class BucketedTable:
                 self.store.spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
             yield self.store.spark.table(table).drop("part")
 
+    @scratch_scope()
+    def fetch(self, rows: DataFrame) -> Lookup:
+        """The entries for the keys of `rows`, however skewed. Only their buckets are read, and none is shuffled."""
+        if not self._exists:
+            raise FileNotFoundError(f"no bucketed table '{self.name}' in {self.store.path}")
+        asked = rows.select(self.key).dropna().distinct()
+        asked, found = checkpoint_with_totals(asked, buckets=F.collect_set(self.bucket))
+        with self.opened(found["buckets"], self.store.read(self.name, []).schema) as stored:
+            return Lookup.of(self.aligned(asked).join(stored, self.key), self.key)
+
     @scratch_scope()
     def upsert(self, newer: DataFrame, log: str) -> None:
         """Stage the `newer` values, one per key. Only buckets with such keys are read, and only changed ones written.
 
         The table `log` is replaced by the newer rows, each with the value that its key had `before`, if any.
         """
+        if self.name in self.store and not self._exists:
+            raise ValueError(f"{self.store.path} already has a table '{self.name}' without buckets")
         newer, found = checkpoint_with_totals(newer.select(self.key, self.value), buckets=F.collect_set(self.bucket))
         before, seen = F.col("before"), Observation()
         is_change = ~before.eqNullSafe(F.col(self.value))
@@ -85,6 +98,10 @@ class BucketedTable:
         if self._is_overfull:
             self._split_buckets()
 
+    @property
+    def _exists(self) -> bool:
+        return self.name in self.store and f"{self.name}_layout" in self.store.facts
+
     @property
     def _layout(self) -> dict:
         return self.store.facts.setdefault(f"{self.name}_layout", {"buckets": FIRST_BUCKETS, "rows": 0})

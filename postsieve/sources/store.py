@@ -38,11 +38,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.version = self._latest_version()
-        state = json.loads(folders.read_text(spark, self._commit_file(self.version))) if self.version else {}
-        self.facts: dict = state.get("facts", {})
-        self._schemas: dict[str, dict] = state.get("schemas", {})
-        # By result and partition: each folder, and how often its rows have been merged.
-        self._folders: dict[str, dict[str, dict[str, int]]] = state.get("folders", {})
+        self._load(self.version)
 
     def __contains__(self, name: str) -> bool:
         return name in self._folders
@@ -59,7 +55,10 @@ class Store:
         return [f"{self.path}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        locations = self.locations(name, partitions)
+        return self.read_folders(name, self.locations(name, partitions))
+
+    def read_folders(self, name: str, locations: Sequence[str]) -> DataFrame:
+        """The rows of a table that were written to some folders, even if those have been merged into others since."""
         schema = StructType.fromJson(self._schemas[name])
         if not locations:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -101,16 +100,18 @@ class Store:
             written = self._write_divided(name, keyed, "part")
         self._add_folders(name, rows.schema, written, combine)
 
-    def append_to_each(self, group: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
+    def append_to_each(self, group: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
         """Add each row to the one of `tables` that its column `table` names, in one pass and without a shuffle.
 
-        `tables` lists the columns of each. Their files lie side by side under the folder `group`.
+        `tables` lists the columns of each. Their files lie side by side under the folder `group`. Returns the folders
+        that each table gained.
         """
         with side_by_side_writers(self.spark, len(tables)):
             written = self._write_divided(group, rows, "table")
         for name, columns in tables.items():
             own = {_UNPARTITIONED: written[name]} if name in written else {}
             self._add_folders(name, rows.select(*columns).schema, own)
+        return {name: [f"{self.path}/{written[name]}"] if name in written else [] for name in tables}
 
     def replace_partitions(self, name: str, partitions: Iterable[str], rows: DataFrame, partition: Column) -> None:
         """Put `rows` in the place of some partitions and leave the others untouched."""
@@ -130,6 +131,12 @@ class Store:
         merged = combine(self.read(name, touched["parts"]).unionByName(changes))
         self.replace_partitions(name, touched["parts"], merged, partition)
 
+    def restore(self, version: int) -> None:
+        """Stage all results and facts of an earlier commit in place of the present ones. Nothing is copied."""
+        if not 1 <= version <= self.version:
+            raise ValueError(f"{self.path} has no commit {version}; its latest is {self.version}")
+        self._load(version)
+
     def commit(self, **facts) -> None:
         """Publish all changes since the last commit at once."""
         self.facts.update(facts)
@@ -137,6 +144,13 @@ class Store:
         folders.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self.version += 1
 
+    def _load(self, version: int) -> None:
+        state = json.loads(folders.read_text(self.spark, self._commit_file(version))) if version else {}
+        self.facts: dict = state.get("facts", {})
+        self._schemas: dict[str, dict] = state.get("schemas", {})
+        # By result and partition: each folder, and how often its rows have been merged.
+        self._folders: dict[str, dict[str, dict[str, int]]] = state.get("folders", {})
+
     def _write_divided(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
         """Write a subfolder per value of `column`, and return them by value."""
         folder, seen = self._new_folder(name), Observation()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.jobs.ingest import EXPORTS, FILES_PER_SCAN, named_files, stage_files
+from postsieve.jobs.ingest import EXPORTS, FILES_PER_SCAN, Loader, named_files, stage_files
 from postsieve.session import few_listing_tasks
 from postsieve.sources import folders
 from postsieve.sources.csv_files import FILE_SCHEMA
@@ -15,7 +15,12 @@ from postsieve.streaming import runner
 
 
 def start_file_ingest(
-    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int = FILES_PER_SCAN
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_SCAN,
+    loader: Loader = stage_files,
 ) -> StreamingQuery:
     """Append each arriving export exactly once to the tables that `postsieve.jobs.ingest` describes.
 
@@ -24,7 +29,7 @@ def start_file_ingest(
     """
 
     def load(store: Store, _: DataFrame) -> None:
-        stage_files(store, _files_of_batch(store.spark, runner.checkpoint_folder(output), store.facts["batch_id"]))
+        loader(store, _files_of_batch(store.spark, runner.checkpoint_folder(output), store.facts["batch_id"]))
 
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**EXPORTS)
     files = reader.load(folders.without_patterns(landing), maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -34,7 +39,12 @@ def start_file_ingest(
 
 
 def start_manifest_ingest(
-    spark: SparkSession, landing: str, manifests: str, output: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    manifests: str,
+    output: str,
+    every: str | None = None,
+    loader: Loader = stage_files,
 ) -> StreamingQuery:
     """As `start_file_ingest`, but watch the folder `manifests` and load the files that each new manifest names.
 
@@ -43,7 +53,7 @@ def start_manifest_ingest(
     """
 
     def load(store: Store, lines: DataFrame) -> None:
-        stage_files(store, named_files(lines, landing))
+        loader(store, named_files(lines, landing))
 
     return runner.start(spark.readStream.option("maxFileAge", "36500d").text(manifests), output, load, every)
 

@@ -1,6 +1,7 @@
 """Upserts into a bucketed table touch only what they change. The relay names are made up for the tests."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -70,3 +71,25 @@ def test_buckets_multiply_as_the_table_grows(spark, tmp_path, monkeypatch):
 def test_an_empty_collection_changes_nothing(spark, tmp_path, stored):
     upsert(spark, tmp_path, stored)
     assert_same_rows(upsert(spark, tmp_path, {}).store.read("reputation"), stored.items())
+
+
+def test_a_fetch_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = upsert(spark, tmp_path, FIRST)
+    asked = spark.createDataFrame(zip(["relay 1"] * 500 + ["relay 2", "unknown", None]), "relay string")
+    needed = {bucket for (bucket,) in asked.dropna().select(table.bucket).distinct().collect()}
+    # Every other bucket is deliberately corrupted for the test.
+    for folder in table.store.locations("reputation", set(table.store.partitions("reputation")) - needed):
+        for part in Path(folder).glob("part-*"):
+            part.write_bytes(b"not Parquet")
+    assert_same_rows(table.fetch(asked).table, [("relay 1", 1), ("relay 2", 0)])
+    assert table.fetch(asked.where("relay IS NULL")).rows == 0
+
+
+def test_a_table_without_buckets_is_not_taken_for_an_empty_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = store.put("reputation", spark.createDataFrame(FIRST.items(), "relay string, label int"))
+    table = BucketedTable(store, "reputation", "relay", "label")
+    with pytest.raises(FileNotFoundError, match="bucketed"):
+        table.fetch(rows)
+    with pytest.raises(ValueError, match="without buckets"):
+        table.upsert(rows, "changes")
