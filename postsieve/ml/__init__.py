@@ -1,4 +1,4 @@
-"""The library's cutting, features and classifiers as `pyspark.ml` stages.
+"""The library's cutting, features, classifiers and rules as `pyspark.ml` stages.
 
 They can be fitted, chained, tuned and saved together with Spark's own stages. Each adds its output columns and keeps
 all rows and all other columns. Parameters are set by keyword, or with `setParams`.
