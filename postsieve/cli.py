@@ -12,6 +12,7 @@ from postsieve.jobs import (
     backtest,
     classifiers,
     features,
+    file_training,
     ingest,
     lexicon,
     mail_files,
@@ -34,7 +35,7 @@ from postsieve.session import build_session
 from postsieve.sources.models import load_text_filter
 from postsieve.sources.store import Store
 from postsieve.sources.tables import SCHEMAS, Corpus, read_labeled_mail
-from postsieve.streaming import accuracy, bursts, feedback, files, live_filter
+from postsieve.streaming import accuracy, bursts, feedback, files, live_filter, serving
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -48,6 +49,8 @@ _ARGUMENTS = {
     "output": {"help": "folder in which the results are published"},
     "collection": {"help": "name of this collection; a name that was applied before is skipped"},
     "name": {"help": "module and function in postsieve.plans, such as rules.spam_rings"},
+    "version": {"type": int, "help": "number of the release, as in the column `release` of served verdicts"},
+    "--learn": {"metavar": "TABLES", "help": "also keep a filter current, with this folder's lexicon and stop_list"},
     "--stop-list": {"help": "text file with one stop word per line, instead of the stop_list table"},
     "--lexicon": {"help": "text file of 'word freq' lines, or a published lexicon, instead of the lexicon table"},
     "--header": {"action": "store_true", "help": "skip the first record of each file"},
@@ -98,6 +101,13 @@ def _corpus(spark: SparkSession, args: Namespace) -> Corpus:
     return Corpus(spark, args.tables, args.stop_list, args.lexicon)
 
 
+def _loader(spark: SparkSession, args: Namespace) -> ingest.Loader:
+    if not args.learn:
+        return ingest.stage_files
+    corpus = Corpus(spark, args.learn)
+    return file_training.LearningLoader(corpus.lexicon, corpus.stop_list)
+
+
 def _training(args: Namespace) -> Training:
     return Training(args.min_count, Schedule(step=args.step), args.sample_fraction, args.base_fraction, args.seed)
 
@@ -108,16 +118,16 @@ def _import_csv(spark, args):
     ingest.import_csv(spark, args.source, args.table, args.header, not args.unlabeled)
 
 
-@_command("ingest", "landing", "output")
+@_command("ingest", "landing", "output", "--learn")
 def _ingest(spark, args):
     """Load the landed CSV exports that have not been loaded yet."""
-    ingest.ingest_folder(spark, args.landing, args.output)
+    ingest.ingest_folder(spark, args.landing, args.output, _loader(spark, args))
 
 
-@_command("ingest-manifests", "landing", "manifests", "output")
+@_command("ingest-manifests", "landing", "manifests", "output", "--learn")
 def _ingest_manifests(spark, args):
     """Load the new CSV exports that manifests name, without listing the landing folder."""
-    ingest.ingest_manifest(spark, args.landing, args.manifests, args.output)
+    ingest.ingest_manifest(spark, args.landing, args.manifests, args.output, _loader(spark, args))
 
 
 @_command("split", "table", "output", "--share", "--seed")
@@ -228,6 +238,18 @@ def _release(spark, args):
     release.release_best(_corpus(spark, args), args.output, args.candidates, args.single_file)
 
 
+@_command("release-cascade", "tables", "output", *_WORD_LISTS, "--single-file")
+def _release_cascade(spark, args):
+    """Save both rules and the log-odds classifier as one pyspark.ml model, and answer the test mail."""
+    release.release_cascade(_corpus(spark, args), args.output, args.single_file)
+
+
+@_command("roll-back", "model", "version")
+def _roll_back(spark, args):
+    """Put an earlier release back in force."""
+    release.roll_back(spark, args.model, args.version)
+
+
 @_command("score-released", "table", "model", "output", "--single-file")
 def _score_released(spark, args):
     """Classify a mail table by a released model, without any other table."""
@@ -288,6 +310,12 @@ def _add_reputation(spark, args):
     updates.upsert_reputation(Store(spark, args.output), args.collection, read_labeled_mail(spark, args.table))
 
 
+@_command("score-by-reputation", "table", "model", "output")
+def _score_by_reputation(spark, args):
+    """Label a mail table by the relay reputation that add-reputation or --learn keeps."""
+    rules.score_by_reputation(spark.read.schema(SCHEMAS["test_mail"]).parquet(args.table), args.model, args.output)
+
+
 @_command("add-reports", "tables", "output")
 def _add_reports(spark, args):
     """Upsert readers' reports into a stored labelled mail table."""
@@ -307,16 +335,18 @@ def _train_live(spark, args):
     training.train_live_filter(_corpus(spark, args), args.model)
 
 
-@_command("stream-files", "landing", "output", "--every")
+@_command("stream-files", "landing", "output", "--every", "--learn")
 def _stream_files(spark, args):
     """Append each arriving CSV export to the mail tables."""
-    files.start_file_ingest(spark, args.landing, args.output, args.every).awaitTermination()
+    loader = _loader(spark, args)
+    files.start_file_ingest(spark, args.landing, args.output, args.every, loader=loader).awaitTermination()
 
 
-@_command("stream-manifests", "landing", "manifests", "output", "--every")
+@_command("stream-manifests", "landing", "manifests", "output", "--every", "--learn")
 def _stream_manifests(spark, args):
     """Append the CSV exports that each arriving manifest names to the mail tables."""
-    files.start_manifest_ingest(spark, args.landing, args.manifests, args.output, args.every).awaitTermination()
+    loader = _loader(spark, args)
+    files.start_manifest_ingest(spark, args.landing, args.manifests, args.output, args.every, loader).awaitTermination()
 
 
 @_command("stream-verdicts", "tables", "model", "output", "--every")
@@ -326,6 +356,20 @@ def _stream_verdicts(spark, args):
     live_filter.start_scoring(feed, args.model, args.output, args.every).awaitTermination()
 
 
+@_command("stream-released", "tables", "model", "output", "--every")
+def _stream_released(spark, args):
+    """Judge every live message by the latest release, and take up new releases without a restart."""
+    feed = _corpus(spark, args).stream("mail_feed")
+    serving.start_serving(feed, args.model, args.output, args.every).awaitTermination()
+
+
+@_command("compare-releases", "tables", "output")
+def _compare_releases(spark, args):
+    """Show how often readers' reports contradict the verdicts that stream-released has written to `output`."""
+    verdicts, reports = Store(spark, args.output).read("messages"), _corpus(spark, args).table("user_reports")
+    serving.accuracy_by_release(verdicts, reports).orderBy("release", "decided_by", ascending=False).show()
+
+
 @_command("stream-hourly", "tables", "model", "output", "--every")
 def _stream_hourly(spark, args):
     """Keep hourly counts of traffic and rule hits."""

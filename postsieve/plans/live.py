@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.jobs.backtest import backtest_daily_retraining
+from postsieve.jobs.release import release_cascade
 from postsieve.jobs.report_labels import apply_reports, labeled_messages
 from postsieve.jobs.training import train_live_filter, trained_filter
 from postsieve.plans.rules import known_relays
@@ -10,7 +11,7 @@ from postsieve.plans.shared import term_segmenter
 from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Corpus
-from postsieve.streaming import accuracy, bursts, feedback, live_filter
+from postsieve.streaming import accuracy, bursts, feedback, live_filter, serving
 
 
 def merge_report_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +35,14 @@ def stream_score_feed(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("message_id", "mailbox_id", "score", "prediction", "flag", "trust")
 
 
+def stream_released_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rules and classifier as one saved model, and judge every live message by the release then in force."""
+    corpus, release, output = Corpus(spark, folder), scratch_folder(spark, "release"), scratch_folder(spark, "served")
+    release_cascade(corpus, release)
+    serving.start_serving(corpus.stream("mail_feed"), release, output).awaitTermination()
+    return Store(spark, output).read("messages").select("message_id", "release", "score", "decided_by", "prediction")
+
+
 def stream_hourly_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Count live traffic and rule hits per hour of sending, correcting past hours for late mail."""
     feed, output = Corpus(spark, folder).stream("mail_feed"), scratch_folder(spark, "hourly")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import rules
 from postsieve.functions.labels import SPAM, UNKNOWN
-from postsieve.jobs.rules import evaluate_contact_rule, false_alarms, strict_contact_hits
+from postsieve.jobs.rules import evaluate_contact_rule, false_alarms, score_by_reputation, strict_contact_hits
 from postsieve.jobs.training import trained_filter
 from postsieve.jobs.updates import reputation_with_outcomes, upsert_reputation
 from postsieve.operators import reputation
@@ -76,10 +76,13 @@ def ip_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 def ip_reputation_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert raw_mail into the stored reputation of train_mail, recording what changed for each relay."""
-    corpus, store = Corpus(spark, folder), Store(spark, scratch_folder(spark, "reputation"))
-    upsert_reputation(store, "train_mail", corpus.labeled("train"))
-    upsert_reputation(store, "raw_mail", corpus.labeled("raw"))
-    return reputation_with_outcomes(store)
+    return reputation_with_outcomes(_upserted(Corpus(spark, folder)))
+
+
+def stored_reputation_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Label test mail from the stored reputation after that upsert, reading only the buckets of its relays."""
+    corpus = Corpus(spark, folder)
+    return score_by_reputation(corpus.mail("test"), _upserted(corpus).path, scratch_folder(spark, "by-relay"))
 
 
 def ip_reputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +107,10 @@ def rule_cascade(spark: SparkSession, folder: str) -> DataFrame:
 def spam_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Group the relays and contact numbers of train spam into rings that can be blocked together."""
     return find_rings(Corpus(spark, folder).labeled("train"))
+
+
+def _upserted(corpus: Corpus) -> Store:
+    store = Store(corpus.spark, scratch_folder(corpus.spark, "reputation"))
+    upsert_reputation(store, "train_mail", corpus.labeled("train"))
+    upsert_reputation(store, "raw_mail", corpus.labeled("raw"))
+    return store

@@ -85,6 +85,11 @@ SELECT relay, stored.label AS old_label, coalesce(newer.label, stored.label) AS
 FROM ({IP_REPUTATION_FIT_SQL}) AS stored FULL JOIN ({_reputation("raw_mail")}) AS newer USING (relay)
 """
 
+STORED_REPUTATION_PREDICT_SQL = f"""
+SELECT mail_id, relay, coalesce(label, -1) AS prediction
+FROM (SELECT mail_id, {RELAY} AS relay FROM test_mail) LEFT JOIN ({IP_REPUTATION_UPSERT_SQL}) USING (relay)
+"""
+
 IP_REPUTATION_BACKTEST_SQL = f"""
 SELECT mail_id, relay, label, row_number() OVER history - 1 AS earlier_mails,
        lag(label, 1, -1) OVER history AS prediction

@@ -394,6 +394,12 @@ def ip_reputation_upsert(t):
     yield from ((r, old[r], new[r], "confirmed" if old[r] == new[r] else "flipped") for r in old.keys() & new.keys())
 
 
+@returns("mail_id bigint, relay string, prediction int")
+def stored_reputation_predict(t):
+    stored = t.reputation | last_labels(t.raw)
+    return [(m.mail_id, m.relay, stored.get(m.relay, -1)) for m in t.test]
+
+
 @returns("mail_id bigint, relay string, label int, earlier_mails bigint, prediction int")
 def ip_reputation_backtest(t):
     history = {}
@@ -550,6 +556,14 @@ def stream_score_feed(t):
     return [(m.message_id, m.mailbox_id, *t.log_odds.judge(m.terms), flag(m.text), t.trust(m)) for m in t.feed.values()]
 
 
+@returns("message_id bigint, release int, score double, decided_by string, prediction int")
+def stream_released_verdicts(t):
+    for m in t.feed.values():
+        score, by_text = t.log_odds.judge(m.terms)
+        steps = ("relay", t.reputation.get(m.relay)), ("contact", flag(m.text) or None), ("text", by_text)
+        yield m.message_id, 1, score, *next(step for step in steps if step[1] is not None)
+
+
 @returns("hour_start timestamp, messages bigint, contact_hits bigint, spam_relay_hits bigint, late_messages bigint")
 def stream_hourly_rule_hits(t):
     def time(m):
