@@ -18,7 +18,7 @@ from postsieve.llm.fingerprints import SpotSigs
 from postsieve.llm.kernels.word_vectors import WORD_SLOTS
 from postsieve.llm.mixing import Recipe, mix_documents
 from postsieve.llm.ngram_join import drop_near_duplicates
-from postsieve.llm.packing import cut_pieces, pack_pieces, packed_sequences
+from postsieve.llm.packing import cut_pieces, model_inputs, pack_pieces, packed_sequences
 from postsieve.llm.quality import fit_quality_model
 from postsieve.llm.search import search
 from postsieve.llm.secrets import redact_secrets
@@ -44,6 +44,7 @@ _OPTIONS = {
     "--sequence-length": {"type": int, "default": 2048, "help": "tokens per training sequence"},
     "--sequences-per-shard": {"type": int, "default": 4096, "help": "sequences per file"},
     "--end-token": {"default": "<|endoftext|>", "help": "the special token that follows every document"},
+    "--padded": {"action": "store_true", "help": "write input, segment and position ids, padded with the end token"},
     "--items": {"required": True, "help": "Parquet table of item_id and text to search for"},
     "--top": {"type": int, "default": 10, "help": "documents to list per item"},
 }
@@ -159,12 +160,13 @@ def _shards(docs, args):
     write_training_shards(docs, tokenizer, args.output, args.key, args.sequence_length, args.sequences_per_shard)
 
 
-@_command("pack", "--tokenizer", "--sequence-length", "--end-token")
+@_command("pack", "--tokenizer", "--sequence-length", "--end-token", "--padded")
 def _pack(docs, args):
     """Pack documents into as few sequences as possible, cutting only those that exceed a sequence."""
     tokenizer = _tokenizer(docs.sparkSession, args.tokenizer)
-    pieces = cut_pieces(docs, tokenizer, tokenizer.special_id(args.end_token), args.sequence_length)
-    return packed_sequences(pack_pieces(pieces, args.sequence_length))
+    end_id, length = tokenizer.special_id(args.end_token), args.sequence_length
+    sequences = packed_sequences(pack_pieces(cut_pieces(docs, tokenizer, end_id, length), length))
+    return model_inputs(sequences, end_id, length) if args.padded else sequences
 
 
 @_command("search", "--items", "--top")
@@ -175,5 +177,5 @@ def _search(docs, args):
 
 @_command("prefix-trie")
 def _prefix_trie(conversations, args):
-    """List the distinct openings of conversations, and what sharing each would save."""
-    return prefix_trie(conversations).nodes
+    """List the distinct openings of conversations, each with its last turn and what sharing it would save."""
+    return prefix_trie(conversations).with_texts(conversations)

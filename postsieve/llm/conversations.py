@@ -32,11 +32,23 @@ class PrefixTrie:
 
     `nodes` also has parent_conv_id (null for the root), n_convs (members), n_children, n_leaves (childless nodes in its
     subtree), saved_tokens (the words in its subtree that need not be repeated for each member) and the `words` of its
-    last turn. `ends` lists the `conv_ids` that end at each node, in ascending runs of at most one shard.
+    last turn. `ends` lists the `conv_ids` that end at each node, in ascending runs of at most one shard. `turns` are
+    the digested turns that it was built from.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    turns: DataFrame
+
+    def with_texts(self, conversations: DataFrame) -> DataFrame:
+        """The nodes with `role` and `text` of their last turn, null for the root: each shared opening written once.
+
+        The parents of a node in `ends` then spell its conversations. A text may stand at any number of nodes.
+        """
+        last_turns = self.turns.select("conv_id", (F.col("position") + 1).alias("depth"), "digest")
+        nodes = self.nodes.join(last_turns.hint("merge"), _NODE, "left")
+        texts = _filled_turns(conversations).select(_digest(), "role", "text").distinct()
+        return Lookup.of(texts, "digest").attach(nodes).select(*self.nodes.columns, "role", "text")
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with ends_sha256, the digest of the ids that end there, ascending and joined by commas.
@@ -63,16 +75,14 @@ def digest_turns(conversations: DataFrame) -> DataFrame:
     text is empty. A row without a conv_id belongs to no conversation. A text is read once, whole, and travels only if
     its turn number is tied. Other columns are ignored.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = conversations.select(F.col("conv_id").cast("bigint"), "turn", role, text).dropna(subset="conv_id")
-    rows = rows.withColumn("slot", F.xxhash64("conv_id", "turn"))
+    rows = _filled_turns(conversations).withColumn("slot", F.xxhash64("conv_id", "turn"))
     tied = Lookup.of(rows.groupBy("slot").count().where(F.col("count") > 1), "slot")
     digested = tied.attach(rows).select(
         "conv_id",
         "turn",
         F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("tie"),
         F.monotonically_increasing_id().alias("copy"),
-        _digest(F.concat_ws(":", F.length("role"), "role", "text")).alias("digest"),
+        _digest(),
         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("words"),
     )
     counted = aggregate_earlier(stage(digested), ["conv_id"], ["turn", "tie", "copy"], earlier=(F.sum, F.lit(1)))
@@ -98,11 +108,17 @@ def build_trie(turns: DataFrame, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
         *(F.sum(name).alias(name) for name in _SUMS),
         F.max("words").alias("words"),
     )
-    return PrefixTrie(nodes, local.where(F.size("ending") > 0).select(*_NODE, F.col("ending").alias("conv_ids")))
+    return PrefixTrie(nodes, local.where(F.size("ending") > 0).select(*_NODE, F.col("ending").alias("conv_ids")), turns)
+
+
+def _filled_turns(conversations: DataFrame) -> DataFrame:
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    return conversations.select(F.col("conv_id").cast("bigint"), "turn", role, text).dropna(subset="conv_id")
 
 
-def _digest(value: Column) -> Column:
-    return F.unhex(F.left(F.sha2(value, 256), F.lit(32)))
+def _digest() -> Column:
+    turn = F.concat_ws(":", F.length("role"), "role", "text")
+    return F.unhex(F.left(F.sha2(turn, 256), F.lit(32))).alias("digest")
 
 
 def _stretches(turns: DataFrame, length: int) -> DataFrame:

@@ -10,14 +10,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.bpe import BpeTokenizer
-from postsieve.llm.kernels.arrays import ranges
+from postsieve.llm.kernels.arrays import lists, ranges
 from postsieve.llm.kernels.bpe import SLICE_BYTES, Encoder
 from postsieve.llm.kernels.packing_plan import find_seats, plan_layouts, seat_runs
-from postsieve.llm.kernels.words import cut_bytes, text_slices
+from postsieve.llm.kernels.words import cut_bytes, text_bytes, text_slices
 from postsieve.llm.staging import stage
 from postsieve.operators.ordering import number_rows
 from postsieve.operators.spreading import spread_texts
@@ -96,3 +96,29 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("parts"))
     tokens = F.aggregate("parts.tokens", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     return sequences.select("sequence_id", "n_tokens", tokens.alias("tokens"), F.col("parts.seat").alias("pieces"))
+
+
+def model_inputs(sequences: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """`packed_sequences` as a trainer takes them: `tokens` becomes three arrays of exactly `capacity` integers.
+
+    `input_ids` are filled up with `pad_id`. `segment_ids` number a sequence's pieces from 1, so that attention and loss
+    can be kept within each, and `position_ids` count from 0 in every piece. Both are 0 in the padding. A sequence that
+    is longer than `capacity` is an error. Nothing is shuffled, and other columns stay.
+    """
+
+    @F.arrow_udf("array<int>")
+    def ids_of(tokens: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(tokens)
+        ids = np.frombuffer(data, "<i4")
+        return lists(ids, bounds // ids.itemsize)
+
+    def padded(values: Column, filler: int) -> Column:
+        return F.concat(values, F.array_repeat(F.lit(filler), room.cast("int")))
+
+    too_long = F.raise_error(F.format_string(f"sequence %d has more than {capacity} tokens", "sequence_id"))
+    room = F.when(F.col("n_tokens") <= capacity, capacity - F.col("n_tokens")).otherwise(too_long)
+    lengths = F.col("pieces.length").cast("array<int>")
+    segments = F.flatten(F.transform(lengths, lambda length, place: F.array_repeat(place + 1, length)))
+    positions = F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(0), length - 1)))
+    masks = {"segment_ids": padded(segments, 0), "position_ids": padded(positions, 0)}
+    return sequences.withColumns({"input_ids": padded(ids_of("tokens"), pad_id), **masks}).drop("tokens")

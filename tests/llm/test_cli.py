@@ -33,6 +33,7 @@ RESULTS = {
     "encode --tokenizer {tokenizer}": ("doc_id", [1, 2]),
     "decode --tokenizer {tokenizer}": ("text", ["a", "bc"]),
     "pack --tokenizer {tokenizer} --sequence-length 10": ("n_tokens", [8, 10]),
+    "pack --tokenizer {tokenizer} --sequence-length 3 --padded": ("position_ids", [[0, 1, 2]] * 6),
     "search --items {table} --top 1": ("doc_id", [1, 2]),
     "prefix-trie": ("n_convs", [1, 1, 2]),
 }

@@ -67,6 +67,24 @@ def test_nodes_equal_brute_force_however_they_are_sharded(spark, request, shard_
     assert_same_rows(trie.with_end_digests(), expected_nodes(in_order(rows)))
 
 
+@pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "joined"])
+def test_the_texts_along_each_path_spell_its_conversations(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rows = odd_conversations()
+    conversations = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    trie = prefix_trie(conversations, shard_turns=50)
+    found = trie.with_texts(conversations).collect()
+    nodes = {(node.conv_id, node.depth): node for node in found}
+
+    def spelled(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return [*spelled(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    assert len(found) == len(list(expected_nodes(in_order(rows))))
+    assert {conv_id: spelled(*node) for *node, ids in rows_of(trie.ends) for conv_id in ids} == in_order(rows)
+
+
 def test_a_conversation_that_most_share_is_listed_in_bounded_runs(spark):
     crowd = spark.range(3000).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"))
     trie = prefix_trie(crowd.withColumn("text", F.lit("hello again")), shard_turns=200)

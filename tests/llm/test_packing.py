@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from postsieve.llm.kernels import packing_plan
 from postsieve.llm.kernels.packing_plan import count_sequences, plan_layouts
-from postsieve.llm.packing import cut_pieces, pack_pieces, packed_sequences
+from postsieve.llm.packing import cut_pieces, model_inputs, pack_pieces, packed_sequences
 from postsieve.llm.queries import BYTE_TOKENIZER, packed_pieces
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, families, with_clashing_columns
@@ -65,6 +66,21 @@ def test_sequences_hold_every_token_of_odd_documents(spark, as_if_large, byte_to
     assert read_back == Counter(expected)
 
 
+def test_model_inputs_keep_the_pieces_apart(spark, byte_tokenizer, tokenizer_folder):
+    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 40), (4, "été " * 3), (4, "été " * 3)]
+    sequences = packed_sequences(pack_pieces(cut_pieces(documents(spark, rows), byte_tokenizer, 0, 16), 16))
+    read_back = []
+    for row in model_inputs(sequences, pad_id=50256, capacity=16).collect():
+        ids, segments, positions = np.array([row.input_ids, row.segment_ids, row.position_ids])
+        assert list(zip(ids, segments, positions))[row.n_tokens :] == [(50256, 0, 0)] * (16 - row.n_tokens)
+        for number, piece in enumerate(row.pieces, 1):
+            assert positions[segments == number].tolist() == list(range(piece.length))
+            read_back.append((*piece[2:], piece.length, ids[segments == number].astype("<u4").tobytes()))
+    assert Counter(read_back) == Counter(expected_pieces(rows, tokenizer_folder, 16))
+    with pytest.raises(SparkRuntimeException, match="more than 15 tokens"):
+        model_inputs(sequences, pad_id=0, capacity=15).collect()
+
+
 def test_the_report_on_sample_documents(spark, sample_tables, tokenizer_folder):
     table = pq.read_table(f"{sample_tables}/documents.parquet")
     rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist())
