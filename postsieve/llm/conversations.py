@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postsieve.llm.kernels.bitmaps import SHARD_NODES, digest_lists, sum_subtrees, walk_shards
+from postsieve.llm.kernels.words import count_words
 from postsieve.llm.staging import stage
 from postsieve.operators.joins import Lookup
 from postsieve.operators.ordering import aggregate_earlier
@@ -83,7 +84,7 @@ def digest_turns(conversations: DataFrame) -> DataFrame:
         F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("tie"),
         F.monotonically_increasing_id().alias("copy"),
         _digest(),
-        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("words"),
+        F.arrow_udf(count_words, "bigint")("text").alias("words"),
     )
     counted = aggregate_earlier(stage(digested), ["conv_id"], ["turn", "tie", "copy"], earlier=(F.sum, F.lit(1)))
     return counted.select("conv_id", F.zeroifnull("earlier").alias("position"), "digest", "words")

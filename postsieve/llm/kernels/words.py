@@ -81,3 +81,11 @@ class Words:
         words = cut_bytes(self.data, cuts).take(2 * chosen)
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(chosen, self.bounds), words)
         return pc.binary_join(by_text, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).view(pa.string())
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words in each text, without making a string of any, as a pattern search would."""
+    counts = np.zeros(len(texts), np.int64)
+    for piece in text_slices(texts):
+        counts[piece] = Words(texts[piece]).counts
+    return pa.array(counts)
