@@ -24,11 +24,14 @@ _CANDIDATE = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/
 _PART = r"[A-Za-z0-9]{16,}"
 
 
-def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
-    """Structs of start, end and kind, by start and then kind. No `random` span lies within another span."""
+def secret_spans(text: Column, false_discovery_rate: float = 0.05, with_names: bool = False) -> Column:
+    """Structs of start, end and kind, by start and then kind. No `random` span lies within another span.
+
+    An `assign` span is the value alone or, `with_names`, the whole match from the secret-sounding name on.
+    """
 
     def find(given: Column) -> Column:
-        base = F.concat(_assigned(given), _matches(given, _ACCESS, "access"), _matches(given, _HEX, "hex"))
+        base = F.concat(_assigned(given, with_names), _matches(given, _ACCESS, "access"), _matches(given, _HEX, "hex"))
         chosen = discoveries(_candidates(given), false_discovery_rate)
         found = F.concat(base, F.transform(chosen, lambda one: _span("random", one["end"] - one["start"], one["end"])))
         return F.transform(F.array_sort(_without_nested_guesses(found)), _named)
@@ -36,13 +39,13 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
     return let(F.coalesce(text.cast("string"), F.lit("")), find)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, with_names: bool = False) -> DataFrame:
     """doc_id and spans for every row, whatever its doc_id. A null text has no spans. Other columns are ignored.
 
     Spans with one start are ordered by kind. A very long text or run is scanned whole, in time proportional to its
-    length and about 50 times its size of memory. An empty table gives no rows.
+    length and about 50 times its size of memory. An empty table gives no rows. `with_names` is as in `secret_spans`.
     """
-    return docs.select("doc_id", _once(secret_spans(F.col("text"), false_discovery_rate)).alias("spans"))
+    return docs.select("doc_id", _once(secret_spans(F.col("text"), false_discovery_rate, with_names)).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
@@ -76,14 +79,17 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     return F.transform(locate(text, pattern), lambda match: _span(kind, F.length(match["found"]), match["end"]))
 
 
-def _assigned(text: Column) -> Column:
-    """The values alone. One that is too short is dropped after matching, so it still hides what it overlaps."""
+def _assigned(text: Column, with_names: bool) -> Column:
+    """A match whose value is too short is dropped after matching, so it still hides what it overlaps."""
 
     def value(match: Column) -> Column:
-        return _span("assign", F.length(F.regexp_extract(match["found"], _ASSIGN, 2)), match["end"])
+        return F.regexp_extract(match["found"], _ASSIGN, 2)
+
+    def span(match: Column) -> Column:
+        return _span("assign", F.length(match["found"] if with_names else value(match)), match["end"])
 
-    values = F.transform(locate(text, _ASSIGN), value)
-    return F.filter(values, lambda span: span["end"] - span["start"] >= _SHORTEST_ASSIGNED)
+    long_enough = F.filter(locate(text, _ASSIGN), lambda match: F.length(value(match)) >= _SHORTEST_ASSIGNED)
+    return F.transform(long_enough, span)
 
 
 def _candidates(text: Column) -> Column:

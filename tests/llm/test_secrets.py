@@ -30,11 +30,11 @@ NAMES = """
 """.split()
 
 
-def base_spans(text):
+def base_spans(text, with_names=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = (assign, re.I | re.A, 2, 12), (r"AKIA[A-Z0-9]+", 0, 0, 18), (r"[0-9a-f]+", 0, 0, 16)
     found = [
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if with_names else group), rank, match.end(group))
         for rank, (pattern, flags, group, shortest) in enumerate(forms)
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= shortest
@@ -193,7 +193,7 @@ def test_no_documents(spark):
 
 def test_the_report_on_the_sample_tables_needs_no_python_and_no_shuffle(spark, sample_tables):
     def expected(doc_id, text):
-        found = base_spans(text)
+        found = base_spans(text, with_names=True)
         listed, kinds = ",".join(f"{kind}:{start}:{end}" for start, end, kind in found), [span[2] for span in found]
         return doc_id, *map(kinds.count, KINDS[:3]), sha256(listed.encode()).hexdigest()
 
@@ -203,3 +203,17 @@ def test_the_report_on_the_sample_tables_needs_no_python_and_no_shuffle(spark, s
     )
     assert_same_rows(report.drop("spans", "n_random"), [expected(*row) for row in rows_of(docs["doc_id", "text"])])
     assert not re.search("Python|Arrow|Pandas|Exchange", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_spans_with_names_equal_brute_force(spark, texts):
+    found = find_secrets(documents(spark, texts.items()), with_names=True).collect()
+    known = {row.doc_id: [tuple(span) for span in row.spans if span.kind != "random"] for row in found}
+    assert known == {doc_id: base_spans(text, with_names=True) for doc_id, text in texts.items()}
+
+
+def test_the_report_gives_a_whole_assignment_but_judges_the_length_of_its_value(spark, tmp_path):
+    lines = ['😀 Token = "0123456789abcdef"', "password    =    hunter2", None]
+    documents(spark, enumerate(lines)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = secret_report(spark, str(tmp_path)).select("doc_id", "n_assign", "spans", "base_sha256")
+    expected = [(0, 1, "assign:2:27,hex:11:27"), (1, 0, ""), (2, 0, "")]
+    assert_same_rows(report, [(*row, sha256(row[2].encode()).hexdigest()) for row in expected])
