@@ -1,6 +1,23 @@
-"""What the local Spark session has read so far."""
+"""What the local Spark session has read and shuffled."""
+
+from contextlib import suppress
+from pathlib import Path
 
 
 def file_bytes_read(spark):
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
     return sum(system.getBytesRead() for system in statistics if system.getScheme() == "file")
+
+
+def bytes_shuffled_by(spark, action):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, total = shuffle_files(), 0
+    action()
+    for path in shuffle_files() - before:
+        # Spark removes the files of finished shuffles at any time.
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
