@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from postsieve.kernels.blocks import BLOCK_FIELDS, TOTAL_IDS, add_sums, pack, pack_in_tiles, residual_sums, tile_sums
 from postsieve.operators.bags import join_within_bags
 from postsieve.operators.features import Vocabulary
-from postsieve.operators.joins import broadcast_limit
 from postsieve.operators.term_vectors import TableVector, TermVector
 from postsieve.session import session_setting
 from postsieve.sources.scratch import checkpoint_with_totals, scratch_scope, spill
 
-# How many partial sums one task, or the final step, adds up at most.
+# How many partial sums one task adds up at most.
 FAN_IN = 32
 # A pass over fewer packed bytes than this takes less time than starting a task for it.
 LEAST_TASK_BYTES = 8 << 20
@@ -48,7 +47,7 @@ class PackedCounts:
     """Counts packed once and cached across the cluster, for weights that can be broadcast.
 
     A pass shuffles no mail: each task returns one dense vector per model, and these are added up
-    in a tree. Lost partitions are rebuilt from the bags.
+    in a tree whose root alone is collected. Lost partitions are rebuilt from the bags.
     """
 
     def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
@@ -72,9 +71,11 @@ class PackedCounts:
         shared = spark.sparkContext.broadcast(np.array(weights))
         one_pass = partial(residual_sums, weights=shared, biases=biases, held_out=held_out)
         sums, partitions = self._blocks.coalesce(self._partitions).mapInArrow(one_pass, "sums binary"), self._partitions
-        while partitions > min(FAN_IN, max(broadcast_limit(spark) // total.nbytes, 1)):
+        while partitions > 1:
             partitions = math.ceil(partitions / FAN_IN)
-            sums = sums.repartition(partitions).mapInArrow(add_sums, "sums binary")
+            # A fixed order makes the rounding of the sums the same in every run.
+            parts = sums.withColumn("part", F.spark_partition_id()).repartition(partitions, "part")
+            sums = parts.sortWithinPartitions("part").mapInArrow(add_sums, "sums binary")
         for (part,) in sums.collect():
             total += np.frombuffer(part).reshape(total.shape)
         shared.destroy()
