@@ -1,5 +1,8 @@
 """Sparse count matrices packed into binary blocks, and the products that iterative fits need."""
 
+from itertools import chain, groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,7 +12,10 @@ from postsieve.kernels.batches import as_lists
 # A block has three arrays with a value per mail, then two with a value per matrix entry.
 BLOCK_FIELDS = ("lengths", "labels", "folds", "term_ids", "counts")
 MAILS_PER_BLOCK = 2048
-TOTAL_IDS = (-1, -2)
+TOTALS_BLOCK = -1
+# Up to this many parts share a list of terms, unless it is too short to be worth sharing or too long to grow further.
+PARTS_PER_MAIL_BLOCK = 8
+SHARED_TERMS = range(1 << 12, 1 << 20)
 
 
 def pack(batches, vocabulary):
@@ -21,18 +27,20 @@ def pack(batches, vocabulary):
             yield pa.record_batch(_block(bags, labels, folds, bags.flatten().field("term_id").to_numpy()))
 
 
-def pack_in_tiles(batches, terms_per_block):
-    """Turn each batch of (bag of term ids, label, fold) into a block that numbers only the terms that it uses.
+def pack_with_terms(batches):
+    """Turn each batch of (bag, label, fold) rows into a `part`, counted from 0, of a mail block with its own term ids.
 
-    Its `tiles` say which those are: for each block of terms, their ascending places in it.
+    `terms` lists those that are new in the part, from `first_id` on. Sharing ids lets a term's weight be sent once.
     """
+    part, known = 0, None
     for batch in batches:
-        bags, labels, folds = batch["bag"], batch["label"], batch["fold"]
-        used, own_ids = np.unique(bags.flatten().field("term_id").to_numpy(), return_inverse=True)
-        term_blocks, sizes = np.unique(used // terms_per_block, return_counts=True)
-        parts = term_blocks.astype(np.int64), as_lists((used % terms_per_block).astype(np.int32), sizes)
-        tiles = pa.StructArray.from_arrays(parts, ["term_block", "places"])
-        yield pa.record_batch(_block(bags, labels, folds, own_ids) | {"tiles": as_lists(tiles, [len(tiles)])})
+        terms = batch["bag"].flatten().field("term").dictionary_encode()
+        earlier = known if part else terms.dictionary[:0]
+        merged, first_id = pa.concat_arrays([earlier, terms.dictionary]).dictionary_encode(), len(earlier)
+        known, own_ids = merged.dictionary, merged.indices[first_id:].take(terms.indices).to_numpy()
+        news = {"part": [part], "first_id": [first_id], "terms": as_lists(known[first_id:], [len(known) - first_id])}
+        yield pa.record_batch(_block(batch["bag"], batch["label"], batch["fold"], own_ids) | news)
+        part = (part + 1) % PARTS_PER_MAIL_BLOCK if len(known) in SHARED_TERMS else 0
 
 
 def _block(bags, labels, folds, term_ids):
@@ -80,19 +88,44 @@ def residual_sums(batches, weights, biases, held_out):
 
 
 def tile_sums(batches, models, biases, held_out, terms_per_block):
-    """The sums by term_id for blocks that come with their own terms' weights, in a column for each of `models`.
+    """A row of packed `places` and `sums` per tile, from parts sorted by mail_block, with its weights for all `models`.
 
-    The sums of r and of the log loss have the term ids in `TOTAL_IDS`.
+    A term in no tile weighs nothing. The sums of r and of the log loss are the two places of `TOTALS_BLOCK`.
     """
-    for batch in batches:
-        for row in range(batch.num_rows):
-            term_blocks, places = batch["tiles"][row].values.flatten()
-            firsts = np.repeat(term_blocks.to_numpy() * terms_per_block, places.value_lengths().to_numpy())
-            term_ids = np.append(firsts + places.flatten().to_numpy(), TOTAL_IDS)
-            weights = [batch[name][row].values.to_numpy() for name in models]
-            sums = np.zeros((len(models), len(term_ids)))
-            _add_residuals(sums, _unpack(batch, row), weights, biases, held_out)
-            yield pa.record_batch({"term_id": term_ids, **dict(zip(models, sums))})
+    place_type = np.min_scalar_type(terms_per_block - 1)
+    rows = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    for _, parts in groupby(rows, lambda part: part["mail_block"][0].as_py()):
+        first = next(parts)
+        term_blocks, places, own_ids = first["tiles"][0].values.flatten()
+        weighted = own_ids.flatten().to_numpy()
+        spare_id = int(weighted.max(initial=0)) + 1
+        weights, sums = np.zeros((2, len(models), spare_id + 3))
+        weights[:, weighted] = [first[name][0].values.to_numpy() for name in models]
+        for part in chain([first], parts):
+            *per_mail, term_ids, counts = _unpack(part, 0)
+            _add_residuals(sums, (*per_mail, np.minimum(term_ids, spare_id), counts), weights, biases, held_out)
+        places = [*(tile.values.to_numpy() for tile in places), np.arange(2)]
+        tiles = [*(sums[:, tile.values.to_numpy()] for tile in own_ids), sums[:, -2:]]
+        yield pa.record_batch(
+            {
+                "term_block": [*term_blocks.to_pylist(), TOTALS_BLOCK],
+                "places": [tile.astype(place_type).tobytes() for tile in places],
+                "sums": [tile.tobytes() for tile in tiles],
+            }
+        )
+
+
+def add_tiles(batches, models, terms_per_block):
+    """Add up rows of `tile_sums`, sorted by term_block, into an array per model that ends at the last place used."""
+    place_type = np.min_scalar_type(terms_per_block - 1)
+    for term_block, tiles in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("term_block")):
+        total, size = np.zeros((len(models), terms_per_block)), 0
+        for tile in tiles:
+            places = np.frombuffer(tile["places"], place_type)
+            total[:, places] += np.frombuffer(tile["sums"]).reshape(len(models), -1)
+            size = max(size, int(places[-1]) + 1)
+        arrays = {name: as_lists(sums[:size], [size]) for name, sums in zip(models, total)}
+        yield pa.record_batch({"term_block": [term_block], **arrays})
 
 
 def add_sums(batches):

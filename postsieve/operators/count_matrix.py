@@ -12,11 +12,19 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.kernels.blocks import BLOCK_FIELDS, TOTAL_IDS, add_sums, pack, pack_in_tiles, residual_sums, tile_sums
-from postsieve.operators.bags import join_within_bags
+from postsieve.kernels.blocks import (
+    BLOCK_FIELDS,
+    TOTALS_BLOCK,
+    add_sums,
+    add_tiles,
+    pack,
+    pack_with_terms,
+    residual_sums,
+    tile_sums,
+)
 from postsieve.operators.features import Vocabulary
-from postsieve.operators.term_vectors import TableVector, TermVector
-from postsieve.session import session_setting
+from postsieve.operators.term_vectors import TableVector, TermBlocks, TermVector
+from postsieve.session import fixed_partitioning, session_setting
 from postsieve.sources.scratch import checkpoint_with_totals, scratch_scope, spill
 
 # How many partial sums one task adds up at most.
@@ -24,9 +32,10 @@ FAN_IN = 32
 # A pass over fewer packed bytes than this takes less time than starting a task for it.
 LEAST_TASK_BYTES = 8 << 20
 TERMS_PER_BLOCK = 1 << 16
+# A mail block of several parts counts once for each.
 MAIL_BLOCKS_PER_TASK = 16
 _BLOCK = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
-_TILED_BLOCK = f"{_BLOCK}, tiles array<struct<term_block: bigint, places: array<int>>>"
+_TILE_SUMS = "term_block bigint, places binary, sums binary"
 
 
 class ResidualSums(NamedTuple):
@@ -86,9 +95,10 @@ class PackedCounts:
 class TiledCounts:
     """The same passes for weights that are a table, with the matrix tiled by mail block and term block.
 
-    The bags meet the vocabulary once. After that `blocks`, the tiles of each mail block together, stay cached where
-    they are, and so do `routes`, which list by term block the terms that each tile uses. In a pass, a mail block gets
-    the weights of just its own terms and returns one partial sum for each. Lost partitions are read again from storage.
+    Only a mail block's distinct terms meet the vocabulary, once. After that `blocks`, the tiles of each mail block
+    together, stay cached where they are, and so do `routes`, which list by term block the terms that each tile uses.
+    In a pass, a mail block gets the weights of just its own terms and returns one partial sum for each, both as one row
+    per tile. Lost partitions are read again from storage.
     """
 
     blocks: DataFrame
@@ -99,13 +109,15 @@ class TiledCounts:
     @contextmanager
     def of(cls, rows: DataFrame, vocabulary: Vocabulary) -> Iterator["TiledCounts"]:
         with scratch_scope():
-            indexed = join_within_bags(rows, vocabulary.terms.select("term_id"), ["term_id", "n"])
-            packed = indexed.mapInArrow(partial(pack_in_tiles, terms_per_block=TERMS_PER_BLOCK), _TILED_BLOCK)
-            packed = spill(packed.withColumn("mail_block", F.monotonically_increasing_id()))
+            term_type = dict(vocabulary.terms.table.dtypes)["term"]
+            packed = rows.mapInArrow(pack_with_terms, f"{_BLOCK}, part long, first_id long, terms array<{term_type}>")
+            packed = spill(packed.withColumn("mail_block", F.monotonically_increasing_id() - F.col("part")))
             cores = rows.sparkSession.sparkContext.defaultParallelism
             partitions = max(math.ceil(packed.count() / MAIL_BLOCKS_PER_TASK), cores)
-            sides = ("mail_block", packed), ("term_block", packed.select("mail_block", F.inline("tiles")))
-            pinned = [_cache(side.repartition(partitions, key).sortWithinPartitions(key)) for key, side in sides]
+            tiles = spill(_tiles(packed, vocabulary))
+            blocks = _with_tiles(packed, tiles, partitions).sortWithinPartitions("mail_block")
+            routes = tiles.drop("own_ids").repartition(partitions, "term_block").sortWithinPartitions("term_block")
+            pinned = [_cache(blocks), _cache(routes)]
             try:
                 # Spark relies on a cache's partitioning only once the cache is filled.
                 for side in pinned:
@@ -120,16 +132,25 @@ class TiledCounts:
     ) -> ResidualSums:
         """One pass for all models, each over the mails outside its held-out folds."""
         models = {f"model_{place}": vector for place, vector in enumerate(weights)}
-        settings = {"models": list(models), "biases": biases, "held_out": held_out, "terms_per_block": TERMS_PER_BLOCK}
-        schema = ", ".join(["term_id bigint", *(f"{name} double" for name in models)])
-        partial_sums = self.with_weights(**models).mapInArrow(partial(tile_sums, **settings), schema)
-        by_term = partial_sums.groupBy("term_id").agg(*(F.sum(name).alias(name) for name in models))
-
-        def total(term_id: int) -> Column:
-            return F.array(*(F.zeroifnull(F.sum(F.when(F.col("term_id") == term_id, F.col(name)))) for name in models))
-
-        by_term, found = checkpoint_with_totals(by_term, residuals=total(TOTAL_IDS[0]), losses=total(TOTAL_IDS[1]))
-        return ResidualSums(weights[0].table.join(by_term, "term_id"), found["residuals"], found["losses"])
+        shape = {"models": list(models), "terms_per_block": TERMS_PER_BLOCK}
+        schema = ", ".join(["term_block bigint", *(f"{name} array<double>" for name in models)])
+        one_pass = partial(tile_sums, biases=biases, held_out=held_out, **shape)
+        sums = self.with_weights(**models).mapInArrow(one_pass, _TILE_SUMS).repartition(self.partitions, "term_block")
+        sums = sums.sortWithinPartitions("term_block").mapInArrow(partial(add_tiles, **shape), schema)
+
+        is_totals = F.col("term_block") == TOTALS_BLOCK
+        totals = {
+            total: F.array(*(F.zeroifnull(F.sum(F.when(is_totals, F.get(name, place)))) for name in models))
+            for place, total in enumerate(("residuals", "losses"))
+        }
+        with fixed_partitioning(sums.sparkSession):
+            sums, found = checkpoint_with_totals(sums.repartition(self.partitions, "term_block"), **totals)
+        times_counts = weights[0].table.extend(self.layout, sums.where(~is_totals))
+        return ResidualSums(times_counts, found["residuals"], found["losses"])
+
+    @property
+    def layout(self) -> TermBlocks:
+        return TermBlocks(TERMS_PER_BLOCK, self.partitions)
 
     def with_weights(self, **models: TableVector) -> DataFrame:
         """The blocks, unmoved, with an array per model that has the weights of the block's own terms in their order."""
@@ -141,9 +162,7 @@ class TiledCounts:
         def gathered(name: str) -> Column:
             return F.transform("places", lambda place: F.col(name)[place]).alias(name)
 
-        table, term_block = next(iter(models.values())).table.rows, F.expr(f"term_id div {TERMS_PER_BLOCK} term_block")
-        weights = table.select(term_block, "term_id", *(vector.column.alias(name) for name, vector in models.items()))
-        weights = weights.repartition(self.partitions, "term_block").groupBy("term_block").agg(*in_order_of("term_id"))
+        weights = next(iter(models.values())).table.in_blocks(self.layout, **models)
         sent = self.routes.join(weights.hint("merge"), "term_block")
         sent = sent.select("mail_block", "term_block", *map(gathered, models))
         received = sent.repartition(self.partitions, "mail_block").groupBy("mail_block").agg(*in_order_of("term_block"))
@@ -151,6 +170,26 @@ class TiledCounts:
         return both.withColumns({name: F.coalesce(F.flatten(name), F.array()) for name in models})
 
 
+def _tiles(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The vocabulary terms that a mail_block uses of a term_block: their ascending `places` there, and `own_ids`."""
+    used = blocks.select("mail_block", "first_id", F.posexplode("terms").alias("offset", "term"))
+    used = used.select("mail_block", "term", (F.col("first_id") + F.col("offset")).cast("int").alias("own_id"))
+    used = used.join(vocabulary.terms.select("term_id").join_side, "term")
+    place = (F.col("term_id") % TERMS_PER_BLOCK).cast("int").alias("place")
+    terms = F.sort_array(F.collect_list(F.struct(place, "own_id")))
+    tiles = used.groupBy("mail_block", F.expr(f"term_id div {TERMS_PER_BLOCK}").alias("term_block"))
+    return tiles.agg(terms["place"].alias("places"), terms["own_id"].alias("own_ids"))
+
+
+def _with_tiles(blocks: DataFrame, tiles: DataFrame, partitions: int) -> DataFrame:
+    """The blocks in `partitions` by mail_block, each with its `tiles` in order."""
+    listed = F.sort_array(F.collect_list(F.struct("term_block", "places", "own_ids"))).alias("tiles")
+    tiles = tiles.repartition(partitions, "mail_block").groupBy("mail_block").agg(listed)
+    blocks = blocks.select("mail_block", *BLOCK_FIELDS).repartition(partitions, "mail_block")
+    both = blocks.join(tiles.hint("shuffle_hash"), "mail_block", "left")
+    return both.withColumn("tiles", F.coalesce("tiles", F.array()))
+
+
 def _cache(blocks: DataFrame) -> DataFrame:
     """A row holds thousands of values already, so the cache must not group thousands of rows."""
     with session_setting(blocks.sparkSession, "spark.sql.inMemoryColumnarStorage.batchSize", 1):

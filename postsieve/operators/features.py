@@ -20,6 +20,7 @@ from postsieve.operators.ordering import number_rows
 from postsieve.operators.scoring import require_tf_mode
 from postsieve.operators.term_stats import MIN_COUNT, TermStats
 from postsieve.operators.term_vectors import TermVector, VectorTable
+from postsieve.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,15 @@ class Vocabulary:
         """Per-term numbers of `table`, with 0 for null. Only the vectors of one call can be combined."""
         names = [f"value_{position}" for position in range(len(values))]
         numbers = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in zip(names, values)]
-        if not self.terms.is_small:
-            return VectorTable(self.terms.table.select("term", "term_id")).join(table.select(*numbers).table)
         if table is self.terms:
             rows = table.table.select("term_id", *numbers)
-        else:
+        elif self.terms.is_small:
             rows = table.select(*numbers).table.join(self.terms.join_side, "term").select("term_id", *names)
+        else:
+            rows = self.terms.table.join(table.select(*numbers).join_side, "term", "left").select("term_id", *names)
+        if not self.terms.is_small:
+            stored = VectorTable(checkpoint(rows))
+            return [stored.vector(F.zeroifnull(name)) for name in names]
         held = rows.toArrow().sort_by("term_id")
         return [held[name].to_numpy() for name in names]
 
@@ -95,5 +99,6 @@ class Vocabulary:
             table = self.table_with(**weights).select("term", *weights)
             return replace(self.terms.select(*(F.lit(0.0).alias(name) for name in weights)), table=table)
         rows = next(iter(weights.values())).table.rows
-        table = rows.select("term", *(vector.column.alias(name) for name, vector in weights.items()))
+        rows = rows.select("term_id", *(vector.column.alias(name) for name, vector in weights.items()))
+        table = checkpoint(rows.join(self.terms.select("term_id").join_side, "term_id").select("term", *weights))
         return Lookup(table, ("term",), self.size, self.terms.size_bytes + 8 * self.size * len(weights))

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.count_matrix import count_matrix
+from postsieve.operators.count_matrix import PackedCounts, TiledCounts, count_matrix
 from postsieve.operators.features import Vocabulary
 from postsieve.operators.scoring import LinearModel
 from postsieve.operators.term_stats import TermStats
@@ -86,16 +86,21 @@ def descend(
         return fits
     with count_matrix(bags.where(F.col("label").isNotNull()), vocabulary) as matrix:
         while running := {place: fit for place, fit in enumerate(fits) if not fit.done}:
-            weights = [fit.weights * fit.idf for fit in running.values()]
-            sums = matrix.residual_sums(weights, [0.0] * len(running), [fit.held_out for fit in running.values()])
-            for (place, fit), residual_sums in zip(running.items(), sums.times_counts):
-                fits[place] = fit.advance(residual_sums)
+            for place, fit in zip(running, _advance_all(matrix, list(running.values()))):
+                fits[place] = fit
             if after_step:
                 after_step(fits)
     log.info("gradient descent stopped after %s iterations", [fit.iterations for fit in fits])
     return fits
 
 
+def _advance_all(matrix: PackedCounts | TiledCounts, fits: Sequence[Descent]) -> list[Descent]:
+    """One step of each fit. Its sums are let go on return, so that the next pass need not store them."""
+    weights = [fit.weights * fit.idf for fit in fits]
+    sums = matrix.residual_sums(weights, [0.0] * len(fits), [fit.held_out for fit in fits])
+    return [fit.advance(residual_sums) for fit, residual_sums in zip(fits, sums.times_counts)]
+
+
 def linear_models(vocabulary: Vocabulary, fits: Sequence[Descent]) -> list[LinearModel]:
     """Models whose score is the margin w . x. They share one table, and so one join."""
     weights = {f"weight_{place}": fit.weights * fit.idf for place, fit in enumerate(fits)}

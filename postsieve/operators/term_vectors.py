@@ -7,6 +7,7 @@ For a vocabulary that can be broadcast, such a vector is a NumPy array in term_i
 import operator
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 from weakref import WeakValueDictionary
 
 import numpy as np
@@ -14,6 +15,7 @@ from numpy.lib.mixins import NDArrayOperatorsMixin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.session import fixed_partitioning
 from postsieve.sources.scratch import checkpoint
 
 _ON_COLUMNS = {
@@ -26,29 +28,52 @@ _ON_COLUMNS = {
 }
 
 
+class TermBlocks(NamedTuple):
+    """Vectors cut into arrays of `size` consecutive term ids, in `partitions` by the number in `term_block`."""
+
+    size: int
+    partitions: int
+
+
 class VectorTable:
-    """`rows` has every term and its term_id. The vectors of one fit are expressions over its columns."""
+    """`rows` has every term_id. The vectors of one fit are expressions over its columns."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
+        self._layout: TermBlocks | None = None
         self._in_use: WeakValueDictionary[str, TableVector] = WeakValueDictionary()
         self._numbers = count()
 
     def vector(self, column: Column) -> "TableVector":
         return self._in_use.setdefault(f"vector_{next(self._numbers)}", TableVector(self, column))
 
-    def join(self, values: DataFrame, key: str = "term") -> list["TableVector"]:
-        """A vector for each column of `values` but `key`, with 0 where it has none.
+    def in_blocks(self, layout: TermBlocks, **vectors: "TableVector") -> DataFrame:
+        """term_block and an array per vector. Once the table is stored in this layout, nothing is shuffled."""
+        rows = self.rows
+        if layout != self._layout:
+            rows = rows.withColumn("term_block", F.expr(f"term_id div {layout.size}"))
+            rows = rows.repartition(layout.partitions, "term_block")
+        entry = F.struct("term_id", *(vector.column.alias(name) for name, vector in vectors.items()))
+        blocks = rows.groupBy("term_block").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        return blocks.select("term_block", *(F.col("entries")[name].alias(name) for name in vectors))
+
+    def extend(self, layout: TermBlocks, blocks: DataFrame) -> list["TableVector"]:
+        """A vector for each column of arrays in the stored `blocks`, with 0 where an array is missing or ends early.
 
         All vectors still in use are computed and stored on the way, so neither the table nor its plan keeps growing.
         """
-        added = [self.vector(F.zeroifnull(name).cast("double")) for name in values.columns if name != key]
-        in_use = dict(self._in_use)
-        columns = (vector.column.alias(name) for name, vector in in_use.items())
-        self.rows = checkpoint(self.rows.join(values, key, "left").select("term", "term_id", *columns))
+        in_use, added = dict(self._in_use), [name for name in blocks.columns if name != "term_block"]
+        with fixed_partitioning(blocks.sparkSession):
+            stored = checkpoint(self.in_blocks(layout, **in_use))
+        # A join would square Spark's estimate of the table's size every time, until computing it stalls the fit.
+        both = stored.unionByName(blocks, allowMissingColumns=True).groupBy("term_block")
+        both = both.agg(*(F.coalesce(F.first(name, True), F.array()).alias(name) for name in (*in_use, *added)))
+        entries = both.select("term_block", F.posexplode_outer(F.arrays_zip(*in_use, *added)).alias("place", "entry"))
+        term_id = (F.col("term_block") * layout.size + F.col("place")).alias("term_id")
+        self.rows, self._layout = entries.select("term_block", term_id, "entry.*"), layout
         for name, vector in in_use.items():
             vector.column = F.col(name)
-        return added
+        return [self.vector(F.zeroifnull(name)) for name in added]
 
 
 class TableVector(NDArrayOperatorsMixin):

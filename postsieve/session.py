@@ -63,6 +63,11 @@ def side_by_side_writers(spark: SparkSession, outputs: int):
     return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", outputs + 1)
 
 
+def fixed_partitioning(spark: SparkSession):
+    """A checkpoint made within this block remembers how it is partitioned, which that of an adaptive plan does not."""
+    return session_setting(spark, "spark.sql.adaptive.enabled", "false")
+
+
 def few_listing_tasks(spark: SparkSession):
     """Within this block Spark looks up a long list of files with a task per core, not per file."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
