@@ -10,7 +10,7 @@ import pytest
 from postsieve.kernels import runs
 from postsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from postsieve.operators.lexicon import discover_words
-from postsieve.plans import text
+from postsieve.plans import log_odds, text
 from tests.compare import assert_same_rows, rows_of
 from tests.meters import bytes_shuffled_by
 
@@ -72,3 +72,8 @@ def test_pairs_too_many_to_broadcast_give_the_same_words(spark, configure):
 def test_discovery_does_not_shuffle_the_neighbours_of_every_word(spark, varied_tables):
     found = rows_with_little_shuffling(text.discover_new_words, spark, varied_tables)
     assert [(row.word, row.uses) for row in found] == [(SLANG, MAILS)]
+
+
+def test_classifying_with_new_words_shuffles_little(spark, varied_tables):
+    mails = rows_with_little_shuffling(log_odds.classify_with_new_words, spark, varied_tables)
+    assert len(mails) == MAILS + 8 and all(SLANG in mail.words.split() for mail in mails)
