@@ -77,3 +77,8 @@ def test_discovery_does_not_shuffle_the_neighbours_of_every_word(spark, varied_t
 def test_classifying_with_new_words_shuffles_little(spark, varied_tables):
     mails = rows_with_little_shuffling(log_odds.classify_with_new_words, spark, varied_tables)
     assert len(mails) == MAILS + 8 and all(SLANG in mail.words.split() for mail in mails)
+
+
+def test_cutting_with_new_words_shuffles_little(spark, varied_tables):
+    mails = rows_with_little_shuffling(text.segment_with_new_words, spark, varied_tables)
+    assert [mail.n_words for mail in mails] == [WORDS_PER_MAIL + 1] * MAILS
