@@ -82,3 +82,9 @@ def test_classifying_with_new_words_shuffles_little(spark, varied_tables):
 def test_cutting_with_new_words_shuffles_little(spark, varied_tables):
     mails = rows_with_little_shuffling(text.segment_with_new_words, spark, varied_tables)
     assert [mail.n_words for mail in mails] == [WORDS_PER_MAIL + 1] * MAILS
+
+
+def test_comparing_segmenters_shuffles_little(spark, varied_tables):
+    report = rows_with_little_shuffling(text.segmentation_accuracy, spark, varied_tables)
+    recall = {row.method: row.hidden_recall for row in report}
+    assert (recall["plain"], recall["discovered"]) == (0, 1)
