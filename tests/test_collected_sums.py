@@ -3,6 +3,7 @@
 import pytest
 
 from postsieve.operators import count_matrix
+from postsieve.operators.committee import Committee
 from postsieve.operators.tuning import search_step_size
 from tests.test_models import bags
 
@@ -30,3 +31,9 @@ def test_a_search_for_the_step_size_collects_one_sum_per_round(spark, collected_
     train = bags(spark, MAILS).repartition(4)
     rounds = max(row.rounds for row in search_step_size(train, train, steps=(0.001, 0.005)).collect())
     assert collected_sums == [1] * rounds
+
+
+def test_a_committee_collects_one_sum_per_round_for_all_its_members(spark, collected_sums):
+    stop_list = spark.createDataFrame([("c",)], "entry string")
+    committee = Committee.fit(bags(spark, 2 * MAILS).repartition(4), stop_list, groups=2)
+    assert all(committee.members.values()) and set(collected_sums) == {1}
