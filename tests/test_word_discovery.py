@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from postsieve.kernels import runs
-from postsieve.operators.joins import BROADCAST_LIMIT_SETTING
+from postsieve.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from postsieve.operators.lexicon import discover_words
 from postsieve.plans import log_odds, text
 from tests.compare import assert_same_rows, rows_of
@@ -88,3 +88,34 @@ def test_comparing_segmenters_shuffles_little(spark, varied_tables):
     report = rows_with_little_shuffling(text.segmentation_accuracy, spark, varied_tables)
     recall = {row.method: row.hidden_recall for row in report}
     assert (recall["plain"], recall["discovered"]) == (0, 1)
+
+
+def never_broadcast_pairs(monkeypatch):
+    monkeypatch.setattr(Lookup, "is_small", property(lambda lookup: "chance" not in lookup.table.columns))
+
+
+def test_pairs_too_many_to_broadcast_do_not_shuffle_the_mail(spark, varied_tables, monkeypatch):
+    found = []
+
+    def discover():
+        found.append(text.discover_new_words(spark, varied_tables).localCheckpoint())
+
+    with_broadcast = bytes_shuffled_by(spark, discover)
+    never_broadcast_pairs(monkeypatch)
+    assert bytes_shuffled_by(spark, discover) < with_broadcast + 3 * MAILS * WORDS_PER_MAIL
+    assert_same_rows(found[1], rows_of(found[0]))
+
+
+@pytest.mark.parametrize("bytes_per_pair", [0, 1])
+def test_pairs_that_a_crowded_bitmap_passes_by_chance_change_nothing(spark, monkeypatch, bytes_per_pair):
+    # Made-up mail, some of it repeated, with the slang at either end, twice in a row and between random words.
+    rng = random.Random(4)
+    texts = ["".join(rng.sample([SLANG, *rng.choices(KNOWN, k=40)], 41)) for _ in range(30)]
+    texts += [*texts[:3], None, "", SLANG, 2 * SLANG, SLANG + KNOWN[0] + SLANG]
+    mails = spark.createDataFrame([(mail,) for mail in texts], "text string")
+    lexicon = spark.createDataFrame([(word, 10) for word in KNOWN], "word string, freq long")
+    expected = rows_of(discover_words(lexicon, mails))
+    assert [(row[0], row[2]) for row in expected] == [(SLANG, 38)]
+    never_broadcast_pairs(monkeypatch)
+    monkeypatch.setattr("postsieve.operators.lexicon._BITMAP_BYTES_PER_PAIR", bytes_per_pair)
+    assert_same_rows(discover_words(lexicon, mails), expected)
