@@ -119,3 +119,22 @@ def test_pairs_that_a_crowded_bitmap_passes_by_chance_change_nothing(spark, monk
     never_broadcast_pairs(monkeypatch)
     monkeypatch.setattr("postsieve.operators.lexicon._BITMAP_BYTES_PER_PAIR", bytes_per_pair)
     assert_same_rows(discover_words(lexicon, mails), expected)
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 10_000])
+def test_followers_are_added_up_before_rare_pairs_are_dropped(monkeypatch, rows_per_batch):
+    monkeypatch.setattr(runs, "PIECES_PER_TALLY", 10)
+    rng = random.Random(2)
+    mails = [rng.choices(KNOWN[:9], k=10) for _ in range(30)]
+    tallies = pa.Table.from_batches(runs.count_followers(pa.table({"words": mails}).to_batches(max_chunksize=1)))
+    batches = tallies.sort_by("first").to_batches(max_chunksize=rows_per_batch)
+    found = [tuple(row.values()) for batch in runs.add_followers(batches, min_uses=4) for row in batch.to_pylist()]
+    uses = Counter(pair for mail in mails for pair in pairwise(mail))
+    assert 0 < len(found) < len(uses) and sorted(found) == sorted((*pair, n) for pair, n in uses.items() if n >= 4)
+
+
+def test_the_pairs_of_a_piece_are_let_go_once_the_next_piece_begins():
+    batches = (pa.record_batch({"first": [first], "seconds": ["丁"], "uses": [[2]]}) for first in "一一七万万")
+    pairs = (row for batch in runs.add_followers(batches, min_uses=4) for row in batch.to_pylist())
+    assert next(pairs) == {"first": "一", "second": "丁", "uses": 4}
+    assert len(list(batches)) == 2
