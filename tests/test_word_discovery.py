@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from postsieve.kernels import runs
 from postsieve.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from postsieve.operators.lexicon import discover_words
 from postsieve.plans import log_odds, text
+from postsieve.sources.scratch import scratch_folder
 from tests.compare import assert_same_rows, rows_of
 from tests.meters import bytes_shuffled_by
 
@@ -138,3 +141,16 @@ def test_the_pairs_of_a_piece_are_let_go_once_the_next_piece_begins():
     pairs = (row for batch in runs.add_followers(batches, min_uses=4) for row in batch.to_pylist())
     assert next(pairs) == {"first": "一", "second": "丁", "uses": 4}
     assert len(list(batches)) == 2
+
+
+def test_discovery_keeps_neither_the_cut_mail_nor_the_uses_of_its_words(spark):
+    # Made-up mail with the slang between 4,000 pairs of random words.
+    rng = random.Random(6)
+    texts = [(SLANG.join("".join(rng.choices(KNOWN, k=9)) for _ in range(101)),) for _ in range(40)]
+    lexicon = spark.createDataFrame([(word, 10) for word in KNOWN], "word string, freq long")
+    shared = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    before = set(shared.iterdir())
+    found = discover_words(lexicon, spark.createDataFrame(texts, "text string"))
+    kept = [path for folder in set(shared.iterdir()) - before for path in folder.rglob("*") if path.is_file()]
+    assert 0 < sum(path.stat().st_size for path in kept) < 20_000
+    assert rows_of(found.select("word", "uses")) == [(SLANG, 4000)]
